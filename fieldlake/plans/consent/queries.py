@@ -14,11 +14,9 @@ from fieldlake.plans.consent import (
     snapshot,
     verification,
 )
-from fieldlake.plans.forms.cleaning import read_clean_submissions
-from fieldlake.plans.submissions.loading import current_sightings
 from fieldlake.sources.sinks import replace_parquet
 from fieldlake.sources.tables import read_table, read_tables
-from fieldlake.sources.workspace import checkpoint, work_folder
+from fieldlake.sources.workspace import work_folder
 from fieldlake.study import REPORTING_TIME
 
 
@@ -115,12 +113,7 @@ def metadata_refresh(
     spark: SparkSession, data_dir: str, today: date = REPORTING_TIME.date()
 ) -> DataFrame:
     """Derive tonight's study status and consent state of every participant, and store the night."""
-    register, visits, individuals = read_tables(
-        spark, data_dir, "metadata_safety", "form_safety", "safety_repeat_individual"
-    )
-    clean = checkpoint(read_clean_submissions(spark, data_dir).drop("corrections"))
-    seen = current_sightings(visits, individuals, clean)
-    tonight = snapshot.derive_snapshot(register, seen, clean, today)
+    tonight = snapshot.take_snapshot(spark, data_dir, today)
     path = work_folder(spark, "icf-history")
     history.replace_nights(tonight, path)
     return spark.read.schema(tonight.schema).parquet(path).select(*tonight.columns)

@@ -11,7 +11,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake import study
@@ -20,6 +20,9 @@ from fieldlake.functions.dates import iso_date
 from fieldlake.functions.text import plain_decimal
 from fieldlake.operators.skew import salted_join
 from fieldlake.plans.consent.metrics import LOST, RECTIFICATION
+from fieldlake.plans.forms.cleaning import read_clean_submissions
+from fieldlake.plans.submissions.loading import current_sightings
+from fieldlake.sources.tables import read_tables
 from fieldlake.sources.workspace import checkpoint
 
 STUDY_STATUSES = ("in", "out", "refusal", "eos")
@@ -28,6 +31,15 @@ STUDY_STATUSES = ("in", "out", "refusal", "eos")
 REQUIRED_PAGES = 3
 
 
+def take_snapshot(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
+    """A night's snapshot from the forms and the register of a data folder."""
+    register, visits, individuals = read_tables(
+        spark, data_dir, "metadata_safety", "form_safety", "safety_repeat_individual"
+    )
+    clean = checkpoint(read_clean_submissions(spark, data_dir).drop("corrections"))
+    return derive_snapshot(register, current_sightings(visits, individuals, clean), clean, run_date)
+
+
 def derive_snapshot(
     register: DataFrame, seen: DataFrame, clean: DataFrame, run_date: date
 ) -> DataFrame:
@@ -38,7 +50,7 @@ def derive_snapshot(
     people = checkpoint(_participants(register, seen, run_date))
     rows = salted_join(people, _households(clean, run_date), ["hhid"], ["extid"], "left")
 
-    def review_of(signed: str, field: str):
+    def review_of(signed: str, field: str) -> Column:
         return F.when(F.col("review.day") >= F.col(signed), F.col(f"review.{field}").cast("string"))
 
     in_efficacy = F.col("efficacy_since").isNotNull() & F.col("safety_date").isNotNull()
@@ -67,7 +79,7 @@ def _participants(register: DataFrame, seen: DataFrame, run_date: date) -> DataF
     hhid = F.nullif("hhid", F.lit(study.PLACEHOLDER_HHID))
     status = F.when(F.col("safety_status").isin(*STUDY_STATUSES), F.col("safety_status"))
 
-    def dated(value):
+    def dated(value: Column) -> Column:
         return F.when(value.isNotNull(), F.struct("todays_date", value.alias("value")))
 
     registered = (

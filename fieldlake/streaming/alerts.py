@@ -50,6 +50,16 @@ def forward_messages(spark: SparkSession, folder: str) -> None:
     run_concurrently(spark, forward, sorted(waiting))
 
 
+def forward_while_running(
+    spark: SparkSession, stream: StreamingQuery, folder: str, every_seconds: int = 2
+) -> None:
+    """Keep forwarding messages until the stream that queues them has ended."""
+    has_ended = False
+    while not has_ended:
+        has_ended = stream.awaitTermination(every_seconds)
+        forward_messages(spark, folder)
+
+
 def read_sent_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The reports whose messages have reached the outbox."""
     batches = [f"{folder}/outbox/{batch}" for batch in _committed(spark, f"{folder}/outbox")]
