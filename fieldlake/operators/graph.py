@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.operators.skew import salted_join
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,14 +17,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     the number of passes is logarithmic. No node's neighbours are ever gathered in one place.
     """
     links = links.toDF("a", "b").where(F.col("a") != F.col("b"))
-    links = checkpoint(links.select(F.inline(F.array(_link("a", "b"), _link("b", "a")))).distinct())
+    links = materialize(links.select(F.inline(F.array(_link("a", "b"), _link("b", "a")))).distinct())
     labels = links.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
 
     passes = []
     while not links.isEmpty():
-        leaders = checkpoint(_leaders(links, seed=len(passes)))
+        leaders = materialize(_leaders(links, seed=len(passes)))
         passes.append(leaders)
-        links = checkpoint(
+        links = materialize(
             links.join(leaders.toDF("a", "leader_a"), "a")
             .join(leaders.toDF("b", "leader_b"), "b")
             .where(F.col("leader_a") != F.col("leader_b"))
@@ -60,14 +60,14 @@ def linked_groups(nodes: DataFrame, traits: DataFrame, node: str, **figures: Col
     which connects the same nodes with one link apiece.
     """
     trait = [name for name in traits.columns if name != node]
-    shared = checkpoint(
+    shared = materialize(
         traits.groupBy(*trait)
-        .agg(F.min(node).alias("_least"), F.max(node).alias("_greatest"))
-        .where(F.col("_least") != F.col("_greatest"))
-        .drop("_greatest")
+        .agg(F.min(node).alias("_least"), F.count("*").alias("_holders"))
+        .where(F.col("_holders") > 1)
     )
-    components = connected_components(traits.join(shared, trait).select(node, "_least"))
-    grouped = checkpoint(
+    links = salted_join(traits, shared, trait, [node], fact_counts="_holders")
+    components = connected_components(links.select(node, "_least"))
+    grouped = materialize(
         nodes.join(components.toDF(node, "_group"), node, "left").withColumn(
             "_group", F.coalesce("_group", node)
         )
@@ -83,10 +83,10 @@ def reachable(links: DataFrame) -> DataFrame:
     Each pass doubles the length of the chains that are covered.
     """
     names = links.columns
-    closure = checkpoint(links.toDF("a", "b").dropna().distinct())
+    closure = materialize(links.toDF("a", "b").dropna().distinct())
     size, earlier_size = closure.count(), None
     while size != earlier_size:
         longer = closure.toDF("a", "via").join(closure.toDF("via", "b"), "via").select("a", "b")
-        closure = checkpoint(closure.union(longer).distinct())
+        closure = materialize(closure.union(longer).distinct())
         size, earlier_size = closure.count(), size
     return closure.toDF(*names)

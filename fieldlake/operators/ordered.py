@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import materialize
 
 _BLOCK = "_block"
 _IS_ROW = "_is_row"
@@ -126,12 +126,12 @@ def scan_in_order(
 
     ``block`` must never decrease along the order, as the hour of a timestamp does not. Without
     one, the blocks are ranges of about equal size that Spark finds by sampling; that suits any
-    data but costs a further shuffle and a checkpoint, which keeps the ranges from changing.
+    data but costs a further shuffle, and a write that keeps the ranges from changing.
     """
     columns = rows.columns
     if block is None:
         ranged = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
-        rows, block = checkpoint(ranged), F.col(_BLOCK)
+        rows, block = materialize(ranged), F.col(_BLOCK)
     blocked = rows.select(
         *columns,
         block.alias(_BLOCK),

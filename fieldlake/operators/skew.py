@@ -1,4 +1,4 @@
-"""A join that spreads its heaviest keys over many tasks.
+"""Joins that stay balanced when one key holds much of the larger side.
 
 Adaptive execution splits a skewed join by itself, but only where both sides come straight from a
 shuffle. A side that has just been grouped by the join key does not, and that is exactly the shape
@@ -17,6 +17,8 @@ MAX_SALTS = 10_000
 # rows; it is joined all the same, only without being split.
 MAX_HEAVY_KEYS = 10_000
 
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
 
 def salted_join(
     facts: DataFrame,
@@ -24,19 +26,22 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    fact_counts: str | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """``facts.join(lookup, keys, how)``, for a lookup with few rows per key.
 
     The facts of a heavy key are dealt out by a hash of ``spread_by``, so a retried task deals them
-    the same way, and only the lookup rows of heavy keys are copied.
+    the same way, and only the lookup rows of heavy keys are copied. Heavy keys are found by
+    counting the facts, unless the lookup has their number in the column ``fact_counts``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
     keys = list(keys)
+    counted, count = (lookup, F.max(fact_counts)) if fact_counts else (facts, F.count("*"))
     heavy = F.broadcast(
-        facts.groupBy(*keys)
-        .agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
+        counted.groupBy(*keys)
+        .agg(F.least(F.ceil(count / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), *keys)
         .limit(MAX_HEAVY_KEYS)
@@ -51,3 +56,22 @@ def salted_join(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_small_table(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    max_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Join a table that people keep by hand, such as the rules or the staff list.
+
+    Its keys are few and very uneven among the facts, so the facts are best not shuffled by them.
+    The table is measured and broadcast; should it ever outgrow ``max_bytes``, the join is salted.
+    """
+    size = table.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
+    if size <= max_bytes:
+        return facts.join(F.broadcast(table), list(keys), how)
+    return salted_join(facts, table, keys, spread_by, how)

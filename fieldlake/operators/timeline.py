@@ -8,9 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.dates import epoch_hour, epoch_micros
+from fieldlake.functions.dates import MICROS_PER_SECOND, epoch_hour, epoch_micros, micros_between
 from fieldlake.operators.ordered import last_known, running_sum, scan_in_order
 
+# From a second to more than the ten thousand years that timestamps span.
+_SLOT_MICROS = [MICROS_PER_SECOND * 4**power for power in range(21)]
+
 
 def as_of_join(
     probes: DataFrame,
@@ -96,14 +99,24 @@ def _overlaps_by_sweep(probes: DataFrame, spans: DataFrame, key: str, probe_id:
 def _enclosed(outer: DataFrame, inner: DataFrame, key: str, probe_id: str) -> DataFrame:
     """The overlaps of ranges that, through a wrong clock, do not end after they start.
 
-    Such a range overlaps only those that enclose it, so it is looked up among the ranges that were
-    under way in the hour of its start.
+    Such a range overlaps only those that enclose it. Every other range is filed in the one or two
+    time slots that it touches, at the finest slot width that is not shorter than itself, and the
+    odd range is looked up in the slot of its start at every width.
     """
-    inner = inner.withColumnsRenamed({"_start": "_inner_start", "_end": "_inner_end"})
-    hours = F.sequence(epoch_hour(F.col("_start")), epoch_hour(F.col("_end")))
+
+    def slot(time: str) -> Column:
+        return F.call_function("div", epoch_micros(F.col(time)), F.col("_width"))
+
+    widths, length = F.lit(_SLOT_MICROS), micros_between(F.col("_start"), F.col("_end"))
+    filed = outer.withColumn("_width", F.array_min(F.filter(widths, lambda width: width >= length)))
+    looking = (
+        inner.withColumn("_width", F.explode(widths))
+        .withColumn("_slot", slot("_start"))
+        .withColumnsRenamed({"_start": "_inner_start", "_end": "_inner_end"})
+    )
     return (
-        outer.withColumn("_hour", F.explode(hours))
-        .join(inner.withColumn("_hour", epoch_hour(F.col("_inner_start"))), [key, "_hour"])
+        filed.withColumn("_slot", F.explode(F.sequence(slot("_start"), slot("_end"))))
+        .join(looking, [key, "_width", "_slot"])
         .where((F.col("_inner_start") < F.col("_end")) & (F.col("_inner_end") > F.col("_start")))
         .select(probe_id, F.col("_copies").alias("_part"))
     )

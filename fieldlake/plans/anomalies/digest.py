@@ -12,7 +12,7 @@ from fieldlake.functions.messages import json_message, lines_in_order, monospace
 from fieldlake.functions.text import percent_text
 from fieldlake.sources.csv_files import read_csv_columns
 from fieldlake.sources.sinks import replace_parquet
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import materialize
 
 # The baseline census is closed, and its anomalies are no longer worked on.
 CLOSED_FORMS = ("v0demography", "v0demography-repeat_individual")
@@ -76,8 +76,8 @@ def top_items(detected: DataFrame, column: str) -> DataFrame:
 
 def build_digest(detections: DataFrame, resolutions: DataFrame) -> DataFrame:
     """The four sections as one table. Each input is read once."""
-    detected = checkpoint(tally(detections, "form_id", "anomalies_id", "anomalies_reports_to_wid"))
-    resolved = checkpoint(tally(resolutions, "form_id"))
+    detected = materialize(tally(detections, "form_id", "anomalies_id", "anomalies_reports_to_wid"))
+    resolved = materialize(tally(resolutions, "form_id"))
     digest = completion(detected, resolved).withColumn("section", F.lit("completion"))
     for section, rows in {
         "total": burn_rate(detected, resolved).withColumn("item", F.lit("all")),

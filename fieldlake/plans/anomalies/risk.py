@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.dates import MICROS_PER_SECOND, micros_between
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import materialize
 
 _HASHED_FEATURES = 2**14
 
@@ -58,7 +58,7 @@ def train_risk_model(labelled: DataFrame, model_path: str) -> None:
     blank = labelled.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("boolean").alias("flagged")
     )
-    cells = checkpoint(
+    cells = materialize(
         labelled.unionByName(blank, allowMissingColumns=True)
         .withColumns(traits)
         .groupBy(*traits, F.col("flagged").cast("double").alias("label"))

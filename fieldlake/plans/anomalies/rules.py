@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.answers import first_answer
 from fieldlake.functions.text import fingerprint, is_blank, plain_decimal
+from fieldlake.operators.skew import join_small_table
 from fieldlake.plans.submissions.versions import split_into_records
 from fieldlake.sources.csv_files import replace_csv
 from fieldlake.sources.sinks import replace_parquet
@@ -47,8 +48,7 @@ def find_anomalies(submissions: DataFrame, rules: DataFrame) -> DataFrame:
     ``resolution_id`` depends only on the record and the rule, and so survives reruns and edits.
     """
     return (
-        split_into_records(submissions)
-        .join(rules, "form_id")
+        join_small_table(split_into_records(submissions), rules, ["form_id"], ["landing_id"])
         .withColumn("answer", first_answer(F.col("answers"), F.col("question")))
         .where(_fires(F.col("answer")))
         .withColumn("anomalies_reports_to_wid", F.col("wid"))

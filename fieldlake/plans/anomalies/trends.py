@@ -11,7 +11,7 @@ from fieldlake.functions.dates import MICROS_PER_HOUR, micros_between, week_star
 from fieldlake.operators.quantiles import nearest_rank, ranked_histogram
 from fieldlake.operators.timeline import as_of_join
 from fieldlake.plans.anomalies.digest import CLOSED_FORMS, TOP_PLACES
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import materialize
 
 # A worker and a kind of anomaly flood the reports from this share of them.
 FLOOD_SHARE = 0.0015
@@ -59,7 +59,7 @@ def resolution_times(detections: DataFrame, resolutions: DataFrame) -> DataFrame
     )
     wait = micros_between(F.col("found_at"), F.col("resolved_at")).alias("wait")
     waits = ranked_histogram(
-        checkpoint(matched.select("anomalies_id", wait)),
+        materialize(matched.select("anomalies_id", wait)),
         ["anomalies_id"],
         "wait",
         block_width=MICROS_PER_HOUR,
@@ -101,7 +101,7 @@ def cooccurrence(detections: DataFrame) -> DataFrame:
     Reports are never paired. Submissions are first reduced to their distinct combinations of kinds,
     and each combination is expanded once, however many submissions share it.
     """
-    combinations = checkpoint(
+    combinations = materialize(
         detections.dropna(subset=["instance_key", "anomalies_id"])
         .groupBy("instance_key")
         .agg(F.sort_array(F.collect_set("anomalies_id")).alias("kinds"))
@@ -133,5 +133,5 @@ def floods(detections: DataFrame, share: float = FLOOD_SHARE) -> DataFrame:
     """
     keys = ["anomalies_reports_to_wid", "anomalies_id"]
     counts = detections.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("reports"))
-    counts = checkpoint(counts)
+    counts = materialize(counts)
     return counts.where(F.col("reports") >= share * counts.agg(F.sum("reports")).scalar())

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.text import worker_id
 from fieldlake.operators.graph import reachable
+from fieldlake.operators.skew import join_small_table
 from fieldlake.plans.anomalies.sheets import resolved_ids
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import materialize
 
 
 def scorecard(visits: DataFrame, detections: DataFrame, resolutions: DataFrame) -> DataFrame:
@@ -14,7 +15,7 @@ def scorecard(visits: DataFrame, detections: DataFrame, resolutions: DataFrame)
     visits = visits.select("instance_key", "wid").dropna()
     reports = detections.select("instance_key", "resolution_id").dropna().distinct()
     flagged = reports.select("instance_key", F.lit(True).alias("is_flagged")).distinct()
-    workers = checkpoint(
+    workers = materialize(
         visits.join(flagged, "instance_key", "left")
         .groupBy("wid")
         .agg(F.count("*").alias("visits"), F.count("is_flagged").alias("flagged_visits"))
@@ -57,12 +58,12 @@ def supervisor_rollup(
     Anomalies are first counted by the set of listed workers they were reported to. Only these
     counts are multiplied up the chain, and an anomaly that two subordinates share counts once.
     """
-    chain = checkpoint(chain_of_command(workers))
+    chain = materialize(chain_of_command(workers))
     people = chain.groupBy("wid").agg(F.count("*").alias("people"))
+    recipient = worker_id(F.col("anomalies_reports_to_wid")).alias("wid")
+    reports = detections.select("resolution_id", recipient).dropna()
     by_recipients = (
-        detections.select("resolution_id", worker_id(F.col("anomalies_reports_to_wid")).alias("wid"))
-        .dropna()
-        .join(workers.select(worker_id(F.col("wid")).alias("wid")), "wid", "left_semi")
+        join_small_table(reports, people, ["wid"], ["resolution_id"], "left_semi")
         .groupBy("resolution_id")
         .agg(F.sort_array(F.collect_set("wid")).alias("recipients"))
         .join(resolved_ids(resolutions), "resolution_id", "left")

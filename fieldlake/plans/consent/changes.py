@@ -7,7 +7,7 @@ from fieldlake.functions.text import labels_that_apply
 from fieldlake.operators.skew import salted_join
 from fieldlake.plans.consent.nights import night_calendar, nightly_values
 from fieldlake.plans.visits.participants import sightings
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import materialize
 
 STATUS_COLUMNS = ("safety_icf_status", "efficacy_icf_status")
 TRACKED_COLUMNS = (*STATUS_COLUMNS, "efficacy_status", "most_recent_visit")
@@ -82,7 +82,7 @@ def change_feed(history: DataFrame) -> DataFrame:
 def status_at_visit(history: DataFrame, visits: DataFrame, individuals: DataFrame) -> DataFrame:
     """For each person seen at a visit, what the latest earlier snapshot said about their form."""
     people = individuals.select("parent_key", "repeat_no", "extid").distinct()
-    seen = checkpoint(
+    seen = materialize(
         sightings(visits, people).select(*people.columns, F.col("todays_date").alias("visit_date"))
     )
 

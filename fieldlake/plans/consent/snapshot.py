@@ -23,7 +23,7 @@ from fieldlake.plans.consent.metrics import LOST, RECTIFICATION
 from fieldlake.plans.forms.cleaning import read_clean_submissions
 from fieldlake.plans.submissions.loading import current_sightings
 from fieldlake.sources.tables import read_tables
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import materialize
 
 STUDY_STATUSES = ("in", "out", "refusal", "eos")
 
@@ -36,7 +36,7 @@ def take_snapshot(spark: SparkSession, data_dir: str, run_date: date) -> DataFra
     register, visits, individuals = read_tables(
         spark, data_dir, "metadata_safety", "form_safety", "safety_repeat_individual"
     )
-    clean = checkpoint(read_clean_submissions(spark, data_dir).drop("corrections"))
+    clean = materialize(read_clean_submissions(spark, data_dir).drop("corrections"))
     return derive_snapshot(register, current_sightings(visits, individuals, clean), clean, run_date)
 
 
@@ -47,7 +47,7 @@ def derive_snapshot(
 
     ``seen`` has a row per person and safety visit; ``clean`` holds the cleaned current submissions.
     """
-    people = checkpoint(_participants(register, seen, run_date))
+    people = materialize(_participants(register, seen, run_date))
     rows = salted_join(people, _households(clean, run_date), ["hhid"], ["extid"], "left")
 
     def review_of(signed: str, field: str) -> Column:

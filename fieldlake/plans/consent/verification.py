@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.dates import iso_date, week_start
 from fieldlake.plans.consent.nights import night
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import materialize
 
 HORIZON_DAYS = 14
 
@@ -59,7 +59,7 @@ def review_chances(history: DataFrame, as_of: date, horizon_days: int = HORIZON_
     after ``as_of`` are not read.
     """
     run_date, is_reviewed = F.col("run_date").cast("date"), F.col("safety_icf_status").isNotNull()
-    forms = checkpoint(
+    forms = materialize(
         history.where(F.col("extid").isNotNull() & (F.col("run_date") <= as_of.isoformat()))
         .groupBy("extid")
         .agg(

@@ -15,9 +15,10 @@ logged with the value it replaced.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.functions.answers import repeat_form, repeat_key
+from fieldlake.functions.answers import REPEAT_SUFFIX, repeat_form, repeat_key
 from fieldlake.functions.dates import iso_date
 from fieldlake.functions.text import MISSING_TEXTS, unless_missing, worker_id
+from fieldlake.operators.skew import join_small_table
 from fieldlake.plans.forms.extraction import publish_forms
 from fieldlake.plans.submissions.versions import current_versions, split_into_records
 from fieldlake.sources.sinks import replace_parquet
@@ -41,15 +42,7 @@ _CORRECTED_COLUMNS = ("todays_date", "hhid", "wid", "answers", "individuals")
 
 def clean_submissions(current: DataFrame, rules: DataFrame) -> DataFrame:
     """The submissions corrected, still nested, with the list of their ``corrections``."""
-    form_id = F.col("form_id")
-    spellings = _spellings(rules)
-    with_spellings = current.join(
-        spellings.toDF("own_form", "own_spellings"), form_id == F.col("own_form"), "left"
-    ).join(
-        spellings.toDF("repeat_form", "repeat_spellings"),
-        repeat_form(form_id) == F.col("repeat_form"),
-        "left",
-    )
+    rows = join_small_table(current, _spellings(rules), ["form_id"], ["landing_id"], "left")
 
     def clean_person(person: Column) -> Column:
         return F.struct(
@@ -57,7 +50,7 @@ def clean_submissions(current: DataFrame, rules: DataFrame) -> DataFrame:
             _clean_answers(person["answers"], F.col("repeat_spellings")).alias("answers"),
         )
 
-    corrected = with_spellings.withColumns(
+    corrected = rows.withColumns(
         {
             "raw": F.struct(*_CORRECTED_COLUMNS),
             "todays_date": _clean_date(F.col("todays_date"), F.col("submitted_at").cast("date")),
@@ -78,15 +71,19 @@ def read_clean_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spellings(rules: DataFrame) -> DataFrame:
-    """Per form, a map from 'question=choice' in lower case to the choice as the rules spell it."""
+    """For each form and its repeat group, the rules' spelling of every 'question=choice'."""
     choices = rules.where(F.col("rule_kind") == "choice").withColumn("choice", F.explode("allowed"))
     unambiguous = (
         choices.groupBy("form_id", _choice_key(F.col("question"), F.col("choice")).alias("key"))
         .agg(F.min("choice").alias("choice"), F.max("choice").alias("other"))
         .where(F.col("choice") == F.col("other"))
     )
-    entries = F.collect_list(F.struct("key", "choice"))
-    return unambiguous.groupBy("form_id").agg(F.map_from_entries(entries))
+    is_repeat, entry = F.col("form_id").endswith(REPEAT_SUFFIX), F.struct("key", "choice")
+    parent_form = F.regexp_replace("form_id", rf"{REPEAT_SUFFIX}\z", "").alias("form_id")
+    return unambiguous.groupBy(parent_form).agg(
+        F.map_from_entries(F.collect_list(F.when(~is_repeat, entry))).alias("own_spellings"),
+        F.map_from_entries(F.collect_list(F.when(is_repeat, entry))).alias("repeat_spellings"),
+    )
 
 
 def _choice_key(question: Column, answer: Column) -> Column:

@@ -13,7 +13,7 @@ from fieldlake.operators.ordered import position, scan_in_order
 from fieldlake.plans.forms.files import check_files, form_id_of_file, is_form_file
 from fieldlake.sources.bucket import list_objects, read_csv_objects
 from fieldlake.sources.sinks import replace_parquet
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import materialize
 
 RECENT = timedelta(days=7)
 COUNTS = ("submissions_total", "submissions_today", "submissions_p7d")
@@ -31,7 +31,7 @@ def count_submissions(form_files: DataFrame, run_time: datetime) -> DataFrame:
         submissions_today=F.col("day") == run_time.date(),
         submissions_p7d=F.col("day").cast("timestamp_ntz") >= moment(run_time - RECENT),
     )
-    return checkpoint(counts.withColumnRenamed("records", "submissions_total"))
+    return materialize(counts.withColumnRenamed("records", "submissions_total"))
 
 
 def rank_forms(counts: DataFrame) -> DataFrame:

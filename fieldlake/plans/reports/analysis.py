@@ -17,7 +17,7 @@ from fieldlake.functions.dates import iso_date
 from fieldlake.functions.text import plain_decimal
 from fieldlake.operators.skew import salted_join
 from fieldlake.plans.consent.snapshot import STUDY_STATUSES
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import materialize
 
 SEVERITIES = ("mild", "moderate", "severe")
 
@@ -110,7 +110,7 @@ def analyse_study(
         .groupBy("extid")
         .agg(F.min(one_of(F.col("sex"), ("female", "male"))).alias("sex"))
     )
-    people = checkpoint(
+    people = materialize(
         seen.where(counts).select(
             "parent_key",
             "repeat_no",

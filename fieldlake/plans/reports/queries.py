@@ -10,7 +10,7 @@ from fieldlake.plans.submissions.loading import current_sightings
 from fieldlake.sources.catalog import register_tables
 from fieldlake.sources.sinks import replace_parquet
 from fieldlake.sources.tables import read_tables
-from fieldlake.sources.workspace import checkpoint, work_folder
+from fieldlake.sources.workspace import materialize, work_folder
 from fieldlake.study import REPORTING_TIME
 
 
@@ -28,9 +28,9 @@ def monitoring_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "icf_hist", "anomalies_detection", "anomalies_resolution"
     )
     return monitoring.publish_reports(
-        checkpoint(read_clean_submissions(spark, data_dir).drop("individuals")),
+        materialize(read_clean_submissions(spark, data_dir).drop("individuals")),
         history,
-        checkpoint(monitoring.distinct_anomalies(detections, resolutions)),
+        materialize(monitoring.distinct_anomalies(detections, resolutions)),
         work_folder(spark, "reports"),
     )
 
@@ -42,7 +42,7 @@ def study_analysis(
     visits, individuals, register = read_tables(
         spark, data_dir, "form_safety", "safety_repeat_individual", "metadata_safety"
     )
-    clean = checkpoint(read_clean_submissions(spark, data_dir).drop("corrections"))
+    clean = materialize(read_clean_submissions(spark, data_dir).drop("corrections"))
     seen = current_sightings(visits, individuals, clean)
     estimates = analysis.analyse_study(clean, seen, register, today)
     return replace_parquet(estimates, work_folder(spark, "analysis"))

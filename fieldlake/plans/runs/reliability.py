@@ -9,7 +9,7 @@ from fieldlake.operators.ordered import running_sum, scan_in_order
 from fieldlake.operators.timeline import as_of_join, count_overlaps
 from fieldlake.plans.runs.events import END_EVENTS, status_changes
 from fieldlake.plans.runs.history import run_machine
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import materialize
 from fieldlake.study import PULL_INTERVAL
 
 EXTRACTION_MACHINE = "FormBatch"
@@ -65,7 +65,7 @@ def input_freshness(history: DataFrame) -> DataFrame:
         .withColumns({"site": site_of_run(F.col("execution_arn")), "machine": run_machine()})
         .where(F.col("site").isNotNull() & machine.isin(EXTRACTION_MACHINE, *DOWNSTREAM_MACHINES))
     )
-    runs = checkpoint(
+    runs = materialize(
         milestones.groupBy("execution_arn", "site", "machine")
         .agg(
             F.min(F.when(event_type == "ExecutionStarted", F.col("ts"))).alias("started_at"),

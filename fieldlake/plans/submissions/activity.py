@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions.dates import iso_date, week_start
 from fieldlake.functions.text import worker_id
 from fieldlake.operators.quantiles import nearest_rank, ranked_histogram
+from fieldlake.operators.skew import join_small_table
 
 # The daily digest looks back this many days, today included.
 DIGEST_DAYS = 7
@@ -76,15 +77,9 @@ def team_rollup(current: DataFrame, workers: DataFrame) -> DataFrame:
     """Submissions, households and active days per worker, per team and overall."""
     wid = worker_id(F.col("wid"))
     teams = workers.groupBy(wid.alias("wid")).agg(F.min("team").alias("team"))
-    work = (
-        current.select(
-            F.coalesce(wid, F.lit(UNKNOWN)).alias("wid"),
-            "hhid",
-            F.col("submitted_at").cast("date").alias("day"),
-        )
-        .join(teams, "wid", "left")
-        .fillna({"team": UNKNOWN})
-    )
+    day = F.col("submitted_at").cast("date").alias("day")
+    work = current.select(F.coalesce(wid, F.lit(UNKNOWN)).alias("wid"), "landing_id", "hhid", day)
+    work = join_small_table(work, teams, ["wid"], ["landing_id"], "left").fillna({"team": UNKNOWN})
 
     # A rollup of no rows has no grand total, so it gets one row that counts for nothing.
     nothing = current.sparkSession.range(1, numPartitions=1).select()

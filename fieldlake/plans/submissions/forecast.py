@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.plans.submissions.activity import daily_counts
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import materialize
 
 HORIZON_DAYS = 7
 LEVEL_DAYS = 28
@@ -33,7 +33,7 @@ def forecast_volume(current: DataFrame, first_day: date) -> DataFrame:
     long_ago = history_start - timedelta(days=1)
     received = F.greatest(F.col("submitted_at").cast("date"), F.lit(long_ago)).alias("day")
     last_day = first_day + timedelta(days=HORIZON_DAYS - 1)
-    counts = checkpoint(daily_counts(current.select("form_id", received), long_ago, last_day))
+    counts = materialize(daily_counts(current.select("form_id", received), long_ago, last_day))
     history = counts.where((day >= history_start) & (day < first_day))
     recent = F.sum(F.when(day >= level_start, submissions))
     earlier = F.sum(F.when(day < level_start, submissions))

@@ -8,7 +8,7 @@ from fieldlake.functions.dates import iso_date
 from fieldlake.functions.text import plain_decimal
 from fieldlake.plans.visits.participants import sightings
 from fieldlake.sources.keyed_table import KeyedTable
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import materialize
 
 SAFETY_FORM = "safety"
 
@@ -64,7 +64,7 @@ def upsert_visits(table: KeyedTable, current: DataFrame) -> None:
     A row remembers the landing it came from, so merging that landing again, or an older one, leaves
     it alone. Columns that submissions do not carry keep their stored values.
     """
-    changes = checkpoint(_visit_rows(_safety_only(current)))
+    changes = materialize(_visit_rows(_safety_only(current)))
     stored = table.lookup(changes.select("instance_key"))
     retained = [name for name in stored.columns if name not in changes.columns]
     applied = F.col("applied_landing_id")
@@ -90,7 +90,7 @@ def replace_individuals(table: KeyedTable, current: DataFrame) -> None:
 
     Removals and additions are one version of the table, so no reader sees them mixed.
     """
-    safety = checkpoint(_safety_only(current).select("instance_key", "form_id", "individuals"))
+    safety = materialize(_safety_only(current).select("instance_key", "form_id", "individuals"))
     additions = repeat_rows(safety).select(
         "parent_key",
         "repeat_no",

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.dates import iso_date
 from fieldlake.functions.text import is_blank, is_missing, labels_that_apply, worker_id
+from fieldlake.operators.skew import join_small_table
 from fieldlake.sources.sinks import replace_parquet
 
 
 def judge_submissions(current: DataFrame, workers: DataFrame) -> DataFrame:
     """Add the ``reasons`` for which a submission is not fit to publish; '' if there are none."""
-    staff = workers.select(worker_id(F.col("wid")).alias("staff_wid")).distinct()
+    worker = worker_id(F.col("wid")).alias("worker")
+    staff = workers.select(worker, F.lit(True).alias("is_listed")).distinct()
     date_text = F.col("todays_date")
     questions = F.array_compact(F.col("answers.question"))
     reasons = labels_that_apply(
@@ -18,11 +20,11 @@ def judge_submissions(current: DataFrame, workers: DataFrame) -> DataFrame:
         date_unreadable=~is_missing(date_text) & iso_date(date_text).isNull(),
         date_future=iso_date(date_text) > F.col("submitted_at").cast("date"),
         hhid_missing=is_blank(F.col("hhid")),
-        worker_unknown=F.col("staff_wid").isNull(),
+        worker_unknown=F.col("is_listed").isNull(),
         question_repeated=F.array_size(F.array_distinct(questions)) < F.array_size(questions),
     )
-    with_staff = current.join(staff, worker_id(F.col("wid")) == F.col("staff_wid"), "left")
-    return with_staff.select(*current.columns, reasons.alias("reasons"))
+    rows = join_small_table(current.select("*", worker), staff, ["worker"], ["landing_id"], "left")
+    return rows.select(*current.columns, reasons.alias("reasons"))
 
 
 def publish_validated(current: DataFrame, workers: DataFrame, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ from fieldlake.functions.answers import repeat_form, repeat_key
 from fieldlake.functions.text import fingerprint
 from fieldlake.operators.latest import latest_per_key
 from fieldlake.operators.ordered import following, group_size, position, previous, scan_in_order
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import materialize
 
 CONTENT_COLUMNS = ("form_id", "todays_date", "hhid", "wid", "answers", "individuals")
 
@@ -55,7 +55,7 @@ def version_history(submissions: DataFrame) -> DataFrame:
     }
     content = F.unhex(fingerprint(*CONTENT_COLUMNS)).alias("content")
     landings = scan_in_order(
-        checkpoint(submissions.select("instance_key", "landing_id", "landed_at", content)),
+        materialize(submissions.select("instance_key", "landing_id", "landed_at", content)),
         **in_order,
         earlier_content=previous(F.col("content")),
         landing_no=position(),
@@ -63,7 +63,7 @@ def version_history(submissions: DataFrame) -> DataFrame:
     )
     starts = landings.where(~F.col("content").eqNullSafe(F.col("earlier_content")))
     versions = scan_in_order(
-        checkpoint(starts.drop("content", "earlier_content")),
+        materialize(starts.drop("content", "earlier_content")),
         **in_order,
         version_no=position(),
         successor=following(F.struct("landed_at", "landing_no")),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.operators.graph import linked_groups
 from fieldlake.operators.ordered import first_known, position, scan_in_order
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import materialize
 
 
 def repeated_visits(visits: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def repeated_registrations(register: DataFrame) -> DataFrame:
     Two names share a pattern exactly if at most one insertion, deletion or replacement parts them.
     """
     name = F.lower(F.trim("full_name")).alias("name")
-    people = checkpoint(register.select("extid", "sex", "dob", name).dropna().distinct())
+    people = materialize(register.select("extid", "sex", "dob", name).dropna().distinct())
 
     # Slot 2n is the gap after n letters, and slot 2n + 1 the letter that follows it.
     slot = F.col("slot")

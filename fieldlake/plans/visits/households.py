@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fieldlake.operators.graph import linked_groups
 from fieldlake.plans.visits.participants import sightings
 from fieldlake.sources.catalog import save_view
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import materialize
 from fieldlake.study import PLACEHOLDER_EXTID, PLACEHOLDER_HHID
 
 HOUSEHOLD_SIZE_VIEW = "clean_form.household_size"
@@ -35,7 +35,7 @@ def link_households(visits: DataFrame, individuals: DataFrame) -> DataFrame:
 
     The placeholder ids stand for many different homes and people, and link nothing.
     """
-    members = checkpoint(
+    members = materialize(
         sightings(visits, individuals)
         .where((F.col("hhid") != PLACEHOLDER_HHID) & (F.col("extid") != PLACEHOLDER_EXTID))
         .select("hhid", "extid")

@@ -5,10 +5,26 @@ from pyspark.sql import functions as F
 
 from fieldlake.study import VISITS
 
+# The inner join of the people seen with the register. Equal rows are counted on both sides and only
+# the counts are joined, so the placeholder id is one row in the shuffle. Its copies are made again
+# afterwards, in lots that are dealt out to all tasks.
 STARTING_STATUS_SQL = """
-    SELECT extid, register.starting_safety_status
-    FROM clean_form.safety_repeat_individual
-    JOIN metadata.safety AS register USING (extid)
+    WITH seen AS (
+        SELECT extid, count(*) AS copies FROM clean_form.safety_repeat_individual GROUP BY ALL
+    ),
+    registered AS (
+        SELECT extid, starting_safety_status, count(*) AS copies FROM metadata.safety GROUP BY ALL
+    ),
+    matched AS (
+        SELECT extid, starting_safety_status, seen.copies * registered.copies AS copies
+        FROM seen JOIN registered USING (extid)
+    ),
+    lots AS (
+        SELECT /*+ REBALANCE */ extid, starting_safety_status, least(copies - made, 1000) AS copies
+        FROM matched LATERAL VIEW explode(sequence(0, copies - 1, 1000)) AS made
+    )
+    SELECT extid, starting_safety_status
+    FROM lots LATERAL VIEW explode(sequence(1, copies)) AS copy
 """
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions.text import is_blank
 from fieldlake.operators.ordered import group_size, position, scan_in_order
 from fieldlake.operators.skew import salted_join
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import materialize
 
 AUDIT_ONE_IN = 20
 
@@ -19,7 +19,7 @@ _LOT_BLOCK_BITS = 10
 def broken_links(visits: DataFrame, individuals: DataFrame, register: DataFrame) -> DataFrame:
     """One row per problem between the visits, the people seen at them and the register."""
     row_key = ["parent_key", "repeat_no"]
-    rows = checkpoint(individuals.select(*row_key, "extid").distinct())
+    rows = materialize(individuals.select(*row_key, "extid").distinct())
     named = rows.where(~is_blank(F.col("extid")))
     parents = visits.select(F.col("instance_key").alias("parent_key"))
     registered = register.select("extid").distinct()
@@ -28,9 +28,9 @@ def broken_links(visits: DataFrame, individuals: DataFrame, register: DataFrame)
         .agg(F.min("repeat_no").alias("first_no"), F.count("*").alias("listings"))
         .where(F.col("listings") > 1)
     )
-    listed_twice = salted_join(named, repeated, ["parent_key", "extid"], ["repeat_no"]).where(
-        F.col("repeat_no") > F.col("first_no")
-    )
+    listed_twice = salted_join(
+        named, repeated, ["parent_key", "extid"], ["repeat_no"], fact_counts="listings"
+    ).where(F.col("repeat_no") > F.col("first_no"))
     childless = parents.join(rows.select("parent_key").distinct(), "parent_key", "left_anti")
     problems = {
         "no_parent": rows.join(parents, "parent_key", "left_anti"),

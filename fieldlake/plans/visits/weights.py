@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.operators.quantiles import nearest_rank, ranked_histogram
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import materialize
 
 # A weight is suspect beyond this factor above or below the expected one.
 SUSPECT_FACTOR = 2
@@ -77,6 +77,6 @@ def suspect_weights(individuals: DataFrame, visits: DataFrame, cutoff: date) ->
     earlier = visits.where(F.col("todays_date") < cutoff).select(
         F.col("instance_key").alias("parent_key"), F.lit(True).alias("is_training")
     )
-    rows = checkpoint(usable_measurements(individuals).join(earlier, "parent_key", "left"))
-    model = checkpoint(fit_weight_model(rows.where("is_training")))
+    rows = materialize(usable_measurements(individuals).join(earlier, "parent_key", "left"))
+    model = materialize(fit_weight_model(rows.where("is_training")))
     return score_weights(rows.where(F.col("is_training").isNull()), model)

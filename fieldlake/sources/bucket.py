@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlake.sources import bucket_tasks
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import materialize
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(bucket_tasks)
@@ -45,7 +45,7 @@ def read_csv_objects(objects: DataFrame, root: str, piece_bytes: int = PIECE_BYT
     A file above ``piece_bytes`` gives several rows. Each is a CSV text of its own that repeats the
     header, and every record is in exactly one of them.
     """
-    objects = checkpoint(objects.select("object_key", "size"))
+    objects = materialize(objects.select("object_key", "size"))
     files, total_bytes, largest = objects.agg(
         F.count("*"), F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))
     ).first()

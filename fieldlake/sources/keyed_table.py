@@ -89,11 +89,15 @@ class KeyedTable:
         return True
 
     def replace(self, old: DataFrame, new: DataFrame, version: int | None = None) -> bool:
-        """Put the rows ``new`` in the place of the stored rows ``old``, in a single version."""
-        gone = old.select(*self.keys).join(new, self.keys, "left_anti")
-        deletions = gone.withColumn(DELETED, F.lit(True))
-        additions = new.withColumn(DELETED, F.lit(False))
-        return self.upsert(additions.unionByName(deletions, allowMissingColumns=True), version)
+        """Put ``new`` in the place of the stored rows ``old``, writing only where they differ."""
+        row = F.struct(*new.columns)
+        differences = (
+            new.withColumn("_new", row)
+            .join(old.select(*self.keys, row.alias("_old")), self.keys, "full")
+            .where(~F.col("_new").eqNullSafe(F.col("_old")))
+            .select(*new.columns, F.col("_new").isNull().alias(DELETED))
+        )
+        return self.upsert(differences, version)
 
     def merge(
         self,

@@ -7,13 +7,14 @@ from pyspark.sql import SparkSession
 _COMPLETE_MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -26,7 +27,7 @@ def overlap(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two paths are the same, or one lies inside the other."""
 
     def qualified(text: str) -> str:
-        file_system, location = _locate(spark, text)
+        file_system, location = locate(spark, text)
         return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
     shorter, longer = sorted([qualified(path), qualified(other)], key=len)
@@ -35,14 +36,14 @@ def overlap(spark: SparkSession, path: str, other: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
@@ -52,7 +53,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file; one that exists already is an error."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())

@@ -4,9 +4,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldlake.sources.storage import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,10 +37,26 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage, in a way that survives a lost executor."""
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a table in the shared folder that lasts as long as the session.
+
+    ``DataFrame.checkpoint`` would cut the lineage too, but it keeps Spark's guess at the size, which
+    each join in a loop multiplies. A table has a true size, and its readers prune columns.
+    """
     spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
+    own_folder = work_folder(spark, "intermediate")
+    rows.write.parquet(own_folder, "errorifexists")
+    file_system, location = locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(own_folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows once, for the length of a block. What a lost executor held is recomputed."""
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()

@@ -10,7 +10,7 @@ from fieldlake.functions.dates import moment, span
 from fieldlake.operators.timeline import as_of_join
 from fieldlake.plans.anomalies.rules import find_anomalies
 from fieldlake.sources.keyed_table import KeyedTable
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import cached
 from fieldlake.streaming.runner import start_stream
 
 RESOLUTION_DEADLINE = timedelta(days=7)
@@ -83,15 +83,18 @@ def keep_matches(
     )
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        rows = batch
+        rows = batch.withColumn("stored", F.lit(None).cast("struct<resolved_at: timestamp_ntz>"))
         if table.exists():
-            rows = rows.union(table.lookup(batch.select("resolution_id")).select(*table.keys))
-        rows = checkpoint(rows.distinct())
-        resolved = rows.where(~F.col("is_report")).withColumn("resolved_at", F.col("time"))
-        reports = as_of_join(
-            rows.where("is_report"), resolved, ["resolution_id"], "time", "resolved_at", forward=True
-        )
-        table.upsert(reports.unionByName(resolved), batch_no)
+            stored = table.lookup(batch.select("resolution_id"))
+            rows = rows.union(stored.select(*table.keys, F.struct("resolved_at")))
+        with cached(rows.groupBy(*table.keys).agg(F.max("stored").alias("stored"))) as known:
+            reports = known.where("is_report")
+            resolved = known.where(~F.col("is_report")).withColumn("resolved_at", F.col("time"))
+            matched = as_of_join(
+                reports, resolved, ["resolution_id"], "time", "resolved_at", forward=True
+            )
+            is_news = ~F.col("stored").eqNullSafe(F.struct("resolved_at"))
+            table.upsert(matched.unionByName(resolved).where(is_news).drop("stored"), batch_no)
 
     return start_stream(arrivals, folder, store, interval)
 

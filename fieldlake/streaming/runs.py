@@ -10,7 +10,7 @@ from fieldlake.functions.dates import epoch_hour, moment, span
 from fieldlake.functions.names import machine_name, site_of_machine
 from fieldlake.plans.runs.events import END_STATUSES, status_changes
 from fieldlake.sources.keyed_table import KeyedTable
-from fieldlake.sources.workspace import checkpoint
+from fieldlake.sources.workspace import cached
 from fieldlake.streaming.runner import start_stream, upsert_stream
 
 STUCK_AFTER = timedelta(hours=12)
@@ -118,8 +118,8 @@ def keep_bursts(events: DataFrame, folder: str, interval: str | None = None) ->
         if not table.exists():
             table.upsert(_join_up(hourly), batch_no)
             return
-        stored = checkpoint(table.lookup(batch.select("site")))
-        table.replace(stored, checkpoint(_join_up(hourly.unionByName(stored))), batch_no)
+        with cached(table.lookup(batch.select("site"))) as stored:
+            table.replace(stored, _join_up(hourly.unionByName(stored)), batch_no)
 
     return start_stream(failures, folder, store, interval)
 

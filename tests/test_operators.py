@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldlake.operators import ordered
 from fieldlake.operators.graph import connected_components, reachable
 from fieldlake.operators.quantiles import nearest_rank, ranked_histogram
-from fieldlake.operators.skew import salted_join
+from fieldlake.operators.skew import join_small_table, salted_join
 from fieldlake.operators.timeline import as_of_join, count_overlaps
 from fieldlake.session import session_settings
 from tests.support.compare import assert_rows
@@ -64,6 +64,15 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how):
     assert_rows(salted, skewed.join(lookup, "key", how).collect())
 
 
+@pytest.mark.parametrize("max_bytes, is_salted", [(1_000, False), (10, True)])
+def test_a_table_is_broadcast_only_while_it_is_small(spark, skewed, capsys, max_bytes, is_salted):
+    table = spark.createDataFrame([("hot", 1), ("3", 3)], "key string, x int")
+    joined = join_small_table(skewed, table, ["key"], ["n"], "left", max_bytes)
+    assert_rows(joined, skewed.join(table, "key", "left").collect())
+    joined.explain()
+    assert ("_salt" in capsys.readouterr().out) == is_salted
+
+
 def test_salted_join_spreads_the_heavy_key(spark):
     facts = spark.range(30_000).withColumn("key", F.greatest(F.col("id"), F.lit(10_000)))
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -122,13 +131,13 @@ def test_nearest_rank(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_a_circle(spark):
-    chain = [(n, n + 1) for n in range(2_000)]
+    chain = [(n, n + 1) for n in range(10_000, 210_000)]
     star = [(n, 9_999) for n in range(3_000, 5_000)]
     circle = [(6_000, 6_001), (6_001, 6_002), (6_002, 6_000), (6_000, 6_000), (7_000, None)]
     labels = connected_components(spark.createDataFrame(chain + star + circle, "a int, b int"))
     assert_rows(
         labels.groupBy("component").agg(F.min("node"), F.count("*")).drop("component"),
-        [(0, 2_001), (3_000, 2_001), (6_000, 3)],
+        [(10_000, 200_001), (3_000, 2_001), (6_000, 3)],
     )
 
 
