@@ -12,7 +12,7 @@ from fieldlake.errors import InvalidInput, RunFailed
 from fieldlake.plans.anomalies import digest as anomalies_digest
 from fieldlake.plans.anomalies import ledger, sheets
 from fieldlake.plans.consent import current, history, metrics, snapshot
-from fieldlake.plans.forms import cleaning
+from fieldlake.plans.forms import catalog, cleaning
 from fieldlake.plans.forms import digest as forms_digest
 from fieldlake.plans.registry import QUERIES
 from fieldlake.plans.reports import exports
@@ -24,6 +24,7 @@ from fieldlake.plans.submissions.versions import current_versions
 from fieldlake.plans.visits.households import save_size_view
 from fieldlake.session import build_session
 from fieldlake.sources import storage
+from fieldlake.sources.bucket import read_bucket
 from fieldlake.sources.catalog import SQL_NAMES, register_tables
 from fieldlake.sources.tables import read_table, read_tables, table_path
 from fieldlake.streaming import alerts, anomalies, consent, runs, submissions
@@ -44,6 +45,21 @@ STREAMS = {
     "alert-bursts": (runs.keep_bursts, ["status_events"]),
 }
 
+# How each kept table is read; the rows of the last two depend on the time.
+READERS = {
+    "submission-counts": submissions.read_counts,
+    "submission-latest": submissions.read_latest,
+    "findings": anomalies.read_findings,
+    "overdue-consents": consent.read_overdue_notices,
+    "failure-rates": runs.read_failure_rates,
+    "alert-bursts": runs.read_bursts,
+    "ledger": ledger.read_ledger,
+    "consent-states": current.current_states,
+    "visits": lambda spark, folder: loading.visit_table(spark, f"{folder}/visits").read(),
+    "people": lambda spark, folder: loading.individual_table(spark, f"{folder}/people").read(),
+}
+TIMED_READERS = {"resolution-matches": anomalies.read_matches, "run-states": runs.read_run_states}
+
 
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
@@ -54,6 +70,10 @@ _ARGUMENTS = {
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "statement": {"help": "Spark SQL"},
     "stream": {"choices": sorted(STREAMS)},
+    "table": {"choices": sorted(READERS | TIMED_READERS)},
+    "folder": {"help": "the folder that the table's job writes to"},
+    "--now": {"type": _utc_time, "help": f"needed for {' and '.join(TIMED_READERS)}"},
+    "--forms": {"help": "the output of refresh-catalog, to use as the tables of clean_form"},
     "--data": {"required": True, "help": "the folder that holds <table>.parquet"},
     "--out": {"required": True, "help": "the folder that the job writes to"},
     "--save": {"help": "a new folder to write the result to as Parquet, instead of showing it"},
@@ -84,10 +104,12 @@ def _command(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-def _register_present_tables(spark: SparkSession, data_dir: str) -> None:
-    present = [name for name in SQL_NAMES if storage.exists(spark, table_path(data_dir, name))]
-    register_tables(spark, data_dir, *present)
-    if {"form_safety", "safety_repeat_individual"} <= set(present):
+def _register_schemas(spark: SparkSession, options: Options) -> None:
+    present = [name for name in SQL_NAMES if storage.exists(spark, table_path(options.data, name))]
+    register_tables(spark, options.data, *present)
+    if options.forms:
+        catalog.register_form_tables(spark, options.forms)
+    elif {"form_safety", "safety_repeat_individual"} <= set(present):
         save_size_view(spark)
 
 
@@ -97,18 +119,18 @@ def query(spark: SparkSession, options: Options) -> DataFrame:
     return QUERIES[options.name](spark, options.data)
 
 
-@_command("statement", "--data", "--save")
+@_command("statement", "--data", "--forms", "--save")
 def sql(spark: SparkSession, options: Options) -> DataFrame:
     """Run SQL over the schemas clean_form, metadata and ext_data."""
-    _register_present_tables(spark, options.data)
+    _register_schemas(spark, options)
     return spark.sql(options.statement)
 
 
-@_command("--data", "--out", "--catalog")
+@_command("--data", "--forms", "--out", "--catalog")
 def export_catalog(spark: SparkSession, options: Options) -> DataFrame:
     """Replace the Parquet export of every query in a catalog."""
     entries = exports.read_catalog(spark, options.catalog)
-    _register_present_tables(spark, options.data)
+    _register_schemas(spark, options)
     exports.run_catalog(spark, entries, options.out)
     return exports.describe_exports(spark, entries, options.out)
 
@@ -136,10 +158,11 @@ def clean_forms(spark: SparkSession, options: Options) -> DataFrame:
     return cleaning.publish_clean_forms(current_versions(landed), rules, resolutions, options.out)
 
 
-@_command("--data", "--out")
-def refresh_catalog(spark: SparkSession, options: Options) -> DataFrame:
-    """Store the form files as tables and register all three SQL schemas."""
-    return QUERIES["form_catalog_refresh"](spark, options.data, options.out)
+@_command("--bucket", "--out")
+def refresh_catalog(spark: SparkSession, options: Options) -> None:
+    """Store the bucket's form files as the tables of clean_form."""
+    files = read_bucket(spark, options.bucket, catalog.is_table_file())
+    print(*catalog.refresh_form_tables(files, options.out).values(), sep="\n")
 
 
 @_command("--bucket", "--time", "--out", "--strict")
@@ -235,6 +258,16 @@ def keep(spark: SparkSession, options: Options) -> None:
     start(*inputs, options.out, options.interval).awaitTermination()
 
 
+@_command("table", "folder", "--now", "--save")
+def read(spark: SparkSession, options: Options) -> DataFrame:
+    """Read a table that a stream or a merge keeps."""
+    if options.table in READERS:
+        return READERS[options.table](spark, options.folder)
+    if options.now is None:
+        raise InvalidInput(f"{options.table} needs --now")
+    return TIMED_READERS[options.table](spark, options.folder, options.now)
+
+
 @_command("--events", "--data", "--out", "--interval", "--watch")
 def report_failures(spark: SparkSession, options: Options) -> None:
     """Turn each failure of a watched machine into a message, and pass it on to the outbox."""

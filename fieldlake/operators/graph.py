@@ -17,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     the number of passes is logarithmic. No node's neighbours are ever gathered in one place.
     """
     links = links.toDF("a", "b").where(F.col("a") != F.col("b"))
-    links = materialize(links.select(F.inline(F.array(_link("a", "b"), _link("b", "a")))).distinct())
+    both_ways = F.inline(F.array(_link("a", "b"), _link("b", "a")))
+    links = materialize(links.select(both_ways).distinct())
     labels = links.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
 
     passes = []

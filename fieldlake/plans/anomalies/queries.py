@@ -38,6 +38,12 @@ def anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.select(*rules.ANOMALY_COLUMNS)
 
 
+def rule_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each rule checks and fires on, to find idle and overeager rules."""
+    submissions, rule_table = read_tables(spark, data_dir, "submissions", "anomaly_rules")
+    return rules.hit_rates(current_versions(submissions), rule_table)
+
+
 def anomalies_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detected and resolved anomalies per form, with the share completed."""
     forms = digest.completion(*_form_tallies(spark, data_dir))
@@ -60,6 +66,11 @@ def top_workers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top(spark, data_dir, "anomalies_reports_to_wid")
 
 
+def open_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anomalies that are detected but not resolved."""
+    return sheets.find_open(*_reports(spark, data_dir))
+
+
 def open_anomaly_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the unresolved anomalies as one work sheet per form and return them."""
     return sheets.publish_sheets(*_reports(spark, data_dir), work_folder(spark, "sheets"))

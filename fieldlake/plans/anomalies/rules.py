@@ -41,6 +41,12 @@ def _fires(answer: Column) -> Column:
     )
 
 
+def _checks(submissions: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every record with every rule of its form, and its ``answer`` to the rule's question."""
+    checks = join_small_table(split_into_records(submissions), rules, ["form_id"], ["landing_id"])
+    return checks.withColumn("answer", first_answer(F.col("answers"), F.col("question")))
+
+
 def find_anomalies(submissions: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per record and rule that fires on it, for submissions and their individuals.
 
@@ -48,8 +54,7 @@ def find_anomalies(submissions: DataFrame, rules: DataFrame) -> DataFrame:
     ``resolution_id`` depends only on the record and the rule, and so survives reruns and edits.
     """
     return (
-        join_small_table(split_into_records(submissions), rules, ["form_id"], ["landing_id"])
-        .withColumn("answer", first_answer(F.col("answers"), F.col("question")))
+        _checks(submissions, rules)
         .where(_fires(F.col("answer")))
         .withColumn("anomalies_reports_to_wid", F.col("wid"))
         .withColumn("resolution_id", fingerprint("form_id", "record_key", "anomalies_id"))
@@ -57,6 +62,25 @@ def find_anomalies(submissions: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def hit_rates(current: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule, the records it checked and fired on.
+
+    A rule that checks nothing names a form that is not in use, and one that fires on most records
+    is more likely wrong than they are.
+    """
+    counts = (
+        _checks(current, rules)
+        .groupBy("anomalies_id")
+        .agg(F.count("*").alias("checked"), F.count_if(_fires(F.col("answer"))).alias("fired"))
+    )
+    return (
+        rules.select("anomalies_id", "form_id", "question", "rule_kind")
+        .join(counts, "anomalies_id", "left")
+        .fillna(0)
+        .withColumn("hit_rate", F.try_divide("fired", "checked"))
+    )
+
+
 def detect_and_publish(
     current: DataFrame, rules: DataFrame, anomalies_csv: str, run_folder: str
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from fieldlake.sources.workspace import materialize
 
 
 def scorecard(visits: DataFrame, detections: DataFrame, resolutions: DataFrame) -> DataFrame:
-    """Per worker, the share of their visits with an anomaly, and that share relative to everyone's."""
+    """Per worker, the share of their visits with an anomaly, also relative to everyone's."""
     visits = visits.select("instance_key", "wid").dropna()
     reports = detections.select("instance_key", "resolution_id").dropna().distinct()
     flagged = reports.select("instance_key", F.lit(True).alias("is_flagged")).distinct()

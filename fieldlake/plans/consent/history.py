@@ -3,9 +3,10 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.errors import InvalidInput
 from fieldlake.plans.consent.metrics import has_unreadable_date
 from fieldlake.plans.consent.nights import night
 from fieldlake.plans.scheduled.attempts import RETRY_WAIT_SECONDS, run_with_retries
@@ -37,11 +38,17 @@ def append_night(
     log_path: str,
     wait_seconds: float = RETRY_WAIT_SECONDS,
 ) -> None:
-    """The nightly job: take the snapshot and store it as that night, retrying if it fails."""
+    """The nightly job: take the snapshot and store it as that night, retrying if it fails.
+
+    An empty snapshot would replace nothing and pass unnoticed, so it counts as a failure.
+    """
 
     def store() -> None:
         snapshot = take_snapshot(run_date).withColumn("run_date", F.lit(run_date.isoformat()))
-        replace_nights(snapshot, history_path)
+        written = Observation()
+        replace_nights(snapshot.observe(written, F.count("*").alias("rows")), history_path)
+        if not written.get.get("rows"):
+            raise InvalidInput(f"the snapshot of {run_date} is empty")
 
     run_name = f"snapshot-{run_date}"
     run_with_retries(spark, run_name, {"snapshot": store}, log_path, wait_seconds=wait_seconds)

@@ -45,7 +45,7 @@ def metric_names(*kinds: str) -> list[str]:
 def icf_metrics(history: DataFrame, label_by_source: bool = False) -> DataFrame:
     """One row per snapshot row and consent form that is in a backlog, with its age in days.
 
-    Both forms are judged in a single scan, without a shuffle. Existing dashboards expect the two
+    Both forms are handled in a single scan, without a shuffle. Existing dashboards expect the two
     '>20days' groups to say 'Safety ICF' for efficacy forms too; ``label_by_source`` names the
     actual form instead.
     """

@@ -1,21 +1,26 @@
 """Making the form files queryable as the tables of the SQL schema clean_form."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.plans.forms.layouts import collect_layouts, stage_by_dataset
 from fieldlake.sources.catalog import create_schemas, quoted, register_parquet
 from fieldlake.sources.form_csv import header_of, pick_columns
 from fieldlake.sources.sinks import replace_parquet, run_concurrently
-from fieldlake.sources.storage import folder_name
+from fieldlake.sources.storage import folder_name, is_complete, list_names
 
 # <site>/clean-form/<form>/<form>.csv, or <form>-repeat_<group>.csv beside it.
 _TABLE_FILE = r"\A[^/]+/clean-form/([^/]+)/(\1(?:-repeat_[^/]+)?)\.csv\z"
 
 
+def is_table_file() -> Column:
+    """Whether ``object_key`` names a file that belongs to a table; stray copies do not."""
+    return F.col("object_key").rlike(_TABLE_FILE)
+
+
 def refresh_form_tables(files: DataFrame, warehouse: str) -> dict[str, str]:
     """Store each form and repeat group, over all sites, as a Parquet table and register it.
 
@@ -23,10 +28,8 @@ def refresh_form_tables(files: DataFrame, warehouse: str) -> dict[str, str]:
     Returns the SQL name of each table.
     """
     spark = files.sparkSession
-    file_name = F.regexp_extract("object_key", _TABLE_FILE, 2)
-    named = files.where(file_name != "").select(
-        F.translate(F.lower(file_name), "-", "_").alias("dataset"), "body"
-    )
+    table_name = F.translate(F.lower(F.regexp_extract("object_key", _TABLE_FILE, 2)), "-", "_")
+    named = files.where(is_table_file()).select(table_name.alias("dataset"), "body")
     staged, rows_of = stage_by_dataset(named)
     layouts = collect_layouts(staged, header_of(F.col("body"), lower_case=True))
     layouts = {table: columns for table, columns in layouts.items() if columns}
@@ -35,19 +38,29 @@ def refresh_form_tables(files: DataFrame, warehouse: str) -> dict[str, str]:
         columns = {f"c{index}": name for index, name in enumerate(layouts[table])}
         records = pick_columns(rows_of(table).select("body"), columns, lower_case=True)
         records = records.where(F.col("record_no") > 0).select(*columns).toDF(*columns.values())
-        path = f"{warehouse}/{folder_name(table)}"
-        replace_parquet(records, path)
-
-        # The catalog takes only letters, digits and '_' in a name.
-        sql_name = "clean_form." + quoted(folder_name(table).replace("%", "_x").lower())
-        declared = ", ".join(f"{quoted(name)} string" for name in columns.values())
-        register_parquet(spark, sql_name, path, declared)
-        return sql_name
+        replace_parquet(records, f"{warehouse}/{folder_name(table)}")
+        return _register(spark, warehouse, folder_name(table), layouts[table])
 
     create_schemas(spark)
     return dict(zip(layouts, run_concurrently(spark, store, layouts)))
 
 
+def register_form_tables(spark: SparkSession, warehouse: str) -> None:
+    """Register what an earlier refresh stored, for sessions that have no lasting metastore."""
+    for folder in list_names(spark, warehouse):
+        if is_complete(spark, f"{warehouse}/{folder}"):
+            _register(spark, warehouse, folder, spark.read.parquet(f"{warehouse}/{folder}").columns)
+
+
+def _register(spark: SparkSession, warehouse: str, folder: str, columns: Sequence[str]) -> str:
+    # The catalog takes only letters, digits and '_' in a name.
+    table = folder.replace("%", "_x").lower()
+    sql_name = f"clean_form.{table if table.isidentifier() else quoted(table)}"
+    declared = ", ".join(f"{quoted(name)} string" for name in columns)
+    register_parquet(spark, sql_name, f"{warehouse}/{folder}", declared)
+    return sql_name
+
+
 def describe_tables(spark: SparkSession, tables: Mapping[tuple[str, str], str]) -> DataFrame:
     """The columns and rows that SQL finds under each name; keys are (schema, table)."""
     described = []

@@ -11,7 +11,7 @@ from fieldlake.functions.messages import json_message, lines_in_order, monospace
 from fieldlake.functions.names import site_of_key
 from fieldlake.operators.ordered import position, scan_in_order
 from fieldlake.plans.forms.files import check_files, form_id_of_file, is_form_file
-from fieldlake.sources.bucket import list_objects, read_csv_objects
+from fieldlake.sources.bucket import read_bucket
 from fieldlake.sources.sinks import replace_parquet
 from fieldlake.sources.workspace import materialize
 
@@ -57,8 +57,7 @@ def publish_digest(
     A file without a date column, or with a date that cannot be read, is left out whole and listed
     under ``rejected``. With ``strict`` it fails the run, and no digest is written.
     """
-    form_files = read_csv_objects(list_objects(spark, bucket).where(is_form_file()), bucket)
-    counts = count_submissions(form_files, run_time)
+    counts = count_submissions(read_bucket(spark, bucket, is_form_file()), run_time)
     rejected = counts.where(F.col("verdict").isin(*REJECTED_VERDICTS)).select(
         "object_key", F.col("verdict").alias("reason"), "bad_dates"
     )

@@ -81,30 +81,21 @@ def publish_forms(current: DataFrame, root: str) -> list[Dataset]:
 
 def measure_datasets(spark: SparkSession, datasets: Sequence[Dataset], root: str) -> DataFrame:
     """Read published data sets back and tell how full each of their columns is."""
-    cells = [spark.createDataFrame([], "dataset string, column_index int, value string")]
-    headers = []
+    cells = [spark.range(0).select(F.lit(""), F.lit(""), F.lit(0), F.lit(""))]
     for dataset in datasets:
         names = list(dataset.columns())
-        headers += [(dataset.name, index, name) for index, name in enumerate(names)]
         schema = StructType([StructField(f"c{index}", StringType()) for index in range(len(names))])
         rows = read_written_csv(spark, dataset.path(root), schema)
-        cells.append(rows.select(F.lit(dataset.name), F.posexplode(F.array(*rows.columns))))
-
-    figures = (
+        values = rows.select(F.posexplode(F.array("*")).alias("index", "value"))
+        index = F.col("index")
+        cells.append(values.select(F.lit(dataset.name), F.lit(names)[index], index + 1, "value"))
+    return (
         reduce(DataFrame.union, cells)
-        .groupBy("dataset", "column_index")
+        .toDF("dataset", "column_name", "column_no", "value")
+        .groupBy("dataset", "column_name", "column_no")
         .agg(
             F.count("*").alias("records"),
             F.count_if(F.col("value") != "").alias("filled"),
             F.zeroifnull(F.sum(F.length("value"))).alias("total_chars"),
         )
     )
-    named = spark.createDataFrame(headers, "dataset string, column_index int, column_name string")
-    return figures.join(named, ["dataset", "column_index"]).select(
-        "dataset",
-        "column_name",
-        (F.col("column_index") + 1).alias("column_no"),
-        "records",
-        "filled",
-        "total_chars",
-    )

@@ -64,8 +64,8 @@ def check_files(files: DataFrame, **day_counts: Column) -> DataFrame:
         .when(F.col("records") == 0, "no_records")
         .otherwise("ok")
     )
-    judged = {"verdict": verdict, "bad_dates": F.when(F.col("has_dates"), F.col("bad_dates"))}
-    return counts.withColumns(judged).drop("has_header", "has_dates")
+    outcome = {"verdict": verdict, "bad_dates": F.when(F.col("has_dates"), F.col("bad_dates"))}
+    return counts.withColumns(outcome).drop("has_header", "has_dates")
 
 
 def validate_files(files: DataFrame, now: datetime) -> DataFrame:

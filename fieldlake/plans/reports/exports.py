@@ -1,7 +1,7 @@
 """Exporting a catalog of named SQL queries, each to its own Parquet prefix.
 
-A catalog is a JSON file: ``{"mapping": [{"name": ..., "prefix": ..., "query": ...}, ...]}``. A query
-is Spark SQL, as one text or as a list of lines.
+A catalog is a JSON file: ``{"mapping": [{"name": ..., "prefix": ..., "query": ...}, ...]}``.
+A query is Spark SQL, as one text or as a list of lines.
 """
 
 import json
@@ -40,10 +40,14 @@ class ExportFailed(RunFailed):
 
 def parse_catalog(text: str) -> list[NamedQuery]:
     """The entries of a catalog in file order. A catalog with any faulty entry is refused whole."""
-    catalog = json.loads(text)
-    if not isinstance(catalog, dict) or not isinstance(catalog.get("mapping"), list):
-        raise InvalidInput("a catalog needs an array 'mapping'")
-    entries = [_parse_entry(number, entry) for number, entry in enumerate(catalog["mapping"], 1)]
+    try:
+        catalog = json.loads(text)
+    except json.JSONDecodeError as error:
+        raise InvalidInput(f"the catalog is not JSON: {error}") from error
+    mapping = catalog.get("mapping") if isinstance(catalog, dict) else None
+    if not mapping or not isinstance(mapping, list):
+        raise InvalidInput("a catalog needs an array 'mapping' with at least one entry")
+    entries = [_parse_entry(number, entry) for number, entry in enumerate(mapping, 1)]
 
     # An export replaces all that its prefix holds, so prefixes must not contain one another.
     for prefix, following in pairwise(sorted(entry.path("") + "/" for entry in entries)):

@@ -52,6 +52,11 @@ def machine_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.outages(read_table(spark, data_dir, "status_events"))
 
 
+def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled runs that never started, which no failure alert can tell of."""
+    return reliability.schedule_gaps(_history(spark, data_dir))
+
+
 def run_input_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old the form data was for each downstream run, and whether it was being replaced."""
     return reliability.input_freshness(_history(spark, data_dir))

@@ -1,11 +1,11 @@
-"""Outages of the sites' machines, and how fresh the data was that each run worked on."""
+"""Outages and missed starts of the sites' machines, and how fresh each run's input was."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.dates import epoch_hour, span
+from fieldlake.functions.dates import MICROS_PER_HOUR, epoch_hour, micros_between, span
 from fieldlake.functions.names import site_of_run
-from fieldlake.operators.ordered import running_sum, scan_in_order
+from fieldlake.operators.ordered import following, running_sum, scan_in_order
 from fieldlake.operators.timeline import as_of_join, count_overlaps
 from fieldlake.plans.runs.events import END_EVENTS, status_changes
 from fieldlake.plans.runs.history import run_machine
@@ -15,6 +15,17 @@ from fieldlake.study import PULL_INTERVAL
 EXTRACTION_MACHINE = "FormBatch"
 DOWNSTREAM_MACHINES = ("Reporting", "Metadata", "Analysis", "AnomalySheets", "DailyUpdates")
 
+# The hours between two scheduled starts of each machine.
+SCHEDULE_HOURS = {
+    "FormBatch": 12,
+    "Reporting": 12,
+    "Metadata": 24,
+    "FormBackup": 24,
+    "AnomalySheets": 24,
+    "Analysis": 24,
+    "DailyUpdates": 24,
+}
+
 
 def outages(events: DataFrame) -> DataFrame:
     """Each streak of failed runs of a machine, and when the next run ended it."""
@@ -53,6 +64,34 @@ def outages(events: DataFrame) -> DataFrame:
     )
 
 
+def schedule_gaps(history: DataFrame) -> DataFrame:
+    """The stretches in which a site's machine should have started and did not.
+
+    A run that never starts cannot fail, so no alert tells of it. A start counts as missed once it
+    is half a period late. A gap without ``resumed_at`` lasts to the latest start of any machine.
+    """
+    period = F.create_map(*[F.lit(part) for entry in SCHEDULE_HOURS.items() for part in entry])
+    starts = materialize(
+        history.where(F.col("event_type") == "ExecutionStarted")
+        .select(site_of_run(F.col("execution_arn")).alias("site"), run_machine(), "ts")
+        .where(F.col("site").isNotNull() & F.col("machine").isin(*SCHEDULE_HOURS))
+        .distinct()
+    )
+    ts = F.col("ts")
+    paired = scan_in_order(
+        starts, ["site", "machine"], ["ts"], block=epoch_hour(ts), resumed_at=following(ts)
+    )
+    silence = micros_between(ts, F.coalesce("resumed_at", starts.agg(F.max(ts)).scalar()))
+    periods = silence / (period[F.col("machine")] * MICROS_PER_HOUR)
+    return paired.select(
+        "site",
+        "machine",
+        ts.alias("last_started_at"),
+        "resumed_at",
+        F.floor(periods - 0.5).alias("missed_runs"),
+    ).where(F.col("missed_runs") > 0)
+
+
 def input_freshness(history: DataFrame) -> DataFrame:
     """For each downstream run, the last good extraction before it and those that overlapped it.
 

@@ -1,4 +1,6 @@
-WITH history AS (SELECT *, string_split(execution_arn, ':')[-4] AS site FROM ({{runs.named_events}})),
+WITH history AS (
+    SELECT *, string_split(execution_arn, ':')[-4] AS site FROM ({{runs.named_events}})
+),
 runs AS (
     SELECT execution_arn, site, machine,
         min(ts) FILTER (event_type = 'ExecutionStarted') AS started_at,

@@ -37,14 +37,14 @@ def run_with_retries(
                 task()
             except Exception as error:
                 reason = reason_of(error)
-                _record(spark, log_path, run, outcome="failed", failed_task=task_name, reason=reason)
+                _record(spark, log_path, run, "failed", failed_task=task_name, reason=reason)
                 if not retries_left:
                     raise RunFailed(f"{run} failed in {task_name}: {reason}") from error
                 logger.warning("%s failed in %s and will be retried: %s", run, task_name, reason)
                 time.sleep(wait_seconds)
                 break
         else:
-            _record(spark, log_path, run, outcome="succeeded")
+            _record(spark, log_path, run, "succeeded")
             return
 
 
@@ -53,8 +53,8 @@ def read_attempts(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(ATTEMPT_SCHEMA).option("recursiveFileLookup", True).json(log_path)
 
 
-def _record(spark: SparkSession, log_path: str, run: str, **details: str) -> None:
+def _record(spark: SparkSession, log_path: str, run: str, outcome: str, **details: str) -> None:
     folder = f"{log_path}/{storage.folder_name(run)}"
     attempt = len(storage.list_names(spark, folder)) + 1
-    record = json.dumps({"run": run, "attempt": attempt, **details})
+    record = json.dumps({"run": run, "attempt": attempt, "outcome": outcome, **details})
     storage.write_text(spark, f"{folder}/attempt-{attempt}.json", record)

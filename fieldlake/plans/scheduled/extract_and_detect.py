@@ -56,7 +56,7 @@ def run_extract_and_detect(
 
 
 def summarise_run(current: DataFrame, findings: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Per form, its submissions and anomalies, and the anomalies new or cleared since ``earlier``."""
+    """Per form, its submissions and anomalies, and those new or cleared since ``earlier``."""
     now = findings.select(*_FINDING_KEYS, F.col("parent_form_id").alias("form_now"))
     before = earlier.select(*_FINDING_KEYS, F.col("parent_form_id").alias("form_before"))
     anomalies = (

@@ -29,7 +29,7 @@ def forecast_volume(current: DataFrame, first_day: date) -> DataFrame:
     level_start = first_day - timedelta(days=LEVEL_DAYS)
     history_start = level_start - timedelta(days=LEVEL_DAYS)
 
-    # Older submissions only show that the form exists, and are heaped on one day before the history.
+    # Older submissions only show that the form exists, and are heaped on one earlier day.
     long_ago = history_start - timedelta(days=1)
     received = F.greatest(F.col("submitted_at").cast("date"), F.lit(long_ago)).alias("day")
     last_day = first_day + timedelta(days=HORIZON_DAYS - 1)

@@ -49,10 +49,10 @@ def _visit_rows(safety: DataFrame) -> DataFrame:
     )
 
 
-def visit_table(spark: SparkSession, path: str, loaded: DataFrame) -> KeyedTable:
+def visit_table(spark: SparkSession, path: str, loaded: DataFrame | None = None) -> KeyedTable:
     """The stored table of visits; on first use it starts as the rows ``loaded``."""
     table = KeyedTable(spark, path, ["instance_key"])
-    if not table.exists():
+    if loaded is not None and not table.exists():
         untouched = {"merge_action": F.lit("kept"), "landing_id": F.lit(None).cast("long")}
         table.upsert(loaded.withColumns(untouched))
     return table
@@ -77,10 +77,10 @@ def upsert_visits(table: KeyedTable, current: DataFrame) -> None:
     table.upsert(merged.withColumn("merge_action", action).select(*stored.columns))
 
 
-def individual_table(spark: SparkSession, path: str, loaded: DataFrame) -> KeyedTable:
+def individual_table(spark: SparkSession, path: str, loaded: DataFrame | None = None) -> KeyedTable:
     """The stored table of people seen; on first use it starts as the distinct rows ``loaded``."""
     table = KeyedTable(spark, path, ["parent_key", "repeat_no"])
-    if not table.exists():
+    if loaded is not None and not table.exists():
         table.upsert(loaded.distinct().withColumn("origin", F.lit("loaded")))
     return table
 

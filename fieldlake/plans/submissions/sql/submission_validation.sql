@@ -3,7 +3,7 @@ WITH staff AS (
     FROM ext_workers
     WHERE wid IS NOT NULL
 ),
-judged AS (
+checked AS (
     SELECT instance_key, form_id, concat_ws(',',
         CASE
             WHEN coalesce(todays_date, '') IN ('', 'NA') THEN 'date_missing'
@@ -19,4 +19,4 @@ judged AS (
     FROM ({{submissions.current_versions}})
 )
 SELECT instance_key, form_id, reasons = '' AS accepted, reasons
-FROM judged
+FROM checked

@@ -9,7 +9,7 @@ from fieldlake.operators.skew import join_small_table
 from fieldlake.sources.sinks import replace_parquet
 
 
-def judge_submissions(current: DataFrame, workers: DataFrame) -> DataFrame:
+def check_submissions(current: DataFrame, workers: DataFrame) -> DataFrame:
     """Add the ``reasons`` for which a submission is not fit to publish; '' if there are none."""
     worker = worker_id(F.col("wid")).alias("worker")
     staff = workers.select(worker, F.lit(True).alias("is_listed")).distinct()
@@ -33,6 +33,6 @@ def publish_validated(current: DataFrame, workers: DataFrame, path: str) -> Data
     It is one write, so no submission can end up in both or in neither. Returns the stored rows.
     """
     folder = F.when(F.col("reasons") == "", "accepted").otherwise("quarantine")
-    judged = judge_submissions(current, workers).withColumn("folder", folder)
+    judged = check_submissions(current, workers).withColumn("folder", folder)
     stored = replace_parquet(judged, path, partition_by="folder", rebalance=False)
     return stored.withColumn("accepted", F.col("folder") == "accepted").drop("folder")

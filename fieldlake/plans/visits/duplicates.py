@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.operators.graph import linked_groups
 from fieldlake.operators.ordered import first_known, position, scan_in_order
+from fieldlake.operators.skew import salted_join
 from fieldlake.sources.workspace import materialize
 
 
@@ -45,7 +46,8 @@ def repeated_registrations(register: DataFrame) -> DataFrame:
     Two names share a pattern exactly if at most one insertion, deletion or replacement parts them.
     """
     name = F.lower(F.trim("full_name")).alias("name")
-    people = materialize(register.select("extid", "sex", "dob", name).dropna().distinct())
+    complete = register.select("extid", "sex", "dob", name).dropna()
+    people = materialize(_sharing_half_a_name(complete))
 
     # Slot 2n is the gap after n letters, and slot 2n + 1 the letter that follows it.
     slot = F.col("slot")
@@ -65,3 +67,22 @@ def repeated_registrations(register: DataFrame) -> DataFrame:
         group_size=F.count("*"),
     )
     return groups.where(F.col("group_size") > 1)
+
+
+def _sharing_half_a_name(people: DataFrame) -> DataFrame:
+    """The distinct rows that can have a match at all, found at four keys per name.
+
+    One slip leaves the first or the last half of the shorter name intact, so nobody with a match is
+    left out.
+    """
+    length, half = F.length("name"), F.shiftright("shorter", 1)
+    sides = F.posexplode(F.array(F.left("name", half), F.right("name", half)))
+    halves = (
+        people.distinct()
+        .withColumn("shorter", F.explode(F.array(length, length - 1)))
+        .select("*", sides.alias("side", "half"))
+    )
+    keys = ["sex", "dob", "shorter", "side", "half"]
+    shared = materialize(halves.groupBy(*keys).count().where(F.col("count") > 1))
+    candidates = salted_join(halves, shared, keys, people.columns, "left_semi", fact_counts="count")
+    return candidates.select(*people.columns).distinct()

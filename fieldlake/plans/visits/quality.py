@@ -1,4 +1,4 @@
-"""Checks on the loaded visits: broken links, and a sample for monitors to verify."""
+"""Checks on the loaded visits: broken links, impossible times, and a sample for monitors."""
 
 from functools import reduce
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions.text import is_blank
 from fieldlake.operators.ordered import group_size, position, scan_in_order
 from fieldlake.operators.skew import salted_join
+from fieldlake.operators.timeline import count_overlaps
 from fieldlake.sources.workspace import materialize
 
 AUDIT_ONE_IN = 20
@@ -46,6 +47,20 @@ def broken_links(visits: DataFrame, individuals: DataFrame, register: DataFrame)
     return reduce(DataFrame.union, labelled)
 
 
+def simultaneous_visits(visits: DataFrame) -> DataFrame:
+    """The visits during which the same worker recorded others, and how many ``others``.
+
+    Nobody is in two homes at once: either a login is shared or the forms were filled in elsewhere.
+    A visit that does not end after it starts has no duration to compare.
+    """
+    timed = visits.where(F.col("wid").isNotNull() & (F.col("start_time") < F.col("end_time")))
+    overlaps = count_overlaps(timed, timed, "wid", "instance_key", "start_time", "end_time")
+    others = (F.col("overlaps") - 1).alias("others")
+    return timed.join(overlaps.where(others > 0), "instance_key").select(
+        "instance_key", "wid", "hhid", "start_time", "end_time", others
+    )
+
+
 def audit_sample(visits: DataFrame, one_in: int = AUDIT_ONE_IN, seed: int = 0) -> DataFrame:
     """Draw one in ``one_in`` of each worker's visits, and at least one.
 

@@ -67,6 +67,11 @@ def repeat_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.broken_links(*read_tables(spark, data_dir, *_VISIT_TABLES, "metadata_safety"))
 
 
+def overlapping_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits that one worker claims to have made at the same time."""
+    return quality.simultaneous_visits(read_table(spark, data_dir, "form_safety"))
+
+
 def visit_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random twentieth of each worker's visits, for monitors to check."""
     return quality.audit_sample(read_table(spark, data_dir, "form_safety"))

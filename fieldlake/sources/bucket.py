@@ -10,7 +10,7 @@ import math
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlake.sources import bucket_tasks
@@ -26,6 +26,27 @@ _FOLDER_LEVELS = 3
 _BYTES_PER_TASK = 128 * 1024 * 1024
 _FILES_PER_TASK = 2_000
 
+# What Spark leaves in the folder of a CSV data set: the parts, and the markers and checksums.
+_PART = r"part-\d{5,}-[0-9a-f-]{36}[.-]c\d{3}\.csv"
+_DATASET_PART = rf"(?<=\.csv)/{_PART}\z"
+_DATASET_MARKER = rf"\.csv/(_SUCCESS|\.(_SUCCESS|{_PART})\.crc|_temporary/.*)\z"
+
+
+def read_bucket(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
+    """The CSV files whose ``object_key`` meets a condition, as ``read_csv_objects`` gives them.
+
+    A data set that Spark published as the folder ``<name>.csv`` counts as one file of that name.
+    """
+    as_one_file = {"object_key": F.regexp_replace("object_key", _DATASET_PART, "")}
+    objects = (
+        list_objects(spark, root)
+        .where(~F.col("object_key").rlike(_DATASET_MARKER))
+        .withColumns({"stored_as": F.col("object_key"), **as_one_file})
+        .where(wanted)
+        .withColumn("object_key", F.col("stored_as"))
+    )
+    return read_csv_objects(objects, root).withColumns(as_one_file)
+
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """The ``object_key``, the path below ``root``, and the ``size`` of every file."""

@@ -3,11 +3,13 @@
 Tables are external, so registering one copies nothing and dropping its entry deletes nothing.
 """
 
+import re
+
 from pyspark.sql import SparkSession
 
 from fieldlake.errors import InvalidInput
 from fieldlake.sources.tables import SCHEMAS, table_path
-from fieldlake.sources.workspace import shared_folder
+from fieldlake.sources.workspace import work_folder
 
 SQL_SCHEMAS = {
     "clean_form": "Form data, one table per form and per repeat group",
@@ -29,12 +31,14 @@ def quoted(identifier: str) -> str:
 
 
 def create_schemas(spark: SparkSession) -> None:
+    # Unless a warehouse is configured, Spark would put one in this machine's working directory.
+    is_unset = re.fullmatch("file:.*/spark-warehouse/?", spark.conf.get("spark.sql.warehouse.dir"))
     for schema, comment in SQL_SCHEMAS.items():
         if not spark.catalog.databaseExists(schema):
-            location = _literal(f"{shared_folder(spark)}/schemas/{schema}")
-            spark.sql(
-                f"CREATE SCHEMA IF NOT EXISTS {schema} COMMENT '{comment}' LOCATION {location}"
-            )
+            statement = f"CREATE SCHEMA IF NOT EXISTS {schema} COMMENT {_literal(comment)}"
+            if is_unset:
+                statement += " LOCATION " + _literal(work_folder(spark, schema))
+            spark.sql(statement)
 
 
 def register_parquet(

@@ -36,6 +36,7 @@ class KeyedTable:
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
         self._stored_schema: StructType | None = None
+        self._own_listing: list[int] | None = None
 
     def versions(self) -> list[int]:
         """The committed versions, oldest first."""
@@ -83,6 +84,8 @@ class KeyedTable:
         elif latest is not None and version < latest:
             raise InvalidInput(f"{self.path} is at version {latest}, past version {version}")
 
+        # The only writer knows what it adds, so a stream need not list the table for each batch.
+        self._own_listing = sorted({*self._begun_versions(), version})
         self._write(rows, self._changes(version), version)
         if len(self._folders()) > self.snapshot_every:
             self._write(self.read(), self._snapshot(version), version)
@@ -118,6 +121,8 @@ class KeyedTable:
         return f"{self.path}/snapshots/{version}"
 
     def _begun_versions(self) -> list[int]:
+        if self._own_listing is not None:
+            return self._own_listing
         names = storage.list_names(self.spark, f"{self.path}/changes")
         return sorted(int(name) for name in names if name.isdecimal())
 
@@ -151,5 +156,5 @@ class KeyedTable:
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         stored = rows.withColumn(_VERSION, F.lit(version).cast("long"))
-        stored.write.parquet(folder, "overwrite")
+        stored.sortWithinPartitions(*self.keys).write.parquet(folder, "overwrite")
         self._stored_schema = self._stored_schema or stored.schema

@@ -40,8 +40,8 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a table in the shared folder that lasts as long as the session.
 
-    ``DataFrame.checkpoint`` would cut the lineage too, but it keeps Spark's guess at the size, which
-    each join in a loop multiplies. A table has a true size, and its readers prune columns.
+    ``DataFrame.checkpoint`` would cut the lineage too, but it keeps Spark's guess at the size,
+    which each join in a loop multiplies. A table has a true size, and its readers prune columns.
     """
     spark = rows.sparkSession
     own_folder = work_folder(spark, "intermediate")

@@ -4,18 +4,23 @@ Queue and outbox are folders with a subfolder per batch and a message per line.
 once it is committed, and a committed one is never written again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldlake.plans.runs.events import WATCHED_MACHINES, alerts
 from fieldlake.plans.runs.failures import REPORT_COLUMNS, failure_reports, report_message
 from fieldlake.sources import storage
-from fieldlake.sources.sinks import run_concurrently, write_messages_once
+from fieldlake.sources.sinks import write_messages_once
 from fieldlake.sources.tables import read_parquet
 from fieldlake.streaming.runner import start_stream
 
+# Up to this many alerts, their runs are named in a filter that lets the scan skip other runs' data.
+_FEW_ALERTS = 100
+
 
 def queue_failure_reports(
     events: DataFrame,
@@ -32,7 +37,13 @@ def queue_failure_reports(
     raised = alerts(events, watched).select("event_id", "execution_arn")
 
     def store(batch: DataFrame, batch_no: int) -> None:
+        first_alerts = batch.take(_FEW_ALERTS + 1)
+        if not first_alerts:
+            return
         history = read_parquet(batch.sparkSession, history_path, "execution_history")
+        if len(first_alerts) <= _FEW_ALERTS:
+            runs = {alert.execution_arn for alert in first_alerts} - {None}
+            history = history.where(F.col("execution_arn").isin(runs))
         messages = failure_reports(batch, history).select(report_message())
         write_messages_once(messages, f"{folder}/queue/{batch_no}")
 
@@ -40,24 +51,27 @@ def queue_failure_reports(
 
 
 def forward_messages(spark: SparkSession, folder: str) -> None:
-    """Copy every queued message that is not yet in ``<folder>/outbox`` there, unchanged."""
-
-    def forward(batch: str) -> None:
-        queued = spark.read.text(f"{folder}/queue/{batch}")
-        write_messages_once(queued, f"{folder}/outbox/{batch}")
+    """Copy every queued message that is not yet in ``<folder>/outbox`` there, unchanged.
 
-    waiting = _committed(spark, f"{folder}/queue") - _committed(spark, f"{folder}/outbox")
-    run_concurrently(spark, forward, sorted(waiting))
+    Batches are passed on in order, so only those after the last one in the outbox need a look.
+    """
+    last_sent = next(_committed(spark, f"{folder}/outbox"), -1)
+    waiting = takewhile(lambda batch_no: batch_no > last_sent, _committed(spark, f"{folder}/queue"))
+    for batch_no in sorted(waiting):
+        queued = spark.read.text(f"{folder}/queue/{batch_no}")
+        write_messages_once(queued, f"{folder}/outbox/{batch_no}")
 
 
 def forward_while_running(
     spark: SparkSession, stream: StreamingQuery, folder: str, every_seconds: int = 2
 ) -> None:
     """Keep forwarding messages until the stream that queues them has ended."""
-    has_ended = False
-    while not has_ended:
-        has_ended = stream.awaitTermination(every_seconds)
-        forward_messages(spark, folder)
+    seen_progress = None
+    while not stream.awaitTermination(every_seconds):
+        if (progress := stream.lastProgress) and progress.timestamp != seen_progress:
+            seen_progress = progress.timestamp
+            forward_messages(spark, folder)
+    forward_messages(spark, folder)
 
 
 def read_sent_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +81,7 @@ def read_sent_reports(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).json(batches, mode="FAILFAST")
 
 
-def _committed(spark: SparkSession, box: str) -> set[str]:
-    batches = storage.list_names(spark, box)
-    return {batch for batch in batches if storage.is_complete(spark, f"{box}/{batch}")}
+def _committed(spark: SparkSession, box: str) -> Iterator[int]:
+    """The numbers of the complete batches, newest first."""
+    begun = [int(name) for name in storage.list_names(spark, box) if name.isdecimal()]
+    return (n for n in sorted(begun, reverse=True) if storage.is_complete(spark, f"{box}/{n}"))

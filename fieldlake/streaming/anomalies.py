@@ -102,8 +102,8 @@ def keep_matches(
 def read_matches(spark: SparkSession, folder: str, now: datetime) -> DataFrame:
     """Each report's ``outcome``: resolved 'in_time', or else 'overdue' or still 'pending'."""
     deadline = F.col("time") + span(RESOLUTION_DEADLINE)
-    in_time = F.col("resolved_at") <= deadline
-    outcome = F.when(in_time, "in_time").when(deadline < moment(now), "overdue").otherwise("pending")
+    in_time, is_past = F.col("resolved_at") <= deadline, deadline < moment(now)
+    outcome = F.when(in_time, "in_time").when(is_past, "overdue").otherwise("pending")
     reports = _matches(spark, folder).read().where("is_report")
     return reports.select(
         "resolution_id",

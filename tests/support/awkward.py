@@ -13,7 +13,10 @@ from pathlib import Path
 from fieldlake.sources.tables import SCHEMAS
 from tests.support.rows import at, write_tables
 
-BAD_DATES = ["", "NA", "2023-02-30", "31/10/2023", "2023-1-5", " 2023-11-01", "2023-11-01\n", "2023"]
+BAD_DATES = [
+    *["", "NA", "2023-02-30", "31/10/2023"],
+    *["2023-1-5", " 2023-11-01", "2023-11-01\n", "2023"],
+]
 ODD_TEXTS = [
     *["", "NA", " padded ", "a,b", 'say "hi"', '"', '""', "two\nlines", "cr\r\nlf", "lone\rcr"],
     *["back\\slash\\", "ñandú", "🌧雨", "#note", "\t", "007", "long " * 2_000],
@@ -25,7 +28,7 @@ HOUSEHOLDS = [*(f"h{n}" for n in range(25)), *["00000000"] * 5, "p1", "", None]
 FORMS = ["safety", "safety", "efficacy", "bednet-check", "v0demography", "Safety", "a b/ç"]
 VISITS = ["V1", "V2", "V3", "V4", "V5", "V6", "V7", "V8", "v1", "", None]
 STATUSES = ["in", "in", "out", "refusal", "eos", " in", "", None]
-MACHINES = ["FormBatch", "FormBatch", "Reporting", "Metadata", "Analysis", "FormBackup", "formbatch"]
+MACHINES = ["FormBatch"] * 2 + ["Reporting", "Metadata", "Analysis", "FormBackup", "formbatch"]
 CAUSES = [
     '{"reason": "Out of memory", "container": {"exit_code": 137}, "trace": "a\\nb"}',
     '{"container": {"exit_code": -1}}',
@@ -169,7 +172,8 @@ class _Maker:
             *["clean-form-old/safety/safety.csv", "raw-form/safety/safety.csv", "clean-form.csv"],
             *["clean-form/a.csv/deep/er/part", "clean-form/x/.csv", "clean-form/x/[é]%20*:.csv"],
         ]
-        keys = [f"{site}/{path}" for site in ("s1", "s2", "s 3", "s4", "s-repeat") for path in paths]
+        sites = ["s1", "s2", "s 3", "s4", "s-repeat"]
+        keys = [f"{site}/{path}" for site in sites for path in paths]
         files = [
             {"object_key": key, "modified_at": self.time(3), "body": self.csv_body()}
             for key in [*keys, "top.csv"]
@@ -274,6 +278,7 @@ class _Maker:
 
     def status_events(self) -> list[dict]:
         statuses = ["RUNNING", "SUCCEEDED", "FAILED"] * 3 + ["ABORTED", "TIMED_OUT", "failed", None]
+        status_change = "Step Functions Execution Status Change"
         rows = []
         for n in range(420):
             machine = f"arn:{self.pick(['s1', 's1', 's2', ''])}:stateMachine:{self.pick(MACHINES)}"
@@ -287,7 +292,7 @@ class _Maker:
                     "event_id": f"e{n}",
                     "event_time": self.pick([self.time(), *[self.time(70, 30)] * 3]),
                     "event_source": self.pick(["aws.states"] * 15 + ["other"]),
-                    "detail_type": self.pick(["Step Functions Execution Status Change"] * 15 + [""]),
+                    "detail_type": self.pick([status_change] * 15 + [""]),
                     "detail": self.sometimes(detail, 0.97),
                 }
             )
@@ -309,14 +314,15 @@ class _Maker:
             ("unused", "visit", "required", {}),
         ]
         return [
-            {"anomalies_id": f"rule{n}", "form_id": form, "question": asks, "rule_kind": kind, **more}
+            dict(anomalies_id=f"rule{n}", form_id=form, question=asks, rule_kind=kind, **more)
             for n, (form, asks, kind, more) in enumerate(rules)
         ]
 
     def ext_workers(self) -> list[dict]:
         chain = [(f"C{n}", f"C{n + 1}") for n in range(9)]
-        links = [("W1", "w2 "), ("W2", "W3"), ("W3", "W1"), ("W4", "W1"), ("w4", "W5"), ("W5", "W5")]
-        links += [("W5", "C0"), ("W6", "unlisted"), (None, "W1"), ("wé", None), ("", "W6")]
+        links = [("W1", "w2 "), ("W2", "W3"), ("W3", "W1"), ("W4", "W1"), ("w4", "W5")]
+        links += [("W5", "W5"), ("W5", "C0")]
+        links += [("W6", "unlisted"), (None, "W1"), ("wé", None), ("", "W6")]
         rows = [
             {"wid": wid, "supervisor_wid": above, "team": self.pick(["North", "east", "", None])}
             for wid, above in links + chain

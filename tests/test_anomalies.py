@@ -40,7 +40,11 @@ def test_a_sheet_goes_away_with_its_last_open_anomaly(spark, tmp_path):
 
     detected = [("1", "a"), ("2", "no-form"), ("3", None), (None, "a")]
     sheets.publish_sheets(*reports(spark, detected, []), str(tmp_path))
-    assert published() == {"sheet=form-a": ["1"], "sheet=form-no-form": ["2"], "sheet=no-form": ["3"]}
+    assert published() == {
+        "sheet=form-a": ["1"],
+        "sheet=form-no-form": ["2"],
+        "sheet=no-form": ["3"],
+    }
     sheets.publish_sheets(*reports(spark, detected, [("1", "x"), ("2", None)]), str(tmp_path))
     assert published() == {"sheet=no-form": ["3"]}
     assert len(read_csv_folder(tmp_path / "without_id")) == 1

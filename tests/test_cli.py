@@ -32,12 +32,7 @@ def test_query_and_sql(spark, run, tmp_path):
         ("export-catalog", "dwh/test"),
         ("export-consent-metrics", "metrics"),
         ("extract-and-detect --time 2023-12-01T00:00+03:00", "runs/20231130T210000/summary"),
-        ("clean-forms", "clean-form/safety/safety.csv"),
-        ("refresh-catalog", "safety"),
         ("publish-sheets", "sheets"),
-        ("merge-ledger --load first", "ledger/changes/0"),
-        ("merge-safety", "people/changes/1"),
-        ("merge-consent-states", "changes/0"),
     ],
 )
 def test_job_writes_its_output(run, tmp_path, command, written):
@@ -76,6 +71,31 @@ def test_report_failures(run, tmp_path):
     assert json.loads(sent)["title"] == "*Reporting Failure Report*"
 
 
-def test_keep_a_live_table(run, tmp_path):
-    run("keep findings {data} --out {tmp}")
-    assert (tmp_path / "changes/0/_SUCCESS").exists()
+@pytest.mark.parametrize(
+    "command, table, shown",
+    [
+        ("merge-ledger --load first", "ledger", "resolved"),
+        ("merge-safety", "visits", "merge_action"),
+        ("merge-consent-states", "consent-states", "2023-11-30"),
+        ("keep findings", "findings", "still_firing"),
+        ("keep run-states", "run-states --now 2023-11-30T21:00", "SUCCEEDED"),
+    ],
+)
+def test_a_kept_table_can_be_read(run, command, table, shown):
+    run(command + " {data} --out {tmp}")
+    assert shown in run(f"read {table} {{tmp}}")
+
+
+def test_published_forms_feed_the_digest_and_the_catalog(spark, run, tmp_path):
+    run("clean-forms {data} --out {tmp}/bucket/site")
+    published = spark.read.parquet(f"{tmp_path}/bucket/site/clean_submissions")
+    visits = published.where("form_id = 'safety'").count()
+
+    run("digest-forms --bucket {tmp}/bucket --time 2023-11-30T21:00 --strict --out {tmp}/forms")
+    digest = spark.read.parquet(f"{tmp_path}/forms/digest").where("fid = 'safety'")
+    assert digest.first().submissions_total == visits
+
+    assert "clean_form.bednet_check" in run("refresh-catalog --bucket {tmp}/bucket --out {tmp}/sql")
+    spark.sql("DROP TABLE clean_form.safety")
+    counted = run("sql 'SELECT count(key) FROM clean_form.safety' {data} --forms {tmp}/sql")
+    assert f" {visits}|" in counted

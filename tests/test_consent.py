@@ -54,12 +54,14 @@ def test_a_night_is_replaced_whole_or_not_at_all(spark, tmp_path):
     append(2, snapshots(spark, {"extid": None}))
     with pytest.raises(RunFailed, match="stopped on purpose"):
         append(1, failing(snapshots(spark, {"extid": "lost"})))
+    with pytest.raises(RunFailed, match="is empty"):
+        append(2, snapshots(spark, {"extid": "a"}).repartition(2).where("extid = 'nobody'"))
 
     assert_rows(
         read_parquet(spark, path, "icf_hist").select("run_date", "extid"),
         [("2023-11-01", "a"), ("2023-11-01", "a"), ("2023-11-02", None)],
     )
-    assert read_attempts(spark, log).where("outcome = 'failed'").count() == 4
+    assert read_attempts(spark, log).where("outcome = 'failed'").count() == 2 * 4
 
 
 def test_current_states_do_not_depend_on_how_the_loads_come(spark, awkward_dir, tmp_path):

@@ -105,7 +105,7 @@ def test_bucket_listing_has_empty_and_hidden_files(spark, bodies, tmp_path):
 
 @pytest.mark.parametrize("piece_bytes", [2, 37, 5_000])
 def test_pieces_hold_every_record_once_under_its_header(spark, bodies, tmp_path, piece_bytes):
-    bodies = {key: body.replace("long " * 1_990, "") for key, body in bodies.items() if ".csv" in key}
+    bodies = {key: bodies[key].replace("long " * 1_990, "") for key in bodies if ".csv" in key}
     bucket = write_bucket(tmp_path, bodies)
     found = defaultdict(list)
     for key, piece in read_csv_objects(list_objects(spark, bucket), bucket, piece_bytes).collect():
@@ -143,7 +143,8 @@ def test_the_day_a_week_ago_counts_only_at_midnight(spark, run_time, recent):
 
 def test_a_field_of_megabytes_is_read_whole(spark, tmp_path):
     notes = '""quoted"",\n' * 300_000
-    bucket = write_bucket(tmp_path, {"s/clean-form/a/a.csv": f'n,todays_date\n"{notes}",2023-11-30'})
+    body = f'n,todays_date\n"{notes}",2023-11-30'
+    bucket = write_bucket(tmp_path, {"s/clean-form/a/a.csv": body})
     for piece_bytes in (1_000_000, 10_000_000):
         pieces = read_csv_objects(list_objects(spark, bucket), bucket, piece_bytes)
         counts = digest.count_submissions(pieces, at("11-30 21:00"))

@@ -63,7 +63,7 @@ def test_names_that_are_too_short_have_no_machine(spark):
 
 
 def test_the_first_answer_counts_even_if_it_is_null(spark):
-    given = "array(named_struct('question', 'q', 'answer', string(NULL)), ('q' question, 'b' answer))"
+    given = "array(('q' question, string(NULL) answer), ('q' question, 'b' answer))"
     row = spark.range(1).select(first_answer(F.expr(given), "q"), first_answer(F.expr(given), "x"))
     assert tuple(row.first()) == (None, None)
 

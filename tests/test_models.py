@@ -56,7 +56,8 @@ def test_risk_ignores_the_labels_of_the_scored_visits(spark, awkward_dir, tmp_pa
     visits, detections = read_tables(spark, awkward_dir, "form_safety", "anomalies_detection")
     scored = QUERIES["visit_anomaly_risk"](spark, awkward_dir)
     labels = """
-        SELECT instance_key, EXISTS (FROM anomalies_detection d WHERE d.instance_key = v.instance_key)
+        SELECT instance_key,
+            EXISTS (FROM anomalies_detection d WHERE d.instance_key = v.instance_key)
         FROM form_safety v WHERE todays_date IS NULL OR todays_date >= DATE '2023-11-01'
     """
     assert_rows(scored.drop("risk"), run_sql(awkward_dir, labels).fetchall())

@@ -59,7 +59,7 @@ def test_scans_equal_plain_windows_whatever_the_blocks(skewed, block_width):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed, how):
-    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("3", 3), (None, 4)], "key string, x int")
+    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("3", 3), (None, 4)], ["key", "x"])
     salted = salted_join(skewed, lookup, ["key"], ["n"], how, rows_per_salt=10)
     assert_rows(salted, skewed.join(lookup, "key", how).collect())
 

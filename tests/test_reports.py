@@ -1,6 +1,5 @@
 import json
 import math
-from datetime import date
 
 import pytest
 
@@ -22,7 +21,8 @@ def test_the_standard_consent_export_equals_the_metrics_job(spark, awkward_dir,
 
 @pytest.mark.parametrize(
     "fault",
-    [{"name": None}, {"query": " "}, *[{"prefix": p} for p in ("", "/", "../x", "/x", "a", "a/b/")]],
+    [{"name": None}, {"query": " "}]
+    + [{"prefix": prefix} for prefix in ("", "/", "../x", "/x", "a", "a/b/")],
 )
 def test_a_faulty_catalog_is_refused(fault):
     sound = {"name": "first", "prefix": "a/", "query": "SELECT 1"}
@@ -55,7 +55,8 @@ def test_a_failing_entry_stops_the_catalog(spark, tmp_path, query, reason, rows_
 
 def test_the_reports_account_for_every_submission_and_anomaly(spark, data_dir):
     figures = queries.monitoring_reports(spark, data_dir)
-    totals = {row[:2]: row[2] for row in figures.groupBy("report", "measure").sum("value").collect()}
+    sums = figures.groupBy("report", "measure").sum("value")
+    totals = {row[:2]: row[2] for row in sums.collect()}
     submissions, anomalies = run_sql(
         data_dir,
         """
@@ -64,7 +65,8 @@ def test_the_reports_account_for_every_submission_and_anomaly(spark, data_dir):
         """,
     ).fetchone()
     for report in ("data_operations", "site_monitoring"):
-        assert (totals[report, "submissions"], totals[report, "anomalies"]) == (submissions, anomalies)
+        assert totals[report, "submissions"] == submissions
+        assert totals[report, "anomalies"] == anomalies
     last_week = figures.where("measure = 'forms' AND week_start = '2023-11-27'")
     last_night = icf_monitoring(spark, data_dir).where("run_date = '2023-11-30'")
     assert_rows(last_week.groupBy().sum("value"), [(float(last_night.count()),)])
@@ -79,7 +81,10 @@ def test_pharmacy_and_laboratory_figures(spark, tmp_path):
         ("lab_sample", answers(test_result="dk", sample_barcode="B1")),
         ("lab_sample", answers(test_result="negative", sample_barcode="NA")),
     ]
-    rows = [submission(n, f"k{n}", form_id=f, answers=given) for n, (f, given) in enumerate(entries)]
+    rows = [
+        submission(n, f"k{n}", form_id=form, answers=given)
+        for n, (form, given) in enumerate(entries)
+    ]
     figures = queries.monitoring_reports(spark, write_tables(tmp_path, submissions=rows))
 
     def report(name: str) -> list[float]:
@@ -91,7 +96,8 @@ def test_pharmacy_and_laboratory_figures(spark, tmp_path):
 
 def test_ratio_intervals_follow_the_households_residuals(spark):
     households = [(3, 4), (0, 2), (5, 5), (1, 9), (2, 3)]
-    rows = [("o", "s", hhid, y, x) for hhid, (y, x) in enumerate(households)] + [("o", "t", 1, 1, 2)]
+    rows = [("o", "s", hhid, y, x) for hhid, (y, x) in enumerate(households)]
+    rows.append(("o", "t", 1, 1, 2))
     observations = spark.createDataFrame(rows, ["outcome", "stratum", "hhid", "events", "exposure"])
     ratio = 11 / 23
     margin = 1.959964 * math.sqrt(5 / 4 * sum((y - ratio * x) ** 2 for y, x in households)) / 23

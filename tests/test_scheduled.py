@@ -43,7 +43,8 @@ def test_daily_updates_send_each_message_once_whichever_task_fails(spark, tmp_pa
     run()
     assert set(tmp_path.glob("out/outbox/*/forms/part-*")) == sent
     outbox = read_outbox(spark, out, now.date())
-    assert_rows(outbox.drop("title", "payload"), [("forms", "s1", 2, 3), ("anomalies", "all", 4, 1)])
+    envelopes = outbox.drop("title", "payload")
+    assert_rows(envelopes, [("forms", "s1", 2, 3), ("anomalies", "all", 4, 1)])
     texts = {row.task: json.loads(row.payload)["text"] for row in outbox.collect()}
     assert texts["forms"].index("busy") < texts["forms"].index("quiet")
     assert all(part in texts["anomalies"] for part in ("50.0%", "too_heavy", "W7"))

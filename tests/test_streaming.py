@@ -45,10 +45,8 @@ def deliver(spark, tmp_path, folder):
 
 def test_counts_take_in_rows_that_land_months_late(spark, deliver, folder):
     early = {"submitted_at": at("08-14 20:59:59")}
-    deliver(
-        submissions.keep_counts,
-        submissions=[submission(1, "a", **early), submission(2, "b", submitted_at=at("11-20 21:00"))],
-    )
+    next_day = submission(2, "b", submitted_at=at("11-20 21:00"))
+    deliver(submissions.keep_counts, submissions=[submission(1, "a", **early), next_day])
     deliver(
         submissions.keep_counts,
         submissions=[submission(n, "a", updated_at=NOW, **early) for n in (3, 4)],
@@ -140,7 +138,8 @@ def test_a_late_start_does_not_reopen_a_run(spark, deliver, folder):
 def test_a_run_counts_once_in_each_span(spark, deliver, folder):
     first = [status_event(run, "11-07 10:00", "SUCCEEDED", run) for run in "ab"]
     deliver(runs.keep_failure_rates, status_events=first)
-    deliver(runs.keep_failure_rates, status_events=[status_event("x", "11-08 00:00", "FAILED", "a")])
+    failure = status_event("x", "11-08 00:00", "FAILED", "a")
+    deliver(runs.keep_failure_rates, status_events=[failure])
     assert_rows(
         runs.read_failure_rates(spark, folder).select("span_start", "runs", "failure_rate"),
         [(date(2023, 11, 1), 2, 0.0), (date(2023, 11, 8), 1, 1.0)]

@@ -145,8 +145,8 @@ def test_reconciling_keeps_whole_rows_and_leaves_the_stores_alone(spark, landed,
 
 
 def test_every_submission_is_accepted_or_quarantined(spark, awkward_dir, landed, tmp_path):
-    current = current_versions(landed)
-    validation.publish_validated(current, read_table(spark, awkward_dir, "ext_workers"), f"{tmp_path}")
+    current, workers = current_versions(landed), read_table(spark, awkward_dir, "ext_workers")
+    validation.publish_validated(current, workers, str(tmp_path))
     accepted, quarantined = (
         spark.read.parquet(f"{tmp_path}/folder={name}") for name in ("accepted", "quarantine")
     )
