@@ -44,7 +44,9 @@ def _fires(answer: Column) -> Column:
 def _checks(submissions: DataFrame, rules: DataFrame) -> DataFrame:
     """Every record with every rule of its form, and its ``answer`` to the rule's question."""
     checks = join_small_table(split_into_records(submissions), rules, ["form_id"], ["landing_id"])
-    return checks.withColumn("answer", first_answer(F.col("answers"), F.col("question")))
+    # As a plain column, the search for the answer would be repeated in every test of a filter.
+    answer = F.explode(F.array(first_answer(F.col("answers"), F.col("question"))))
+    return checks.withColumn("answer", answer)
 
 
 def find_anomalies(submissions: DataFrame, rules: DataFrame) -> DataFrame:

@@ -81,9 +81,10 @@ def change_feed(history: DataFrame) -> DataFrame:
 
 def status_at_visit(history: DataFrame, visits: DataFrame, individuals: DataFrame) -> DataFrame:
     """For each person seen at a visit, what the latest earlier snapshot said about their form."""
-    people = individuals.select("parent_key", "repeat_no", "extid").distinct()
     seen = materialize(
-        sightings(visits, people).select(*people.columns, F.col("todays_date").alias("visit_date"))
+        sightings(visits, individuals, "repeat_no").select(
+            "parent_key", "repeat_no", "extid", F.col("todays_date").alias("visit_date")
+        )
     )
 
     # Visit days and nights share a timeline with at most two rows per participant and day. The

@@ -95,6 +95,7 @@ def _clean_answers(answers: Column, spellings: Column) -> Column:
         text = F.trim(entry["answer"])
         answer = (
             F.when(text.isin(*NO_ANSWER_CODES), None)
+            .when(~text.contains(","), text)
             .when(text.rlike(r"\A-?\d++,\d{1,2}\z"), F.translate(text, ",", "."))
             .otherwise(text)
         )

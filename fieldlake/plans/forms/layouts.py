@@ -21,7 +21,8 @@ def stage_by_dataset(rows: DataFrame) -> tuple[DataFrame, Callable[[str], DataFr
     """
     # Folders are named by a hash, since the names come from the data.
     sharded = rows.withColumn("shard", F.xxhash64("dataset"))
-    staged = replace_parquet(sharded, work_folder(rows.sparkSession, "datasets"), "shard")
+    folder = work_folder(rows.sparkSession, "datasets")
+    staged = replace_parquet(sharded, folder, "shard", rebalance=False)
 
     def rows_of(dataset: str) -> DataFrame:
         in_shard = F.col("shard") == F.xxhash64(F.lit(dataset))

@@ -9,7 +9,7 @@ from fieldlake.functions.dates import clock_text
 from fieldlake.functions.messages import json_message, lines_in_order
 from fieldlake.operators.skew import salted_join
 from fieldlake.plans.runs.events import END_EVENTS, RESULT_EVENTS, WATCHED_MACHINES, alerts
-from fieldlake.plans.runs.history import last_of, run_machine, with_step_names
+from fieldlake.plans.runs.history import distinct_events, last_of, run_machine, with_step_names
 
 REPORT_COLUMNS = ("event_id", "execution_arn", "machine", "start_time", "end_time", "step_lines")
 
@@ -27,8 +27,8 @@ def failure_reports(raised: DataFrame, history: DataFrame) -> DataFrame:
 
     An alert whose run has no history, or no steps, is still reported.
     """
-    alerted_runs = history.join(raised, "execution_arn", "left_semi")
-    events = with_step_names(alerted_runs, "ExecutionStarted", *_REPORTED_ENDS, *RESULT_EVENTS)
+    events = distinct_events(history, "ExecutionStarted", *_REPORTED_ENDS, *RESULT_EVENTS)
+    events = with_step_names(events.join(raised, "execution_arn", "left_semi"))
     result = F.when(F.col("event_type") == "TaskSucceeded", STEP_SUCCEEDED).otherwise(STEP_FAILED)
     line = F.when(
         F.col("event_type").isin(*RESULT_EVENTS), F.format_string(STEP_LINE, "step_name", result)

@@ -18,17 +18,17 @@ MAX_EVENTS = 300
 _SEQ_BLOCK_BITS = 14
 
 
-def with_step_names(history: DataFrame, *event_types: str, **scans: ordered.Scan) -> DataFrame:
-    """Each event once, with the ``step_name`` it belongs to; '' before any state is entered.
-
-    Naming event types keeps the others out of the shuffle. Further scans see only the events kept.
-    """
-    is_wanted = F.col("event_type").isin(*event_types) if event_types else F.lit(True)
-    events = (
-        history.select("execution_arn", "seq", "event_type", "ts", "state_entered.state_name")
-        .where(is_wanted | F.col("state_name").isNotNull())
-        .distinct()
-    )
+def distinct_events(history: DataFrame, *event_types: str) -> DataFrame:
+    """Each event once. Naming event types keeps only those, and the events that enter a state."""
+    events = history.select("execution_arn", "seq", "event_type", "ts", "state_entered.state_name")
+    if event_types:
+        enters_state = F.col("state_name").isNotNull()
+        events = events.where(F.col("event_type").isin(*event_types) | enters_state)
+    return events.distinct()
+
+
+def with_step_names(events: DataFrame, **scans: ordered.Scan) -> DataFrame:
+    """Add each event's ``step_name``, '' before any state is entered, and any further scans."""
     named = ordered.scan_in_order(
         events,
         ["execution_arn"],
@@ -37,7 +37,7 @@ def with_step_names(history: DataFrame, *event_types: str, **scans: ordered.Scan
         step_name=ordered.last_known(F.col("state_name")),
         **scans,
     )
-    return named.where(is_wanted).fillna({"step_name": ""}).drop("state_name")
+    return named.fillna({"step_name": ""}).drop("state_name")
 
 
 def last_of(column: str, *event_types: str) -> Column:
@@ -53,7 +53,7 @@ def step_results(history: DataFrame, max_events: int = MAX_EVENTS) -> DataFrame:
     """The step results within each run's first events; a retried step has a row per attempt."""
     is_result = F.col("event_type").isin(*RESULT_EVENTS)
     events = with_step_names(
-        history,
+        distinct_events(history),
         event_no=ordered.position(),
         run_events=ordered.group_size(),
         step_no=ordered.running_sum(is_result),
@@ -73,7 +73,7 @@ def summarise_runs(history: DataFrame) -> DataFrame:
     started_at, ended_at = last_of("ts", "ExecutionStarted"), last_of("ts", *END_EVENTS)
     outcome = F.replace(last_of("event_type", *END_EVENTS), F.lit("Execution"))
     return (
-        with_step_names(history)
+        with_step_names(distinct_events(history))
         .groupBy("execution_arn")
         .agg(
             run_machine(),
@@ -91,15 +91,12 @@ def summarise_runs(history: DataFrame) -> DataFrame:
 
 def attempt_statistics(history: DataFrame) -> DataFrame:
     """Per machine and step: attempts, failures, runs that a retry saved, and attempts' lengths."""
-    is_start = F.col("event_type") == "TaskStarted"
-    succeeded = F.col("event_type") == "TaskSucceeded"
+    event_type, attempt_ends = F.col("event_type"), ("TaskTimedOut", *RESULT_EVENTS)
+    succeeded = event_type == "TaskSucceeded"
     attempts = with_step_names(
-        history,
-        "TaskStarted",
-        "TaskTimedOut",
-        *RESULT_EVENTS,
-        started_at=ordered.last_known(F.when(is_start, F.col("ts"))),
-    ).where(~is_start)
+        distinct_events(history, "TaskStarted", *attempt_ends),
+        started_at=ordered.last_known(F.when(event_type == "TaskStarted", F.col("ts"))),
+    ).where(event_type.isin(*attempt_ends))
     per_run = (
         attempts.withColumn(
             "seconds", micros_between(F.col("started_at"), F.col("ts")) / MICROS_PER_SECOND

@@ -107,6 +107,6 @@ def replace_individuals(table: KeyedTable, current: DataFrame) -> None:
 def current_sightings(visits: DataFrame, individuals: DataFrame, current: DataFrame) -> DataFrame:
     """Everyone seen at a safety visit, from the submission where there is one, else as loaded."""
     safety = _safety_only(current)
-    loaded = sightings(visits.join(safety, "instance_key", "left_anti"), individuals.distinct())
-    submitted = sightings(_visit_rows(safety), repeat_rows(safety).drop("repeat_key", "table_name"))
-    return loaded.unionByName(submitted, allowMissingColumns=True)
+    details = ("repeat_no", "age_years", "safety_status")
+    loaded = sightings(visits.join(safety, "instance_key", "left_anti"), individuals, *details)
+    return loaded.union(sightings(_visit_rows(safety), repeat_rows(safety), *details))

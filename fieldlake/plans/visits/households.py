@@ -14,7 +14,8 @@ HOUSEHOLD_SIZE_VIEW = "clean_form.household_size"
 HOUSEHOLD_SIZE_SQL = """
     SELECT visit.hhid, count(DISTINCT person.extid) AS members
     FROM clean_form.safety AS visit
-    JOIN clean_form.safety_repeat_individual AS person ON person.parent_key = visit.instance_key
+    JOIN (SELECT DISTINCT parent_key, extid FROM clean_form.safety_repeat_individual) AS person
+        ON person.parent_key = visit.instance_key
     GROUP BY visit.hhid
 """
 

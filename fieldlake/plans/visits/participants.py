@@ -28,12 +28,17 @@ STARTING_STATUS_SQL = """
 """
 
 
-def sightings(visits: DataFrame, individuals: DataFrame) -> DataFrame:
-    """The rows of ``individuals`` that have a visit, with its household, worker, date and name."""
+def sightings(visits: DataFrame, individuals: DataFrame, *columns: str) -> DataFrame:
+    """Who was seen at which visit, with the visit's household, worker, date and name.
+
+    A sighting is a distinct parent_key and extid, and any further ``columns`` of ``individuals``.
+    Copies are removed before the join, where nothing could tell them apart to spread them.
+    """
     parents = visits.select(
         F.col("instance_key").alias("parent_key"), "hhid", "wid", "todays_date", "visit"
     )
-    return individuals.join(parents, "parent_key")
+    people = individuals.select("parent_key", *columns, "extid").distinct()
+    return people.join(parents, "parent_key")
 
 
 def visit_history(visits: DataFrame, individuals: DataFrame) -> DataFrame:
@@ -41,7 +46,7 @@ def visit_history(visits: DataFrame, individuals: DataFrame) -> DataFrame:
     latest = F.max(F.struct("todays_date", "parent_key", "repeat_no", "safety_status"))
     # A set of dates is no larger than the calendar, even for the placeholder id.
     people = (
-        sightings(visits, individuals)
+        sightings(visits, individuals, "repeat_no", "safety_status")
         .dropna(subset=["extid", "todays_date"])
         .groupBy("extid")
         .agg(

@@ -16,7 +16,7 @@ from fieldlake.plans.runs.failures import REPORT_COLUMNS, failure_reports, repor
 from fieldlake.sources import storage
 from fieldlake.sources.sinks import write_messages_once
 from fieldlake.sources.tables import read_parquet
-from fieldlake.streaming.runner import start_stream
+from fieldlake.streaming.runner import first_arrivals, start_stream
 
 # Up to this many alerts, their runs are named in a filter that lets the scan skip other runs' data.
 _FEW_ALERTS = 100
@@ -47,7 +47,7 @@ def queue_failure_reports(
         messages = failure_reports(batch, history).select(report_message())
         write_messages_once(messages, f"{folder}/queue/{batch_no}")
 
-    return start_stream(raised.dropDuplicates(["event_id"]), folder, store, interval)
+    return start_stream(first_arrivals(raised), folder, store, interval)
 
 
 def forward_messages(spark: SparkSession, folder: str) -> None:

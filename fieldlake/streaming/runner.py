@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldlake.session import session_settings
@@ -38,6 +39,24 @@ def read_stream(
     return reader.option("mode", "FAILFAST").load(folder, file_format)
 
 
+def count_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a batch, with its ``copies`` so far and whether it ``is_new``.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate reduces them
+    where they are read. In a stream, ``current_timestamp`` is a stamp of the batch that stays the
+    same when the batch is redone, so a row is new if it has only ever had one stamp.
+    """
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    return stamped.groupBy(*stream.columns).agg(
+        F.count("*").alias("copies"), (F.min("_batch") == F.max("_batch")).alias("is_new")
+    )
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first has it."""
+    return count_arrivals(stream).where("is_new").select(*stream.columns)
+
+
 def start_stream(
     updates: DataFrame,
     folder: str,

@@ -11,7 +11,7 @@ from fieldlake.functions.names import machine_name, site_of_machine
 from fieldlake.plans.runs.events import END_STATUSES, status_changes
 from fieldlake.sources.keyed_table import KeyedTable
 from fieldlake.sources.workspace import cached
-from fieldlake.streaming.runner import start_stream, upsert_stream
+from fieldlake.streaming.runner import first_arrivals, start_stream, upsert_stream
 
 STUCK_AFTER = timedelta(hours=12)
 RATE_SPAN_DAYS = 7
@@ -56,9 +56,10 @@ def keep_failure_rates(
 
     In each of its spans a run is counted once as having ended, and once more if it failed.
     """
+    table = _rates(events.sparkSession, folder)
     day = F.col("event_time").cast("date")
     marks = F.array_distinct(F.array(F.lit(False), F.col("status") == "FAILED"))
-    rates = (
+    runs = (
         status_changes(events, *END_STATUSES)
         .dropna(subset=["state_machine_arn", "execution_arn"])
         .withColumn("span_start", F.explode(F.sequence(F.date_sub(day, RATE_SPAN_DAYS - 1), day)))
@@ -68,15 +69,19 @@ def keep_failure_rates(
             "execution_arn",
             F.explode(marks).alias("as_failure"),
         )
-        .distinct()
-        .groupBy("machine", "span_start")
-        .agg(
-            F.count_if(~F.col("as_failure")).alias("runs"),
-            F.count_if("as_failure").alias("failed_runs"),
-        )
-        .withColumn("failure_rate", F.col("failed_runs") / F.col("runs"))
     )
-    return upsert_stream(rates, _rates(events.sparkSession, folder), interval)
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("runs", "failed_runs")]
+        spans = rows.groupBy(*table.keys).agg(*sums)
+        return spans.withColumn("failure_rate", F.col("failed_runs") / F.col("runs"))
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        failed = F.col("as_failure").cast("long")
+        additions = batch.withColumns({"runs": 1 - failed, "failed_runs": failed})
+        table.merge(add_up(additions), add_up, batch_no)
+
+    return start_stream(first_arrivals(runs), folder, store, interval)
 
 
 def read_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,8 +103,8 @@ def keep_bursts(events: DataFrame, folder: str, interval: str | None = None) ->
         status_changes(events, "FAILED")
         .withColumn("site", site_of_machine(F.col("state_machine_arn")))
         .where(F.col("site").isNotNull())
-        .dropDuplicates(["event_id"])
         .select(
+            "event_id",
             "site",
             F.col("event_time").alias("first_at"),
             F.col("event_time").alias("last_at"),
@@ -121,7 +126,7 @@ def keep_bursts(events: DataFrame, folder: str, interval: str | None = None) ->
         with cached(table.lookup(batch.select("site"))) as stored:
             table.replace(stored, _join_up(hourly.unionByName(stored)), batch_no)
 
-    return start_stream(failures, folder, store, interval)
+    return start_stream(first_arrivals(failures), folder, store, interval)
 
 
 def _extent() -> list:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldlake.functions.answers import list_length
 from fieldlake.functions.dates import span
 from fieldlake.sources.keyed_table import KeyedTable
-from fieldlake.streaming.runner import start_stream, upsert_stream
+from fieldlake.streaming.runner import count_arrivals, start_stream
 from fieldlake.study import SITE_UTC_OFFSET
 
 
@@ -18,20 +18,37 @@ def _counts(spark: SparkSession, folder: str) -> KeyedTable:
 def keep_counts(landings: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the landings, submissions and edited submissions per form and business day.
 
-    A stream cannot count distinct values. So each landing also yields a mark for its submission,
-    and another if it shows an edit, and only the first of equal marks is let through to be counted.
+    A stream cannot count distinct values. So each landing yields a mark for each figure that it
+    bears on, and a submission's mark adds to the stored figure only when it is new.
     """
+    table = _counts(landings.sparkSession, folder)
     business_day = (F.col("submitted_at") + span(SITE_UTC_OFFSET)).cast("date")
-    keys = [F.col("form_id"), business_day.alias("business_day"), F.col("instance_key")]
-    marks = F.array(F.lit("submission_count"), F.when(F.col("updated_at").isNotNull(), "edited"))
-    first_marks = landings.select(*keys, F.explode(F.array_compact(marks)).alias("mark")).distinct()
-    figures = ("landings", "submission_count", "edited")
-    counts = (
-        first_marks.union(landings.select(*keys, F.lit("landings")))
-        .groupBy("form_id", "business_day")
-        .agg(*[F.count_if(F.col("mark") == figure).alias(figure) for figure in figures])
+    if_edited = F.when(F.col("updated_at").isNotNull(), "edited")
+    figures = F.array_compact(F.array(F.lit("landings"), F.lit("submission_count"), if_edited))
+    figure = F.col("figure")
+    marks = landings.withColumn("figure", F.explode(figures)).select(
+        "form_id",
+        business_day.alias("business_day"),
+        figure,
+        F.when(figure != "landings", F.col("instance_key")).alias("instance_key"),
     )
-    return upsert_stream(counts, _counts(landings.sparkSession, folder), interval)
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*table.keys).agg(
+            F.max("landings").alias("landings"),
+            F.sum("submission_count").alias("submission_count"),
+            F.sum("edited").alias("edited"),
+        )
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        so_far = F.when(figure == "landings", F.col("copies")).alias("landings")
+        additions = [
+            (F.col("is_new") & (figure == name)).cast("long").alias(name)
+            for name in ("submission_count", "edited")
+        ]
+        table.merge(batch.select(*table.keys, so_far, *additions), add_up, batch_no)
+
+    return start_stream(count_arrivals(marks), folder, store, interval)
 
 
 def read_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Facts about the study that several jobs share.
 
-No job reads the wall clock. Each takes the time it reports on as an argument, so that a rerun or a
-backfill gives the same answer; the dates here are the defaults of the ready-made queries.
+Each job takes the time it reports on as an argument, so that a rerun or a backfill gives the same
+answer; the dates here are the defaults of the ready-made queries.
 """
 
 from datetime import date, datetime, timedelta
