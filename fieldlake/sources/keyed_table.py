@@ -1,13 +1,13 @@
 """Upserts into plain Parquet without rewriting the table.
 
-Each merge writes only the rows it changes, as the folder ``changes/<version>``. The row of a key is
-the one in the latest folder that has the key. A folder counts only once Spark has committed it, so
-readers see all of a merge or none of it, and a stopped merge leaves the table as it was. Every so
-many merges the table is also written whole, as ``snapshots/<version>``, which bounds what a reader
-has to combine.
-
-Nothing is ever deleted: older folders are what earlier versions are read from, and the store's
-retention rules decide how long they stay. A table has one writer at a time.
+The first version is written whole, as the folder ``snapshots/<version>``. Each later one writes
+only the rows it changes, as ``changes/<version>``, and the row of a key is the one in the latest
+folder that has the key. A folder counts only once Spark has committed it, so readers see all of a
+merge or none of it, and a stopped merge leaves the table as it was. Every so many merges a new
+snapshot is added, which bounds what a reader has to combine.
+
+Nothing is ever deleted here: older folders are what earlier versions are read from. Those numbered
+below the latest complete snapshot may be cleared away. A table has one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
@@ -46,7 +46,8 @@ class KeyedTable:
         return next(filter(self.has_version, reversed(self._begun_versions())), None)
 
     def has_version(self, version: int) -> bool:
-        return storage.is_complete(self.spark, self._changes(version))
+        folders = (self._changes(version), self._snapshot(version))
+        return any(storage.is_complete(self.spark, folder) for folder in folders)
 
     def exists(self) -> bool:
         return self.latest_version() is not None
@@ -86,7 +87,8 @@ class KeyedTable:
 
         # The only writer knows what it adds, so a stream need not list the table for each batch.
         self._own_listing = sorted({*self._begun_versions(), version})
-        self._write(rows, self._changes(version), version)
+        folder = self._snapshot(version) if latest is None else self._changes(version)
+        self._write(rows, folder, version)
         if len(self._folders()) > self.snapshot_every:
             self._write(self.read(), self._snapshot(version), version)
         return True
@@ -124,24 +126,22 @@ class KeyedTable:
         if self._own_listing is not None:
             return self._own_listing
         names = storage.list_names(self.spark, f"{self.path}/changes")
-        return sorted(int(name) for name in names if name.isdecimal())
+        names += storage.list_names(self.spark, f"{self.path}/snapshots")
+        return sorted({int(name) for name in names if name.isdecimal()})
 
     def _folders(self, version: int | None = None) -> list[str]:
         """The folders that make up a version: a whole table, then the changes made to it."""
         if version is not None and not self.has_version(version):
             raise InvalidInput(f"{self.path} has no complete version {version}")
-        folders = []
+        changes = []
         for candidate in reversed(self._begun_versions()):
             if version is not None and candidate > version:
                 continue
             if storage.is_complete(self.spark, self._snapshot(candidate)):
-                folders.append(self._snapshot(candidate))
-                break
+                return [self._snapshot(candidate), *reversed(changes)]
             if self.has_version(candidate):
-                folders.append(self._changes(candidate))
-        if not folders:
-            raise InvalidInput(f"{self.path} holds no table")
-        return folders[::-1]
+                changes.append(self._changes(candidate))
+        raise InvalidInput(f"{self.path} holds no whole table")
 
     def _scan(self, *folders: str) -> DataFrame:
         if self._stored_schema is None:

@@ -62,6 +62,15 @@ def test_a_stopped_merge_leaves_the_earlier_table(spark, rows, tmp_path):
     assert_rows(table.read(), [("a", 4)])
 
 
+def test_a_table_without_its_snapshot_is_not_read_in_part(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.upsert(rows(a=1))
+    table.upsert(rows(b=2))
+    (tmp_path / "snapshots/0/_SUCCESS").unlink()
+    with pytest.raises(InvalidInput, match="no whole table"):
+        table.read()
+
+
 def test_a_version_cannot_be_slipped_in_before_a_later_one(spark, rows, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(rows(a=1), version=5)
