@@ -41,7 +41,7 @@ def _fires(answer: Column) -> Column:
     )
 
 
-def _checks(submissions: DataFrame, rules: DataFrame) -> DataFrame:
+def _answers_by_rule(submissions: DataFrame, rules: DataFrame) -> DataFrame:
     """Every record with every rule of its form, and its ``answer`` to the rule's question."""
     checks = join_small_table(split_into_records(submissions), rules, ["form_id"], ["landing_id"])
     # As a plain column, the search for the answer would be repeated in every test of a filter.
@@ -56,7 +56,7 @@ def find_anomalies(submissions: DataFrame, rules: DataFrame) -> DataFrame:
     ``resolution_id`` depends only on the record and the rule, and so survives reruns and edits.
     """
     return (
-        _checks(submissions, rules)
+        _answers_by_rule(submissions, rules)
         .where(_fires(F.col("answer")))
         .withColumn("anomalies_reports_to_wid", F.col("wid"))
         .withColumn("resolution_id", fingerprint("form_id", "record_key", "anomalies_id"))
@@ -71,7 +71,7 @@ def hit_rates(current: DataFrame, rules: DataFrame) -> DataFrame:
     is more likely wrong than they are.
     """
     counts = (
-        _checks(current, rules)
+        _answers_by_rule(current, rules)
         .groupBy("anomalies_id")
         .agg(F.count("*").alias("checked"), F.count_if(_fires(F.col("answer"))).alias("fired"))
     )
