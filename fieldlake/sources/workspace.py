@@ -9,10 +9,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldlake.session import session_settings
 from fieldlake.sources.storage import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffle files that led to it.
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -45,7 +49,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     own_folder = work_folder(spark, "intermediate")
-    rows.write.parquet(own_folder, "errorifexists")
+    with session_settings(spark, _RELEASE_SHUFFLE_FILES):
+        rows.write.parquet(own_folder, "errorifexists")
     file_system, location = locate(spark, own_folder)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(own_folder)
