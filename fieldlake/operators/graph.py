@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.operators.skew import salted_join
+from fieldlake.operators.skew import heavy_keys, join_splitting, salted_join
 from fieldlake.sources.workspace import materialize
 
 
@@ -14,28 +14,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     and Todor, "In-database connected component analysis", 2020): every node joins whichever of
     itself and its neighbours has the least hash, and the links are redrawn between these leaders.
     Each pass shrinks even a long chain by a constant factor and finished components drop out, so
-    the number of passes is logarithmic. No node's neighbours are ever gathered in one place.
+    the number of passes is logarithmic. A large group converges on one leader, so every join splits
+    its heavy nodes; no node's neighbours are ever gathered in one place.
     """
     links = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     both_ways = F.inline(F.array(_link("a", "b"), _link("b", "a")))
     links = materialize(links.select(both_ways).distinct())
-    labels = links.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
 
     passes = []
-    while not links.isEmpty():
+    while size := links.count():
         leaders = materialize(_leaders(links, seed=len(passes)))
-        passes.append(leaders)
+        hubs = heavy_keys(leaders, ["node"], "degree", F.lit(size))
+        passes.append(leaders.drop("degree"))
+        for end, other_end in (("a", "b"), ("b", "a")):
+            lookup = passes[-1].toDF(end, f"leader_{end}")
+            links = join_splitting(hubs, links, lookup, [end], [other_end])
         links = materialize(
-            links.join(leaders.toDF("a", "leader_a"), "a")
-            .join(leaders.toDF("b", "leader_b"), "b")
-            .where(F.col("leader_a") != F.col("leader_b"))
+            links.where(F.col("leader_a") != F.col("leader_b"))
             .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
             .distinct()
         )
 
+    labels = (passes.pop() if passes else links).toDF("node", "component")
     for leaders in reversed(passes):
-        labels = leaders.join(labels.toDF("leader", "component"), "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
+        led = salted_join(leaders, labels.toDF("leader", "component"), ["leader"], ["node"], "left")
+        labels = materialize(
+            led.select("node", F.coalesce("component", "leader").alias("component"))
         )
     return labels
 
@@ -49,7 +53,9 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("priority"), F.col(node).alias("node"))
 
     best = F.min(F.least(candidate("a"), candidate("b")))
-    return links.groupBy(F.col("a").alias("node")).agg(best["node"].alias("leader"))
+    return links.groupBy(F.col("a").alias("node")).agg(
+        best["node"].alias("leader"), F.count("*").alias("degree")
+    )
 
 
 def linked_groups(nodes: DataFrame, traits: DataFrame, node: str, **figures: Column) -> DataFrame:

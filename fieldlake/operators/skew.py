@@ -7,15 +7,15 @@ of "summarise per key, then join the summary back". Such joins go through ``salt
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 20_000
-MAX_SALTS = 10_000
+# A key is heavy if it holds more than this share of all rows. At most 1 / HEAVY_SHARE keys can,
+# which bounds the broadcast list of heavy keys whatever the size of the table.
+HEAVY_SHARE = 1e-4
 
-# Bounds the broadcast list of heavy keys. A key that misses the list holds under 1/10,000 of the
-# rows; it is joined all the same, only without being split.
-MAX_HEAVY_KEYS = 10_000
+# Splitting a key into still smaller parts would gain nothing.
+ROWS_PER_SALT = 1_000
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -35,18 +35,39 @@ def salted_join(
     the same way, and only the lookup rows of heavy keys are copied. Heavy keys are found by
     counting the facts, unless the lookup has their number in the column ``fact_counts``.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
-    keys = list(keys)
     counted, count = (lookup, F.max(fact_counts)) if fact_counts else (facts, F.count("*"))
-    heavy = F.broadcast(
-        counted.groupBy(*keys)
-        .agg(F.least(F.ceil(count / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), *keys)
-        .limit(MAX_HEAVY_KEYS)
-        .select(F.struct(*keys).alias("_heavy_key"), "_salts")
+    counts = counted.groupBy(*keys).agg(count.alias("_facts"))
+    total = counts.agg(F.sum("_facts")).scalar()
+    heavy = heavy_keys(counts, keys, "_facts", total, rows_per_salt)
+    return join_splitting(heavy, facts, lookup, keys, spread_by, how)
+
+
+def heavy_keys(
+    counts: DataFrame,
+    keys: Sequence[str],
+    count: str,
+    total: Column,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """The heavy ones of the keys, each with its number of parts. ``count`` adds up to ``total``."""
+    part = F.greatest(total * HEAVY_SHARE, F.lit(rows_per_salt))
+    return counts.where(F.col(count) > part).select(
+        F.struct(*keys).alias("_heavy_key"), F.ceil(F.col(count) / part).alias("_salts")
     )
+
+
+def join_splitting(
+    heavy: DataFrame,
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """``salted_join`` for a caller who has the ``heavy_keys`` at hand."""
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
+    heavy = F.broadcast(heavy)
     salts = F.coalesce("_salts", F.lit(1))
     is_heavy = F.struct(*keys) == F.col("_heavy_key")
     dealt = facts.join(heavy, is_heavy, "left").select(
