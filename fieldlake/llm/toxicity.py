@@ -118,12 +118,11 @@ class _Windows:
 
 
 def _compressed_lengths(windows: np.ndarray, content: bytes) -> np.ndarray:
-    padding = b"\xff" * 16
-    dictionary = zstandard.ZstdCompressionDict(
-        padding + content + padding, zstandard.DICT_TYPE_RAWCONTENT
-    )
+    # zstandard sizes its tables by the dictionary, and overlooks words if they are crowded.
+    padded = (content + b"\xff" * 16).rjust(8 * DICTIONARY_WORDS + 32, b"\xff")
+    dictionary = zstandard.ZstdCompressionDict(padded, zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_DFAST, window_log=17, hash_log=16, chain_log=16, min_match=7
+        strategy=zstandard.STRATEGY_FAST, window_log=17, hash_log=17, min_match=4, target_length=1
     )
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
     return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
