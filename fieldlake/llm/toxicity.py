@@ -1,6 +1,6 @@
 """Toxicity by compression: which of two zstandard dictionaries packs a window of text tighter.
 
-Each word is written as its eight-byte hash before compressing. A word then costs the same whatever
+Each word is written as a 16-byte hash before compressing. A word then costs the same whatever
 its length, and a dictionary saves bytes on the very words that it holds, not on chance fragments.
 """
 
@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.llm.arrays import SpanHasher, bounds_of, expand, lists, sums
+from fieldlake.llm.arrays import SpanHasher, bounds_of, expand, lists, mix, sums
 from fieldlake.llm.corpus import bounded_sample, id_column, ids_and_texts, map_texts, one_row_per_id
 from fieldlake.llm.texts import Spans, Texts
 from fieldlake.sources.workspace import materialize
@@ -25,7 +25,7 @@ DICTIONARY_WORDS = 4_096
 FOLDS = 4
 
 # The thresholds that calibration chooses from: bytes that the toxic dictionary saves on a window.
-_MIN_GAINS = range(1, 13)
+_MIN_GAINS = range(4, 52, 4)
 
 _SCHEMA = """
     doc_id long, score double, n_windows long,
@@ -100,6 +100,11 @@ def _words(column: pa.Array) -> Spans:
     return Texts(pc.utf8_lower(column)).runs_of(str.isalnum)
 
 
+def _written(codes: np.ndarray) -> np.ndarray:
+    """The bytes of each word. Finding them saves far more than zstandard's rounding can hide."""
+    return np.column_stack([codes.view(np.uint64), mix(codes)])
+
+
 class _Windows:
     """Texts tiled into windows of words, with the ``gains`` of the toxic dictionary on each."""
 
@@ -110,16 +115,16 @@ class _Windows:
         self.starts = bounds[self.row] + index * WINDOW_WORDS
         self.ends = np.minimum(self.starts + WINDOW_WORDS, bounds[self.row + 1])
         # The zeros around a window make it worth compressing; else zstandard would store it as is.
-        framed = np.zeros((len(self.row), WINDOW_WORDS + 8), np.uint64)
+        framed = np.zeros((len(self.row), WINDOW_WORDS + 4, 2), np.uint64)
         window, position = expand(self.ends - self.starts)
-        framed[window, position + 4] = codes
+        framed[window, position + 2] = _written(codes)
         ordinary = _compressed_lengths(framed, dictionaries.ordinary)
         self.gains = ordinary - _compressed_lengths(framed, dictionaries.toxic)
 
 
 def _compressed_lengths(windows: np.ndarray, content: bytes) -> np.ndarray:
     # zstandard sizes its tables by the dictionary, and overlooks words if they are crowded.
-    padded = (content + b"\xff" * 16).rjust(8 * DICTIONARY_WORDS + 32, b"\xff")
+    padded = (content + b"\xff" * 16).rjust(16 * DICTIONARY_WORDS + 32, b"\xff")
     dictionary = zstandard.ZstdCompressionDict(padded, zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_FAST, window_log=17, hash_log=17, min_match=4, target_length=1
@@ -174,7 +179,7 @@ def _train_dictionaries(examples: DataFrame) -> list[Dictionaries]:
         share = _lower_bound(F.col(names[own]), F.col(names[own]) + F.col(names[other]))
         needed = 3 * totals[own] / (3 * totals[own] + totals[other])
         chosen = words.where(share > needed).orderBy(share.desc(), "word").take(DICTIONARY_WORDS)
-        return np.array([row.word for row in reversed(chosen)], np.int64).tobytes()
+        return _written(np.array([row.word for row in reversed(chosen)], np.int64)).tobytes()
 
     toxic_sides = range(0, len(sides), 2)
     return [Dictionaries(content(at, at + 1), content(at + 1, at)) for at in toxic_sides]
