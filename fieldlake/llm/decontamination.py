@@ -46,7 +46,8 @@ class LeakRules:
     dimensions. Then a stretch of at most one and a half times the item's length must hold
     ``min_overlap`` of the item's words in order, or ``min_overlap_with_answer`` if the item's
     answer stands nearby word for word. An item without an answer is taken as a text to be
-    completed, whose answer is its last ``closing_words``.
+    completed, whose answer is its last ``closing_words``. A part of an item counts too if it is
+    quoted for ``quoted_words`` words in a row.
 
     The benchmark is searched for in blocks of about ``block_words`` words, each with its own latent
     space and its own two passes over the corpus. Larger blocks need a rank larger in proportion.
@@ -57,6 +58,7 @@ class LeakRules:
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
     closing_words: int = 4
+    quoted_words: int = 13
     block_words: int = 12_000
 
 
@@ -85,7 +87,7 @@ def find_benchmark_items(
             _search,
             index=LatentIndex(queries, space, basis),
             targets=_targets(block, queries, rules),
-            rules=rules,
+            min_cosine=rules.min_cosine,
         )
         found.append(materialize(map_texts(texts, search, schema)))
     return reduce(DataFrame.union, found or [docs.sparkSession.createDataFrame([], schema)])
@@ -144,12 +146,29 @@ def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[Row]]:
 
 
 class _Item:
-    def __init__(self, item_id: int | None, words: list[int], answer: list[int]):
-        self.item_id, self.length, self._answer = item_id, len(words), answer
+    def __init__(self, item_id: int | None, words: list[int], answer: list[int], rules: LeakRules):
+        self.item_id, self.length, self._rules = item_id, len(words), rules
+        self._answer = tuple(answer or words[-rules.closing_words :])
+        self._quotes = set(_runs(words, rules.quoted_words))
         self._places = {}
         for position, word in enumerate(words):
             self._places[word] = self._places.get(word, 0) | 1 << position
 
+    def match(self, words: list[int], to_beat: float) -> tuple[float, bool, int, int] | None:
+        """The overlap, whether the answer is there, and the stretch, if the words hold the item."""
+        rules, at_most = self._rules, self.overlap(words)
+        ways = (rules.min_overlap, rules.min_overlap_with_answer, rules.quoted_words / self.length)
+        if at_most < min(ways) or at_most <= to_beat:
+            return None
+        has_answer = self._answer in _runs(words, len(self._answer))
+        needed = rules.min_overlap_with_answer if has_answer else rules.min_overlap
+        if not self._quotes.isdisjoint(_runs(words, rules.quoted_words)):
+            needed = 0
+        if at_most < needed:
+            return None
+        overlap, start, end = self._best_stretch(words)
+        return (overlap, has_answer, start, end) if needed <= overlap > to_beat else None
+
     def overlap(self, words: Sequence[int]) -> float:
         """The longest common subsequence as a share of the item, a row of the table at a time."""
         row = everything = (1 << self.length) - 1
@@ -158,7 +177,7 @@ class _Item:
             row = ((row + matched) | (row - matched)) & everything
         return (self.length - row.bit_count()) / self.length
 
-    def best_stretch(self, words: list[int]) -> tuple[float, int, int]:
+    def _best_stretch(self, words: list[int]) -> tuple[float, int, int]:
         """The greatest overlap of a stretch of limited length, and where that begins and ends."""
         reach = math.ceil(1.5 * self.length)
         known = [at for at, word in enumerate(words) if word in self._places]
@@ -166,9 +185,9 @@ class _Item:
         end = next(at + 1 for at in known if self.overlap(words[start : at + 1]) == overlap)
         return overlap, start, end
 
-    def is_answered_in(self, words: list[int]) -> bool:
-        size = len(self._answer)
-        return any(words[at : at + size] == self._answer for at in range(len(words) - size + 1))
+
+def _runs(words: list[int], length: int) -> Iterator[tuple[int, ...]]:
+    return zip(*(words[skipped:] for skipped in range(length)))
 
 
 def _targets(block: list[Row], queries: Passages, rules: LeakRules) -> list[tuple[_Item, int]]:
@@ -179,31 +198,27 @@ def _targets(block: list[Row], queries: Passages, rules: LeakRules) -> list[tupl
 
     answers = Passages(pa.array([row.answer for row in block], pa.string()))
     items = [
-        _Item(row.item_id, words, answer or words[-rules.closing_words :])
+        _Item(row.item_id, words, answer, rules)
         for row, words, answer in zip(block, words_of(queries), words_of(answers))
     ]
     return [(items[row], offset) for row, offset in zip(queries.row, queries.offset.tolist())]
 
 
 def _search(
-    batch: pa.RecordBatch, index: LatentIndex, targets: list[tuple[_Item, int]], rules: LeakRules
+    batch: pa.RecordBatch, index: LatentIndex, targets: list[tuple[_Item, int]], min_cosine: float
 ) -> dict:
     passages = Passages(batch["text"], stride=PASSAGE_WORDS // 2)
     words, doc_ids, best = passages.words, batch["doc_id"].to_pylist(), {}
-    candidates = zip(*index.search(passages, rules.min_cosine))
+    candidates = zip(*index.search(passages, min_cosine))
     for passage, query, cosine in sorted(candidates, key=lambda candidate: -candidate[2]):
         (item, words_before), row = targets[query], passages.row[passage]
         margin = PASSAGE_WORDS + item.length // 2
         expected = words.bounds[row] + passages.offset[passage] - words_before
         first = max(expected - margin, words.bounds[row])
         last = min(expected + item.length + margin, words.bounds[row + 1])
-        around = passages.hashes[first:last].tolist()
-        at_most, to_beat = item.overlap(around), best.get((row, item), {"overlap": 0})["overlap"]
-        if at_most < min(rules.min_overlap, rules.min_overlap_with_answer) or at_most <= to_beat:
-            continue
-        (overlap, start, end), has_answer = item.best_stretch(around), item.is_answered_in(around)
-        needed = rules.min_overlap_with_answer if has_answer else rules.min_overlap
-        if overlap >= needed and overlap > to_beat:
+        to_beat = best.get((row, item), {"overlap": 0})["overlap"]
+        if match := item.match(passages.hashes[first:last].tolist(), to_beat):
+            overlap, has_answer, start, end = match
             span = np.array([words.starts[first + start], words.ends[first + end - 1]])
             span = words.texts.character_offsets(row, span)
             values = (doc_ids[row], item.item_id, overlap, has_answer, float(cosine), *span)
