@@ -98,6 +98,8 @@ def _join(
     schema = ", ".join(["doc_id long", *[f"{name} array<long>" for name in names]])
     return (
         rows.where(F.col("doc_id").isNotNull())
+        # A task that is run again must make the same blocks, in whatever order its rows arrive.
+        .sortWithinPartitions(*[name for name in ("doc_id", "position") if name in rows.columns])
         .mapInArrow(match_within_task, _BLOCK_SCHEMA)
         .repartitionById(partitions, "target")
         .mapInArrow(match_across_tasks, _BLOCK_SCHEMA)
