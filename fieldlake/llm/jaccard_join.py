@@ -66,7 +66,8 @@ class Similarity:
 
     def links(self, both_sizes, difference):
         """Whether two sets link, given the sum of their sizes and their symmetric difference."""
-        return difference * (self._union + self._shared) <= both_sizes * (self._union - self._shared)
+        shared, union = self._shared, self._union
+        return difference * (union + shared) <= both_sizes * (union - shared)
 
 
 def similar_groups(
