@@ -1,7 +1,7 @@
 """Nightly versioned backups of all submissions.
 
-The first backup, and one a week after it, is stored whole. The others store what changed since the
-one before, so a night costs about what landed that day.
+The first backup is stored whole. The others store what changed since the one before, so a night
+costs about what landed that day. No backup ever expires.
 """
 
 from datetime import datetime
@@ -11,16 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlake.functions.answers import list_length
-from fieldlake.functions.dates import moment
-from fieldlake.plans.submissions.versions import current_versions
+from fieldlake.plans.submissions.versions import versions_at
 from fieldlake.sources.keyed_table import DELETED, KeyedTable
 
 _VERSION_FORMAT = "%Y%m%d%H%M%S"
-_WHOLE_BACKUP_EVERY = 7
 
 
 def _table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["instance_key"], snapshot_every=_WHOLE_BACKUP_EVERY)
+    return KeyedTable(spark, path, ["instance_key"], merge_after=7, keep_versions=None)
 
 
 def _version(taken_at: datetime) -> int:
@@ -30,7 +28,7 @@ def _version(taken_at: datetime) -> int:
 def take_backup(submissions: DataFrame, taken_at: datetime, path: str) -> None:
     """Back up the versions that were current at a time. Taking one again changes nothing."""
     table = _table(submissions.sparkSession, path)
-    rows = current_versions(submissions.where(F.col("landed_at") <= moment(taken_at)))
+    rows = versions_at(submissions, taken_at)
     if table.exists():
         backed_up = table.read().select("instance_key", F.col("landing_id").alias("backed_up"))
         rows = (
@@ -42,7 +40,7 @@ def take_backup(submissions: DataFrame, taken_at: datetime, path: str) -> None:
 
 
 def list_backups(spark: SparkSession, path: str) -> list[datetime]:
-    """The times of the backups that can be restored; one that stopped is not among them."""
+    """The times of the backups that can be restored: not those that stopped or lost a part."""
     versions = _table(spark, path).versions()
     return [datetime.strptime(str(version), _VERSION_FORMAT) for version in versions]
 

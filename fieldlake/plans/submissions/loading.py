@@ -1,5 +1,7 @@
 """Loading safety submissions into the typed tables of visits and of the people seen at them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,34 +80,50 @@ def upsert_visits(table: KeyedTable, current: DataFrame) -> None:
 
 
 def individual_table(spark: SparkSession, path: str, loaded: DataFrame | None = None) -> KeyedTable:
-    """The stored table of people seen; on first use it starts as the distinct rows ``loaded``."""
-    table = KeyedTable(spark, path, ["parent_key", "repeat_no"])
+    """The stored table of people seen; on first use it starts as the distinct rows ``loaded``.
+
+    Beside its people, a merged visit has one marker row with the landing that it was merged from.
+    """
+    table = KeyedTable(spark, path, ["parent_key", "repeat_no", "is_person"])
     if loaded is not None and not table.exists():
-        table.upsert(loaded.distinct().withColumn("origin", F.lit("loaded")))
+        table.upsert(_as_people(loaded.distinct(), "loaded"))
     return table
 
 
+def read_individuals(table: KeyedTable) -> DataFrame:
+    return table.read().where("is_person").drop("is_person", "landing_id")
+
+
+def _as_people(rows: DataFrame, origin: str) -> DataFrame:
+    return rows.withColumns(
+        {"origin": F.lit(origin), "is_person": F.lit(True), "landing_id": F.lit(None).cast("long")}
+    )
+
+
 def replace_individuals(table: KeyedTable, current: DataFrame) -> None:
     """Replace all rows of each current safety submission by its present individuals.
 
-    Removals and additions are one version of the table, so no reader sees them mixed.
+    Removals and additions are one version of the table, so no reader sees them mixed. A landing
+    that is no newer than the one already merged changes nothing.
     """
-    safety = materialize(_safety_only(current).select("instance_key", "form_id", "individuals"))
-    additions = repeat_rows(safety).select(
-        "parent_key",
-        "repeat_no",
-        "extid",
-        "safety_status",
-        "age_years",
-        F.lit(None).cast("double").alias("height_cm"),
-        "weight_kg",
-        F.lit("submission").alias("origin"),
+    key = F.col("instance_key").alias("parent_key")
+    landed = materialize(_safety_only(current).select(key, "landing_id", "form_id", "individuals"))
+    stored = materialize(table.lookup(landed.select("parent_key")))
+    merged = stored.where("NOT is_person").select("parent_key", F.col("landing_id").alias("merged"))
+    newer = landed.join(merged, "parent_key", "left").where("merged IS NULL OR merged < landing_id")
+    people = repeat_rows(newer.withColumnRenamed("parent_key", "instance_key"))
+    markers = newer.withColumns({"repeat_no": F.lit(0), "is_person": F.lit(False)})
+    additions = (
+        _as_people(people.withColumn("height_cm", F.lit(None).cast("double")), "submission")
+        .unionByName(markers, allowMissingColumns=True)
+        .select(*stored.columns)
     )
-    table.replace(table.lookup(safety.select(F.col("instance_key").alias("parent_key"))), additions)
+    table.replace(stored.join(newer, "parent_key", "left_semi"), additions)
 
 
-def current_sightings(visits: DataFrame, individuals: DataFrame, current: DataFrame) -> DataFrame:
+def current_sightings(load_table: Callable[[str], DataFrame], current: DataFrame) -> DataFrame:
     """Everyone seen at a safety visit, from the submission where there is one, else as loaded."""
+    visits, individuals = load_table("form_safety"), load_table("safety_repeat_individual")
     safety = _safety_only(current)
     details = ("repeat_no", "age_years", "safety_status")
     loaded = sightings(visits.join(safety, "instance_key", "left_anti"), individuals, *details)

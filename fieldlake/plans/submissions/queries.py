@@ -82,7 +82,8 @@ def safety_repeat_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = read_table(spark, data_dir, "safety_repeat_individual")
     table = loading.individual_table(spark, work_folder(spark, "individuals"), loaded)
     loading.replace_individuals(table, _current(spark, data_dir))
-    return table.read().select("parent_key", "repeat_no", "extid", "safety_status", "origin")
+    people = loading.read_individuals(table)
+    return people.select("parent_key", "repeat_no", "extid", "safety_status", "origin")
 
 
 def form_submissions_history(

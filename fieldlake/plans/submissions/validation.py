@@ -1,7 +1,8 @@
 """Checking submissions before they are published."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldlake.functions.dates import iso_date
 from fieldlake.functions.text import is_blank, is_missing, labels_that_apply, worker_id
@@ -36,3 +37,9 @@ def publish_validated(current: DataFrame, workers: DataFrame, path: str) -> Data
     judged = check_submissions(current, workers).withColumn("folder", folder)
     stored = replace_parquet(judged, path, partition_by="folder", rebalance=False)
     return stored.withColumn("accepted", F.col("folder") == "accepted").drop("folder")
+
+
+def read_accepted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The submissions that ``publish_validated`` accepted, with the columns that it was given."""
+    stored = spark.read.schema(StructType([*schema]).add("folder", "string")).parquet(path)
+    return stored.where(F.col("folder") == "accepted").drop("folder")

@@ -1,9 +1,12 @@
 """A submission lands again with every pull and every edit. These are its versions and records."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.answers import repeat_form, repeat_key
+from fieldlake.functions.dates import moment
 from fieldlake.functions.text import fingerprint
 from fieldlake.operators.latest import latest_per_key
 from fieldlake.operators.ordered import following, group_size, position, previous, scan_in_order
@@ -11,15 +14,17 @@ from fieldlake.sources.workspace import materialize
 
 CONTENT_COLUMNS = ("form_id", "todays_date", "hhid", "wid", "answers", "individuals")
 
-# Landing ids are unique, so a block of 2**22 ids holds at most that many rows of a submission.
-_LANDING_BLOCK_BITS = 22
-
 
 def current_versions(submissions: DataFrame) -> DataFrame:
     """Each submission's row with the greatest landing_id."""
     return latest_per_key(submissions, ["instance_key"], "landing_id")
 
 
+def versions_at(submissions: DataFrame, time: datetime) -> DataFrame:
+    """The versions that were current at a time, whatever has landed since."""
+    return current_versions(submissions.where(F.col("landed_at") <= moment(time)))
+
+
 def split_into_records(submissions: DataFrame) -> DataFrame:
     """One row per record: the submission itself, with repeat_no 0, and each of its individuals.
 
@@ -48,11 +53,7 @@ def version_history(submissions: DataFrame) -> DataFrame:
     A landing starts a version if its content differs from the landing before. The ordering works on
     fingerprints, and the content is joined back only for the landings that start a version.
     """
-    in_order = {
-        "keys": ["instance_key"],
-        "order": ["landing_id"],
-        "block": F.shiftright("landing_id", _LANDING_BLOCK_BITS),
-    }
+    in_order = {"keys": ["instance_key"], "order": ["landing_id"]}
     content = F.unhex(fingerprint(*CONTENT_COLUMNS)).alias("content")
     landings = scan_in_order(
         materialize(submissions.select("instance_key", "landing_id", "landed_at", content)),

@@ -1,75 +1,96 @@
-"""Upserts into plain Parquet without rewriting the table.
+"""Upserts into plain Parquet that cost what they touch, not what the table holds.
 
-The first version is written whole, as the folder ``snapshots/<version>``. Each later one writes
-only the rows it changes, as ``changes/<version>``, and the row of a key is the one in the latest
-folder that has the key. A folder counts only once Spark has committed it, so readers see all of a
-merge or none of it, and a stopped merge leaves the table as it was. Every so many merges a new
-snapshot is added, which bounds what a reader has to combine.
+Rows are divided into buckets by a hash of the leading key. A version writes only the rows that it
+changes, as one more file set in each of their buckets, and the row of a key is the latest one. A
+lookup opens only the buckets of its keys. Once a bucket's later file sets outweigh an earlier one
+they are merged into one, so a row is rewritten a logarithmic number of times.
 
-Nothing is ever deleted here: older folders are what earlier versions are read from. Those numbered
-below the latest complete snapshot may be cleared away. A table has one writer at a time.
+``versions/<version>.json`` is written last and holds the layout: by bucket, the bytes in each of
+its folders, the oldest first. Readers thus see all of a merge or none of it, and notice any part
+that has gone missing. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldlake.errors import InvalidInput
 from fieldlake.operators.latest import latest_per_key
-from fieldlake.operators.skew import salted_join
 from fieldlake.sources import storage
+from fieldlake.sources.sinks import replace_parquet
 
 DELETED = "_deleted"
 _VERSION = "_version"
+_BUCKET = "key_bucket"
 
 
 class KeyedTable:
-    """A stored table with one row per value of ``keys``, which must not be null."""
+    """A stored table with one row per value of ``keys``, which must not be null.
+
+    A new table gets as many ``buckets`` as given, or else as the session has shuffle partitions. A
+    bucket with more than ``merge_after`` file sets is due for merging. The last ``keep_versions``
+    stay readable, or all if that is None; beyond those, a writer removes what it has itself
+    written. What earlier writers left is named by ``obsolete_folders``.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        buckets: int | None = None,
+        merge_after: int = 4,
+        keep_versions: int | None = 30,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-        self._stored_schema: StructType | None = None
-        self._own_listing: list[int] | None = None
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.merge_after = merge_after
+        self.keep_versions = keep_versions
+        self._own_versions: dict[int, dict] = {}
+        self._own_folders: dict[str, set[str]] = {}
 
     def versions(self) -> list[int]:
-        """The committed versions, oldest first."""
-        return [version for version in self._begun_versions() if self.has_version(version)]
+        """The versions that can be read, oldest first."""
+        is_complete = cache(self._is_complete)
+        return [
+            version
+            for version in self._committed()
+            if all(map(is_complete, _folders_of(self._describe(version)["layout"])))
+        ]
 
     def latest_version(self) -> int | None:
-        return next(filter(self.has_version, reversed(self._begun_versions())), None)
-
-    def has_version(self, version: int) -> bool:
-        folders = (self._changes(version), self._snapshot(version))
-        return any(storage.is_complete(self.spark, folder) for folder in folders)
+        return max(self._own_versions or self._committed(), default=None)
 
     def exists(self) -> bool:
         return self.latest_version() is not None
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at an earlier version."""
-        base, *later = self._folders(version)
-        rows = self._scan(base)
-        if later:
-            changed = self._scan(*later)
-            untouched = rows.join(changed, self.keys, "left_anti")
-            rows = untouched.unionByName(latest_per_key(changed, self.keys, _VERSION))
-        return self._live(rows)
+        described = self._describe(version)
+        rows, changed = (
+            self._scan(described, {b: list(sets)[part] for b, sets in described["layout"].items()})
+            for part in (slice(1), slice(1, None))
+        )
+        if any(len(sets) > 1 for sets in described["layout"].values()):
+            untouched = rows.join(changed, self.keys, "left_anti").select(*rows.columns)
+            rows = untouched.union(latest_per_key(changed, self.keys, _VERSION))
+        return _live(rows)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``, whose columns are among the keys."""
-        rows = self._scan(*self._folders())
-        if other_keys := [key for key in self.keys if key not in wanted.columns]:
-            rows = salted_join(rows, wanted.distinct(), wanted.columns, other_keys, "left_semi")
-        else:
-            rows = rows.join(wanted.distinct(), self.keys, "left_semi")
-        return self._live(latest_per_key(rows, self.keys, _VERSION))
+        """The current rows that match a row of ``wanted``, whose columns are the first keys."""
+        described = self._describe()
+        touched = wanted.agg(F.collect_set(self._bucket(described))).first()[0]
+        rows = self._scan(described, {b: described["layout"].get(b, ()) for b in map(str, touched)})
+        # Straight from a shuffle, the keys let adaptive execution split one with very many rows.
+        matching = rows.join(wanted.distinct().hint("rebalance"), wanted.columns, "left_semi")
+        return _live(latest_per_key(matching.select(*rows.columns), self.keys, _VERSION))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Insert or replace the rows; one whose optional column DELETED is true deletes its key.
@@ -80,17 +101,21 @@ class KeyedTable:
         latest = self.latest_version()
         if version is None:
             version = 0 if latest is None else latest + 1
-        elif self.has_version(version):
+        elif storage.exists(self.spark, self._version_file(version)):
             return False
         elif latest is not None and version < latest:
             raise InvalidInput(f"{self.path} is at version {latest}, past version {version}")
 
-        # The only writer knows what it adds, so a stream need not list the table for each batch.
-        self._own_listing = sorted({*self._begun_versions(), version})
-        folder = self._snapshot(version) if latest is None else self._changes(version)
-        self._write(rows, folder, version)
-        if len(self._folders()) > self.snapshot_every:
-            self._write(self.read(), self._snapshot(version), version)
+        if DELETED not in rows.columns:
+            rows = rows.withColumn(DELETED, F.lit(False))
+        rows = rows.withColumn(_VERSION, F.lit(version).cast("long"))
+        new_table = {"buckets": self.buckets, "schema": rows.schema.jsonValue(), "layout": {}}
+        described = new_table if latest is None else self._describe(latest)
+        described = self._with_folder(described, f"changes/{version}", rows, {})
+        described = self._merged(described, f"merged/{version}")
+        storage.commit_text(self.spark, self._version_file(version), json.dumps(described))
+        self._own_versions[version] = described
+        self._expire()
         return True
 
     def replace(self, old: DataFrame, new: DataFrame, version: int | None = None) -> bool:
@@ -116,45 +141,109 @@ class KeyedTable:
             rows = rows.unionByName(self.lookup(arrivals.select(*self.keys)))
         return self.upsert(combine(rows), version=version)
 
-    def _changes(self, version: int) -> str:
-        return f"{self.path}/changes/{version}"
-
-    def _snapshot(self, version: int) -> str:
-        return f"{self.path}/snapshots/{version}"
-
-    def _begun_versions(self) -> list[int]:
-        if self._own_listing is not None:
-            return self._own_listing
-        names = storage.list_names(self.spark, f"{self.path}/changes")
-        names += storage.list_names(self.spark, f"{self.path}/snapshots")
-        return sorted({int(name) for name in names if name.isdecimal()})
-
-    def _folders(self, version: int | None = None) -> list[str]:
-        """The folders that make up a version: a whole table, then the changes made to it."""
-        if version is not None and not self.has_version(version):
-            raise InvalidInput(f"{self.path} has no complete version {version}")
-        changes = []
-        for candidate in reversed(self._begun_versions()):
-            if version is not None and candidate > version:
-                continue
-            if storage.is_complete(self.spark, self._snapshot(candidate)):
-                return [self._snapshot(candidate), *reversed(changes)]
-            if self.has_version(candidate):
-                changes.append(self._changes(candidate))
-        raise InvalidInput(f"{self.path} holds no whole table")
-
-    def _scan(self, *folders: str) -> DataFrame:
-        if self._stored_schema is None:
-            self._stored_schema = self.spark.read.parquet(folders[0]).schema
-        return self.spark.read.schema(self._stored_schema).parquet(*folders)
-
-    def _live(self, rows: DataFrame) -> DataFrame:
-        columns = [name for name in self._stored_schema.names if name not in (_VERSION, DELETED)]
-        return rows.where(~F.col(DELETED)).select(*columns)
-
-    def _write(self, rows: DataFrame, folder: str, version: int) -> None:
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        stored = rows.withColumn(_VERSION, F.lit(version).cast("long"))
-        stored.sortWithinPartitions(*self.keys).write.parquet(folder, "overwrite")
-        self._stored_schema = self._stored_schema or stored.schema
+    def obsolete_folders(self) -> list[str]:
+        """The folders that none of the kept versions needs, for a retention rule to clear away."""
+        kept = self._committed()[-(self.keep_versions or 0) :]
+        needed = set().union(*[_folders_of(self._describe(version)["layout"]) for version in kept])
+        return [
+            f"{self.path}/{kind}/{name}"
+            for kind in ("changes", "merged")
+            for name in storage.list_names(self.spark, f"{self.path}/{kind}")
+            if f"{kind}/{name}" not in needed and int(name) <= max(kept, default=-1)
+        ]
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.path}/versions/{version}.json"
+
+    def _committed(self) -> list[int]:
+        names = storage.list_names(self.spark, f"{self.path}/versions")
+        numbers = (name.removesuffix(".json") for name in names)
+        return sorted(int(number) for number in numbers if number.isdecimal())
+
+    def _describe(self, version: int | None = None) -> dict:
+        version = self.latest_version() if version is None else version
+        if version in self._own_versions:
+            return self._own_versions[version]
+        if not storage.exists(self.spark, self._version_file(version)):
+            raise InvalidInput(f"{self.path} has no complete version {version or ''}".rstrip())
+        return json.loads(storage.read_text(self.spark, self._version_file(version)))
+
+    def _is_complete(self, folder: str) -> bool:
+        return storage.is_complete(self.spark, f"{self.path}/{folder}")
+
+    def _bucket(self, described: dict) -> Column:
+        stored_type = StructType.fromJson(described["schema"])[self.keys[0]].dataType
+        return F.pmod(F.hash(F.col(self.keys[0]).cast(stored_type)), F.lit(described["buckets"]))
+
+    def _scan(self, described: dict, wanted: dict[str, Iterable[str]]) -> DataFrame:
+        if lost := [folder for folder in _folders_of(wanted) if not self._is_complete(folder)]:
+            raise InvalidInput(f"{self.path} holds no whole table: {min(lost)} is missing")
+        paths = [f"{self.path}/{folder}/{_BUCKET}={b}" for b in wanted for folder in wanted[b]]
+        reader = self.spark.read.schema(StructType.fromJson(described["schema"]))
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _with_folder(
+        self, described: dict, folder: str, rows: DataFrame, replaced: dict[str, list[str]]
+    ) -> dict:
+        """Write the rows, and describe the table with them in place of some file sets."""
+        path = f"{self.path}/{folder}"
+        replace_parquet(rows.withColumn(_BUCKET, self._bucket(described)), path, _BUCKET)
+        sizes = Counter()
+        for file, size in storage.file_sizes(self.spark, path).items():
+            sizes[file.split("/")[-2].removeprefix(f"{_BUCKET}=")] += size
+        self._own_folders[folder] = set(sizes)
+
+        layout = {
+            bucket: {name: sets[name] for name in sets if name not in replaced.get(bucket, ())}
+            for bucket, sets in described["layout"].items()
+        }
+        for bucket, size in sizes.items():
+            layout.setdefault(bucket, {})[folder] = size
+        return {**described, "layout": layout}
+
+    def _merged(self, described: dict, folder: str) -> dict:
+        layout = described["layout"]
+        crowded = (bucket for bucket, sets in layout.items() if len(sets) > self.merge_after)
+        due = {bucket: sets for bucket in crowded if (sets := _outweighed(layout[bucket]))}
+        if not due:
+            return described
+        # A deletion must be remembered for as long as an older file set may have the key.
+        whole = [int(bucket) for bucket, sets in due.items() if len(sets) == len(layout[bucket])]
+        rows = latest_per_key(self._scan(described, due), self.keys, _VERSION)
+        rows = rows.where(~(F.col(DELETED) & self._bucket(described).isin(whole)))
+        return self._with_folder(described, folder, rows, due)
+
+    def _expire(self) -> None:
+        if self.keep_versions is None or len(self._own_versions) <= self.keep_versions:
+            return
+        oldest = min(self._own_versions)
+        del self._own_versions[oldest]
+        self._remove_own(self._version_file(oldest))
+        layouts = [described["layout"] for described in self._own_versions.values()]
+        for folder, buckets in list(self._own_folders.items()):
+            for bucket in list(buckets):
+                if not any(folder in layout.get(bucket, ()) for layout in layouts):
+                    self._remove_own(f"{self.path}/{folder}/{_BUCKET}={bucket}")
+                    buckets.remove(bucket)
+            if not buckets:
+                self._remove_own(f"{self.path}/{folder}")
+                del self._own_folders[folder]
+
+    def _remove_own(self, path: str) -> None:
+        file_system, location = storage.locate(self.spark, path)
+        file_system.delete(location, True)
+
+
+def _folders_of(layout: dict[str, Iterable[str]]) -> set[str]:
+    return set().union(*layout.values())
+
+
+def _outweighed(sizes: dict[str, int]) -> list[str]:
+    """The file sets from the first one on that is no larger than all later ones together."""
+    weights = list(sizes.values())
+    lighter = (at for at, weight in enumerate(weights) if weight <= sum(weights[at + 1 :]))
+    return list(sizes)[next(lighter, len(sizes)) :]
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(DELETED)).drop(DELETED, _VERSION)

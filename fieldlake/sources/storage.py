@@ -1,11 +1,15 @@
 """Folder listings and small control files, on whatever file system the session can reach."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
 _COMPLETE_MARKER = "_SUCCESS"
 
+# Markers, checksums and unfinished writes, which Spark's readers pass over too.
+_HIDDEN = re.compile(r"/[._][^/=]*\Z")
+
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
@@ -23,15 +27,28 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{_COMPLETE_MARKER}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme, host and working folder that Spark would give it."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def overlap(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two paths are the same, or one lies inside the other."""
+    folders = [qualified(spark, text).rstrip("/") + "/" for text in (path, other)]
+    shorter, longer = sorted(folders, key=len)
+    return longer.startswith(shorter)
 
-    def qualified(text: str) -> str:
-        file_system, location = locate(spark, text)
-        return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
-    shorter, longer = sorted([qualified(path), qualified(other)], key=len)
-    return longer.startswith(shorter)
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size of a file, or of each data file below a folder, by its qualified path."""
+    file_system, location = locate(spark, path)
+    sizes = {}
+    for status in file_system.listStatus(location):
+        found = status.getPath().toString()
+        if not _HIDDEN.search(found):
+            sizes |= file_sizes(spark, found) if status.isDirectory() else {found: status.getLen()}
+    return sizes
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -61,6 +78,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def commit_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see either whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    file_system, location = locate(spark, path)
+    if not file_system.rename(locate(spark, draft)[1], location):
+        raise OSError(f"could not commit {path}")
+
+
 def folder_name(name: str) -> str:
     """A name from the data as one path segment that no other name shares.
 

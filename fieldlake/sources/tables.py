@@ -56,6 +56,12 @@ SCHEMAS = {
     "ext_workers": """
         wid string, worker_name string, team string, job_title string, supervisor_wid string
     """,
+    "anomalies_correction": """
+        correction_id bigint, entered_at timestamp_ntz, record_key string, question string,
+        new_answer string
+    """,
+    "submission_participants": "instance_key string, extid string, icf_kind string",
+    "household_arms": "hhid string, cluster_id string, arm string",
 }
 
 

@@ -56,6 +56,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(own_folder)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path inside the shared folder, which is removed again at the end of the block."""
+    own_folder = work_folder(spark, purpose)
+    try:
+        yield own_folder
+    finally:
+        file_system, location = locate(spark, own_folder)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are needed no longer than a block."""
+    with scratch_folder(rows.sparkSession, "staged") as folder:
+        rows.write.parquet(folder, "errorifexists")
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows once, for the length of a block. What a lost executor held is recomputed."""

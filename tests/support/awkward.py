@@ -329,6 +329,42 @@ class _Maker:
         ]
         return self.with_copies(rows)
 
+    def anomalies_correction(self) -> list[dict]:
+        suffixes = ["", "", "", " ", *(f"/individual[{n}]" for n in (0, 1, 1, 2, 9, 10**12))]
+        questions = ["visit", "bednets", "age_years", "todays_date", "hhid", "wid", "extid", "key"]
+        return [
+            {
+                "correction_id": correction_id,
+                "entered_at": self.time(24),
+                "record_key": self.sometimes(f"k{self.pick(range(75, 130))}{self.pick(suffixes)}"),
+                "question": self.pick([*questions, "Visit", None]),
+                "new_answer": self.pick([*NUMBERS, "NA", "", " v1", "W1", "2023-09-01", None]),
+            }
+            for correction_id in range(300)
+        ]
+
+    def submission_participants(self) -> list[dict]:
+        rows = [
+            {
+                "instance_key": f"k{self.pick(range(70, 200))}",
+                "extid": self.pick(EXTIDS),
+                "icf_kind": self.pick(["safety", "efficacy", "Safety", "other", "", None]),
+            }
+            for _ in range(100)
+        ]
+        return self.with_copies(rows)
+
+    def household_arms(self) -> list[dict]:
+        rows = [
+            {
+                "hhid": self.pick(HOUSEHOLDS),
+                "cluster_id": self.sometimes(self.pick(ODD_TEXTS)),
+                "arm": self.pick(["control", "control", "treatment", "treatment", "", None]),
+            }
+            for _ in range(40)
+        ]
+        return self.with_copies([*rows, {}])
+
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     maker = _Maker(seed)

@@ -1,7 +1,7 @@
 """Building small tables from dictionaries; columns that a row leaves out are null."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -37,6 +37,16 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
+def table(columns: str, *rows: tuple) -> list[dict]:
+    """Rows under column names that are separated by spaces."""
+    return [dict(zip(columns.split(), row)) for row in rows]
+
+
+def day(text: str) -> date:
+    """A day in 2023, such as day('11-30')."""
+    return at(text).date()
+
+
 def answers(**given: str | None) -> list[dict]:
     return [{"question": question, "answer": answer} for question, answer in given.items()]
 

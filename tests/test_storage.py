@@ -5,12 +5,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fieldlake.errors import InvalidInput
+from fieldlake.sources.bucket import list_objects
 from fieldlake.sources.catalog import create_schemas, register_parquet
 from fieldlake.sources.csv_files import read_csv_columns
-from fieldlake.sources.keyed_table import KeyedTable
+from fieldlake.sources.keyed_table import DELETED, KeyedTable
+from fieldlake.sources.storage import locate
 from fieldlake.sources.workspace import shared_folder, work_folder
 from tests.support.compare import assert_rows
-from tests.support.rows import failing
+from tests.support.rows import failing, write_bucket
 
 
 @pytest.fixture
@@ -18,14 +20,14 @@ def rows(spark):
     return lambda **values: spark.createDataFrame(list(values.items()), "key string, value int")
 
 
-def test_every_version_stays_readable_across_snapshots(spark, rows, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+def test_every_version_stays_readable_across_merges(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], buckets=1, merge_after=2)
     table.upsert(rows(a=1, b=2))
     table.upsert(rows(b=None, c=3))
     table.replace(table.lookup(rows(a=0, c=0).select("key")), rows(c=4))
     table.upsert(rows(a=5))
 
-    assert (tmp_path / "snapshots/2").exists()
+    assert (tmp_path / "merged/2").exists()
     reopened = KeyedTable(spark, str(tmp_path), ["key"])
     assert [dict(reopened.read(version).collect()) for version in reopened.versions()] == [
         {"a": 1, "b": 2},
@@ -56,21 +58,49 @@ def test_a_stopped_merge_leaves_the_earlier_table(spark, rows, tmp_path):
 
     # All files in place but the commit not reached, as when the process dies at the last moment.
     table.upsert(rows(a=3, b=3), version=2)
-    (tmp_path / "changes/2/_SUCCESS").unlink()
+    (tmp_path / "versions/2.json").unlink()
+    table = KeyedTable(spark, str(tmp_path), ["key"])
     assert_rows(table.read(), [("a", 1)])
     table.upsert(rows(a=4), version=2)
     assert_rows(table.read(), [("a", 4)])
 
 
-def test_a_table_without_its_snapshot_is_not_read_in_part(spark, rows, tmp_path):
+@pytest.mark.parametrize("lost", [0, 1])
+def test_a_table_that_has_lost_a_part_is_not_read(spark, rows, tmp_path, lost):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(rows(a=1))
     table.upsert(rows(b=2))
-    (tmp_path / "snapshots/0/_SUCCESS").unlink()
+    table.upsert(rows(c=3))
+    (tmp_path / f"changes/{lost}/_SUCCESS").unlink()
+    assert table.versions() == list(range(lost))
     with pytest.raises(InvalidInput, match="no whole table"):
         table.read()
 
 
+def test_a_lookup_opens_only_the_bucket_of_its_key(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], buckets=8)
+    table.upsert(rows(**{f"k{number}": number for number in range(100)}))
+    found = table.lookup(rows(k7=0).select("key"))
+    assert (len(table.read().inputFiles()), len(found.inputFiles())) == (8, 1)
+    assert_rows(found, [("k7", 7)])
+
+
+def test_small_changes_are_merged_among_themselves_and_old_versions_expire(spark, rows, tmp_path):
+    many = spark.range(20_000).selectExpr("md5(string(id)) AS key", "0 AS value")
+    KeyedTable(spark, str(tmp_path), ["key"], buckets=1).upsert(many.union(rows(gone=9)))
+    KeyedTable(spark, str(tmp_path), ["key"]).upsert(rows(gone=9).withColumn(DELETED, F.lit(True)))
+    table = KeyedTable(spark, str(tmp_path), ["key"], merge_after=2, keep_versions=2)
+    for value in range(1, 7):
+        table.upsert(rows(busy=value))
+
+    assert_rows(table.read().where("value > 0"), [("busy", 6)])
+    assert_rows(table.read(6).where("value > 0"), [("busy", 5)])
+    files = table.read().inputFiles()
+    assert len(files) <= 3 and any("/changes/0/" in file for file in files)
+    assert table.versions() == [0, 1, 6, 7] and not (tmp_path / "changes/2").exists()
+    assert table.obsolete_folders() == [f"{tmp_path}/changes/1"]
+
+
 def test_a_version_cannot_be_slipped_in_before_a_later_one(spark, rows, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(rows(a=1), version=5)
@@ -89,8 +119,32 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
 def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    assert_rows(read_csv_columns(spark, str(tmp_path), "a int"), [(1,), (1,)])
+    (tmp_path / "3.csv").write_text("b,a\n2\n")
+    with pytest.raises(PySparkException, match="cut short"):
         read_csv_columns(spark, str(tmp_path), "a int").collect()
+    (tmp_path / "4.csv").write_text("")
+    with pytest.raises(InvalidInput, match="lacks the columns a"):
+        read_csv_columns(spark, str(tmp_path), "a int")
+
+
+def test_one_csv_file_with_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    records = "".join(f'"line\n""{number}""\n",{number}\n' for number in range(5_000))
+    (tmp_path / "large.csv").write_text(f"remark,id\n{records}")
+    found = read_csv_columns(spark, f"{tmp_path}/large.csv", "id int, remark string", 4_000)
+    assert_rows(found, [(number, f'line\n"{number}"\n') for number in range(5_000)])
+    assert found.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_a_path_without_a_scheme_means_what_it_means_to_spark(spark, tmp_path):
+    write_bucket(tmp_path, {"site/a.csv": "x"})
+    file_system, location = locate(spark, str(tmp_path))
+    usual = file_system.getWorkingDirectory()
+    file_system.setWorkingDirectory(location)
+    try:
+        assert_rows(list_objects(spark, "bucket"), [("site/a.csv", 1)])
+    finally:
+        file_system.setWorkingDirectory(usual)
 
 
 def test_a_managed_table_is_never_dropped_to_make_room(spark, tmp_path):
