@@ -22,13 +22,19 @@ _REPORTED_ENDS = ("ExecutionSucceeded", "ExecutionFailed")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def failure_reports(raised: DataFrame, history: DataFrame) -> DataFrame:
-    """For each alert, its run's start, end and steps, from the run's whole history.
+def events_to_report(raised: DataFrame, history: DataFrame) -> DataFrame:
+    """The events that the reports on some alerts need. Few runs fail, so the others go first."""
+    alerted = history.join(raised, "execution_arn", "left_semi")
+    return distinct_events(alerted, "ExecutionStarted", *_REPORTED_ENDS, *RESULT_EVENTS)
 
-    An alert whose run has no history, or no steps, is still reported.
+
+def failure_reports(raised: DataFrame, events: DataFrame) -> DataFrame:
+    """For each alert, its run's start, end and steps, from the ``events_to_report``.
+
+    An alert whose run has no history, or no steps, is still reported. Both inputs are read several
+    times, so they are best stored or cached.
     """
-    events = distinct_events(history, "ExecutionStarted", *_REPORTED_ENDS, *RESULT_EVENTS)
-    events = with_step_names(events.join(raised, "execution_arn", "left_semi"))
+    events = with_step_names(events)
     result = F.when(F.col("event_type") == "TaskSucceeded", STEP_SUCCEEDED).otherwise(STEP_FAILED)
     line = F.when(
         F.col("event_type").isin(*RESULT_EVENTS), F.format_string(STEP_LINE, "step_name", result)

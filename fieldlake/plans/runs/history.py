@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions.dates import MICROS_PER_SECOND, micros_between
 from fieldlake.functions.names import machine_of_run
 from fieldlake.operators import ordered
+from fieldlake.operators.skew import salted_join
 from fieldlake.plans.runs.events import END_EVENTS, RESULT_EVENTS
 
 # How many events of a run the step list looks at: one page of the workflow service's history.
@@ -72,8 +73,9 @@ def summarise_runs(history: DataFrame) -> DataFrame:
     """One row per run with its times, outcome, step counts and last failed step."""
     started_at, ended_at = last_of("ts", "ExecutionStarted"), last_of("ts", *END_EVENTS)
     outcome = F.replace(last_of("event_type", *END_EVENTS), F.lit("Execution"))
+    step_name = F.coalesce("last_failed_step", F.lit(""))
     return (
-        with_step_names(distinct_events(history))
+        distinct_events(history)
         .groupBy("execution_arn")
         .agg(
             run_machine(),
@@ -84,8 +86,22 @@ def summarise_runs(history: DataFrame) -> DataFrame:
             F.count("*").alias("event_count"),
             F.count_if(F.col("event_type") == "TaskSucceeded").alias("steps_succeeded"),
             F.count_if(F.col("event_type") == "TaskFailed").alias("steps_failed"),
-            last_of("step_name", "TaskFailed").alias("last_failed_step"),
         )
+        .join(_last_failed_steps(history), "execution_arn", "left")
+        .withColumn("last_failed_step", F.when(F.col("steps_failed") > 0, step_name))
+    )
+
+
+def _last_failed_steps(history: DataFrame) -> DataFrame:
+    """For the few runs with a failed task, the state that was entered last before the last one."""
+    failed = history.where(F.col("event_type") == "TaskFailed")
+    failed = failed.groupBy("execution_arn").agg(F.max("seq").alias("failed_at"))
+    states = history.select("execution_arn", "seq", "state_entered.state_name").dropna()
+    return (
+        salted_join(states, failed, ["execution_arn"], ["seq"])
+        .where(F.col("seq") <= F.col("failed_at"))
+        .groupBy("execution_arn")
+        .agg(F.max_by("state_name", "seq").alias("last_failed_step"))
     )
 
 

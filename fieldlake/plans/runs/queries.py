@@ -1,9 +1,13 @@
 """The queries on job runs, each over the tables of a data folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldlake.plans.runs import events, failures, history, reliability
 from fieldlake.sources.tables import read_table, read_tables
+from fieldlake.sources.workspace import materialize
+from fieldlake.study import REPORTING_TIME
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +36,9 @@ def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The step-by-step report on every alert so far, in one batch."""
-    return failures.failure_reports(failure_alerts(spark, data_dir), _history(spark, data_dir))
+    raised = materialize(failure_alerts(spark, data_dir).select("event_id", "execution_arn"))
+    narrowed = materialize(failures.events_to_report(raised, _history(spark, data_dir)))
+    return failures.failure_reports(raised, narrowed)
 
 
 def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +58,14 @@ def machine_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.outages(read_table(spark, data_dir, "status_events"))
 
 
-def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_runs(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = REPORTING_TIME,
+    since: datetime | None = None,
+) -> DataFrame:
     """The scheduled runs that never started, which no failure alert can tell of."""
-    return reliability.schedule_gaps(_history(spark, data_dir))
+    return reliability.schedule_gaps(_history(spark, data_dir), now, since)
 
 
 def run_input_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

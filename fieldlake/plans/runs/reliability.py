@@ -1,9 +1,11 @@
 """Outages and missed starts of the sites' machines, and how fresh each run's input was."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.dates import MICROS_PER_HOUR, epoch_hour, micros_between, span
+from fieldlake.functions.dates import MICROS_PER_HOUR, epoch_hour, micros_between, moment, span
 from fieldlake.functions.names import site_of_run
 from fieldlake.operators.ordered import following, running_sum, scan_in_order
 from fieldlake.operators.timeline import as_of_join, count_overlaps
@@ -64,29 +66,43 @@ def outages(events: DataFrame) -> DataFrame:
     )
 
 
-def schedule_gaps(history: DataFrame) -> DataFrame:
-    """The stretches in which a site's machine should have started and did not.
+def schedule_gaps(history: DataFrame, now: datetime, since: datetime | None = None) -> DataFrame:
+    """The stretches up to ``now`` in which a site's machine should have started and did not.
 
-    A run that never starts cannot fail, so no alert tells of it. A start counts as missed once it
-    is half a period late. A gap without ``resumed_at`` lasts to the latest start of any machine.
+    A run that never starts cannot fail, so no alert tells of it. Every site in the history is to
+    run every machine from ``since`` on, or else from the site's first event. A start counts as
+    missed once it is half a period late. A gap without ``last_started_at`` has lasted from the
+    beginning, and one without ``resumed_at`` still lasts.
     """
     period = F.create_map(*[F.lit(part) for entry in SCHEDULE_HOURS.items() for part in entry])
-    starts = materialize(
-        history.where(F.col("event_type") == "ExecutionStarted")
-        .select(site_of_run(F.col("execution_arn")).alias("site"), run_machine(), "ts")
-        .where(F.col("site").isNotNull() & F.col("machine").isin(*SCHEDULE_HOURS))
+    ts = F.col("ts")
+    events = history.withColumn("site", site_of_run(F.col("execution_arn")))
+    events = events.where(F.col("site").isNotNull() & (ts <= moment(now)))
+    beginnings = (
+        events.groupBy("site")
+        .agg(F.min(moment(since) if since else ts).alias("ts"))
+        .select("site", F.explode(F.map_keys(period)).alias("machine"), ts, F.lit(False))
+    )
+    is_start = (F.col("event_type") == "ExecutionStarted") & (ts >= moment(since or datetime.min))
+    starts = (
+        events.where(is_start)
+        .select("site", run_machine(), ts, F.lit(True).alias("is_start"))
+        .where(F.col("machine").isin(*SCHEDULE_HOURS))
         .distinct()
     )
-    ts = F.col("ts")
     paired = scan_in_order(
-        starts, ["site", "machine"], ["ts"], block=epoch_hour(ts), resumed_at=following(ts)
+        materialize(starts.union(beginnings)),
+        ["site", "machine"],
+        ["ts", "is_start"],
+        block=epoch_hour(ts),
+        resumed_at=following(ts),
     )
-    silence = micros_between(ts, F.coalesce("resumed_at", starts.agg(F.max(ts)).scalar()))
+    silence = micros_between(ts, F.coalesce("resumed_at", moment(now)))
     periods = silence / (period[F.col("machine")] * MICROS_PER_HOUR)
     return paired.select(
         "site",
         "machine",
-        ts.alias("last_started_at"),
+        F.when(F.col("is_start"), ts).alias("last_started_at"),
         "resumed_at",
         F.floor(periods - 0.5).alias("missed_runs"),
     ).where(F.col("missed_runs") > 0)

@@ -8,19 +8,21 @@ from collections.abc import Iterator, Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldlake.plans.runs.events import WATCHED_MACHINES, alerts
-from fieldlake.plans.runs.failures import REPORT_COLUMNS, failure_reports, report_message
+from fieldlake.plans.runs.failures import (
+    REPORT_COLUMNS,
+    events_to_report,
+    failure_reports,
+    report_message,
+)
 from fieldlake.sources import storage
 from fieldlake.sources.sinks import write_messages_once
 from fieldlake.sources.tables import read_parquet
+from fieldlake.sources.workspace import cached
 from fieldlake.streaming.runner import first_arrivals, start_stream
 
-# Up to this many alerts, their runs are named in a filter that lets the scan skip other runs' data.
-_FEW_ALERTS = 100
-
 
 def queue_failure_reports(
     events: DataFrame,
@@ -37,15 +39,12 @@ def queue_failure_reports(
     raised = alerts(events, watched).select("event_id", "execution_arn")
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        first_alerts = batch.take(_FEW_ALERTS + 1)
-        if not first_alerts:
+        if batch.isEmpty():
             return
         history = read_parquet(batch.sparkSession, history_path, "execution_history")
-        if len(first_alerts) <= _FEW_ALERTS:
-            runs = {alert.execution_arn for alert in first_alerts} - {None}
-            history = history.where(F.col("execution_arn").isin(runs))
-        messages = failure_reports(batch, history).select(report_message())
-        write_messages_once(messages, f"{folder}/queue/{batch_no}")
+        with cached(events_to_report(batch, history)) as narrowed:
+            messages = failure_reports(batch, narrowed).select(report_message())
+            write_messages_once(messages, f"{folder}/queue/{batch_no}")
 
     return start_stream(first_arrivals(raised), folder, store, interval)
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,21 +54,23 @@ def keep_failure_rates(
 ) -> StreamingQuery:
     """Keep each machine's share of failed runs, over all sites, in sliding seven-day spans.
 
-    In each of its spans a run is counted once as having ended, and once more if it failed.
+    The state is one row per run, with the days on which it ended and the batch that told of each.
+    A batch adds the run to those of its spans that no earlier batch has.
     """
     table = _rates(events.sparkSession, folder)
-    day = F.col("event_time").cast("date")
-    marks = F.array_distinct(F.array(F.lit(False), F.col("status") == "FAILED"))
+    # In a stream, ``current_timestamp`` is a stamp of the batch that stays when it is redone.
+    end = F.struct(
+        F.col("event_time").cast("date").alias("day"),
+        (F.col("status") == "FAILED").alias("failed"),
+        F.current_timestamp().alias("batch"),
+    )
     runs = (
         status_changes(events, *END_STATUSES)
         .dropna(subset=["state_machine_arn", "execution_arn"])
-        .withColumn("span_start", F.explode(F.sequence(F.date_sub(day, RATE_SPAN_DAYS - 1), day)))
-        .select(
-            machine_name(F.col("state_machine_arn")).alias("machine"),
-            "span_start",
-            "execution_arn",
-            F.explode(marks).alias("as_failure"),
-        )
+        .withColumn("end", end)
+        .groupBy(machine_name(F.col("state_machine_arn")).alias("machine"), "execution_arn")
+        .agg(F.collect_set("end").alias("ends"))
+        .withColumn("batch", F.current_timestamp())
     )
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -77,11 +79,25 @@ def keep_failure_rates(
         return spans.withColumn("failure_rate", F.col("failed_runs") / F.col("runs"))
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        failed = F.col("as_failure").cast("long")
-        additions = batch.withColumns({"runs": 1 - failed, "failed_runs": failed})
+        ended, failed = F.col("ends"), F.filter("ends", lambda end: end["failed"])
+        as_run, as_failure = (
+            batch.select("machine", F.explode(_new_spans(ends)), *map(F.lit, counts))
+            for ends, counts in ((ended, (1, 0)), (failed, (0, 1)))
+        )
+        additions = as_run.union(as_failure).toDF(*table.keys, "runs", "failed_runs")
         table.merge(add_up(additions), add_up, batch_no)
 
-    return start_stream(first_arrivals(runs), folder, store, interval)
+    return start_stream(runs, folder, store, interval)
+
+
+def _new_spans(ends: Column) -> Column:
+    def spans_of(some: Column) -> Column:
+        return F.flatten(
+            F.transform(some["day"], lambda day: F.sequence(day - (RATE_SPAN_DAYS - 1), day))
+        )
+
+    earlier = F.filter(ends, lambda end: end["batch"] != F.col("batch"))
+    return F.array_except(spans_of(ends), spans_of(earlier))
 
 
 def read_failure_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -192,3 +192,23 @@ def test_each_alert_reaches_the_outbox_once_and_unchanged(spark, deliver, folder
         alerts.read_sent_reports(spark, folder).select("event_id", "step_lines"),
         [("1", ""), ("3", '*Step:* Say "hi" - *Status:* Failed :x:')],
     )
+
+
+def test_hundreds_of_alerts_in_one_batch_each_get_their_own_steps(spark, deliver, folder, tmp_path):
+    raised = [status_event(str(n), "11-01 10:00", "FAILED", str(n)) for n in range(400)]
+    steps = [
+        {"execution_arn": f"arn:s1:execution:Reporting:{n}", "seq": 1, "event_type": "TaskFailed"}
+        | {"state_entered": {"state_name": f"step {n}"}}
+        for n in range(600)
+    ]
+    frame(spark, "execution_history", steps * 2).write.parquet(f"{tmp_path}/history")
+
+    def start(events, folder):
+        return alerts.queue_failure_reports(events, f"{tmp_path}/history", folder)
+
+    deliver(start, status_events=raised)
+    alerts.forward_messages(spark, folder)
+    assert_rows(
+        alerts.read_sent_reports(spark, folder).select("event_id", "step_lines"),
+        [(str(n), f"*Step:* step {n} - *Status:* Failed :x:") for n in range(400)],
+    )
