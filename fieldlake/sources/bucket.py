@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlake.sources import bucket_tasks
+from fieldlake.sources.storage import qualified
 from fieldlake.sources.workspace import materialize
 
 # The task code travels with the job, so executors need not have this package installed.
@@ -53,7 +54,7 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     entries = spark.range(1, numPartitions=1).select(
         F.lit("").alias("object_key"), F.lit(None).cast("long").alias("size")
     )
-    schema = "object_key string, size bigint"
+    root, schema = qualified(spark, root), "object_key string, size bigint"
     for _ in range(_FOLDER_LEVELS):
         entries = entries.mapInArrow(partial(bucket_tasks.list_entries, root, False), schema)
         entries = entries.repartition(spark.sparkContext.defaultParallelism)
@@ -66,6 +67,7 @@ def read_csv_objects(objects: DataFrame, root: str, piece_bytes: int = PIECE_BYT
     A file above ``piece_bytes`` gives several rows. Each is a CSV text of its own that repeats the
     header, and every record is in exactly one of them.
     """
+    root = qualified(objects.sparkSession, root)
     objects = materialize(objects.select("object_key", "size"))
     files, total_bytes, largest = objects.agg(
         F.count("*"), F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))
@@ -75,13 +77,26 @@ def read_csv_objects(objects: DataFrame, root: str, piece_bytes: int = PIECE_BYT
         math.ceil(total_bytes / _BYTES_PER_TASK + files / _FILES_PER_TASK),
     )
 
-    pieces = objects.select(
-        "object_key", F.lit(0).cast("long").alias("start"), F.lit(False).alias("in_quotes")
-    )
+    pieces = _first_pieces(objects)
     if largest > piece_bytes:
         pieces = pieces.unionByName(_later_pieces(objects, root, piece_bytes, tasks))
+    return _read_pieces(pieces.repartition(tasks), root, piece_bytes)
+
+
+def read_csv_beginnings(objects: DataFrame, root: str) -> DataFrame:
+    """Like ``read_csv_objects``, with no more of each file than its header."""
+    return _read_pieces(_first_pieces(objects), qualified(objects.sparkSession, root), 0)
+
+
+def _first_pieces(objects: DataFrame) -> DataFrame:
+    return objects.select(
+        "object_key", F.lit(0).cast("long").alias("start"), F.lit(False).alias("in_quotes")
+    )
+
+
+def _read_pieces(pieces: DataFrame, root: str, piece_bytes: int) -> DataFrame:
     read = partial(bucket_tasks.read_pieces, root, piece_bytes)
-    bodies = pieces.repartition(tasks).mapInArrow(read, "object_key string, body binary")
+    bodies = pieces.mapInArrow(read, "object_key string, body binary")
     return bodies.withColumn("body", F.col("body").cast("string"))
 
 

@@ -1,9 +1,14 @@
 """CSV data sets with one header, in the dialect that spreadsheets and R read (RFC 4180)."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldlake.errors import InvalidInput
+from fieldlake.sources import storage
+from fieldlake.sources.bucket import PIECE_BYTES, read_csv_beginnings, read_csv_objects
+from fieldlake.sources.form_csv import header_of, pick_columns
 
 # Quotes are doubled, a backslash is plain text, and outer spaces belong to the value.
 DIALECT = {
@@ -14,9 +19,6 @@ DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# Values may hold line breaks, and every file's header is checked against the schema.
-_READ_OPTIONS = {**DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
-
 
 def replace_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace what ``path`` holds by the rows, optionally in one subfolder per value."""
@@ -29,20 +31,37 @@ def replace_csv(rows: DataFrame, path: str, partition_by: str | None = None) ->
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``replace_csv`` wrote, subfolders included, taking columns by position."""
-    reader = spark.read.options(**_READ_OPTIONS, lineSep="\n", recursiveFileLookup="true")
-    return reader.option("enforceSchema", "true").schema(schema).csv(path)
+    reader = spark.read.options(**DIALECT, multiLine="true", lineSep="\n", mode="FAILFAST")
+    return reader.option("recursiveFileLookup", "true").schema(schema).csv(path)
 
 
-def read_csv_columns(spark: SparkSession, path: str, needed: str) -> DataFrame:
-    """Read the columns that the DDL text ``needed`` declares, wherever the header has them.
+def read_csv_columns(
+    spark: SparkSession, path: str, needed: str, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """Read the columns that the DDL text ``needed`` declares from a file or a folder of files.
 
-    Spark lines a schema up with a CSV file by position, which silently swaps columns when a file
-    is saved in another order. Here the header decides, and a file without a needed column is
-    refused. Empty text is read as null.
+    Spark's own reader lines a schema up by position, and reads a file whose values may hold line
+    breaks in a single task. Here each file's header decides, and a large file is read in pieces. A
+    file without a needed column is refused, and so is a record that is cut short. Empty text is
+    read as null.
     """
-    declared = {field.name: field for field in StructType.fromDDL(needed)}
-    header = spark.read.options(**_READ_OPTIONS).csv(path).columns
-    if lacking := [name for name in declared if name not in header]:
-        raise InvalidInput(f"{path} lacks the columns {', '.join(lacking)}")
-    schema = StructType([declared.get(name, StructField(name, StringType())) for name in header])
-    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(path).select(*declared)
+    sizes = storage.file_sizes(spark, path) if storage.exists(spark, path) else {}
+    if not sizes:
+        raise InvalidInput(f"{path} holds no file")
+    root = storage.qualified(spark, path).rpartition("/")[0]
+    keys = [file.removeprefix(f"{root}/") for file in sizes]
+    files = spark.createDataFrame(pa.table({"object_key": keys, "size": list(sizes.values())}))
+
+    declared = StructType.fromDDL(needed)
+    absent = F.array_except(F.lit(declared.names), F.coalesce(header_of(F.col("body")), F.array()))
+    names = read_csv_beginnings(files, root).select(F.explode(absent).alias("name"))
+    if lacking := names.agg(F.collect_set("name")).first()[0]:
+        raise InvalidInput(f"{path} lacks the columns {', '.join(sorted(lacking))}")
+
+    picked = {f"c{index}": name for index, name in enumerate(declared.names)}
+    records = pick_columns(read_csv_objects(files, root, piece_bytes).select("body"), picked)
+    cut_short = F.raise_error(f"a record of {path} is cut short")
+    values = [F.nullif(F.coalesce(column, cut_short), F.lit("")) for column in picked]
+    return records.where(F.col("record_no") > 0).select(
+        *[value.cast(field.dataType).alias(field.name) for value, field in zip(values, declared)]
+    )
