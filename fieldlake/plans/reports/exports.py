@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fieldlake.errors import InvalidInput, RunFailed, reason_of
 from fieldlake.sources import storage
 from fieldlake.sources.sinks import replace_parquet
+from fieldlake.sources.workspace import staged
 
 
 @dataclass(frozen=True)
@@ -79,14 +80,15 @@ def read_catalog(spark: SparkSession, path: str | None = None) -> list[NamedQuer
 def run_catalog(spark: SparkSession, entries: Sequence[NamedQuery], output_root: str) -> None:
     """Export the entries in order, and raise ``ExportFailed`` at the first that fails.
 
-    A query that cannot be analysed leaves its earlier export in place. One that fails while it runs
-    leaves its prefix empty, never partly filled.
+    A result is staged in full before its prefix is touched. So a query that fails, even while it
+    runs, leaves its earlier export in place, and a query may read its own earlier export.
     """
     for index, entry in enumerate(entries):
         try:
             # As a subquery, an entry cannot be a statement that changes tables.
             rows = spark.sql(f"SELECT * FROM (\n{entry.query.strip().rstrip(';')}\n)")
-            replace_parquet(rows, entry.path(output_root))
+            with staged(rows) as complete:
+                replace_parquet(complete, entry.path(output_root))
         except Exception as error:
             raise ExportFailed(entry, entries[:index], reason_of(error)) from error
 
