@@ -13,12 +13,6 @@ from fieldlake.plans.scheduled.attempts import RETRY_WAIT_SECONDS, run_with_retr
 from fieldlake.sources.catalog import SQL_NAMES, register_parquet
 from fieldlake.sources.tables import SCHEMAS
 
-CHOSEN_NIGHTS_SQL = """
-    SELECT CAST(run_date AS date) AS run_date, extid, most_recent_visit, starting_safety_status
-    FROM metadata.icf_hist
-    WHERE run_date IN ({nights})
-"""
-
 
 def replace_nights(snapshots: DataFrame, history_path: str) -> None:
     """Store snapshots, replacing the nights that they cover and no others.
@@ -59,10 +53,10 @@ def register_history(spark: SparkSession, history_path: str) -> None:
     register_parquet(spark, SQL_NAMES["icf_hist"], history_path, SCHEMAS["icf_hist"], "run_date")
 
 
-def chosen_nights(spark: SparkSession, nights: Sequence[date]) -> DataFrame:
-    """The rows of metadata.icf_hist for some nights; the other nights' files are not opened."""
-    listed = ", ".join(f"'{chosen.isoformat()}'" for chosen in nights)
-    return spark.sql(CHOSEN_NIGHTS_SQL.format(nights=listed or "NULL"))
+def chosen_nights(history: DataFrame, nights: Sequence[date]) -> DataFrame:
+    """The rows of some nights. They are chosen by their text, so that the scan can skip others."""
+    chosen = history.where(F.col("run_date").isin([day.isoformat() for day in nights]))
+    return chosen.select(night(), "extid", "most_recent_visit", "starting_safety_status")
 
 
 def night_counts(history: DataFrame) -> DataFrame:

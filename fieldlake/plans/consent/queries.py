@@ -59,11 +59,9 @@ def history_lookup(
     data_dir: str,
     nights: Sequence[date] = (date(2023, 11, 5), date(2023, 11, 6)),
 ) -> DataFrame:
-    """Store the history by night as metadata.icf_hist and read chosen nights from it."""
-    path = work_folder(spark, "icf-history")
-    history.replace_nights(read_table(spark, data_dir, "icf_hist"), path)
-    history.register_history(spark, path)
-    return history.chosen_nights(spark, nights)
+    """Read chosen nights from the history. Stored by night, no other night is opened."""
+    stored = read_table(spark, data_dir, "icf_hist")
+    return history.chosen_nights(stored, nights)
 
 
 def icf_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:

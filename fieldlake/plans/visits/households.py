@@ -15,7 +15,7 @@ HOUSEHOLD_SIZE_SQL = """
     SELECT visit.hhid, count(DISTINCT person.extid) AS members
     FROM clean_form.safety AS visit
     JOIN (SELECT DISTINCT parent_key, extid FROM clean_form.safety_repeat_individual) AS person
-        ON person.parent_key = visit.instance_key
+        ON person.parent_key = visit.key
     GROUP BY visit.hhid
 """
 

@@ -4,10 +4,13 @@ Tables are external, so registering one copies nothing and dropping its entry de
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from fieldlake.errors import InvalidInput
+from fieldlake.session import session_settings
+from fieldlake.sources.storage import is_complete, list_names
 from fieldlake.sources.tables import SCHEMAS, table_path
 from fieldlake.sources.workspace import work_folder
 
@@ -25,6 +28,10 @@ SQL_NAMES = {
     "ext_workers": "ext_data.workers",
 }
 
+# The table under clean_form.safety while that stands for the loaded visits.
+LOADED_VISITS = "clean_form._loaded_safety"
+_STANDS_FOR_A_TABLE = "The loaded visits, with the key that form files have"
+
 
 def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
@@ -57,23 +64,61 @@ def register_parquet(
 
 
 def register_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
-    """Make the named tables of a data folder available under their SQL names."""
+    """Make the named tables of a data folder available under their SQL names.
+
+    Form files call a submission's id ``key``. So that SQL works on either source, the loaded visits
+    are shown through a view that adds this name for their ``instance_key``.
+    """
     for name in names:
-        register_parquet(spark, SQL_NAMES[name], table_path(data_dir, name), SCHEMAS[name])
+        sql_name, path = SQL_NAMES[name], table_path(data_dir, name)
+        if name != "form_safety":
+            register_parquet(spark, sql_name, path, SCHEMAS[name])
+            continue
+        register_parquet(spark, LOADED_VISITS, path, SCHEMAS[name])
+        unregister(spark, sql_name)
+        spark.sql(
+            f"CREATE VIEW {sql_name} COMMENT {_literal(_STANDS_FOR_A_TABLE)} "
+            f"AS SELECT *, instance_key AS key FROM {LOADED_VISITS}"
+        )
+
+
+def register_text_table(spark: SparkSession, schema: str, path: str, columns: Sequence[str]) -> str:
+    """Register Parquet with text columns under its folder's name, and return the SQL name."""
+    # The catalog takes only letters, digits and '_' in a name.
+    table = path.rpartition("/")[2].replace("%", "_x").lower()
+    sql_name = f"{schema}.{table if table.isidentifier() else quoted(table)}"
+    register_parquet(spark, sql_name, path, ", ".join(f"{quoted(name)} string" for name in columns))
+    return sql_name
+
+
+def register_stored_tables(spark: SparkSession, schema: str, warehouse: str) -> None:
+    """Register what a refresh or an import stored, for sessions without a lasting metastore."""
+    for path in (f"{warehouse}/{folder}" for folder in list_names(spark, warehouse)):
+        if is_complete(spark, path):
+            register_text_table(spark, schema, path, spark.read.parquet(path).columns)
 
 
 def unregister(spark: SparkSession, sql_name: str) -> None:
-    """Drop a table's entry. A managed table is refused, since its data would go with it."""
-    if spark.catalog.tableExists(sql_name):
-        if spark.catalog.getTable(sql_name).tableType != "EXTERNAL":
-            raise InvalidInput(f"{sql_name} exists and is not an external table")
+    """Drop a table's entry. A managed table or an analyst's view would be lost, and is refused."""
+    if not spark.catalog.tableExists(sql_name):
+        return
+    entry = spark.catalog.getTable(sql_name)
+    if entry.tableType == "EXTERNAL":
         spark.sql(f"DROP TABLE {sql_name}")
+    elif entry.description == _STANDS_FOR_A_TABLE:
+        spark.sql(f"DROP VIEW {sql_name}")
+    else:
+        raise InvalidInput(f"{sql_name} exists and is not an external table")
 
 
-def save_view(spark: SparkSession, sql_name: str, query: str) -> None:
+def save_view(spark: SparkSession, sql_name: str, query: str, columns: Sequence[str] = ()) -> None:
     """Save a query under a name; it reads its tables anew each time it is used."""
     create_schemas(spark)
-    spark.sql(f"CREATE OR REPLACE VIEW {sql_name} AS {query}")
+    named = f"({', '.join(map(quoted, columns))})" if columns else ""
+    # Spark would insist on an alias for every expression even where the view names its columns.
+    unnamed = {"spark.sql.legacy.allowAutoGeneratedAliasForView": str(bool(columns))}
+    with session_settings(spark, unnamed):
+        spark.sql(f"CREATE OR REPLACE VIEW {sql_name} {named} AS {query}")
 
 
 def _literal(text: str) -> str:

@@ -4,7 +4,14 @@ import re
 
 import pytest
 
+from fieldlake.plans.consent.history import replace_nights
 from fieldlake.plans.registry import QUERIES
+from fieldlake.plans.runs.events import alerts
+from fieldlake.plans.runs.failures import events_to_report
+from fieldlake.session import session_settings
+from fieldlake.sources.storage import list_names
+from fieldlake.sources.tables import read_table, read_tables, table_path
+from fieldlake.sources.workspace import shared_folder
 
 
 @pytest.fixture
@@ -26,8 +33,22 @@ def test_consent_metrics_are_one_scan_without_a_shuffle(plan_of):
     assert "most_recent_visit" not in plan
 
 
-def test_history_lookup_opens_only_the_chosen_nights(plan_of):
-    assert re.search(r"PartitionFilters: \[run_date#\d+ IN", plan_of("history_lookup"))
+def test_history_lookup_opens_only_the_chosen_nights_and_writes_nothing(
+    spark, awkward_dir, tmp_path, capsys
+):
+    replace_nights(read_table(spark, awkward_dir, "icf_hist"), table_path(tmp_path, "icf_hist"))
+    before = list_names(spark, shared_folder(spark))
+    QUERIES["history_lookup"](spark, str(tmp_path)).explain("formatted")
+    assert re.search(r"PartitionFilters: \[run_date#\d+ IN", capsys.readouterr().out)
+    assert list_names(spark, shared_folder(spark)) == before
+
+
+def test_only_the_events_of_alerted_runs_are_deduplicated(spark, awkward_dir, capsys):
+    events, history = read_tables(spark, awkward_dir, "status_events", "execution_history")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        events_to_report(alerts(events), history).explain()
+    above, below = capsys.readouterr().out.split("LeftSemi")
+    assert "Aggregate" in above and "Aggregate" not in below and below.count("FileScan") == 2
 
 
 def test_followup_list_pushes_the_latest_night_into_the_scan(plan_of):
