@@ -1,16 +1,20 @@
 """Making the form files queryable as the tables of the SQL schema clean_form."""
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.plans.forms.layouts import collect_layouts, stage_by_dataset
-from fieldlake.sources.catalog import create_schemas, quoted, register_parquet
+from fieldlake.functions.text import unless_missing
+from fieldlake.plans.forms.layouts import collect_layouts, refuse_too_wide, staged_by_dataset
+from fieldlake.sources.catalog import create_schemas, register_text_table
 from fieldlake.sources.form_csv import header_of, pick_columns
 from fieldlake.sources.sinks import replace_parquet, run_concurrently
-from fieldlake.sources.storage import folder_name, is_complete, list_names
+from fieldlake.sources.storage import folder_name
+
+logger = logging.getLogger(__name__)
 
 # <site>/clean-form/<form>/<form>.csv, or <form>-repeat_<group>.csv beside it.
 _TABLE_FILE = r"\A[^/]+/clean-form/([^/]+)/(\1(?:-repeat_[^/]+)?)\.csv\z"
@@ -24,41 +28,39 @@ def is_table_file() -> Column:
 def refresh_form_tables(files: DataFrame, warehouse: str) -> dict[str, str]:
     """Store each form and repeat group, over all sites, as a Parquet table and register it.
 
-    A table has the lower-cased columns of all its files, as text; what a file lacks is null.
-    Returns the SQL name of each table.
+    A table has the lower-cased columns of all its files, as text. What a file lacks, leaves empty
+    or gives as 'NA' is null. Returns the SQL name of each table.
     """
     spark = files.sparkSession
     table_name = F.translate(F.lower(F.regexp_extract("object_key", _TABLE_FILE, 2)), "-", "_")
     named = files.where(is_table_file()).select(table_name.alias("dataset"), "body")
-    staged, rows_of = stage_by_dataset(named)
-    layouts = collect_layouts(staged, header_of(F.col("body"), lower_case=True))
-    layouts = {table: columns for table, columns in layouts.items() if columns}
-
-    def store(table: str) -> str:
-        columns = {f"c{index}": name for index, name in enumerate(layouts[table])}
-        records = pick_columns(rows_of(table).select("body"), columns, lower_case=True)
-        records = records.where(F.col("record_no") > 0).select(*columns).toDF(*columns.values())
-        replace_parquet(records, f"{warehouse}/{folder_name(table)}")
-        return _register(spark, warehouse, folder_name(table), layouts[table])
-
     create_schemas(spark)
-    return dict(zip(layouts, run_concurrently(spark, store, layouts)))
-
-
-def register_form_tables(spark: SparkSession, warehouse: str) -> None:
-    """Register what an earlier refresh stored, for sessions that have no lasting metastore."""
-    for folder in list_names(spark, warehouse):
-        if is_complete(spark, f"{warehouse}/{folder}"):
-            _register(spark, warehouse, folder, spark.read.parquet(f"{warehouse}/{folder}").columns)
-
-
-def _register(spark: SparkSession, warehouse: str, folder: str, columns: Sequence[str]) -> str:
-    # The catalog takes only letters, digits and '_' in a name.
-    table = folder.replace("%", "_x").lower()
-    sql_name = f"clean_form.{table if table.isidentifier() else quoted(table)}"
-    declared = ", ".join(f"{quoted(name)} string" for name in columns)
-    register_parquet(spark, sql_name, f"{warehouse}/{folder}", declared)
-    return sql_name
+    with staged_by_dataset(named) as (staged, rows_of):
+        layouts, too_wide = collect_layouts(staged, header_of(F.col("body")))
+        tables = [table for table, names in layouts.items() if names]
+
+        def store(table: str) -> str:
+            path = f"{warehouse}/{folder_name(table)}"
+            records = replace_parquet(_records(table, rows_of(table), layouts[table]), path)
+            sql_name = register_text_table(spark, "clean_form", path, records.columns)
+            if sql_name != f"clean_form.{table}":
+                logger.warning("SQL reaches the table %r as %s", table, sql_name)
+            return sql_name
+
+        sql_names = dict(zip(tables, run_concurrently(spark, store, tables)))
+    refuse_too_wide(too_wide)
+    return sql_names
+
+
+def _records(table: str, files: DataFrame, names: list[str]) -> DataFrame:
+    """The files' records. SQL ignores case, so names that differ only in it share a column."""
+    picked, sources = {f"c{index}": name for index, name in enumerate(names)}, {}
+    for column, name in picked.items():
+        sources.setdefault(name.lower(), []).append(unless_missing(F.col(column)))
+    if shared := [name for name, values in sources.items() if len(values) > 1]:
+        logger.warning("%s spells %s in several ways; the first filled value counts", table, shared)
+    records = pick_columns(files.select("body"), picked).where(F.col("record_no") > 0)
+    return records.select(*[F.coalesce(*sources[name]).alias(name) for name in sorted(sources)])
 
 
 def describe_tables(spark: SparkSession, tables: Mapping[tuple[str, str], str]) -> DataFrame:

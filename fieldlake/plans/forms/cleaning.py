@@ -1,38 +1,37 @@
-"""Correcting the slips in submissions that have only one sensible reading.
+"""Correcting submissions: by hand, and where a slip has only one sensible reading.
 
+- ``by_hand``: a value that someone has entered as a correction. It is tidied like any other.
 - ``trimmed``: outer spaces are removed from ids and answers.
 - ``missing_code``: the ways of writing "no answer" become a real null.
 - ``decimal_comma``: '12,5' becomes '12.5'.
 - ``letter_case``: a worker id or a choice is spelled as the staff list and the rules spell it.
 - ``date_format``: a date written dd/MM/yyyy is rewritten as yyyy-MM-dd.
-- ``date_from_receipt``: a date that is missing, unreadable, before field work began or after the
-  server received the form is replaced by the day of receipt.
 
-Implausible answers are not guessed at: they stay, for the anomaly rules to report. Every change is
-logged with the value it replaced.
+Unreadable dates and implausible answers are not guessed at: they stay, for validation and the
+anomaly rules to report. Every change is logged with the value it replaced.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions.answers import REPEAT_SUFFIX, repeat_form, repeat_key
-from fieldlake.functions.dates import iso_date
+from fieldlake.functions.dates import iso_date, moment
 from fieldlake.functions.text import MISSING_TEXTS, unless_missing, worker_id
 from fieldlake.operators.skew import join_small_table
+from fieldlake.plans.forms.corrections import (
+    entries_by_submission,
+    has_entry,
+    with_entries,
+    with_room_for_entries,
+)
 from fieldlake.plans.forms.extraction import publish_forms
-from fieldlake.plans.submissions.versions import current_versions, split_into_records
+from fieldlake.plans.submissions.versions import split_into_records, versions_at
 from fieldlake.sources.sinks import replace_parquet
 from fieldlake.sources.tables import read_tables
-from fieldlake.study import FIELD_WORK_START
-
-FIXES = (
-    "trimmed",
-    "missing_code",
-    "decimal_comma",
-    "letter_case",
-    "date_format",
-    "date_from_receipt",
-)
+
+FIXES = ("by_hand", "trimmed", "missing_code", "decimal_comma", "letter_case", "date_format")
 
 # What workers enter for "don't know" and "not measured".
 NO_ANSWER_CODES = (*MISSING_TEXTS, "dk", "-99")
@@ -40,9 +39,15 @@ NO_ANSWER_CODES = (*MISSING_TEXTS, "dk", "-99")
 _CORRECTED_COLUMNS = ("todays_date", "hhid", "wid", "answers", "individuals")
 
 
-def clean_submissions(current: DataFrame, rules: DataFrame) -> DataFrame:
+def clean_submissions(current: DataFrame, rules: DataFrame, corrections: DataFrame) -> DataFrame:
     """The submissions corrected, still nested, with the list of their ``corrections``."""
-    rows = join_small_table(current, _spellings(rules), ["form_id"], ["landing_id"], "left")
+    rows = (
+        join_small_table(current, _spellings(rules), ["form_id"], ["landing_id"], "left")
+        .join(entries_by_submission(corrections, current), "instance_key", "left")
+        .withColumn("landed", F.struct(*_CORRECTED_COLUMNS))
+        .withColumn("raw", with_room_for_entries(F.col("landed")))
+        .withColumn("entered", with_entries(F.col("raw")))
+    )
 
     def clean_person(person: Column) -> Column:
         return F.struct(
@@ -52,22 +57,27 @@ def clean_submissions(current: DataFrame, rules: DataFrame) -> DataFrame:
 
     corrected = rows.withColumns(
         {
-            "raw": F.struct(*_CORRECTED_COLUMNS),
-            "todays_date": _clean_date(F.col("todays_date"), F.col("submitted_at").cast("date")),
-            "hhid": unless_missing(F.trim("hhid")),
-            "wid": unless_missing(worker_id(F.col("wid"))),
-            "answers": _clean_answers(F.col("answers"), F.col("own_spellings")),
-            "individuals": F.transform("individuals", clean_person),
+            "todays_date": _clean_date(F.col("entered.todays_date")),
+            "hhid": unless_missing(F.trim("entered.hhid")),
+            "wid": unless_missing(worker_id(F.col("entered.wid"))),
+            "answers": _clean_answers(F.col("entered.answers"), F.col("own_spellings")),
+            "individuals": F.transform("entered.individuals", clean_person),
         }
     )
-    corrections = _corrections(F.col("raw"), F.struct(*_CORRECTED_COLUMNS))
-    return corrected.select(*current.columns, corrections.alias("corrections"))
+    changes = _corrections(F.col("raw"), F.struct(*_CORRECTED_COLUMNS))
+    return corrected.select(*current.columns, changes.alias("corrections"))
 
 
-def read_clean_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current submissions of a data folder, corrected."""
-    submissions, rules = read_tables(spark, data_dir, "submissions", "anomaly_rules")
-    return clean_submissions(current_versions(submissions), rules)
+def entered_by(corrections: DataFrame, time: datetime) -> DataFrame:
+    return corrections.where(F.col("entered_at") <= moment(time))
+
+
+def read_clean_submissions(spark: SparkSession, data_dir: str, time: datetime) -> DataFrame:
+    """The submissions of a data folder as they stood at a time, corrected."""
+    submissions, rules, corrections = read_tables(
+        spark, data_dir, "submissions", "anomaly_rules", "anomalies_correction"
+    )
+    return clean_submissions(versions_at(submissions, time), rules, entered_by(corrections, time))
 
 
 def _spellings(rules: DataFrame) -> DataFrame:
@@ -109,9 +119,8 @@ def _year_first(text: Column) -> Column:
     return F.regexp_replace(F.trim(text), r"\A(\d{2})/(\d{2})/(\d{4})\z", "$3-$2-$1")
 
 
-def _clean_date(text: Column, received: Column) -> Column:
-    day = iso_date(_year_first(text))
-    return F.when(day.between(FIELD_WORK_START, received), day).otherwise(received).cast("string")
+def _clean_date(text: Column) -> Column:
+    return F.coalesce(iso_date(_year_first(text)).cast("string"), unless_missing(F.trim(text)))
 
 
 def _cells(submission: Column) -> Column:
@@ -138,12 +147,12 @@ def _corrections(raw: Column, clean: Column) -> Column:
     def compare(before: Column, after: Column) -> Column:
         old, new = before["value"], after["value"]
         fix = (
-            F.when(new.isNull(), "missing_code")
+            F.when(has_entry(before["repeat_no"], before["field"]), "by_hand")
+            .when(new.isNull(), "missing_code")
             .when(new == F.trim(old), "trimmed")
             .when(new == _year_first(old), "date_format")
             .when(F.lower(new) == F.lower(F.trim(old)), "letter_case")
-            .when(new == F.translate(F.trim(old), ",", "."), "decimal_comma")
-            .otherwise("date_from_receipt")
+            .otherwise("decimal_comma")
         )
         correction = F.struct(
             before["repeat_no"].alias("repeat_no"),
@@ -170,17 +179,25 @@ def correction_log(clean: DataFrame) -> DataFrame:
     )
 
 
+def store_cleaned(
+    current: DataFrame, rules: DataFrame, corrections: DataFrame, root: str
+) -> tuple[DataFrame, DataFrame]:
+    """Replace ``clean_submissions`` and the log ``corrections`` under a root, and return both."""
+    clean = clean_submissions(current, rules, corrections)
+    clean = replace_parquet(clean, f"{root}/clean_submissions")
+    return clean, replace_parquet(correction_log(clean), f"{root}/corrections")
+
+
 def publish_clean_forms(
-    current: DataFrame, rules: DataFrame, resolutions: DataFrame, root: str
+    current: DataFrame, rules: DataFrame, corrections: DataFrame, resolutions: DataFrame, root: str
 ) -> DataFrame:
     """Publish the corrected form files and their correction log, and return a manifest.
 
     Per data set, the manifest sets what was corrected here beside the number of anomalies that
     people have resolved by hand.
     """
-    clean = replace_parquet(clean_submissions(current, rules), f"{root}/clean_submissions")
+    clean, log = store_cleaned(current, rules, corrections, root)
     publish_forms(clean, root)
-    log = replace_parquet(correction_log(clean), f"{root}/corrections")
 
     corrected = log.groupBy("dataset").agg(
         F.count_distinct("record_key").alias("corrected_records"),

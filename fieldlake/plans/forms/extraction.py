@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fieldlake.functions.answers import REPEAT_SUFFIX, first_answer
-from fieldlake.plans.forms.layouts import collect_layouts, stage_by_dataset
+from fieldlake.plans.forms.layouts import collect_layouts, refuse_too_wide, staged_by_dataset
 from fieldlake.plans.submissions.versions import split_into_records
 from fieldlake.session import session_settings
 from fieldlake.sources import storage
@@ -20,6 +21,9 @@ from fieldlake.sources.sinks import run_concurrently
 PARENT_COLUMNS = {"key": "record_key", "todays_date": "todays_date", "hhid": "hhid", "wid": "wid"}
 REPEAT_COLUMNS = {"key": "record_key", "parent_key": "instance_key", "extid": "extid"}
 
+# The areas of a site's bucket: the forms as they landed, and as other jobs are to read them.
+RAW_AREA, CLEAN_AREA = "raw-form", "clean-form"
+
 # 'Visit' and 'visit' are two questions and need two columns.
 _EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
 
@@ -36,59 +40,98 @@ class Dataset:
     def name(self) -> str:
         return self.form_id + REPEAT_SUFFIX if self.is_repeat else self.form_id
 
-    def path(self, root: str) -> str:
+    def path(self, root: str, area: str = CLEAN_AREA) -> str:
         form, name = storage.folder_name(self.form_id), storage.folder_name(self.name)
-        return f"{root}/clean-form/{form}/{name}.csv"
+        return f"{root}/{area}/{form}/{name}.csv"
+
+    @property
+    def header(self) -> list[str]:
+        fixed = REPEAT_COLUMNS if self.is_repeat else PARENT_COLUMNS
+        return list(dict.fromkeys([*fixed, *filter(None, self.questions)]))
 
     def columns(self) -> dict[str, Column]:
         """The header, with the value that each name takes in a record."""
         fixed = REPEAT_COLUMNS if self.is_repeat else PARENT_COLUMNS
-        columns = {name: F.col(source) for name, source in fixed.items()}
-        for question in filter(None, self.questions):
-            columns.setdefault(question, first_answer(F.col("answers"), question))
-        return columns
+        return {
+            name: F.col(fixed[name]) if name in fixed else first_answer(F.col("answers"), name)
+            for name in self.header
+        }
+
 
+def publish_forms(current: DataFrame, root: str, area: str = CLEAN_AREA) -> list[Dataset]:
+    """Replace each form's CSV data sets under ``<root>/<area>/<form>/`` and return them.
 
-def publish_forms(current: DataFrame, root: str) -> list[Dataset]:
-    """Replace each form's CSV data sets under ``<root>/clean-form/<form>/`` and return them."""
+    A data set that has lost its last record is emptied rather than left as it was.
+    """
     spark = current.sparkSession
     part = F.when(F.col("repeat_no") > 0, "repeat").otherwise("parent")
     records = split_into_records(current).withColumn(
         "dataset", F.concat_ws(":", part, "parent_form_id")
     )
-    staged, rows_of = stage_by_dataset(records)
-    datasets = {}
-    for label, questions in collect_layouts(staged, F.col("answers.question")).items():
-        part_name, form_id = label.split(":", 1)
-        datasets[label] = Dataset(form_id, part_name == "repeat", questions)
 
-    # A repeat group that has lost its last individual is emptied rather than left as it was.
-    to_write = dict(datasets)
-    for form_id in {dataset.form_id for dataset in datasets.values()}:
-        repeat_group = Dataset(form_id, is_repeat=True)
-        if storage.exists(spark, repeat_group.path(root)):
-            to_write.setdefault(f"repeat:{form_id}", repeat_group)
-
-    def write(label: str) -> None:
-        columns = to_write[label].columns()
-        flat = rows_of(label).select(*columns.values()).toDF(*columns)
-        replace_csv(flat, to_write[label].path(root))
-
-    with session_settings(spark, _EXACT_NAMES):
-        run_concurrently(spark, write, to_write)
-    return list(datasets.values())
+    def dataset_of(label: str, questions: Sequence[str] = ()) -> Dataset:
+        part_name, form_id = label.split(":", 1)
+        return Dataset(form_id, part_name == "repeat", questions)
+
+    with staged_by_dataset(records) as (staged, rows_of):
+        layouts, too_wide = collect_layouts(staged, F.col("answers.question"))
+        forms = map(unquote, storage.list_names(spark, f"{root}/{area}"))
+        labels = {f"{name}:{form}" for form in forms for name in ("parent", "repeat")}
+        emptied = [
+            label
+            for label in sorted(labels - {*layouts, *too_wide})
+            if storage.is_complete(spark, dataset_of(label).path(root, area))
+        ]
+
+        def write(label: str) -> None:
+            dataset = dataset_of(label, layouts.get(label, ()))
+            columns = dataset.columns()
+            flat = rows_of(label).select(*columns.values()).toDF(*columns)
+            replace_csv(flat, dataset.path(root, area))
+
+        with session_settings(spark, _EXACT_NAMES):
+            run_concurrently(spark, write, [*layouts, *emptied])
+    refuse_too_wide([dataset_of(label).name for label in too_wide])
+    return [dataset_of(label, questions) for label, questions in layouts.items()]
+
+
+def _read_cells(spark: SparkSession, dataset: Dataset, root: str) -> DataFrame:
+    """A published data set with each record as the array ``cells``, in the order of its header."""
+    fields = [StructField(f"c{index}", StringType()) for index in range(len(dataset.header))]
+    rows = read_written_csv(spark, dataset.path(root), StructType(fields))
+    return rows.select(F.array("*").alias("cells"))
+
+
+def read_published(spark: SparkSession, datasets: Sequence[Dataset], root: str) -> DataFrame:
+    """The records in the clean files, with every column of a record among its ``answers``.
+
+    Only a submission's own record has a ``wid``.
+    """
+    nothing = F.array().cast("array<string>")
+    parts = [spark.range(0).select(F.lit(""), F.lit(False), nothing, nothing)]
+    for dataset in datasets:
+        constants = map(F.lit, (dataset.name, dataset.is_repeat, dataset.header))
+        parts.append(_read_cells(spark, dataset, root).select(*constants, "cells"))
+    records = reduce(DataFrame.union, parts).toDF("form_id", "is_repeat", "question", "answer")
+    is_repeat, answers = F.col("is_repeat"), F.arrays_zip("question", "answer")
+    key, parent_key = (F.coalesce(F.get("answer", index), F.lit("")) for index in (0, 1))
+    return records.select(
+        "form_id",
+        is_repeat,
+        key.alias("record_key"),
+        F.when(is_repeat, parent_key).otherwise(key).alias("instance_key"),
+        F.when(~is_repeat, first_answer(answers, "wid")).alias("wid"),
+        answers.alias("answers"),
+    )
 
 
 def measure_datasets(spark: SparkSession, datasets: Sequence[Dataset], root: str) -> DataFrame:
     """Read published data sets back and tell how full each of their columns is."""
     cells = [spark.range(0).select(F.lit(""), F.lit(""), F.lit(0), F.lit(""))]
     for dataset in datasets:
-        names = list(dataset.columns())
-        schema = StructType([StructField(f"c{index}", StringType()) for index in range(len(names))])
-        rows = read_written_csv(spark, dataset.path(root), schema)
-        values = rows.select(F.posexplode(F.array("*")).alias("index", "value"))
-        index = F.col("index")
-        cells.append(values.select(F.lit(dataset.name), F.lit(names)[index], index + 1, "value"))
+        values = _read_cells(spark, dataset, root).select(F.posexplode("cells"))
+        name = F.lit(dataset.header)[F.col("pos")]
+        cells.append(values.select(F.lit(dataset.name), name, F.col("pos") + 1, "col"))
     return (
         reduce(DataFrame.union, cells)
         .toDF("dataset", "column_name", "column_no", "value")

@@ -1,44 +1,57 @@
 """Splitting one table into data sets that each have their own columns."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlake.errors import InvalidInput
 from fieldlake.sources.sinks import replace_parquet
-from fieldlake.sources.workspace import work_folder
+from fieldlake.sources.workspace import scratch_folder
 
-# More column names than this, over all forms, means that values have ended up in a header.
-MAX_COLUMN_NAMES = 1_000_000
+# More columns than this in one data set means that values have ended up in a header.
+MAX_COLUMNS = 16_384
 
 
-def stage_by_dataset(rows: DataFrame) -> tuple[DataFrame, Callable[[str], DataFrame]]:
-    """Store the rows divided by ``dataset``; return them all, and a way to get one data set's.
+@contextmanager
+def staged_by_dataset(rows: DataFrame) -> Iterator[tuple[DataFrame, Callable[[str], DataFrame]]]:
+    """The rows stored for a block, divided by ``dataset``, and a way to get one data set's.
 
     Each data set needs a write of its own. Staged like this, those writes together read the rows
     once instead of once each.
     """
-    # Folders are named by a hash, since the names come from the data.
-    sharded = rows.withColumn("shard", F.xxhash64("dataset"))
-    folder = work_folder(rows.sparkSession, "datasets")
-    staged = replace_parquet(sharded, folder, "shard", rebalance=False)
-
-    def rows_of(dataset: str) -> DataFrame:
-        in_shard = F.col("shard") == F.xxhash64(F.lit(dataset))
-        return staged.where(in_shard & (F.col("dataset") == dataset))
-
-    return staged, rows_of
-
-
-def collect_layouts(rows: DataFrame, names: Column) -> dict[str, list[str]]:
-    """Per ``dataset``, the sorted distinct elements of the array ``names``: its future columns."""
-    distinct = rows.select("dataset", F.explode_outer(names)).distinct()
-    found = distinct.limit(MAX_COLUMN_NAMES + 1).collect()
-    if len(found) > MAX_COLUMN_NAMES:
-        raise InvalidInput(f"the forms have more than {MAX_COLUMN_NAMES} columns")
-    layouts = {dataset: [] for dataset, _ in found}
-    for dataset, name in found:
-        if name is not None:
-            layouts[dataset].append(name)
-    return {dataset: sorted(layouts[dataset]) for dataset in sorted(layouts)}
+    with scratch_folder(rows.sparkSession, "datasets") as folder:
+        # Folders are named by a hash, since the names come from the data.
+        sharded = rows.withColumn("shard", F.xxhash64("dataset"))
+        staged = replace_parquet(sharded, folder, "shard", rebalance=False)
+
+        def rows_of(dataset: str) -> DataFrame:
+            in_shard = F.col("shard") == F.xxhash64(F.lit(dataset))
+            return staged.where(in_shard & (F.col("dataset") == dataset))
+
+        yield staged, rows_of
+
+
+def collect_layouts(rows: DataFrame, names: Column) -> tuple[dict[str, list[str]], list[str]]:
+    """Per ``dataset``, the sorted distinct elements of the array ``names``: its future columns.
+
+    The data sets that have too many are returned apart, so that the others can go ahead.
+    """
+    in_order = Window.partitionBy("dataset").orderBy(F.asc_nulls_last("name"))
+    found = (
+        rows.select("dataset", F.explode_outer(names).alias("name"))
+        .distinct()
+        .withColumn("column_no", F.row_number().over(in_order))
+        .where(F.col("column_no") <= MAX_COLUMNS + 1)
+        .groupBy("dataset")
+        .agg(F.when(F.count("name") <= MAX_COLUMNS, F.sort_array(F.collect_list("name"))))
+    )
+    layouts = dict(sorted(found.collect()))
+    too_wide = [dataset for dataset, columns in layouts.items() if columns is None]
+    return {name: columns for name, columns in layouts.items() if columns is not None}, too_wide
+
+
+def refuse_too_wide(datasets: Sequence[str]) -> None:
+    if datasets:
+        raise InvalidInput(f"left out for having over {MAX_COLUMNS} columns: {', '.join(datasets)}")

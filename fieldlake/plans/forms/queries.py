@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldlake.plans.forms import catalog, cleaning, digest, extraction, files
-from fieldlake.plans.submissions.versions import current_versions
+from fieldlake.plans.submissions.versions import current_versions, versions_at
 from fieldlake.sources.catalog import SQL_NAMES, register_tables
 from fieldlake.sources.sinks import replace_parquet
 from fieldlake.sources.tables import read_table, read_tables
@@ -66,11 +66,15 @@ def form_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.measure_datasets(spark, extraction.publish_forms(current, root), root)
 
 
-def form_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_cleaning(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """Publish corrected form files, and tell per data set what was corrected."""
-    submissions, rules, resolutions = read_tables(
-        spark, data_dir, "submissions", "anomaly_rules", "anomalies_resolution"
+    rules, corrections, resolutions = read_tables(
+        spark, data_dir, "anomaly_rules", "anomalies_correction", "anomalies_resolution"
     )
     return cleaning.publish_clean_forms(
-        current_versions(submissions), rules, resolutions, work_folder(spark, "clean-forms")
+        versions_at(read_table(spark, data_dir, "submissions"), now),
+        rules,
+        cleaning.entered_by(corrections, now),
+        resolutions,
+        work_folder(spark, "clean-forms"),
     )

@@ -31,11 +31,10 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def header_of(body: Column, lower_case: bool = False) -> Column:
+def header_of(body: Column) -> Column:
     """The column names of a CSV text, null if it has none."""
     first_record = F.regexp_extract(_from_header_on(body), _RECORD, 0)
-    names = F.transform(raw_fields(F.nullif(first_record, F.lit(""))), unquote)
-    return F.transform(names, F.lower) if lower_case else names
+    return F.transform(raw_fields(F.nullif(first_record, F.lit(""))), unquote)
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -50,15 +49,13 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
-def pick_columns(
-    files: DataFrame, columns: Mapping[str, str], lower_case: bool = False
-) -> DataFrame:
+def pick_columns(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Like ``split_records``, with chosen columns in place of ``fields``.
 
     ``columns`` maps each result column to a header name. A value is null exactly where its file
     lacks that name.
     """
-    header = header_of(F.col("body"), lower_case)
+    header = header_of(F.col("body"))
     positions = F.array(*[F.array_position("_header", name) - 1 for name in columns.values()])
     located = files.withColumn("_header", header).select(
         *files.columns, positions.cast("array<int>").alias("_positions")

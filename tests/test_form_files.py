@@ -7,6 +7,8 @@ import pytest
 
 from fieldlake.errors import InvalidInput
 from fieldlake.plans.forms import digest, queries
+from fieldlake.plans.forms.catalog import refresh_form_tables
+from fieldlake.plans.forms.manual_files import import_manual_files
 from fieldlake.sources.bucket import list_objects, read_csv_objects
 from tests.support.compare import assert_rows
 from tests.support.form_files import expected_digest, parse_csv, parse_day, stored_files
@@ -87,9 +89,10 @@ def test_catalog_holds_every_record_also_after_a_second_refresh(spark, data_dir,
 
     for _ in range(2):
         assert_rows(queries.form_catalog_refresh(spark, data_dir, str(tmp_path)), expected)
+    cells = [(row.get("key"), row.get("wid")) for file in tables["safety"] for row in file.records]
     assert_rows(
         spark.sql("SELECT key, wid FROM clean_form.safety"),
-        [(row.get("key"), row.get("wid")) for file in tables["safety"] for row in file.records],
+        [[None if cell in ("", "NA") else cell for cell in row] for row in cells],
     )
 
 
@@ -149,3 +152,27 @@ def test_a_field_of_megabytes_is_read_whole(spark, tmp_path):
         pieces = read_csv_objects(list_objects(spark, bucket), bucket, piece_bytes)
         counts = digest.count_submissions(pieces, at("11-30 21:00"))
         assert_rows(counts.select("verdict", *digest.COUNTS), [("ok", 1, 1, 1)])
+
+
+def test_names_that_sql_cannot_keep_are_reported(spark, tmp_path, caplog):
+    file = {"object_key": "s/clean-form/a b/a b.csv", "body": "Visit,visit\nV1,\n,V2\n"}
+    names = refresh_form_tables(frame(spark, "form_files", [file]), str(tmp_path))
+    assert_rows(spark.table(names["a b"]), [("V1",), ("V2",)])
+    assert "as clean_form.a_x20b" in caplog.text and "['visit'] in several ways" in caplog.text
+
+
+def test_manual_files_become_tables_and_faulty_ones_are_reported(spark, tmp_path):
+    sound = {"Drug Lots (new).CSV": 'Lot,note,\n007,"two\nlines",NA\n,,\n', "kept.csv": "a\n1\n"}
+    faulty = {"x y.csv": "a", "X-Y.csv": "a", "blank.csv": "", "twice.csv": "a,A", "!.csv": "a"}
+    folder, warehouse = write_bucket(tmp_path, sound | faulty), f"{tmp_path}/tables"
+    report = import_manual_files(spark, folder, warehouse)
+    assert report.rejected.keys() == faulty.keys()
+    lots = spark.table("ext_data.drug_lots_new")
+    assert lots.columns == ["Lot", "note", "_c2"]
+    assert_rows(lots, [("007", "two\nlines", "NA"), (None, None, None)])
+
+    write_bucket(tmp_path, {"Drug Lots (new).CSV": "batch\n b \n", "kept.csv": ""})
+    import_manual_files(spark, folder, warehouse)
+    [lot] = spark.table("ext_data.drug_lots_new").collect()
+    assert lot.asDict() == {"batch": " b "}
+    assert_rows(spark.table("ext_data.kept"), [("1",)])

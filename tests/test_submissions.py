@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.errors import InvalidInput
 from fieldlake.plans.anomalies.rules import detect_and_publish
-from fieldlake.plans.forms import cleaning
+from fieldlake.plans.forms import cleaning, layouts
 from fieldlake.plans.forms.extraction import publish_forms
 from fieldlake.plans.submissions import backup, loading, stores, validation
 from fieldlake.plans.submissions.versions import current_versions
@@ -62,6 +62,7 @@ def test_cleaning_corrects_slips_and_logs_each(spark, tmp_path):
     manifest = cleaning.publish_clean_forms(
         frame(spark, "submissions", rows),
         frame(spark, "anomaly_rules", rules),
+        frame(spark, "anomalies_correction", []),
         frame(spark, "anomalies_resolution", [{"resolution_id": "r", "form_id": "safety"}] * 2),
         str(tmp_path),
     )
@@ -73,7 +74,6 @@ def test_cleaning_corrects_slips_and_logs_each(spark, tmp_path):
             ("a/individual[1]", "extid", "trimmed", "p ", "p"),
             ("a/individual[1]", "weight_kg", "decimal_comma", "12,5", "12.5"),
             ("a/individual[1]", "safety_status", "letter_case", "In", "in"),
-            ("b", "todays_date", "date_from_receipt", "1970-01-01", "2023-11-20"),
             ("b", "visit", "letter_case", " v1", "V1"),
             ("b", "bednets", "missing_code", "-99", None),
         ],
@@ -86,12 +86,60 @@ def test_cleaning_corrects_slips_and_logs_each(spark, tmp_path):
     assert (published["weight_kg"], published["age"]) == ("12.5", "999")
 
 
+def test_the_latest_correction_of_an_existing_cell_holds(spark):
+    people = [{"extid": "p", "answers": answers(weight_kg="125")}, {"extid": "q"}]
+    rows = [submission(1, "a", answers=answers(visit="V9", notes="x"), individuals=people)]
+    entries = [
+        ("11-22 10:00", "a", "visit", "V1"),
+        ("11-22 10:00", " a", "visit", "V2"),
+        ("11-21 10:00", "a", "visit", "V3"),
+        ("11-21 10:00", "a", "notes", None),
+        ("11-21 10:00", "a", "wid", "w2"),
+        ("11-21 10:00", "a", "hhid", "h1"),
+        ("11-21 10:00", "a", "Visit", "no such question"),
+        ("11-21 10:00", "a", "key", "not to be changed"),
+        ("11-21 10:00", "a/individual[1]", "extid", "r"),
+        ("11-21 10:00", "a/individual[2]", "weight_kg", "12,5"),
+        ("11-21 10:00", "a/individual[3]", "extid", "past the end"),
+        ("11-21 10:00", None, None, "nothing"),
+    ]
+    entries = [
+        dict(correction_id=n, entered_at=at(time), record_key=key, question=asked, new_answer=new)
+        for n, (time, key, asked, new) in enumerate(entries)
+    ]
+    clean = cleaning.clean_submissions(
+        frame(spark, "submissions", rows),
+        frame(spark, "anomaly_rules", []),
+        frame(spark, "anomalies_correction", entries),
+    )
+    assert_rows(
+        cleaning.correction_log(clean).drop("dataset"),
+        [
+            ("a", "visit", "by_hand", "V9", "V2"),
+            ("a", "notes", "by_hand", "x", None),
+            ("a", "wid", "by_hand", "W1", "W2"),
+            ("a/individual[1]", "extid", "by_hand", "p", "r"),
+            ("a/individual[2]", "weight_kg", "by_hand", None, "12.5"),
+        ],
+    )
+
+
+def test_a_form_with_too_many_columns_stops_no_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layouts, "MAX_COLUMNS", 2)
+    wide = submission(1, "a", form_id="wide", answers=answers(x="1", y="2", z="3"))
+    rows = frame(spark, "submissions", [wide, submission(2, "b", answers=answers(x="1", y="2"))])
+    with pytest.raises(InvalidInput, match="over 2 columns: wide$"):
+        publish_forms(rows, str(tmp_path))
+    assert len(read_csv_folder(tmp_path / "clean-form/safety/safety.csv")) == 1
+
+
 def test_cleaning_loses_nothing_and_is_done_after_one_pass(spark, data_dir):
-    once = cleaning.read_clean_submissions(spark, data_dir).drop("corrections").checkpoint()
-    twice = cleaning.clean_submissions(once, read_table(spark, data_dir, "anomaly_rules"))
+    raw = current_versions(read_table(spark, data_dir, "submissions"))
+    tables = read_table(spark, data_dir, "anomaly_rules"), frame(spark, "anomalies_correction", [])
+    once = cleaning.clean_submissions(raw, *tables).drop("corrections").checkpoint()
+    twice = cleaning.clean_submissions(once, *tables)
     assert cleaning.correction_log(twice).count() == 0
     shape = ["landing_id", F.array_size("answers"), F.array_size("individuals")]
-    raw = current_versions(read_table(spark, data_dir, "submissions"))
     assert_rows(once.select(*shape), raw.select(*shape).collect())
 
 
@@ -129,6 +177,17 @@ def test_backups_record_losses_and_never_offer_a_stopped_one(spark, tmp_path):
     assert backup.restore_backup(spark, path, at("11-30 21:00")).count() == 1
 
 
+def test_a_backup_that_builds_on_a_lost_one_is_neither_offered_nor_restored(spark, tmp_path):
+    path, times = str(tmp_path), [at(f"11-{day} 21:00") for day in (28, 29, 30)]
+    rows = [submission(n, f"k{n}", landed_at=time) for n, time in enumerate(times)]
+    for time in times:
+        backup.take_backup(frame(spark, "submissions", rows), time, path)
+    (tmp_path / "changes/20231129210000/_SUCCESS").unlink()
+    assert backup.list_backups(spark, path) == times[:1]
+    with pytest.raises(InvalidInput, match="20231129210000 is missing"):
+        backup.restore_backup(spark, path, times[2])
+
+
 def test_reconciling_keeps_whole_rows_and_leaves_the_stores_alone(spark, landed, tmp_path):
     old, new = f"{tmp_path}/old", f"{tmp_path}/new"
     for rows, path in zip(stores.split_stores(landed), (old, new)):
@@ -164,3 +223,13 @@ def test_merging_the_same_submissions_again_changes_nothing(spark, awkward_dir,
             table = open_table(spark, f"{tmp_path}/{name}", loaded)
             merge(table, current_versions(landed))
         assert_rows(table.read(2), table.read(1).collect())
+
+
+@pytest.mark.parametrize("left", [[], ["p"]])
+def test_an_older_load_brings_nobody_back(spark, tmp_path, left):
+    loaded = frame(spark, "safety_repeat_individual", [])
+    table = loading.individual_table(spark, str(tmp_path), loaded)
+    for landing_id, extids in [(1, "pq"), (2, left), (1, "pq")]:
+        row = submission(landing_id, "v", individuals=[{"extid": extid} for extid in extids])
+        loading.replace_individuals(table, frame(spark, "submissions", [row]))
+    assert [row.extid for row in loading.read_individuals(table).collect()] == left
