@@ -3,13 +3,18 @@
 - Participants are everyone in the register or seen at a safety visit. The placeholder id is nobody.
 - The safety consent form is signed at the first visit. The study status is the latest one recorded,
   or the starting status until there is one.
-- Efficacy visits and consent reviews are recorded per household and apply to its members. A
-  review covers the forms that had been signed by its date.
-- Only records dated from the start of field work through the night count, so a night can be derived
-  again later, and a device clock stuck in 1970 does not age a form by decades.
+- Efficacy visits and consent reviews apply to the participants that they are linked to, and without
+  a link to the members of their household. A review covers the kind of form that its link names, or
+  else both, if the form had been signed by its date.
+- Only what had landed by the end of the night counts, so a night can be derived again later.
+- Only records dated from the start of field work through the night count, so a device clock stuck
+  in 1970 does not age a form by decades. Undated and too early ones are ``misdated_visits``.
 """
 
-from datetime import date
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,83 +27,108 @@ from fieldlake.operators.skew import salted_join
 from fieldlake.plans.consent.metrics import LOST, RECTIFICATION
 from fieldlake.plans.forms.cleaning import read_clean_submissions
 from fieldlake.plans.submissions.loading import current_sightings
-from fieldlake.sources.tables import read_tables
+from fieldlake.sources.tables import read_table
 from fieldlake.sources.workspace import materialize
 
 STUDY_STATUSES = ("in", "out", "refusal", "eos")
+FORM_KINDS = ("safety", "efficacy")
 
-# A consent form with fewer signed pages is sent back for rectification.
-REQUIRED_PAGES = 3
+
+@dataclass(frozen=True)
+class ReviewRules:
+    """How a consent review becomes a status.
+
+    A form with fewer than ``required_pages`` signed is sent back for rectification. One that was
+    not shown gets the status ``not_shown``. A review of a whole household does not say whose form
+    that was; it gives everyone ``not_shown_in_household``, or with None is passed over.
+    """
+
+    required_pages: int = 3
+    not_shown: str | None = LOST
+    not_shown_in_household: str | None = None
 
 
 def take_snapshot(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    """A night's snapshot from the forms and the register of a data folder."""
-    register, visits, individuals = read_tables(
-        spark, data_dir, "metadata_safety", "form_safety", "safety_repeat_individual"
-    )
-    clean = materialize(read_clean_submissions(spark, data_dir).drop("corrections"))
-    return derive_snapshot(register, current_sightings(visits, individuals, clean), clean, run_date)
+    """A night's snapshot straight from the landings of a data folder."""
+    end_of_night = datetime.combine(run_date, study.END_OF_DAY)
+    clean = materialize(read_clean_submissions(spark, data_dir, end_of_night).drop("corrections"))
+    return derive_snapshot(clean, partial(read_table, spark, data_dir), run_date)
 
 
 def derive_snapshot(
-    register: DataFrame, seen: DataFrame, clean: DataFrame, run_date: date
+    clean: DataFrame,
+    load_table: Callable[[str], DataFrame],
+    run_date: date,
+    rules: ReviewRules = ReviewRules(),
 ) -> DataFrame:
-    """One row per participant: the columns of icf_hist, then hhid, safety_status, last_visit_date.
+    """One row per participant, from the cleaned submissions and the register, visits and links.
 
-    ``seen`` has a row per person and safety visit; ``clean`` holds the cleaned current submissions.
+    It has the columns of icf_hist, then hhid, safety_status, last_visit_date and misdated_visits.
     """
-    people = materialize(_participants(register, seen, run_date))
-    rows = salted_join(people, _households(clean, run_date), ["hhid"], ["extid"], "left")
-
-    def review_of(signed: str, field: str) -> Column:
-        return F.when(F.col("review.day") >= F.col(signed), F.col(f"review.{field}").cast("string"))
-
-    in_efficacy = F.col("efficacy_since").isNotNull() & F.col("safety_date").isNotNull()
+    seen = current_sightings(load_table, clean)
+    events = materialize(_events(clean, load_table("submission_participants"), run_date, rules))
+    own = _latest_events(events.where(F.col("extid").isNotNull()), "extid", "own")
+    household = _latest_events(events.where(F.col("extid").isNull()), "hhid", "household")
+    people = _participants(load_table("metadata_safety"), seen, run_date)
+    people = materialize(people.join(own, "extid", "left"))
+    rows = salted_join(people, household, ["hhid"], ["extid"], "left")
+
+    def review_of(kind: str, field: str) -> Column:
+        review = F.greatest(f"own.{kind}", f"household.{kind}")
+        return F.when(review["day"] >= F.col(f"{kind}_date"), review[field].cast("string"))
+
+    since = F.least("own.efficacy_since", "household.efficacy_since")
+    in_efficacy = since.isNotNull() & F.col("safety_date").isNotNull()
     return rows.withColumn(
-        "efficacy_date", F.when(in_efficacy, F.greatest("efficacy_since", "safety_date"))
+        "efficacy_date", F.when(in_efficacy, F.greatest(since, "safety_date"))
     ).select(
         F.lit(run_date.isoformat()).alias("run_date"),
         "extid",
-        review_of("safety_date", "status").alias("safety_icf_status"),
-        review_of("efficacy_date", "status").alias("efficacy_icf_status"),
+        *[review_of(kind, "status").alias(f"{kind}_icf_status") for kind in FORM_KINDS],
         F.when(in_efficacy, F.coalesce("safety_status", F.lit("in"))).alias("efficacy_status"),
-        F.col("safety_date").cast("string"),
-        F.col("efficacy_date").cast("string"),
-        review_of("safety_date", "day").alias("safety_verification_date"),
-        review_of("efficacy_date", "day").alias("efficacy_verification_date"),
+        *[F.col(f"{kind}_date").cast("string") for kind in FORM_KINDS],
+        *[review_of(kind, "day").alias(f"{kind}_verification_date") for kind in FORM_KINDS],
         "most_recent_visit",
         "starting_safety_status",
         "hhid",
         "safety_status",
         "last_visit_date",
+        "misdated_visits",
     )
 
 
+def _real_people(rows: DataFrame) -> DataFrame:
+    trimmed = rows.withColumn("extid", F.trim("extid"))
+    return trimmed.where(~F.col("extid").isin("", study.PLACEHOLDER_EXTID))
+
+
 def _participants(register: DataFrame, seen: DataFrame, run_date: date) -> DataFrame:
-    is_person = (F.col("extid") != "") & (F.col("extid") != study.PLACEHOLDER_EXTID)
     hhid = F.nullif("hhid", F.lit(study.PLACEHOLDER_HHID))
     status = F.when(F.col("safety_status").isin(*STUDY_STATUSES), F.col("safety_status"))
+    counts = F.col("todays_date").between(study.FIELD_WORK_START, run_date).eqNullSafe(True)
+    day, visit = F.when(counts, F.col("todays_date")), F.col("visit")
 
     def dated(value: Column) -> Column:
-        return F.when(value.isNotNull(), F.struct("todays_date", value.alias("value")))
+        return F.when(counts & value.isNotNull(), F.struct("todays_date", value.alias("value")))
 
     registered = (
-        register.withColumn("extid", F.trim("extid"))
-        .where(is_person)
+        _real_people(register)
         .groupBy("extid")
         .agg(F.min("starting_safety_status").alias("registered_as"), F.min(hhid).alias("home"))
     )
+    is_misdated = ~(F.col("todays_date") >= study.FIELD_WORK_START).eqNullSafe(True)
     visited = (
-        seen.withColumn("extid", F.trim("extid"))
-        .where(is_person & F.col("todays_date").between(study.FIELD_WORK_START, run_date))
+        _real_people(seen)
+        .where(counts | is_misdated)
         .groupBy("extid")
         .agg(
-            F.min("todays_date").alias("safety_date"),
-            F.max("todays_date").alias("last_visit_date"),
-            F.max(F.when(F.col("visit").isin(*study.VISITS), F.col("visit"))).alias("last_visit"),
+            F.min(day).alias("safety_date"),
+            F.max(day).alias("last_visit_date"),
+            F.max(F.when(counts & visit.isin(*study.VISITS), visit)).alias("last_visit"),
             F.min(dated(status))["value"].alias("first_status"),
             F.max(dated(status))["value"].alias("last_status"),
             F.max(dated(hhid))["value"].alias("last_household"),
+            F.count_if(is_misdated).alias("misdated_visits"),
         )
     )
     return registered.join(visited, "extid", "full").select(
@@ -109,28 +139,40 @@ def _participants(register: DataFrame, seen: DataFrame, run_date: date) -> DataF
         F.col("last_visit").alias("most_recent_visit"),
         "safety_date",
         "last_visit_date",
+        F.zeroifnull("misdated_visits").alias("misdated_visits"),
     )
 
 
-def _households(clean: DataFrame, run_date: date) -> DataFrame:
-    """Per household, its first efficacy visit and its latest consent review."""
-    answers, form_id, day = F.col("answers"), F.col("form_id"), F.col("day")
+def _events(clean: DataFrame, links: DataFrame, run_date: date, rules: ReviewRules) -> DataFrame:
+    """The efficacy visits and reviews, once per linked participant or else once without one."""
+    answers, kind = F.col("answers"), F.lower(F.trim("icf_kind"))
+    links = _real_people(links).withColumn("icf_kind", F.when(kind.isin(*FORM_KINDS), kind))
     pages = plain_decimal(first_answer(answers, "pages_signed"))
+    not_shown = first_answer(answers, "consent_shown") == "no"
     status = (
-        F.when(first_answer(answers, "consent_shown") == "no", LOST)
-        .when(pages.isNull() | (pages < REQUIRED_PAGES), RECTIFICATION)
+        F.when(F.col("form_id") != "icf_review", None)
+        .when(not_shown & F.col("extid").isNull(), rules.not_shown_in_household)
+        .when(not_shown, rules.not_shown)
+        .when(pages.isNull() | (pages < rules.required_pages), RECTIFICATION)
         .when(first_answer(answers, "archive_box").isNotNull(), "Archived")
         .otherwise("Verified")
     )
-    review = F.struct(day, status.alias("status"))
     return (
-        clean.where(form_id.isin("efficacy", "icf_review"))
-        .where(F.col("hhid") != study.PLACEHOLDER_HHID)
+        clean.where(F.col("form_id").isin("efficacy", "icf_review"))
         .withColumn("day", iso_date(F.col("todays_date")))
-        .where(day.between(study.FIELD_WORK_START, run_date))
-        .groupBy("hhid")
-        .agg(
-            F.min(F.when(form_id == "efficacy", day)).alias("efficacy_since"),
-            F.max(F.when(form_id == "icf_review", review)).alias("review"),
-        )
+        .where(F.col("day").between(study.FIELD_WORK_START, run_date))
+        .join(links.distinct(), "instance_key", "left")
+        .withColumn("hhid", F.nullif("hhid", F.lit(study.PLACEHOLDER_HHID)))
+        .select("extid", "hhid", "form_id", "icf_kind", "day", status.alias("status"))
     )
+
+
+def _latest_events(events: DataFrame, key: str, name: str) -> DataFrame:
+    """Per key, a struct of its first efficacy visit and its latest review of each kind of form."""
+
+    def review(kind: str) -> Column:
+        covers = F.col("status").isNotNull() & (F.coalesce("icf_kind", F.lit(kind)) == kind)
+        return F.max(F.when(covers, F.struct("day", "status"))).alias(kind)
+
+    since = F.min(F.when(F.col("form_id") == "efficacy", F.col("day"))).alias("efficacy_since")
+    return events.groupBy(key).agg(F.struct(since, *map(review, FORM_KINDS)).alias(name))

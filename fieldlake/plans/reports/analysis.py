@@ -1,10 +1,11 @@
 """The nightly analysis of the study's safety and efficacy data.
 
-Every outcome is a ratio of two sums, such as positive tests over valid tests. People who live
-together resemble each other, so the confidence intervals treat the household as the sampling unit.
-The forms do not say which treatment a household gets, and the analysis stays blind to it.
+Every outcome is a ratio of two sums, such as positive tests over valid tests. Treatment is given to
+whole clusters of households, and neighbours resemble each other, so the confidence intervals take
+the cluster as the sampling unit. A household without one clear cluster is a unit of its own.
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import reduce
 
@@ -17,6 +18,7 @@ from fieldlake.functions.dates import iso_date
 from fieldlake.functions.text import plain_decimal
 from fieldlake.operators.skew import salted_join
 from fieldlake.plans.consent.snapshot import STUDY_STATUSES
+from fieldlake.plans.submissions.loading import current_sightings
 from fieldlake.sources.workspace import materialize
 
 SEVERITIES = ("mild", "moderate", "severe")
@@ -29,68 +31,98 @@ _Z_95 = 1.959964
 
 
 def estimate_ratios(observations: DataFrame) -> DataFrame:
-    """Per ``outcome`` and ``stratum``, sum(events) / sum(exposure) with a 95% interval.
+    """Per ``outcome`` and ``stratum``, sum(cases) / sum(exposure) with a 95% interval.
 
-    The variance is the linearised one of a ratio under cluster sampling (Cochran, "Sampling
-    Techniques", 1977). It needs only sums of squares and products over households, so it comes from
-    the same pass as the estimate. With a single household there is no interval.
+    The interval is Wilson's for a share and the Poisson score interval for a rate. So it stays
+    within the possible values, and no cases still leave a risk above zero. Its sample size is
+    divided by the design effect, at least 1, from the linearised variance of a ratio under cluster
+    sampling (Cochran, "Sampling Techniques", 1977). A single cluster gives no interval.
     """
     y, x = F.col("y").cast("double"), F.col("x").cast("double")
     sums = (
-        observations.groupBy("outcome", "stratum", "hhid")
-        .agg(F.sum("events").alias("y"), F.sum("exposure").alias("x"))
-        .groupBy("outcome", "stratum")
+        observations.groupBy("outcome", "is_share", "stratum", "cluster")
+        .agg(F.sum("cases").alias("y"), F.sum("exposure").alias("x"))
+        .groupBy("outcome", "is_share", "stratum")
         .agg(
-            F.count("*").alias("households"),
-            F.sum("y").alias("events"),
+            F.count("*").alias("clusters"),
+            F.sum("y").alias("cases"),
             F.sum("x").alias("exposure"),
             F.sum(y * y).alias("yy"),
             F.sum(x * y).alias("xy"),
             F.sum(x * x).alias("xx"),
         )
+        .withColumn("estimate", F.try_divide("cases", "exposure"))
     )
-    ratio, households = F.try_divide("events", "exposure"), F.col("households")
-    residual_squares = F.abs(F.col("yy") - 2 * ratio * F.col("xy") + ratio * ratio * F.col("xx"))
-    spread = F.sqrt(F.try_divide(households, households - 1) * residual_squares)
-    error = F.try_divide(spread, "exposure")
+    ratio, clusters, share = F.col("estimate"), F.col("clusters"), F.col("is_share").cast("int")
+    variance = ratio * (1 - share * ratio)
+    residual_squares = F.col("yy") - 2 * ratio * F.col("xy") + ratio * ratio * F.col("xx")
+    observed = F.try_divide(clusters * residual_squares, clusters - 1)
+    design_effect = F.greatest(F.try_divide(observed, variance * F.col("exposure")), F.lit(1.0))
+    weight = F.when(clusters > 1, F.try_divide(_Z_95**2 * design_effect, "exposure"))
+    margin = F.sqrt(weight * variance + weight * weight / 4)
+    low, high = ((ratio + weight / 2 + side * margin) / (1 + share * weight) for side in (-1, 1))
     return sums.select(
         "outcome",
         "stratum",
-        "households",
-        "events",
+        "clusters",
+        "cases",
         "exposure",
-        ratio.alias("estimate"),
-        F.when(error.isNotNull(), F.greatest(ratio - _Z_95 * error, F.lit(0.0))).alias("ci_low"),
-        (ratio + _Z_95 * error).alias("ci_high"),
+        "estimate",
+        # Only rounding can take an end past the estimate or out of range.
+        F.when(weight.isNotNull(), F.least(F.abs(low), ratio)).alias("ci_low"),
+        F.when(weight.isNotNull() & (share * ratio == 1), 1.0).otherwise(high).alias("ci_high"),
     )
 
 
 def _observe(
-    rows: DataFrame, outcomes: dict[str, Column], exposure: int, *strata: str
+    rows: DataFrame,
+    outcomes: dict[str, Column],
+    *strata: str,
+    exposure: int = 1,
+    is_share: bool = True,
 ) -> DataFrame:
     """Each row as an observation of each outcome that is known for it, overall and per stratum."""
+    strata = ("arm", *strata)
     labels = [F.concat(F.lit(f"{name}="), F.coalesce(name, F.lit("unknown"))) for name in strata]
-    events = [part for name, event in outcomes.items() for part in (F.lit(name), event.cast("int"))]
+    cases = [part for name, case in outcomes.items() for part in (F.lit(name), case.cast("int"))]
     return (
-        rows.select("hhid", *strata, F.explode(F.create_map(*events)).alias("outcome", "events"))
-        .where(F.col("events").isNotNull())
+        rows.select("cluster", *strata, F.explode(F.create_map(*cases)).alias("outcome", "cases"))
+        .where(F.col("cases").isNotNull())
         .withColumn("stratum", F.explode(F.array(F.lit("all"), *labels)))
-        .select("outcome", "stratum", "hhid", "events", F.lit(exposure).alias("exposure"))
+        .select("outcome", "stratum", "cluster", "cases")
+        .withColumns({"exposure": F.lit(exposure), "is_share": F.lit(is_share)})
     )
 
 
+def _allocated(rows: DataFrame, arms: DataFrame, spread_by: list[str]) -> DataFrame:
+    """The rows with their household's ``cluster`` and ``arm``; contradictions count as unknown."""
+
+    def agreed(name: str) -> Column:
+        return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
+
+    allocation = arms.groupBy("hhid").agg(agreed("cluster_id"), agreed("arm"))
+    alone = F.when(F.col("cluster_id").isNull(), F.col("hhid")).alias("alone")
+    joined = salted_join(materialize(rows), allocation, ["hhid"], spread_by, "left")
+    return materialize(joined.withColumn("cluster", F.struct("cluster_id", alone)))
+
+
 def analyse_study(
-    clean: DataFrame, seen: DataFrame, register: DataFrame, as_of: date
+    clean: DataFrame, load_table: Callable[[str], DataFrame], as_of: date
 ) -> DataFrame:
-    """The study's outcomes, from the records of known households dated up to ``as_of``.
+    """The study's outcomes, overall and by arm, from the cleaned submissions and the other tables.
+
+    Records count if they are of a known household and dated from the start of field work through
+    ``as_of``.
 
     - ``test_positivity`` and ``fever``: shares of the efficacy visits with a valid reading.
     - ``retention`` and ``refusal``: shares of the people seen whose status was recorded.
     - ``adverse_events``, also by severity: reports per person seen at a safety visit.
+    - ``left_out``: the share of the submissions of these three forms that do not count.
     """
     counts = (F.col("hhid") != study.PLACEHOLDER_HHID) & F.col("todays_date").between(
         study.FIELD_WORK_START, as_of
     )
+    arms = load_table("household_arms")
     month = F.substring(F.col("todays_date").cast("string"), 1, 7)
 
     def answer(question: str) -> Column:
@@ -99,30 +131,35 @@ def analyse_study(
     def one_of(value: Column, choices: tuple[str, ...]) -> Column:
         return F.when(value.isin(*choices), value)
 
-    forms = (
-        clean.withColumn("todays_date", iso_date(F.col("todays_date")))
-        .where(counts)
-        .withColumns({"month": month, "visit": one_of(answer("visit"), study.VISITS)})
+    submitted = _allocated(
+        clean.where(F.col("form_id").isin("safety", "efficacy", "adverse_event"))
+        .withColumn("todays_date", iso_date(F.col("todays_date")))
+        .select("instance_key", "form_id", "hhid", "todays_date", "answers"),
+        arms,
+        ["instance_key"],
+    )
+    forms = submitted.where(counts).withColumns(
+        {"month": month, "visit": one_of(answer("visit"), study.VISITS)}
     )
-    age = F.col("age_years")
+    age, person = F.col("age_years"), ["parent_key", "repeat_no"]
     sexes = (
-        register.where(F.col("extid") != study.PLACEHOLDER_EXTID)
+        load_table("metadata_safety")
+        .where(F.col("extid") != study.PLACEHOLDER_EXTID)
         .groupBy("extid")
         .agg(F.min(one_of(F.col("sex"), ("female", "male"))).alias("sex"))
     )
-    people = materialize(
-        seen.where(counts).select(
-            "parent_key",
-            "repeat_no",
-            "extid",
-            "hhid",
-            month.alias("month"),
-            one_of(F.col("visit"), study.VISITS).alias("visit"),
-            one_of(F.col("safety_status"), STUDY_STATUSES).alias("status"),
-            F.when(age < 5, "0-4").when(age < 15, "5-14").when(age >= 15, "15+").alias("age"),
-        )
+    seen = current_sightings(load_table, clean).where(counts)
+    people = seen.select(
+        *person,
+        "extid",
+        "hhid",
+        month.alias("month"),
+        one_of(F.col("visit"), study.VISITS).alias("visit"),
+        one_of(F.col("safety_status"), STUDY_STATUSES).alias("status"),
+        F.when(age < 5, "0-4").when(age < 15, "5-14").when(age >= 15, "15+").alias("age"),
     )
-    with_sex = salted_join(people, sexes, ["extid"], ["parent_key", "repeat_no"], "left")
+    people = _allocated(people, arms, person)
+    with_sex = salted_join(people, sexes, ["extid"], person, "left")
 
     temperature = plain_decimal(answer("temperature_c"))
     efficacy = {
@@ -134,10 +171,12 @@ def analyse_study(
     for severity in SEVERITIES:
         harms[f"adverse_events_{severity}"] = answer("severity").eqNullSafe(severity)
 
+    reported = forms.where(F.col("form_id") == "adverse_event")
     observations = [
-        _observe(forms.where(F.col("form_id") == "efficacy"), efficacy, 1, "visit", "month"),
-        _observe(with_sex, safety, 1, "visit", "sex", "age"),
-        _observe(forms.where(F.col("form_id") == "adverse_event"), harms, 0, "month"),
-        _observe(people, dict.fromkeys(harms, F.lit(False)), 1, "month"),
+        _observe(forms.where(F.col("form_id") == "efficacy"), efficacy, "visit", "month"),
+        _observe(with_sex, safety, "visit", "sex", "age"),
+        _observe(reported, harms, "month", exposure=0, is_share=False),
+        _observe(people, dict.fromkeys(harms, F.lit(False)), "month", is_share=False),
+        _observe(submitted, {"left_out": ~counts.eqNullSafe(True)}, "form_id"),
     ]
     return estimate_ratios(reduce(DataFrame.union, observations))

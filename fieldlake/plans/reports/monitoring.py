@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.answers import first_answer, list_length
 from fieldlake.functions.dates import iso_date, week_start
-from fieldlake.functions.text import plain_decimal, worker_id
+from fieldlake.functions.text import worker_id
 from fieldlake.plans.anomalies.sheets import resolved_ids
 from fieldlake.plans.consent.metrics import icf_metrics
 from fieldlake.plans.consent.nights import night_calendar
 from fieldlake.plans.submissions.activity import DIGEST_DAYS, UNKNOWN
 from fieldlake.sources.sinks import replace_parquet, run_concurrently
+from fieldlake.study import FIELD_WORK_START
 
+REPORTS = ("data_operations", "consent_forms", "pharmacy", "laboratory", "site_monitoring")
 KEYS = ["subject", "week_start"]
 
 # The forms that record a test on a sample.
@@ -34,6 +36,11 @@ def _answer(question: str) -> Column:
     return first_answer(F.col("answers"), question)
 
 
+def _count(question: str) -> Column:
+    """The answer if it is a whole number, else null."""
+    return F.regexp_extract(_answer(question), r"\A(\d{1,9})(\.0+)?\z", 1).try_cast("long")
+
+
 def distinct_anomalies(detections: DataFrame, resolutions: DataFrame) -> DataFrame:
     """Each dated anomaly once: its form, worker and first report, and whether it is resolved."""
     return (
@@ -58,14 +65,20 @@ def _with_anomalies(report: DataFrame, anomalies: DataFrame, subject: str) -> Da
 
 
 def data_operations(clean: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """Per form: what came in, and how much of it was late, edited, corrected or anomalous."""
-    delay = F.datediff("submitted_at", iso_date(F.col("todays_date")))
+    """Per form: what came in, and how much of it was late, edited, corrected or anomalous.
+
+    A submission whose date cannot be right has no known delay, and is ``misdated`` instead.
+    """
+    day, received = iso_date(F.col("todays_date")), F.col("submitted_at").cast("date")
+    delay = F.when(day.between(FIELD_WORK_START, received), F.datediff(received, day))
     forms = (
         _weekly(clean, "form_id")
         .groupBy(*KEYS)
         .agg(
             F.count("*").alias("submissions"),
+            F.count_if(delay < DIGEST_DAYS).alias("timely_uploads"),
             F.count_if(delay >= DIGEST_DAYS).alias("late_uploads"),
+            F.count_if(delay.isNull()).alias("misdated"),
             F.count("updated_at").alias("edited"),
             F.count_if(list_length(F.col("corrections")) > 0).alias("corrected"),
         )
@@ -92,7 +105,7 @@ def consent_forms(history: DataFrame) -> DataFrame:
 
 def pharmacy(clean: DataFrame) -> DataFrame:
     """Per worker: tablets taken out, brought back and used, over the entries that add up."""
-    out, back = plain_decimal(_answer("tablets_out")), plain_decimal(_answer("tablets_back"))
+    out, back = _count("tablets_out"), _count("tablets_back")
     adds_up = back.between(0, out).eqNullSafe(True)
     return (
         _weekly(clean.where(F.col("form_id") == "pharmacy_stock"), "wid")
@@ -138,6 +151,11 @@ def site_monitoring(clean: DataFrame, anomalies: DataFrame) -> DataFrame:
     return _with_anomalies(workers, anomalies, "wid")
 
 
+def as_figures(report: DataFrame) -> DataFrame:
+    """A report with one row per ``measure`` and its ``amount``."""
+    return report.unpivot(KEYS, None, "measure", "amount")
+
+
 def publish_reports(
     clean: DataFrame, history: DataFrame, anomalies: DataFrame, folder: str
 ) -> DataFrame:
@@ -151,9 +169,7 @@ def publish_reports(
     }
 
     def publish(name: str) -> DataFrame:
-        stored = replace_parquet(reports[name], f"{folder}/{name}")
-        figures = stored.unpivot(KEYS, None, "measure", "value")
-        value = F.col("value").cast("double")
-        return figures.select(F.lit(name).alias("report"), *KEYS, "measure", value)
+        figures = as_figures(replace_parquet(reports[name], f"{folder}/{name}"))
+        return figures.select(F.lit(name).alias("report"), "*")
 
-    return reduce(DataFrame.union, run_concurrently(clean.sparkSession, publish, reports))
+    return reduce(DataFrame.union, run_concurrently(clean.sparkSession, publish, REPORTS))

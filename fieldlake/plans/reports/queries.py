@@ -1,17 +1,20 @@
 """The exports and reports, each over the tables of a data folder."""
 
-from datetime import date
+from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fieldlake.functions.dates import moment
 from fieldlake.plans.forms.cleaning import read_clean_submissions
-from fieldlake.plans.reports import analysis, exports, monitoring
-from fieldlake.plans.submissions.loading import current_sightings
-from fieldlake.sources.catalog import register_tables
+from fieldlake.plans.forms.queries import form_catalog_refresh
+from fieldlake.plans.reports import analysis, analyst_sql, exports, monitoring
+from fieldlake.sources.catalog import register_tables, save_view
 from fieldlake.sources.sinks import replace_parquet
-from fieldlake.sources.tables import read_tables
+from fieldlake.sources.tables import read_table
 from fieldlake.sources.workspace import materialize, work_folder
-from fieldlake.study import REPORTING_TIME
+from fieldlake.study import END_OF_DAY, REPORTING_TIME
 
 
 def standard_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,15 +25,22 @@ def standard_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.describe_exports(spark, entries, root)
 
 
-def monitoring_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitoring_reports(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME
+) -> DataFrame:
     """The weekly figures on data operations, consent forms, pharmacy, laboratory and workers."""
-    history, detections, resolutions = read_tables(
-        spark, data_dir, "icf_hist", "anomalies_detection", "anomalies_resolution"
+
+    def so_far(table: str, time: str) -> DataFrame:
+        is_later = F.col(time).cast("timestamp_ntz") > moment(now)
+        return read_table(spark, data_dir, table).where(~is_later.eqNullSafe(True))
+
+    anomalies = monitoring.distinct_anomalies(
+        so_far("anomalies_detection", "detected_at"), so_far("anomalies_resolution", "resolved_at")
     )
     return monitoring.publish_reports(
-        materialize(read_clean_submissions(spark, data_dir).drop("individuals")),
-        history,
-        materialize(monitoring.distinct_anomalies(detections, resolutions)),
+        materialize(read_clean_submissions(spark, data_dir, now).drop("individuals")),
+        so_far("icf_hist", "run_date"),
+        materialize(anomalies),
         work_folder(spark, "reports"),
     )
 
@@ -38,11 +48,29 @@ def monitoring_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def study_analysis(
     spark: SparkSession, data_dir: str, today: date = REPORTING_TIME.date()
 ) -> DataFrame:
-    """Test positivity, fever, retention and adverse events, with confidence intervals."""
-    visits, individuals, register = read_tables(
-        spark, data_dir, "form_safety", "safety_repeat_individual", "metadata_safety"
-    )
-    clean = materialize(read_clean_submissions(spark, data_dir).drop("corrections"))
-    seen = current_sightings(visits, individuals, clean)
-    estimates = analysis.analyse_study(clean, seen, register, today)
+    """Test positivity, fever, retention and adverse events by arm, with confidence intervals."""
+    clean = read_clean_submissions(spark, data_dir, datetime.combine(today, END_OF_DAY))
+    clean, load_table = materialize(clean.drop("corrections")), partial(read_table, spark, data_dir)
+    estimates = analysis.analyse_study(clean, load_table, today)
     return replace_parquet(estimates, work_folder(spark, "analysis"))
+
+
+def analyst_sql_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the example statements and a saved view from the loaded tables and from form files."""
+    view = "clean_form.household_members"
+    statements = {**analyst_sql.EXAMPLES, "view": f"SELECT * FROM {view}"}
+
+    def answer_all(source: str) -> DataFrame:
+        figures = [
+            analyst_sql.measure_answer(spark.sql(text), name in ("members", "view")).select(
+                F.lit(source).alias("catalog_source"), F.lit(name).alias("statement"), "*"
+            )
+            for name, text in statements.items()
+        ]
+        return materialize(reduce(DataFrame.union, figures))
+
+    analyst_sql.open_schemas(spark, data_dir)
+    save_view(spark, view, analyst_sql.EXAMPLES["members"], ["hhid", "members"])
+    loaded = answer_all("loaded")
+    form_catalog_refresh(spark, data_dir)
+    return loaded.union(answer_all("files"))

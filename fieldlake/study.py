@@ -4,7 +4,7 @@ Each job takes the time it reports on as an argument, so that a rerun or a backf
 answer; the dates here are the defaults of the ready-made queries.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 FIELD_WORK_START = date(2023, 8, 14)
 REPORTING_TIME = datetime(2023, 11, 30, 21, 0)
@@ -14,6 +14,7 @@ TRAINING_CUTOFF = date(2023, 11, 1)
 
 # Timestamps are UTC; the sites' day ends at 21:00 UTC.
 SITE_UTC_OFFSET = timedelta(hours=3)
+END_OF_DAY = time(21, 0)
 
 # Forms are pulled twice a day, so anything older than this has missed a pull.
 PULL_INTERVAL = timedelta(hours=12)

@@ -7,7 +7,7 @@ from fieldlake.plans.consent import current, history, metrics, queries
 from fieldlake.plans.scheduled.attempts import read_attempts
 from fieldlake.sources.tables import read_parquet, read_table
 from tests.support.compare import assert_rows, run_sql
-from tests.support.rows import answers, failing, frame, submission, write_tables
+from tests.support.rows import answers, at, failing, frame, submission, write_tables
 
 
 def snapshots(spark, *rows):
@@ -93,11 +93,42 @@ def test_sketches_are_within_five_percent(spark, data_dir):
         assert found[status, week].snapshot_rows == rows
 
 
-def test_snapshot_follows_the_forms_dated_up_to_its_night(spark, tmp_path):
+def dated(number: int, form_id: str, day: str, **columns) -> dict:
+    columns |= {"form_id": form_id, "todays_date": day, "landed_at": at(f"{day[5:]} 21:00")}
+    return submission(number, f"r{number}", **columns)
+
+
+def test_a_review_covers_only_the_people_and_the_form_that_it_is_linked_to(spark, tmp_path):
+    visits = [("v", date(2023, 9, 1), "abc"), ("stuck", date(1970, 1, 1), "cd")]
+    data_dir = write_tables(
+        tmp_path,
+        form_safety=[dict(instance_key=key, hhid="h1", todays_date=day) for key, day, _ in visits],
+        safety_repeat_individual=[
+            {"parent_key": key, "extid": extid} for key, _, extids in visits for extid in extids
+        ],
+        submissions=[
+            dated(1, "efficacy", "2023-09-02"),
+            dated(2, "icf_review", "2023-09-03", answers=answers(pages_signed="3")),
+            dated(3, "icf_review", "2023-09-04", answers=answers(consent_shown="no")),
+            dated(4, "icf_review", "2023-09-05", answers=answers(consent_shown="no")),
+        ],
+        submission_participants=[
+            {"instance_key": "r1", "extid": "a"},
+            {"instance_key": "r2", "extid": " a", "icf_kind": "Efficacy"},
+            {"instance_key": "r3", "extid": "b", "icf_kind": "safety"},
+        ],
+    )
+    columns = ["extid", "safety_icf_status", "efficacy_icf_status", "misdated_visits"]
+    assert_rows(
+        queries.metadata_refresh(spark, data_dir).select(*columns),
+        [("a", None, "Verified", 0), ("b", "Lost-Not Found", None, 0)]
+        + [(extid, None, None, 1) for extid in "cd"],
+    )
+
+
+def test_snapshot_follows_the_forms_dated_and_landed_by_its_night(spark, tmp_path):
     def review(number, day, **given):
-        return submission(
-            number, f"r{number}", form_id="icf_review", todays_date=day, answers=answers(**given)
-        )
+        return dated(number, "icf_review", day, answers=answers(**given))
 
     # The second visit was loaded with 'gone' in it, and then edited on the server.
     people = [{"extid": " a", "answers": answers(safety_status="out")}, {"extid": "newcomer"}]
@@ -117,8 +148,9 @@ def test_snapshot_follows_the_forms_dated_up_to_its_night(spark, tmp_path):
         ],
         submissions=[
             submission(1, "v2", answers=answers(visit="V2"), individuals=people),
-            submission(2, "e", form_id="efficacy", todays_date="2023-09-15"),
+            dated(2, "efficacy", "2023-09-15"),
             review(3, "2023-09-10", pages_signed="1"),
+            {**review(5, "2023-09-20", pages_signed="4"), "landed_at": at("10-01 09:00")},
             review(4, "2023-10-10", pages_signed="4", archive_box="NA"),
         ],
     )

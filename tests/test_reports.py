@@ -5,10 +5,10 @@ import pytest
 
 from fieldlake.errors import InvalidInput
 from fieldlake.plans.consent.queries import icf_monitoring
-from fieldlake.plans.reports import analysis, exports, queries
+from fieldlake.plans.reports import analysis, analyst_sql, exports, queries
 from fieldlake.sources.catalog import register_tables
 from tests.support.compare import assert_rows, run_sql
-from tests.support.rows import answers, submission, write_tables
+from tests.support.rows import answers, at, submission, write_tables
 
 
 def test_the_standard_consent_export_equals_the_metrics_job(spark, awkward_dir, tmp_path):
@@ -34,14 +34,14 @@ def test_a_faulty_catalog_is_refused(fault):
 
 
 @pytest.mark.parametrize(
-    "query, reason, rows_left",
+    "query, reason",
     [
-        ("SELECT misspelt FROM range(3)", "UNRESOLVED_COLUMN", 1),
-        ("DROP SCHEMA metadata CASCADE", "PARSE_SYNTAX_ERROR", 1),
-        ("SELECT 1 DIV (id - 7) AS id FROM range(0, 8, 1, 8)", "DIVIDE_BY_ZERO", 0),
+        ("SELECT misspelt FROM range(3)", "UNRESOLVED_COLUMN"),
+        ("DROP SCHEMA metadata CASCADE", "PARSE_SYNTAX_ERROR"),
+        ("SELECT 1 DIV (id - 7) AS id FROM range(0, 8, 1, 8)", "DIVIDE_BY_ZERO"),
     ],
 )
-def test_a_failing_entry_stops_the_catalog(spark, tmp_path, query, reason, rows_left):
+def test_a_failing_entry_stops_the_catalog_and_keeps_its_export(spark, tmp_path, query, reason):
     def run(*texts):
         entries = [exports.NamedQuery(name, name, text) for name, text in zip("abc", texts)]
         exports.run_catalog(spark, entries, str(tmp_path))
@@ -50,18 +50,21 @@ def test_a_failing_entry_stops_the_catalog(spark, tmp_path, query, reason, rows_
     with pytest.raises(exports.ExportFailed, match=f"'b' failed.*{reason}"):
         run("SELECT id FROM range(2);", query, "SELECT id FROM range(2)")
     counts = [spark.read.schema("id long").parquet(f"{tmp_path}/{name}").count() for name in "abc"]
-    assert counts == [2, rows_left, 1]
+    assert counts == [2, 1, 1]
 
 
 def test_the_reports_account_for_every_submission_and_anomaly(spark, data_dir):
     figures = queries.monitoring_reports(spark, data_dir)
-    sums = figures.groupBy("report", "measure").sum("value")
+    sums = figures.groupBy("report", "measure").sum("amount")
     totals = {row[:2]: row[2] for row in sums.collect()}
     submissions, anomalies = run_sql(
         data_dir,
         """
-        SELECT (SELECT count(DISTINCT instance_key) FROM submissions), count(DISTINCT resolution_id)
-        FROM anomalies_detection WHERE detected_at IS NOT NULL
+        SELECT count(DISTINCT instance_key), (
+            SELECT count(DISTINCT resolution_id) FROM anomalies_detection
+            WHERE detected_at <= '2023-11-30 21:00'
+        )
+        FROM submissions WHERE landed_at <= '2023-11-30 21:00'
         """,
     ).fetchone()
     for report in ("data_operations", "site_monitoring"):
@@ -69,7 +72,7 @@ def test_the_reports_account_for_every_submission_and_anomaly(spark, data_dir):
         assert totals[report, "anomalies"] == anomalies
     last_week = figures.where("measure = 'forms' AND week_start = '2023-11-27'")
     last_night = icf_monitoring(spark, data_dir).where("run_date = '2023-11-30'")
-    assert_rows(last_week.groupBy().sum("value"), [(float(last_night.count()),)])
+    assert_rows(last_week.groupBy().sum("amount"), [(last_night.count(),)])
 
 
 def test_pharmacy_and_laboratory_figures(spark, tmp_path):
@@ -88,26 +91,57 @@ def test_pharmacy_and_laboratory_figures(spark, tmp_path):
     figures = queries.monitoring_reports(spark, write_tables(tmp_path, submissions=rows))
 
     def report(name: str) -> list[float]:
-        return [row.value for row in figures.where(figures.report == name).collect()]
+        return [row.amount for row in figures.where(figures.report == name).collect()]
 
     assert report("pharmacy") == [3, 2, 100, 20, 80]
     assert report("laboratory") == [3, 1, 1, 0, 1, 1, 1]
 
 
-def test_ratio_intervals_follow_the_households_residuals(spark):
-    households = [(3, 4), (0, 2), (5, 5), (1, 9), (2, 3)]
-    rows = [("o", "s", hhid, y, x) for hhid, (y, x) in enumerate(households)]
-    rows.append(("o", "t", 1, 1, 2))
-    observations = spark.createDataFrame(rows, ["outcome", "stratum", "hhid", "events", "exposure"])
-    ratio = 11 / 23
-    margin = 1.959964 * math.sqrt(5 / 4 * sum((y - ratio * x) ** 2 for y, x in households)) / 23
-    assert_rows(
-        analysis.estimate_ratios(observations),
-        [
-            ("o", "s", 5, 11, 23, ratio, ratio - margin, ratio + margin),
-            ("o", "t", 1, 1, 2, 0.5, None, None),
-        ],
+def test_a_date_that_cannot_be_right_is_neither_timely_nor_late(spark, tmp_path):
+    days = ["2023-11-20", "2023-11-01", "1970-01-01", "2024-01-01", "NA"]
+    rows = [submission(n, f"k{n}", todays_date=day) for n, day in enumerate(days)]
+    figures = queries.monitoring_reports(spark, write_tables(tmp_path, submissions=rows))
+    found = dict(figures.where("report = 'data_operations'").select("measure", "amount").collect())
+    assert [found[name] for name in ("timely_uploads", "late_uploads", "misdated")] == [1, 1, 3]
+
+
+def intervals(spark, is_share: bool, **strata: list[tuple[int, int]]) -> dict:
+    rows = [
+        ("outcome", is_share, stratum, cluster, *counts)
+        for stratum, clusters in strata.items()
+        for cluster, counts in enumerate(clusters)
+    ]
+    columns = ["outcome", "is_share", "stratum", "cluster", "cases", "exposure"]
+    found = analysis.estimate_ratios(spark.createDataFrame(rows, columns)).collect()
+    return {row.stratum: (row.ci_low, row.ci_high) for row in found}
+
+
+def test_intervals_of_independent_people_are_the_textbook_ones(spark):
+    found = intervals(
+        spark,
+        True,
+        some=[(1, 1)] * 81 + [(0, 1)] * 182,
+        none=[(0, 1)] * 20,
+        every=[(1, 1)] * 20,
+        alone=[(1, 2)],
     )
+    # Wilson's intervals for 81 of 263 and 0 of 20, as in Newcombe (1998).
+    assert found["some"] == pytest.approx((0.2553, 0.3662), abs=2e-4)
+    assert found["none"] == (0, pytest.approx(0.1611, abs=1e-4))
+    assert found["every"] == (pytest.approx(1 - 0.1611, abs=1e-4), 1)
+    assert found["alone"] == (None, None)
+
+
+def test_clusters_that_agree_within_themselves_count_as_one_person_each(spark):
+    found = intervals(spark, True, clustered=[(10, 10), (0, 10)] * 8, single=[(1, 1), (0, 1)] * 8)
+    assert found["clustered"] == pytest.approx(found["single"])
+
+
+def test_a_rate_without_cases_is_not_certainly_zero_and_may_exceed_one(spark):
+    found, z = intervals(spark, False, none=[(0, 500)] * 2, many=[(8, 4)] * 2), 1.959964
+    margin = z * math.sqrt(16 + z * z / 4)
+    assert found["none"] == (0, pytest.approx(z * z / 1000))
+    assert found["many"] == pytest.approx([(16 + z * z / 2 + end) / 8 for end in (-margin, margin)])
 
 
 def test_analysis_counts_only_valid_readings_of_known_households(spark, tmp_path):
@@ -129,10 +163,13 @@ def test_analysis_counts_only_valid_readings_of_known_households(spark, tmp_path
         tmp_path,
         submissions=[submission(n, f"k{n}", **entry) for n, entry in enumerate(entries)],
         metadata_safety=[{"extid": "a", "sex": "female"}] * 2,
+        household_arms=[{"hhid": "h1", "cluster_id": "c", "arm": arm} for arm in ("control", None)],
     )
     rows = queries.study_analysis(spark, data_dir).collect()
-    found = {(row.outcome, row.stratum): (row.events, row.exposure) for row in rows}
+    found = {(row.outcome, row.stratum): (row.cases, row.exposure) for row in rows}
     assert found["test_positivity", "all"] == (1, 2)
+    assert found["test_positivity", "arm=control"] == (1, 2)
+    assert found["left_out", "form_id=efficacy"] == (1, 4)
     assert found["fever", "month=2023-11"] == (1, 1)
     assert found["retention", "all"] == (1, 2)
     assert found["retention", "sex=female"] == found["retention", "age=0-4"] == (1, 1)
@@ -145,6 +182,33 @@ def test_the_strata_of_an_outcome_add_up(spark, data_dir):
     for total in (row for row in rows if row.stratum == "all"):
         parts = [row for row in rows if row.outcome == total.outcome and row is not total]
         ways = len({row.stratum.split("=")[0] for row in parts})
-        assert sum(row.events for row in parts) == ways * total.events
+        assert sum(row.cases for row in parts) == ways * total.cases
         assert sum(row.exposure for row in parts) == ways * total.exposure
         assert total.ci_low <= total.estimate <= total.ci_high
+
+
+def test_the_examples_and_saved_views_work_on_loaded_tables_and_on_form_files(spark, tmp_path):
+    bodies = {
+        "safety": "KEY,hhid\nv1,h1\nv2,NA\nv3,h3\n",
+        "safety-repeat_individual": 'parent_key,extid\nv1,a\nv1,""\nv2,b\nv2,c\nv3,"NA"\n',
+    }
+    data_dir = write_tables(
+        tmp_path,
+        form_safety=[{"instance_key": "v1", "hhid": "h1"}],
+        safety_repeat_individual=[{"parent_key": "v1", "extid": extid} for extid in "aab"],
+        metadata_safety=[{"extid": "a", "starting_safety_status": "in"}],
+        icf_hist=[{"run_date": f"2023-11-0{day}", "most_recent_visit": "V1"} for day in (4, 5, 6)],
+        form_files=[
+            dict(object_key=f"s/clean-form/safety/{name}.csv", body=body, modified_at=at("11-01"))
+            for name, body in bodies.items()
+        ],
+    )
+    assert_rows(
+        queries.analyst_sql_session(spark, data_dir),
+        [("loaded", name, 2, 1, 1, 1, 2) for name in ("members", "view")]
+        + [("files", name, 2, 3, 2, 3, 3) for name in ("members", "view")]
+        + [("loaded", "status", 2, 2, 1, 1, None), ("files", "status", 2, 1, 1, 1, None)]
+        + [(source, "history", 2, 2, 0, 1, None) for source in ("loaded", "files")],
+    )
+    history = spark.sql(analyst_sql.EXAMPLES["history"])
+    assert history.first().asDict() == {"extid": None, "starting_safety_status": "V1"}
