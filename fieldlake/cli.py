@@ -1,6 +1,7 @@
 """Run the study's data jobs. Times are UTC, written like 2023-11-30T21:00."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -14,18 +15,20 @@ from fieldlake.plans.anomalies import ledger, sheets
 from fieldlake.plans.consent import current, history, metrics, snapshot
 from fieldlake.plans.forms import catalog, cleaning
 from fieldlake.plans.forms import digest as forms_digest
+from fieldlake.plans.forms.manual_files import import_manual_files
 from fieldlake.plans.registry import QUERIES
 from fieldlake.plans.reports import exports
+from fieldlake.plans.reports.analyst_sql import open_schemas
 from fieldlake.plans.runs.events import WATCHED_MACHINES
 from fieldlake.plans.scheduled.daily_updates import read_outbox, run_daily_updates
 from fieldlake.plans.scheduled.extract_and_detect import run_extract_and_detect
+from fieldlake.plans.scheduled.follow_up import FollowUp
+from fieldlake.plans.scheduled.form_batch import FormBatch
+from fieldlake.plans.scheduled.nightly import Night
 from fieldlake.plans.submissions import backup, loading, stores
-from fieldlake.plans.submissions.versions import current_versions
-from fieldlake.plans.visits.households import save_size_view
+from fieldlake.plans.submissions.versions import current_versions, versions_at
 from fieldlake.session import build_session
-from fieldlake.sources import storage
 from fieldlake.sources.bucket import read_bucket
-from fieldlake.sources.catalog import SQL_NAMES, register_tables
 from fieldlake.sources.tables import read_table, read_tables, table_path
 from fieldlake.streaming import alerts, anomalies, consent, runs, submissions
 from fieldlake.streaming.runner import read_stream
@@ -56,7 +59,9 @@ READERS = {
     "ledger": ledger.read_ledger,
     "consent-states": current.current_states,
     "visits": lambda spark, folder: loading.visit_table(spark, f"{folder}/visits").read(),
-    "people": lambda spark, folder: loading.individual_table(spark, f"{folder}/people").read(),
+    "people": lambda spark, folder: loading.read_individuals(
+        loading.individual_table(spark, f"{folder}/people")
+    ),
 }
 TIMED_READERS = {"resolution-matches": anomalies.read_matches, "run-states": runs.read_run_states}
 
@@ -74,6 +79,9 @@ _ARGUMENTS = {
     "folder": {"help": "the folder that the table's job writes to"},
     "--now": {"type": _utc_time, "help": f"needed for {' and '.join(TIMED_READERS)}"},
     "--forms": {"help": "the output of refresh-catalog, to use as the tables of clean_form"},
+    "--manual": {"help": "the output of import-files, to use as tables of ext_data"},
+    "--files": {"required": True, "help": "the folder of CSV files that people deliver by hand"},
+    "--as-of": {"type": _utc_time, "help": "the time that a dated query is to report on"},
     "--data": {"required": True, "help": "the folder that holds <table>.parquet"},
     "--out": {"required": True, "help": "the folder that the job writes to"},
     "--save": {"help": "a new folder to write the result to as Parquet, instead of showing it"},
@@ -104,37 +112,77 @@ def _command(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-def _register_schemas(spark: SparkSession, options: Options) -> None:
-    present = [name for name in SQL_NAMES if storage.exists(spark, table_path(options.data, name))]
-    register_tables(spark, options.data, *present)
-    if options.forms:
-        catalog.register_form_tables(spark, options.forms)
-    elif {"form_safety", "safety_repeat_individual"} <= set(present):
-        save_size_view(spark)
+def _scheduled(job: type[FormBatch], spark: SparkSession, options: Options) -> FormBatch:
+    return job(spark, options.time, partial(read_table, spark, options.data), options.out)
 
 
-@_command("name", "--data", "--save")
+@_command("name", "--data", "--as-of", "--save")
 def query(spark: SparkSession, options: Options) -> DataFrame:
     """Run a ready-made query."""
-    return QUERIES[options.name](spark, options.data)
+    run, time = QUERIES[options.name], options.as_of
+    if time is None:
+        return run(spark, options.data)
+    offered = {"now": time, "run_time": time, "today": time.date()}
+    taken = {name: offered[name] for name in inspect.signature(run).parameters if name in offered}
+    if not taken:
+        raise InvalidInput(f"{options.name} does not depend on a time")
+    return run(spark, options.data, **taken)
 
 
-@_command("statement", "--data", "--forms", "--save")
+@_command("statement", "--data", "--forms", "--manual", "--save")
 def sql(spark: SparkSession, options: Options) -> DataFrame:
     """Run SQL over the schemas clean_form, metadata and ext_data."""
-    _register_schemas(spark, options)
+    open_schemas(spark, options.data, options.forms, options.manual)
     return spark.sql(options.statement)
 
 
-@_command("--data", "--forms", "--out", "--catalog")
+@_command("--data", "--forms", "--manual", "--out", "--catalog")
 def export_catalog(spark: SparkSession, options: Options) -> DataFrame:
     """Replace the Parquet export of every query in a catalog."""
     entries = exports.read_catalog(spark, options.catalog)
-    _register_schemas(spark, options)
+    open_schemas(spark, options.data, options.forms, options.manual)
     exports.run_catalog(spark, entries, options.out)
     return exports.describe_exports(spark, entries, options.out)
 
 
+@_command("--data", "--time", "--out")
+def form_batch(spark: SparkSession, options: Options) -> None:
+    """Extract, clean, validate, publish and check the forms that have landed by a time."""
+    _scheduled(FormBatch, spark, options).run()
+
+
+@_command("--data", "--time", "--out")
+def follow_up(spark: SparkSession, options: Options) -> None:
+    """Run the form batch, and bring the ledger and the work sheets in line with its findings."""
+    _scheduled(FollowUp, spark, options).run()
+
+
+@_command("--data", "--time", "--out")
+def nightly(spark: SparkSession, options: Options) -> DataFrame:
+    """Run the form batch, the consent snapshot and metrics, the reports and the analysis."""
+    night = _scheduled(Night, spark, options)
+    night.run()
+    return night.products()
+
+
+@_command("--data", "--time", "--out")
+def report(spark: SparkSession, options: Options) -> None:
+    """Rebuild the monitoring reports from the forms and the snapshot stored in the output."""
+    _scheduled(Night, spark, options).reports()
+
+
+@_command("--data", "--time", "--out")
+def analyse(spark: SparkSession, options: Options) -> None:
+    """Rebuild the study's analysis from the forms stored in the output."""
+    _scheduled(Night, spark, options).analysis()
+
+
+@_command("--files", "--out")
+def import_files(spark: SparkSession, options: Options) -> None:
+    """Store a folder's CSV files as the tables of ext_data."""
+    print(*import_manual_files(spark, options.files, options.out).tables.values(), sep="\n")
+
+
 @_command("--data", "--out", "--strict")
 def export_consent_metrics(spark: SparkSession, options: Options) -> None:
     """Replace the export of the consent monitoring metrics."""
@@ -149,13 +197,15 @@ def extract_and_detect(spark: SparkSession, options: Options) -> DataFrame:
     return run_extract_and_detect(spark, options.time, load_table, options.out)
 
 
-@_command("--data", "--out")
+@_command("--data", "--time", "--out")
 def clean_forms(spark: SparkSession, options: Options) -> DataFrame:
-    """Publish the corrected form files and the log of corrections."""
-    landed, rules, resolutions = read_tables(
-        spark, options.data, "submissions", "anomaly_rules", "anomalies_resolution"
+    """Publish all form files corrected but not validated, and the log of corrections."""
+    rules, corrections, resolutions = read_tables(
+        spark, options.data, "anomaly_rules", "anomalies_correction", "anomalies_resolution"
     )
-    return cleaning.publish_clean_forms(current_versions(landed), rules, resolutions, options.out)
+    landed = versions_at(read_table(spark, options.data, "submissions"), options.time)
+    corrections = cleaning.entered_by(corrections, options.time)
+    return cleaning.publish_clean_forms(landed, rules, corrections, resolutions, options.out)
 
 
 @_command("--bucket", "--out")

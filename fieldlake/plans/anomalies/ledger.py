@@ -7,11 +7,18 @@ from fieldlake.sources.keyed_table import KeyedTable
 from fieldlake.sources.sinks import replace_parquet
 from fieldlake.sources.storage import folder_name
 
+# What the ledger remembers of an anomaly's latest detection, as far as the detections tell.
+_FINDING = ("record_key", "anomalies_id", "instance_key", "anomalies_reports_to_wid")
+
 
 def _table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/ledger", ["resolution_id"])
 
 
+def exists(spark: SparkSession, folder: str) -> bool:
+    return _table(spark, folder).exists()
+
+
 def merge_load(detections: DataFrame, resolutions: DataFrame, load_name: str, folder: str) -> None:
     """Merge a load into the ledger; its rows without an id go to ``quarantine/<load_name>``.
 
@@ -22,6 +29,8 @@ def merge_load(detections: DataFrame, resolutions: DataFrame, load_name: str, fo
     )
     has_id = F.col("resolution_id").isNotNull()
     replace_parquet(rows.where(~has_id), f"{folder}/quarantine/{folder_name(load_name)}")
+    told = {name: F.col(name) if name in rows.columns else F.lit(None) for name in _FINDING}
+    finding = F.struct("detected_at", *[told[name].cast("string").alias(name) for name in _FINDING])
     arrivals = rows.where(has_id).select(
         "resolution_id",
         "form_id",
@@ -30,26 +39,34 @@ def merge_load(detections: DataFrame, resolutions: DataFrame, load_name: str, fo
         F.col("resolved_at").alias("last_resolved_at"),
         F.col("is_detection").alias("was_detected"),
         (~F.col("is_detection")).alias("was_resolved"),
+        F.when(F.col("is_detection"), finding).alias("finding"),
     )
     _table(rows.sparkSession, folder).merge(arrivals, _combine)
 
 
 def _combine(rows: DataFrame) -> DataFrame:
     least = ("form_id", "first_detected_at")
-    greatest = ("last_detected_at", "last_resolved_at", "was_detected", "was_resolved")
+    greatest = ("last_detected_at", "last_resolved_at", "was_detected", "was_resolved", "finding")
     return rows.groupBy("resolution_id").agg(
         *[F.min(name).alias(name) for name in least],
         *[F.max(name).alias(name) for name in greatest],
     )
 
 
-def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger with each anomaly's state; one detected after its resolution is 'reopened'."""
+def read_ledger(spark: SparkSession, folder: str, with_findings: bool = False) -> DataFrame:
+    """The ledger with each anomaly's state; one detected after its resolution is 'reopened'.
+
+    ``with_findings`` adds the record, rule, submission and worker of the latest detection.
+    """
     state = (
         F.when(~F.col("was_resolved"), "open")
         .when(~F.col("was_detected"), "resolved_only")
         .when(F.col("last_detected_at") > F.col("last_resolved_at"), "reopened")
         .otherwise("resolved")
     )
-    rows = _table(spark, folder).read()
-    return rows.withColumn("anomaly_state", state).drop("was_detected", "was_resolved")
+    names = ["resolution_id", "form_id"]
+    if with_findings:
+        record, rule, *others = (f"finding.{name}" for name in _FINDING)
+        names = ["form_id", record, rule, "resolution_id", *others]
+    times = ["first_detected_at", "last_detected_at", "last_resolved_at"]
+    return _table(spark, folder).read().select(*names, *times, state.alias("anomaly_state"))

@@ -6,16 +6,20 @@
 """
 
 import logging
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fieldlake.functions.answers import first_answer
+from fieldlake.functions.dates import moment
 from fieldlake.functions.text import fingerprint, is_blank, plain_decimal
 from fieldlake.operators.skew import join_small_table
 from fieldlake.plans.submissions.versions import split_into_records
-from fieldlake.sources.csv_files import replace_csv
+from fieldlake.sources.csv_files import read_written_csv, replace_csv
 from fieldlake.sources.sinks import replace_parquet
+from fieldlake.study import REPORTING_TIME
 
 RULE_KINDS = ("required", "range", "choice")
 
@@ -28,6 +32,9 @@ ANOMALY_COLUMNS = (
     "resolution_id",
 )
 
+# The anomalies file has all that the digest, the work sheets and the ledger need.
+FILE_COLUMNS = (*ANOMALY_COLUMNS, "instance_key", "detected_at")
+
 logger = logging.getLogger(__name__)
 
 
@@ -41,29 +48,34 @@ def _fires(answer: Column) -> Column:
     )
 
 
-def _answers_by_rule(submissions: DataFrame, rules: DataFrame) -> DataFrame:
+def _answers_by_rule(records: DataFrame, rules: DataFrame) -> DataFrame:
     """Every record with every rule of its form, and its ``answer`` to the rule's question."""
-    checks = join_small_table(split_into_records(submissions), rules, ["form_id"], ["landing_id"])
+    checks = join_small_table(records, rules, ["form_id"], records.columns)
     # As a plain column, the search for the answer would be repeated in every test of a filter.
     answer = F.explode(F.array(first_answer(F.col("answers"), F.col("question"))))
     return checks.withColumn("answer", answer)
 
 
-def find_anomalies(submissions: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per record and rule that fires on it, for submissions and their individuals.
+def check_records(records: DataFrame, rules: DataFrame, *kept: str) -> DataFrame:
+    """One row per record and rule that fires on it, with any further columns to be ``kept``.
 
     Rules are joined to records by form, so a new rule is a new row and the plan stays the same. The
     ``resolution_id`` depends only on the record and the rule, and so survives reruns and edits.
     """
     return (
-        _answers_by_rule(submissions, rules)
+        _answers_by_rule(records, rules)
         .where(_fires(F.col("answer")))
         .withColumn("anomalies_reports_to_wid", F.col("wid"))
         .withColumn("resolution_id", fingerprint("form_id", "record_key", "anomalies_id"))
-        .select(*ANOMALY_COLUMNS, "parent_form_id", "instance_key", "landing_id")
+        .select(*ANOMALY_COLUMNS, "instance_key", *kept)
     )
 
 
+def find_anomalies(submissions: DataFrame, rules: DataFrame) -> DataFrame:
+    """``check_records`` for nested submissions and their individuals."""
+    return check_records(split_into_records(submissions), rules, "parent_form_id", "landing_id")
+
+
 def hit_rates(current: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule, the records it checked and fired on.
 
@@ -71,7 +83,7 @@ def hit_rates(current: DataFrame, rules: DataFrame) -> DataFrame:
     is more likely wrong than they are.
     """
     counts = (
-        _answers_by_rule(current, rules)
+        _answers_by_rule(split_into_records(current), rules)
         .groupBy("anomalies_id")
         .agg(F.count("*").alias("checked"), F.count_if(_fires(F.col("answer"))).alias("fired"))
     )
@@ -84,9 +96,21 @@ def hit_rates(current: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def detect_and_publish(
-    current: DataFrame, rules: DataFrame, anomalies_csv: str, run_folder: str
+    current: DataFrame,
+    rules: DataFrame,
+    anomalies_csv: str,
+    run_folder: str,
+    run_time: datetime = REPORTING_TIME,
 ) -> DataFrame:
-    """Replace the anomalies file and return the findings.
+    """Check nested submissions, and ``publish_findings``."""
+    findings = find_anomalies(current, rules)
+    return publish_findings(findings, rules, run_time, anomalies_csv, run_folder)
+
+
+def publish_findings(
+    findings: DataFrame, rules: DataFrame, run_time: datetime, anomalies_csv: str, run_folder: str
+) -> DataFrame:
+    """Replace the anomalies file and return the findings as stored.
 
     ``run_folder`` receives the ``findings`` as Parquet, which unlike CSV tells a null answer from
     an empty one, and the ``unknown_rules``, which can never fire and so need someone's attention.
@@ -94,6 +118,16 @@ def detect_and_publish(
     unknown = rules.where(~F.col("rule_kind").isin(*RULE_KINDS))
     if not replace_parquet(unknown, f"{run_folder}/unknown_rules").isEmpty():
         logger.warning("rules of an unknown kind were skipped, see %s/unknown_rules", run_folder)
-    findings = replace_parquet(find_anomalies(current, rules), f"{run_folder}/findings")
-    replace_csv(findings.select(*ANOMALY_COLUMNS), anomalies_csv)
-    return findings
+    dated = findings.withColumn("detected_at", moment(run_time))
+    stored = replace_parquet(dated, f"{run_folder}/findings")
+    replace_csv(stored.select(*FILE_COLUMNS), anomalies_csv)
+    return stored
+
+
+def read_anomalies_file(spark: SparkSession, anomalies_csv: str) -> DataFrame:
+    schema = StructType([StructField(name, StringType()) for name in FILE_COLUMNS])
+    rows = read_written_csv(spark, anomalies_csv, schema)
+    never_null = ["form_id", "record_key", "anomalies_id", "instance_key"]
+    return rows.fillna("", never_null).withColumn(
+        "detected_at", F.col("detected_at").cast("timestamp_ntz")
+    )

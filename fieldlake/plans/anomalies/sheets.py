@@ -1,9 +1,10 @@
 """The work sheets of anomalies that are detected but not resolved."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fieldlake.sources.csv_files import replace_csv
+from fieldlake.sources.csv_files import read_written_csv, replace_csv
 from fieldlake.sources.sinks import replace_parquet
 
 _DETAILS = ("form_id", "anomalies_id", "anomalies_reports_to_wid", "instance_key")
@@ -34,7 +35,16 @@ def publish_sheets(detections: DataFrame, resolutions: DataFrame, folder: str) -
     Detections without a resolution id can never be resolved; they go to ``without_id``.
     """
     still_open = replace_parquet(find_open(detections, resolutions), f"{folder}/open")
-    sheet = F.coalesce(F.concat(F.lit("form-"), F.url_encode("form_id")), F.lit("no-form"))
-    replace_csv(still_open.withColumn("sheet", sheet), f"{folder}/sheets", partition_by="sheet")
+    write_sheets(still_open, folder)
     replace_csv(detections.where(F.col("resolution_id").isNull()), f"{folder}/without_id")
     return still_open
+
+
+def write_sheets(anomalies: DataFrame, folder: str) -> None:
+    """Replace ``<folder>/sheets`` by one CSV sheet for each ``form_id`` among the anomalies."""
+    sheet = F.coalesce(F.concat(F.lit("form-"), F.url_encode("form_id")), F.lit("no-form"))
+    replace_csv(anomalies.withColumn("sheet", sheet), f"{folder}/sheets", partition_by="sheet")
+
+
+def read_sheets(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    return read_written_csv(spark, f"{folder}/sheets", schema)

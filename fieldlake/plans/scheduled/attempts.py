@@ -13,7 +13,10 @@ from fieldlake.sources import storage
 RETRIES = 3
 RETRY_WAIT_SECONDS = 10
 
-ATTEMPT_SCHEMA = "run string, attempt int, outcome string, failed_task string, reason string"
+ATTEMPT_SCHEMA = """
+    run string, attempt int, outcome string, failed_task string, reason string,
+    tasks map<string, string>
+"""
 
 logger = logging.getLogger(__name__)
 
@@ -32,28 +35,31 @@ def run_with_retries(
     retries are used up, ``RunFailed`` is raised.
     """
     for retries_left in range(retries, -1, -1):
+        outcomes = dict.fromkeys(tasks, "not_run")
         for task_name, task in tasks.items():
             try:
                 task()
+                outcomes[task_name] = "succeeded"
             except Exception as error:
-                reason = reason_of(error)
-                _record(spark, log_path, run, "failed", failed_task=task_name, reason=reason)
+                outcomes[task_name], reason = "failed", reason_of(error)
+                details = {"failed_task": task_name, "reason": reason, "tasks": outcomes}
+                _record(spark, log_path, run, "failed", **details)
                 if not retries_left:
                     raise RunFailed(f"{run} failed in {task_name}: {reason}") from error
                 logger.warning("%s failed in %s and will be retried: %s", run, task_name, reason)
                 time.sleep(wait_seconds)
                 break
         else:
-            _record(spark, log_path, run, "succeeded")
+            _record(spark, log_path, run, "succeeded", tasks=outcomes)
             return
 
 
 def read_attempts(spark: SparkSession, log_path: str) -> DataFrame:
-    """Every recorded attempt. A run's attempts are numbered from 1, across restarts."""
+    """Every attempt with the outcome of each task. A run's are numbered from 1, across restarts."""
     return spark.read.schema(ATTEMPT_SCHEMA).option("recursiveFileLookup", True).json(log_path)
 
 
-def _record(spark: SparkSession, log_path: str, run: str, outcome: str, **details: str) -> None:
+def _record(spark: SparkSession, log_path: str, run: str, outcome: str, **details) -> None:
     folder = f"{log_path}/{storage.folder_name(run)}"
     attempt = len(storage.list_names(spark, folder)) + 1
     record = json.dumps({"run": run, "attempt": attempt, "outcome": outcome, **details})

@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions.answers import list_length
-from fieldlake.functions.dates import moment
 from fieldlake.plans.anomalies.rules import detect_and_publish
 from fieldlake.plans.forms.extraction import publish_forms
 from fieldlake.plans.scheduled.attempts import RETRY_WAIT_SECONDS, run_with_retries
-from fieldlake.plans.submissions.versions import current_versions
+from fieldlake.plans.submissions.versions import versions_at
 from fieldlake.sources import storage
 from fieldlake.sources.sinks import replace_parquet
 from fieldlake.sources.tables import read_parquet
-from fieldlake.sources.workspace import work_folder
+from fieldlake.sources.workspace import scratch_folder
 
 _FINDING_KEYS = ["record_key", "anomalies_id"]
 
@@ -36,22 +35,21 @@ def run_extract_and_detect(
     """
     run = f"{cutoff:%Y%m%dT%H%M%S}"
     run_folder = f"{output_root}/runs/{run}"
-    current_path = work_folder(spark, "current-submissions")
 
     def extract() -> None:
-        landed = load_table("submissions").where(F.col("landed_at") <= moment(cutoff))
-        publish_forms(replace_parquet(current_versions(landed), current_path), output_root)
+        current = versions_at(load_table("submissions"), cutoff)
+        publish_forms(replace_parquet(current, current_path), output_root)
 
     def detect() -> None:
         current = read_parquet(spark, current_path, "submissions")
-        findings = detect_and_publish(
-            current, load_table("anomaly_rules"), f"{output_root}/anomalies_detection", run_folder
-        )
+        rules, anomalies_csv = load_table("anomaly_rules"), f"{output_root}/anomalies_detection"
+        findings = detect_and_publish(current, rules, anomalies_csv, run_folder, cutoff)
         earlier = _previous_findings(spark, output_root, run) or findings.limit(0)
         replace_parquet(summarise_run(current, findings, earlier), f"{run_folder}/summary")
 
     tasks = {"extract": extract, "detect": detect}
-    run_with_retries(spark, run, tasks, f"{output_root}/attempts", wait_seconds=wait_seconds)
+    with scratch_folder(spark, "current-submissions") as current_path:
+        run_with_retries(spark, run, tasks, f"{output_root}/attempts", wait_seconds=wait_seconds)
     return spark.read.parquet(f"{run_folder}/summary")
 
 

@@ -13,7 +13,8 @@ def plain_sql(query: Callable) -> str | None:
     The SQL reads the tables under their own names. ``{{package.name}}`` in it stands for the SQL
     of that name in a package of ``fieldlake.plans``.
     """
-    return _load(query.__module__.rpartition(".")[0], query.__name__)
+    package = query.__module__.rpartition(".")[0]
+    return _load(package, query.__name__) if package else None
 
 
 def _load(package: str, name: str) -> str | None:

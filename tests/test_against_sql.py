@@ -18,4 +18,4 @@ def test_query_copes_with_empty_tables(spark, empty_dir, name):
     if sql := plain_sql(QUERIES[name]):
         assert_matches_sql(result, empty_dir, sql, may_be_empty=True)
     else:
-        assert result.count() == (3 if name == "form_catalog_refresh" else 0)
+        assert result.count() == {"form_catalog_refresh": 3, "analyst_sql_session": 8}.get(name, 0)

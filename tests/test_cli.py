@@ -4,6 +4,7 @@ import shlex
 import pytest
 
 from fieldlake.cli import main
+from fieldlake.plans.reports.analyst_sql import EXAMPLES
 from fieldlake.session import session_settings
 from tests.support.rows import status_event, write_bucket
 
@@ -87,7 +88,7 @@ def test_a_kept_table_can_be_read(run, command, table, shown):
 
 
 def test_published_forms_feed_the_digest_and_the_catalog(spark, run, tmp_path):
-    run("clean-forms {data} --out {tmp}/bucket/site")
+    run("clean-forms {data} --time 2023-11-30T21:00 --out {tmp}/bucket/site")
     published = spark.read.parquet(f"{tmp_path}/bucket/site/clean_submissions")
     visits = published.where("form_id = 'safety'").count()
 
@@ -99,3 +100,26 @@ def test_published_forms_feed_the_digest_and_the_catalog(spark, run, tmp_path):
     spark.sql("DROP TABLE clean_form.safety")
     counted = run("sql 'SELECT count(key) FROM clean_form.safety' {data} --forms {tmp}/sql")
     assert f" {visits}|" in counted
+    assert "members" in run("sql 'TABLE clean_form.household_size' {data} --forms {tmp}/sql")
+    for statement in EXAMPLES.values():
+        for source in ("--forms {tmp}/sql", ""):
+            run(f'sql "{statement}" {{data}} {source}')
+
+
+def test_a_dated_query_takes_its_time(run):
+    assert "2023-08-20" not in run("query form_submissions_history {data} --as-of 2023-08-19T21:00")
+    assert "does not depend" in run("query top_workers {data} --as-of 2023-08-19T21:00", 1)
+
+
+def test_a_manual_file_can_be_queried(spark, run, tmp_path):
+    write_bucket(tmp_path, {"Bed nets.csv": "hhid,nets\n007,2\n"})
+    assert "ext_data.bed_nets" in run("import-files --files {tmp}/bucket --out {tmp}/manual")
+    spark.sql("DROP TABLE ext_data.bed_nets")
+    assert "007" in run("sql 'SELECT * FROM ext_data.bed_nets' {data} --manual {tmp}/manual")
+
+
+def test_reports_and_analysis_are_rebuilt_from_what_a_night_has_stored(run, tmp_path):
+    assert "site_monitoring" in run("nightly {data} --time 2023-11-20T21:00 --out {tmp}")
+    for command, product in (("report", "reports/pharmacy"), ("analyse", "analysis")):
+        run(command + " {data} --time 2023-11-21T09:00 --out {tmp}")
+        assert (tmp_path / "nights/2023-11-21" / product / "_SUCCESS").exists()
