@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Once a table is written, nothing reads the shuffle files that led to it.
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Inside ``materialize_only``, the tables that have been written on the way to its result.
+_WRITTEN: ContextVar[list[str]] = ContextVar("written")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -53,9 +57,24 @@ def materialize(rows: DataFrame) -> DataFrame:
         rows.write.parquet(own_folder, "errorifexists")
     file_system, location = locate(spark, own_folder)
     file_system.deleteOnExit(location)
+    _WRITTEN.get([]).append(own_folder)
     return spark.read.schema(rows.schema).parquet(own_folder)
 
 
+def materialize_only(build: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Materialize ``build(*arguments)``, and remove the tables that it has written on its way."""
+    own_folders = []
+    outer = _WRITTEN.set(own_folders)
+    try:
+        rows = build(*arguments)
+    finally:
+        _WRITTEN.reset(outer)
+    result = materialize(rows)
+    for own_folder in own_folders:
+        _remove_own(rows.sparkSession, own_folder)
+    return result
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new path inside the shared folder, which is removed again at the end of the block."""
@@ -63,8 +82,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield own_folder
     finally:
-        file_system, location = locate(spark, own_folder)
-        file_system.delete(location, True)
+        _remove_own(spark, own_folder)
 
 
 @contextmanager
@@ -84,3 +102,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _remove_own(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = locate(spark, own_folder)
+    file_system.delete(location, True)

@@ -9,8 +9,8 @@ from fieldlake.sources.bucket import list_objects
 from fieldlake.sources.catalog import create_schemas, register_parquet
 from fieldlake.sources.csv_files import read_csv_columns
 from fieldlake.sources.keyed_table import DELETED, KeyedTable
-from fieldlake.sources.storage import locate
-from fieldlake.sources.workspace import shared_folder, work_folder
+from fieldlake.sources.storage import list_names, locate
+from fieldlake.sources.workspace import materialize, materialize_only, shared_folder, work_folder
 from tests.support.compare import assert_rows
 from tests.support.rows import failing, write_bucket
 
@@ -159,6 +159,14 @@ def test_work_lies_in_the_shared_folder(spark):
     assert work_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_the_steps_towards_a_result_are_removed_and_its_inputs_are_not(spark):
+    given = materialize(spark.range(3))
+    before = set(list_names(spark, shared_folder(spark)))
+    result = materialize_only(lambda rows: materialize(materialize_only(materialize, rows)), given)
+    assert len(set(list_names(spark, shared_folder(spark))) - before) == 1
+    assert result.count() == given.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
