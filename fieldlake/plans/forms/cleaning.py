@@ -6,8 +6,10 @@
 - ``decimal_comma``: '12,5' becomes '12.5'.
 - ``letter_case``: a worker id or a choice is spelled as the staff list and the rules spell it.
 - ``date_format``: a date written dd/MM/yyyy is rewritten as yyyy-MM-dd.
+- ``unreadable_date``: any other date that cannot be read is blanked, since the daily digest would
+  reject its whole file.
 
-Unreadable dates and implausible answers are not guessed at: they stay, for validation and the
+Nothing is guessed at: missing dates and implausible answers are left for validation and the
 anomaly rules to report. Every change is logged with the value it replaced.
 """
 
@@ -31,7 +33,15 @@ from fieldlake.plans.submissions.versions import split_into_records, versions_at
 from fieldlake.sources.sinks import replace_parquet
 from fieldlake.sources.tables import read_tables
 
-FIXES = ("by_hand", "trimmed", "missing_code", "decimal_comma", "letter_case", "date_format")
+FIXES = (
+    "by_hand",
+    "trimmed",
+    "missing_code",
+    "decimal_comma",
+    "letter_case",
+    "date_format",
+    "unreadable_date",
+)
 
 # What workers enter for "don't know" and "not measured".
 NO_ANSWER_CODES = (*MISSING_TEXTS, "dk", "-99")
@@ -120,7 +130,7 @@ def _year_first(text: Column) -> Column:
 
 
 def _clean_date(text: Column) -> Column:
-    return F.coalesce(iso_date(_year_first(text)).cast("string"), unless_missing(F.trim(text)))
+    return iso_date(_year_first(text)).cast("string")
 
 
 def _cells(submission: Column) -> Column:
@@ -144,11 +154,14 @@ def _cells(submission: Column) -> Column:
 
 
 def _corrections(raw: Column, clean: Column) -> Column:
+    codes = [code.upper() for code in NO_ANSWER_CODES]
+
     def compare(before: Column, after: Column) -> Column:
         old, new = before["value"], after["value"]
         fix = (
             F.when(has_entry(before["repeat_no"], before["field"]), "by_hand")
-            .when(new.isNull(), "missing_code")
+            .when(new.isNull() & F.upper(F.trim(old)).isin(codes), "missing_code")
+            .when(new.isNull(), "unreadable_date")
             .when(new == F.trim(old), "trimmed")
             .when(new == _year_first(old), "date_format")
             .when(F.lower(new) == F.lower(F.trim(old)), "letter_case")

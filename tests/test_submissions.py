@@ -56,8 +56,8 @@ def test_cleaning_corrects_slips_and_logs_each(spark, tmp_path):
     person = {"extid": "p ", "answers": answers(weight_kg="12,5", safety_status="In", age="999")}
     rows = [
         submission(1, "a", todays_date="19/11/2023", wid=" w1", individuals=[person]),
-        submission(2, "b", todays_date="1970-01-01", answers=answers(visit=" v1", bednets="-99")),
-        submission(3, "sound", answers=answers(visit="V1", notes="1,250")),
+        submission(2, "b", todays_date="2023-02-30", answers=answers(visit=" v1", bednets="-99")),
+        submission(3, "sound", todays_date="1970-01-01", answers=answers(visit="V1", notes="1,250")),
     ]
     manifest = cleaning.publish_clean_forms(
         frame(spark, "submissions", rows),
@@ -74,6 +74,7 @@ def test_cleaning_corrects_slips_and_logs_each(spark, tmp_path):
             ("a/individual[1]", "extid", "trimmed", "p ", "p"),
             ("a/individual[1]", "weight_kg", "decimal_comma", "12,5", "12.5"),
             ("a/individual[1]", "safety_status", "letter_case", "In", "in"),
+            ("b", "todays_date", "unreadable_date", "2023-02-30", None),
             ("b", "visit", "letter_case", " v1", "V1"),
             ("b", "bednets", "missing_code", "-99", None),
         ],
