@@ -17,7 +17,7 @@ from fieldlake.llm.arrays import SpanHasher, bounds_of, expand, lists, run_bound
 from fieldlake.llm.corpus import balanced, ids_and_texts, map_texts, one_row_per_id, partitions_for
 from fieldlake.llm.occurrences import later_occurrences, marked, occurrences, shared_occurrences
 from fieldlake.llm.texts import Spans, Texts
-from fieldlake.sources.workspace import materialize
+from fieldlake.sources.workspace import materialize, materialize_only
 
 # The smallest difference covers, by period.
 COVERS = {
@@ -58,16 +58,19 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    period = max(period for period in COVERS if period <= max(1, window + 1 - MIN_ANCHOR_WORDS))
-    partitions = partitions_for(docs)
     docs = one_row_per_id(ids_and_texts(docs))
+    repeated = materialize_only(_repeated_windows, docs, window)
+    cut = partial(_cut, window=window, keep_layout=keep_layout)
+    return map_texts(docs.join(repeated, "doc_id", "left"), cut, _SCHEMA)
+
 
+def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
+    period = max(period for period in COVERS if period <= max(1, window + 1 - MIN_ANCHOR_WORDS))
+    partitions = partitions_for(docs)
     anchors = partial(_anchors, length=window + 1 - period, period=period)
-    anchored = docs.join(shared_occurrences(docs, anchors, partitions), "doc_id")
+    shared = materialize(shared_occurrences(docs, anchors, partitions))
     extended = partial(_windows_around_anchors, length=window, period=period)
-    repeated = materialize(later_occurrences(anchored, extended, partitions))
-    cut = partial(_cut, window=window, keep_layout=keep_layout)
-    return map_texts(docs.join(repeated, "doc_id", "left"), cut, _SCHEMA)
+    return later_occurrences(docs.join(shared, "doc_id"), extended, partitions)
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], length: int, period: int) -> Iterator[np.ndarray]:
