@@ -1,21 +1,26 @@
 """Connected groups and chains of command, as repeated joins."""
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldlake.operators import graph_tasks
 from fieldlake.operators.skew import heavy_keys, join_splitting, salted_join
 from fieldlake.sources.workspace import materialize
 
+# The task code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(graph_tasks)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` that is linked to another with its ``component``, one of its nodes.
 
     ``links`` has two columns, the ends of a link. This is randomised contraction (Bögeholz, Brand
-    and Todor, "In-database connected component analysis", 2020): every node joins whichever of
-    itself and its neighbours has the least hash, and the links are redrawn between these leaders.
-    Each pass shrinks even a long chain by a constant factor and finished components drop out, so
-    the number of passes is logarithmic. A large group converges on one leader, so every join splits
-    its heavy nodes; no node's neighbours are ever gathered in one place.
+    and Todor, "In-database connected component analysis", 2020): every node joins whichever has the
+    least hash of the nodes that one task's links connect it to, and the links are redrawn between
+    these leaders. Each pass shrinks even a long chain by a constant factor and finished components
+    drop out, so the number of passes is logarithmic. A large group converges on one leader, so
+    every join splits its heavy nodes; no node's neighbours are ever gathered in one place.
     """
     links = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     both_ways = F.inline(F.array(_link("a", "b"), _link("b", "a")))
@@ -49,12 +54,16 @@ def _link(a: str, b: str) -> Column:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    def candidate(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("priority"), F.col(node).alias("node"))
-
-    best = F.min(F.least(candidate("a"), candidate("b")))
-    return links.groupBy(F.col("a").alias("node")).agg(
-        best["node"].alias("leader"), F.count("*").alias("degree")
+    ranked = links.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    node = links.schema["a"].dataType.simpleString()
+    schema = f"node {node}, leader {node}, rank long, degree long"
+    return (
+        ranked.mapInArrow(graph_tasks.propose_leaders, schema)
+        .groupBy("node")
+        .agg(
+            F.min(F.struct("rank", "leader"))["leader"].alias("leader"),
+            F.sum("degree").alias("degree"),
+        )
     )
 
 

@@ -57,7 +57,7 @@ def test_cleaning_corrects_slips_and_logs_each(spark, tmp_path):
     rows = [
         submission(1, "a", todays_date="19/11/2023", wid=" w1", individuals=[person]),
         submission(2, "b", todays_date="2023-02-30", answers=answers(visit=" v1", bednets="-99")),
-        submission(3, "sound", todays_date="1970-01-01", answers=answers(visit="V1", notes="1,250")),
+        submission(3, "c", todays_date="1970-01-01", answers=answers(visit="V1", notes="1,250")),
     ]
     manifest = cleaning.publish_clean_forms(
         frame(spark, "submissions", rows),
