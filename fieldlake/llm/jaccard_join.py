@@ -31,7 +31,7 @@ from fieldlake.llm.occurrences import marked, occurrences, shared_occurrences
 from fieldlake.llm.texts import Texts
 from fieldlake.operators.graph import connected_components
 from fieldlake.operators.skew import salted_join
-from fieldlake.sources.workspace import materialize
+from fieldlake.sources.workspace import materialize, materialize_only
 
 # The largest set of each size band.
 _BAND_LIMITS = np.array([int(8 * 1.5**band) for band in range(64)])
@@ -82,16 +82,28 @@ def similar_groups(
     Rows that share an id are one document, the one with the greatest text. A row without an id
     links with nothing and has no component. Other columns are ignored, and no rows give no rows.
     """
-    partitions = partitions_for(docs)
-    docs = one_row_per_id(ids_and_texts(docs))
-    shared = shared_occurrences(docs, partial(_block_keys, similarity=similarity), partitions)
+    return materialize_only(_group, ids_and_texts(docs), similarity, tile_weight)
+
+
+def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The document with the least id of each of the ``similar_groups``, and those without an id."""
+    docs = one_row_per_id(docs)
+    copies = similar_groups(docs, similarity).where(F.col("doc_id") != F.col("component_id"))
+    keyed = docs.select(id_column(), F.struct("*").alias("row"))
+    return keyed.join(copies, "doc_id", "left_anti").select("row.*")
+
+
+def _group(docs: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
+    docs = one_row_per_id(docs)
+    keys = partial(_block_keys, similarity=similarity)
+    shared = materialize(shared_occurrences(docs, keys, partitions_for(docs)))
     describe = partial(_describe_sets, similarity=similarity)
     sets = materialize(map_texts(docs.join(shared, "doc_id", "left"), describe, _SET_SCHEMA))
 
     # Of equal sets, only the one with the least id goes on.
     linkable = sets.where("may_link")
     classes = materialize(linkable.groupBy(*_FINGERPRINT).agg(F.min("doc_id").alias("doc_id")))
-    neighbours = materialize(_neighbourhoods(linkable.join(classes, "doc_id", "left_semi")))
+    neighbours = materialize_only(_neighbourhoods, linkable.join(classes, "doc_id", "left_semi"))
     compared = materialize(_compare_with_pivots(neighbours, linkable, similarity))
     links = compared.where("linked").select("pivot", "doc_id")
     links = links.union(_links_past_pivots(compared, similarity, tile_weight))
@@ -110,14 +122,6 @@ def similar_groups(
     )
 
 
-def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The document with the least id of each of the ``similar_groups``, and those without an id."""
-    docs = one_row_per_id(docs)
-    copies = similar_groups(docs, similarity).where(F.col("doc_id") != F.col("component_id"))
-    keyed = docs.select(id_column(), F.struct("*").alias("row"))
-    return keyed.join(copies, "doc_id", "left_anti").select("row.*")
-
-
 class _Sketches:
     """A batch's shingle sets, each sketched for every band that a partner no smaller can be in."""
 
