@@ -26,7 +26,7 @@ from fieldlake.llm.corpus import (
 )
 from fieldlake.llm.occurrences import earlier_matches, occurrences, shared_occurrences
 from fieldlake.llm.texts import WORD_PATTERN, Texts
-from fieldlake.sources.workspace import materialize
+from fieldlake.sources.workspace import materialize, materialize_only
 
 _LINE_SCHEMA = "doc_id long, position long, hash_1 long, hash_2 long, segments array<long>"
 _PLACE = ["doc_id", "position"]
@@ -63,10 +63,14 @@ def remove_repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> Da
     A null text stays null. Rows that share an id are one document, the one with the greatest text.
     A row without an id is compared with nothing. No rows give no rows.
     """
-    partitions = partitions_for(docs)
     docs = one_row_per_id(docs)
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
+    return _rewrite(docs, materialize_only(_judge_lines, texts, bound))
 
+
+def _judge_lines(texts: DataFrame, bound: EditBound) -> DataFrame:
+    """Per document, the lines that equal no earlier one, and those of them that are ``similar``."""
+    partitions = partitions_for(texts)
     lines = map_texts(texts, partial(_describe_lines, bound=bound), _LINE_SCHEMA)
     firsts = materialize(
         lines.groupBy("hash_1", "hash_2")
@@ -75,7 +79,7 @@ def remove_repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> Da
     )
     suspects = materialize(_fetch(texts, shared_occurrences(firsts, _segment_keys, partitions)))
     similar = _similar_to_earlier(suspects, bound, partitions).withColumn("similar", F.lit(True))
-    verdicts = materialize(
+    return (
         firsts.select(*_PLACE, F.lit(False).alias("similar"))
         .union(similar)
         .groupBy("doc_id")
@@ -84,7 +88,6 @@ def remove_repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> Da
             F.collect_set(F.when(F.col("similar"), F.col("position"))).alias("similar"),
         )
     )
-    return _rewrite(docs, verdicts)
 
 
 class _Lines:
