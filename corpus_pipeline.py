@@ -14,7 +14,7 @@ from fieldlake.llm.line_dedup import remove_repeated_lines
 from fieldlake.llm.quality import keep_good_documents
 from fieldlake.llm.queries import read_corpus_table
 from fieldlake.llm.segmentation import sample_segmentations
-from fieldlake.sources.workspace import materialize
+from fieldlake.sources.workspace import materialize_only
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -70,5 +70,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written to the shared folder."""
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_only(stage, spark, docs, sf_dir)
     return docs
