@@ -15,8 +15,8 @@ from fieldlake.sources.workspace import materialize
 
 BATCH_BYTES = 2**20
 
-# The text whose hashed keys one task matches in memory.
-PARTITION_BYTES = 16 * 2**20
+# The text whose hashed keys a task matches in memory at a time.
+BUCKET_BYTES = 16 * 2**20
 
 _SUM_SLICE = 2**13
 _SUM_FAN_IN = 1_000
@@ -49,11 +49,11 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return materialize(chosen.select("row.*").union(docs.where(F.col("doc_id").isNull())))
 
 
-def partitions_for(docs: DataFrame) -> int:
-    """Enough partitions for each to get the keys of at most ``PARTITION_BYTES`` of text."""
+def buckets_for(docs: DataFrame) -> int:
+    """Enough buckets for each to get the keys of at most ``BUCKET_BYTES`` of text."""
     size = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     configured = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, math.ceil(size / PARTITION_BYTES))
+    return max(configured, math.ceil(size / BUCKET_BYTES))
 
 
 def bounded_sample(rows: DataFrame, size: int, key: str) -> DataFrame:

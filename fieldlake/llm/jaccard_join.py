@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from fieldlake.llm.arrays import SpanHasher, bounds_of, expand, lists, mix, run_bounds, sums
 from fieldlake.llm.corpus import (
     balanced,
+    buckets_for,
     id_column,
     ids_and_texts,
     map_texts,
     one_row_per_id,
-    partitions_for,
 )
 from fieldlake.llm.occurrences import marked, occurrences, shared_occurrences
 from fieldlake.llm.texts import Texts
@@ -96,7 +96,7 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
 def _group(docs: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
     docs = one_row_per_id(docs)
     keys = partial(_block_keys, similarity=similarity)
-    shared = materialize(shared_occurrences(docs, keys, partitions_for(docs)))
+    shared = materialize(shared_occurrences(docs, keys, buckets_for(docs)))
     describe = partial(_describe_sets, similarity=similarity)
     sets = materialize(map_texts(docs.join(shared, "doc_id", "left"), describe, _SET_SCHEMA))
 

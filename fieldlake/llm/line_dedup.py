@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from fieldlake.llm.arrays import SpanHasher, bounds_of, expand, lists, mix, slices_by_weight, sums
 from fieldlake.llm.corpus import (
     balanced,
+    buckets_for,
     id_column,
     ids_and_texts,
     map_texts,
     one_row_per_id,
-    partitions_for,
 )
 from fieldlake.llm.occurrences import earlier_matches, occurrences, shared_occurrences
 from fieldlake.llm.texts import WORD_PATTERN, Texts
@@ -70,15 +70,15 @@ def remove_repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> Da
 
 def _judge_lines(texts: DataFrame, bound: EditBound) -> DataFrame:
     """Per document, the lines that equal no earlier one, and those of them that are ``similar``."""
-    partitions = partitions_for(texts)
+    buckets = buckets_for(texts)
     lines = map_texts(texts, partial(_describe_lines, bound=bound), _LINE_SCHEMA)
     firsts = materialize(
         lines.groupBy("hash_1", "hash_2")
         .agg(F.min(F.struct(*_PLACE, "segments")).alias("first"))
         .select("first.*")
     )
-    suspects = materialize(_fetch(texts, shared_occurrences(firsts, _segment_keys, partitions)))
-    similar = _similar_to_earlier(suspects, bound, partitions).withColumn("similar", F.lit(True))
+    suspects = materialize(_fetch(texts, shared_occurrences(firsts, _segment_keys, buckets)))
+    similar = _similar_to_earlier(suspects, bound, buckets).withColumn("similar", F.lit(True))
     return (
         firsts.select(*_PLACE, F.lit(False).alias("similar"))
         .union(similar)
@@ -159,9 +159,9 @@ def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _similar_to_earlier(lines: DataFrame, bound: EditBound, partitions: int) -> DataFrame:
+def _similar_to_earlier(lines: DataFrame, bound: EditBound, buckets: int) -> DataFrame:
     pairs = (
-        earlier_matches(lines, partial(_variant_keys, bound=bound), partitions)
+        earlier_matches(lines, partial(_variant_keys, bound=bound), buckets)
         .join(
             lines.toDF("earlier_doc_id", "earlier_position", "earlier_text"),
             ["earlier_doc_id", "earlier_position"],

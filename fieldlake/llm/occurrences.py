@@ -1,14 +1,17 @@
 """Joining equal hashed keys across a corpus, without ever pairing all holders of a key.
 
 The deduplicating operators make several keys per line or even per word, far too many for a row
-each. They travel through Spark's shuffle packed in blocks, one per task and target partition.
-Before that, each task links the holders of a key to the earliest one that it has seen and sends on
-only that one, so a key that fills a third of the corpus costs its partition a record per block.
+each. They travel through Spark's shuffle packed in blocks, one for each bucket of keys, and a bucket
+is small enough to be matched in memory. Before that, each task links the holders of a key to the
+earliest one that it has seen and sends on only that one, so a key that fills a third of the corpus
+costs its bucket a record per block.
 
 An occurrence has a place, ``(doc_id, position)``, and places are ordered in that way.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
+from itertools import pairwise
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.llm.arrays import lists, mix, run_bounds
+from fieldlake.llm.arrays import bounds_of, lists, mix, run_bounds
+from fieldlake.llm.texts import raw_bytes
 
 # Yields, for a task's batches, arrays made by ``occurrences``.
 KeyFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
 
 _DOC_ID, _POSITION, _KEY = range(3)
-_BLOCK_SCHEMA = "target int, settled boolean, fields int, records binary"
+_BLOCK_SCHEMA = "bucket int, settled boolean, fields int, records binary"
 _RECORDS_AT_ONCE = 2**19
 
 
@@ -31,28 +35,28 @@ def occurrences(doc_ids: np.ndarray, positions: np.ndarray, *key: np.ndarray) ->
     return np.stack([doc_ids, positions, *key], dtype=np.int64, casting="unsafe")
 
 
-def later_occurrences(rows: DataFrame, keys: KeyFunction, partitions: int) -> DataFrame:
+def later_occurrences(rows: DataFrame, keys: KeyFunction, buckets: int) -> DataFrame:
     """Per ``doc_id``, the ``positions`` with a key that an earlier place has too."""
-    return _join(rows, keys, partitions, lambda later, first, _: later, ["positions"])
+    return _join(rows, keys, buckets, lambda later, first, _: later, ["positions"])
 
 
-def shared_occurrences(rows: DataFrame, keys: KeyFunction, partitions: int) -> DataFrame:
+def shared_occurrences(rows: DataFrame, keys: KeyFunction, buckets: int) -> DataFrame:
     """Per ``doc_id``, the ``positions`` with a key that any other place has too; some repeat."""
 
     def both_ends(later: np.ndarray, first: np.ndarray, repeats: np.ndarray) -> np.ndarray:
         return np.hstack([later, first[:, repeats > 0]])
 
-    return _join(rows, keys, partitions, both_ends, ["positions"])
+    return _join(rows, keys, buckets, both_ends, ["positions"])
 
 
-def earlier_matches(rows: DataFrame, keys: KeyFunction, partitions: int) -> DataFrame:
+def earlier_matches(rows: DataFrame, keys: KeyFunction, buckets: int) -> DataFrame:
     """Pairs of places: one earlier holder for each key of a place that has any."""
 
     def paired(later: np.ndarray, first: np.ndarray, repeats: np.ndarray) -> np.ndarray:
         return np.vstack([later, np.repeat(first, repeats, axis=1)])
 
     names = ["position", "earlier_doc_id", "earlier_position"]
-    found = _join(rows, keys, partitions, paired, names)
+    found = _join(rows, keys, buckets, paired, names)
     return found.select("doc_id", F.inline(F.arrays_zip(*names))).distinct()
 
 
@@ -65,19 +69,20 @@ def marked(positions: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _join(
-    rows: DataFrame, keys: KeyFunction, partitions: int, report: Callable, names: list[str]
+    rows: DataFrame, keys: KeyFunction, buckets: int, report: Callable, names: list[str]
 ) -> DataFrame:
     def settle(records: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
         later, firsts, repeats = _split(records)
         found = report(later, firsts[:_KEY], repeats)
-        return firsts, _pack(found, mix(found[_DOC_ID]), partitions, settled=True)
+        return firsts, _pack(found, mix(found[_DOC_ID]), buckets, settled=True)
 
     def match_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _gathered(keys(batches)):
             firsts, found = settle(records)
             yield found
-            yield _pack(firsts, firsts[_KEY], partitions, settled=False)
+            yield _pack(firsts, firsts[_KEY], buckets, settled=False)
 
+    # Spark streams a group to a function only if it is annotated with ``typing.Iterator``.
     def match_across_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = []
         for batch in batches:
@@ -101,10 +106,10 @@ def _join(
         # A task that is run again must make the same blocks, in whatever order its rows arrive.
         .sortWithinPartitions(*[name for name in ("doc_id", "position") if name in rows.columns])
         .mapInArrow(match_within_task, _BLOCK_SCHEMA)
-        .repartitionById(partitions, "target")
-        .mapInArrow(match_across_tasks, _BLOCK_SCHEMA)
-        .repartitionById(partitions, "target")
-        .mapInArrow(list_per_document, schema)
+        .groupBy("bucket")
+        .applyInArrow(match_across_tasks, _BLOCK_SCHEMA)
+        .groupBy("bucket")
+        .applyInArrow(list_per_document, schema)
     )
 
 
@@ -141,27 +146,33 @@ def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.hstack(waiting)
 
 
-def _pack(
-    records: np.ndarray, hashes: np.ndarray, partitions: int, settled: bool
-) -> pa.RecordBatch:
-    """A block per target. Like bytes of the numbers lie together, where they compress well."""
-    targets = (hashes.view(np.uint64) % partitions).astype(np.min_scalar_type(partitions))
-    order = np.argsort(targets, kind="stable")
-    targets, fields = targets[order], len(records)
-    planes = records.take(order, axis=1).view(np.uint8).reshape(fields, -1, 8).swapaxes(1, 2)
-    bounds = run_bounds(targets)
-    blocks = [planes[..., start:stop].tobytes() for start, stop in zip(bounds, bounds[1:])]
+def _pack(records: np.ndarray, hashes: np.ndarray, buckets: int, settled: bool) -> pa.RecordBatch:
+    """A block per bucket. Like bytes of the numbers lie together, where they compress well."""
+    bucket = (hashes.view(np.uint64) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    bounds, fields = run_bounds(bucket[order]), len(records)
+    by_size = np.argsort(np.diff(bounds), kind="stable")
+    starts, sizes = bounds[by_size], np.diff(bounds)[by_size]
+    data = [b""]
+    for first, end in pairwise(run_bounds(sizes)):
+        alike = records.take(order[starts[first:end, None] + np.arange(sizes[first])], axis=1)
+        data.append(alike[..., None].view(np.uint8).transpose(1, 0, 3, 2).tobytes())
+    buffers = [None, pa.py_buffer(bounds_of(8 * fields * sizes)), pa.py_buffer(b"".join(data))]
+    blocks = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
     return pa.record_batch(
         {
-            "target": targets[bounds[:-1]].astype(np.int32),
+            "bucket": bucket[order[starts]].astype(np.int32),
             "settled": np.full(len(blocks), settled),
             "fields": np.full(len(blocks), fields, np.int32),
-            "records": pa.array(blocks, pa.binary()),
+            "records": blocks.cast(pa.binary()),
         }
     )
 
 
 def _unpack(blocks: pa.RecordBatch) -> Iterator[np.ndarray]:
-    for fields, block in zip(blocks["fields"].to_pylist(), blocks["records"]):
-        planes = np.frombuffer(block.as_buffer(), np.uint8).reshape(fields, 8, -1)
-        yield planes.swapaxes(1, 2).copy().view(np.int64).reshape(fields, -1)
+    by_size = pc.sort_indices(pc.binary_length(blocks["records"]))
+    data, bounds = raw_bytes(blocks["records"].take(by_size))
+    for first, end in pairwise(run_bounds(np.diff(bounds))):
+        fields = blocks["fields"][0].as_py()
+        alike = data[bounds[first] : bounds[end]].reshape(end - first, fields, 8, -1)
+        yield alike.transpose(1, 0, 3, 2).copy().view(np.int64).reshape(fields, -1)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from fieldlake.llm.arrays import SpanHasher, bounds_of, expand, lists, run_bounds, sums
-from fieldlake.llm.corpus import balanced, ids_and_texts, map_texts, one_row_per_id, partitions_for
+from fieldlake.llm.corpus import balanced, buckets_for, ids_and_texts, map_texts, one_row_per_id
 from fieldlake.llm.occurrences import later_occurrences, marked, occurrences, shared_occurrences
 from fieldlake.llm.texts import Spans, Texts
 from fieldlake.sources.workspace import materialize, materialize_only
@@ -66,11 +66,11 @@ def remove_repeated_passages(
 
 def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     period = max(period for period in COVERS if period <= max(1, window + 1 - MIN_ANCHOR_WORDS))
-    partitions = partitions_for(docs)
+    buckets = buckets_for(docs)
     anchors = partial(_anchors, length=window + 1 - period, period=period)
-    shared = materialize(shared_occurrences(docs, anchors, partitions))
+    shared = materialize(shared_occurrences(docs, anchors, buckets))
     extended = partial(_windows_around_anchors, length=window, period=period)
-    return later_occurrences(docs.join(shared, "doc_id"), extended, partitions)
+    return later_occurrences(docs.join(shared, "doc_id"), extended, buckets)
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], length: int, period: int) -> Iterator[np.ndarray]:
