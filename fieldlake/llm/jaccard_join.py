@@ -199,7 +199,7 @@ def _describe_sets(batch: pa.RecordBatch, similarity: Similarity) -> dict:
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
     """Rows of ``pivot`` and ``doc_id``. Two sets that link have a pivot in common, or one is it.
 
-    Each set chooses its rarest blocks, and the sets that chose a block gather round the most
+    Each set chooses its rarest blocks, and the sets that chose a block gather around the most
     typical of them, the one whose rarest blocks are the least rare.
     """
     blocks = materialize(sets.select("doc_id", F.inline("sketches"))).select(

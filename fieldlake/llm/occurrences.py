@@ -1,17 +1,16 @@
 """Joining equal hashed keys across a corpus, without ever pairing all holders of a key.
 
 The deduplicating operators make several keys per line or even per word, far too many for a row
-each. They travel through Spark's shuffle packed in blocks, one for each bucket of keys, and a bucket
-is small enough to be matched in memory. Before that, each task links the holders of a key to the
+each. They travel through Spark's shuffle packed in blocks, one per bucket of keys, and a bucket is
+small enough to be matched in memory. Before that, each task links the holders of a key to the
 earliest one that it has seen and sends on only that one, so a key that fills a third of the corpus
 costs its bucket a record per block.
 
 An occurrence has a place, ``(doc_id, position)``, and places are ordered in that way.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -82,7 +81,6 @@ def _join(
             yield found
             yield _pack(firsts, firsts[_KEY], buckets, settled=False)
 
-    # Spark streams a group to a function only if it is annotated with ``typing.Iterator``.
     def match_across_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = []
         for batch in batches:
