@@ -6,6 +6,7 @@ A query is Spark SQL, as one text or as a list of lines.
 
 import json
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import reduce
 from importlib import resources
@@ -80,15 +81,16 @@ def read_catalog(spark: SparkSession, path: str | None = None) -> list[NamedQuer
 def run_catalog(spark: SparkSession, entries: Sequence[NamedQuery], output_root: str) -> None:
     """Export the entries in order, and raise ``ExportFailed`` at the first that fails.
 
-    A result is staged in full before its prefix is touched. So a query that fails, even while it
-    runs, leaves its earlier export in place, and a query may read its own earlier export.
+    A result is staged in full before an earlier export is touched. So a query that fails, even
+    while it runs, leaves that export in place, and a query may read its own earlier export.
     """
     for index, entry in enumerate(entries):
         try:
             # As a subquery, an entry cannot be a statement that changes tables.
             rows = spark.sql(f"SELECT * FROM (\n{entry.query.strip().rstrip(';')}\n)")
-            with staged(rows) as complete:
-                replace_parquet(complete, entry.path(output_root))
+            path = entry.path(output_root)
+            with staged(rows) if storage.exists(spark, path) else nullcontext(rows) as result:
+                replace_parquet(result, path)
         except Exception as error:
             raise ExportFailed(entry, entries[:index], reason_of(error)) from error
 

@@ -45,7 +45,7 @@ def load_table(spark, tmp_path_factory):
         ],
         anomaly_rules=table(
             "anomalies_id form_id question rule_kind high",
-            ("round", "safety", "visit", "required"),
+            ("named", "safety", "visit", "required"),
             ("home", "safety", "hhid", "required"),
             ("kg", PEOPLE, "weight_kg", "range", 200),
         ),
@@ -95,7 +95,7 @@ def test_findings_are_resolved_and_reopened_as_corrections_come(spark, load_tabl
         follow_up.states().drop("form_id", "resolution_id", "instance_key"),
         [
             ("visit/individual[1]", "kg", "W2", FIRST, THIRD, SECOND, "reopened", True),
-            ("undated", "round", "W1", SECOND, SECOND, THIRD, "resolved", False),
+            ("undated", "named", "W1", SECOND, SECOND, THIRD, "resolved", False),
         ],
     )
     assert [path.name for path in tmp_path.glob("sheets/sheet=*")] == [f"sheet=form-{PEOPLE}"]
