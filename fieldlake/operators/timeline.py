@@ -1,6 +1,7 @@
 """Matching rows by time within a key, without pairing them.
 
-Both operations put the two sides on one timeline per key and scan it once, hour by hour.
+Both operations put the two sides on one timeline per key and scan it once. The timeline is cut
+into ranges of equal size, so even a key whose rows all share one instant is spread over many tasks.
 """
 
 from collections.abc import Sequence
@@ -8,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.dates import MICROS_PER_SECOND, epoch_hour, epoch_micros, micros_between
+from fieldlake.functions.dates import MICROS_PER_SECOND, epoch_micros, micros_between
 from fieldlake.operators.ordered import last_known, running_sum, scan_in_order
 
 # From a second to more than the ten thousand years that timestamps span.
@@ -37,12 +38,12 @@ def as_of_join(
             allowMissingColumns=True,
         )
         .withColumn("_place", epoch_micros(F.col("_time")) * direction)
+        .withColumn("_tie", F.xxhash64(*probes.columns))
     )
     scanned = scan_in_order(
         timeline,
         keys,
-        ["_place", "_is_probe"],
-        block=epoch_hour(F.col("_time")) * direction,
+        ["_place", "_is_probe", "_tie"],
         **{event_time: last_known(F.when(~F.col("_is_probe"), F.col("_time")))},
     )
     return scanned.where("_is_probe").select(*probes.columns, event_time)
@@ -87,8 +88,7 @@ def _overlaps_by_sweep(probes: DataFrame, spans: DataFrame, key: str, probe_id:
     swept = scan_in_order(
         timeline,
         [key],
-        ["_time", "_turn"],
-        block=epoch_hour(F.col("_time")),
+        ["_time", "_turn", probe_id],
         _begun=running_sum(F.col("_begins")),
         _over=running_sum(F.col("_ends")),
     )

@@ -18,8 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Once a table is written, nothing reads the shuffle files that led to it.
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# Inside ``materialize_only``, the tables that have been written on the way to its result.
-_WRITTEN: ContextVar[list[str]] = ContextVar("written")
+# What has been written within the innermost block of ``temporary_tables``.
+_WRITTEN: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("written")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,22 +57,30 @@ def materialize(rows: DataFrame) -> DataFrame:
         rows.write.parquet(own_folder, "errorifexists")
     file_system, location = locate(spark, own_folder)
     file_system.deleteOnExit(location)
-    _WRITTEN.get([]).append(own_folder)
+    _WRITTEN.get([]).append((spark, own_folder))
     return spark.read.schema(rows.schema).parquet(own_folder)
 
 
 def materialize_only(build: Callable[..., DataFrame], *arguments) -> DataFrame:
     """Materialize ``build(*arguments)``, and remove the tables that it has written on its way."""
-    own_folders = []
-    outer = _WRITTEN.set(own_folders)
+    with temporary_tables():
+        result = materialize(build(*arguments))
+        kept = _WRITTEN.get().pop()
+    _WRITTEN.get([]).append(kept)
+    return result
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove at the end of a block what ``materialize`` has written within it."""
+    written = []
+    outer = _WRITTEN.set(written)
     try:
-        rows = build(*arguments)
+        yield
     finally:
         _WRITTEN.reset(outer)
-    result = materialize(rows)
-    for own_folder in own_folders:
-        _remove_own(rows.sparkSession, own_folder)
-    return result
+        for spark, own_folder in written:
+            _remove_own(spark, own_folder)
 
 
 @contextmanager
@@ -107,3 +115,4 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def _remove_own(spark: SparkSession, own_folder: str) -> None:
     file_system, location = locate(spark, own_folder)
     file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)

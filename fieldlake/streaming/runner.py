@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldlake.session import session_settings
 from fieldlake.sources.keyed_table import KeyedTable
 from fieldlake.sources.tables import SCHEMAS
-from fieldlake.sources.workspace import cached
+from fieldlake.sources.workspace import cached, temporary_tables
 
 # Spark would write timestamps to JSON with milliseconds only.
 JSON_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -73,7 +73,7 @@ def start_stream(
     def handle(batch: DataFrame, batch_no: int) -> None:
         # Spark saves its state only as the batch is computed. Doing that here, in full and once,
         # leaves ``store`` free to read the rows several times or not at all.
-        with cached(batch):
+        with cached(batch), temporary_tables():
             store(batch, batch_no)
 
     spark = updates.sparkSession

@@ -8,6 +8,7 @@ import pytest
 from fieldlake.errors import InvalidInput
 from fieldlake.plans.forms import digest, queries
 from fieldlake.plans.forms.catalog import refresh_form_tables
+from fieldlake.plans.forms.files import find_form_files
 from fieldlake.plans.forms.manual_files import import_manual_files
 from fieldlake.sources.bucket import list_objects, read_csv_objects
 from tests.support.compare import assert_rows
@@ -176,3 +177,10 @@ def test_manual_files_become_tables_and_faulty_ones_are_reported(spark, tmp_path
     [lot] = spark.table("ext_data.drug_lots_new").collect()
     assert lot.asDict() == {"batch": " b "}
     assert_rows(spark.table("ext_data.kept"), [("1",)])
+
+
+def test_which_keys_name_form_files(spark):
+    found = {"s/clean-form/a/a.csv": "a", "s/clean-form-old/b.csv.bak": "b.csv"}
+    others = ["s/raw-form/a/a.csv", "s/clean-form/a/a-repeat_x.csv", "s/clean-form/a.CSV", "a.csv"]
+    files = frame(spark, "form_files", [{"object_key": key} for key in [*found, *others]])
+    assert_rows(find_form_files(files), [(key, "s", form) for key, form in found.items()])
