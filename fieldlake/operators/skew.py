@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 HEAVY_SHARE = 1e-4
 
 # Splitting a key into still smaller parts would gain nothing.
-ROWS_PER_SALT = 1_000
+ROWS_PER_SALT = 250
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
