@@ -82,13 +82,18 @@ def _join(
             yield _pack(firsts, firsts[_KEY], buckets, settled=False)
 
     def match_across_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = []
-        for batch in batches:
-            yield batch.filter(batch["settled"])
-            for records in _gathered(_unpack(batch.filter(pc.invert(batch["settled"])))):
-                firsts, found = settle(np.hstack([*known, records]))
-                known = [firsts]
-                yield found
+        settled, known = [], []
+
+        def unsettled() -> Iterator[np.ndarray]:
+            for batch in batches:
+                settled.append(batch.filter(batch["settled"]))
+                yield from _unpack(batch.filter(pc.invert(batch["settled"])))
+
+        for records in _gathered(unsettled()):
+            firsts, found = settle(np.hstack([*known, records]))
+            known = [firsts]
+            yield found
+        yield from settled
 
     def list_per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if blocks := [records for batch in batches for records in _unpack(batch)]:
