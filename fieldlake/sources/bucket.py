@@ -44,9 +44,9 @@ def read_bucket(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
         .where(~F.col("object_key").rlike(_DATASET_MARKER))
         .withColumns({"stored_as": F.col("object_key"), **as_one_file})
         .where(wanted)
-        .withColumn("object_key", F.col("stored_as"))
+        .select(F.col("stored_as").alias("object_key"), "size")
     )
-    return read_csv_objects(objects, root).withColumns(as_one_file)
+    return read_csv_objects(materialize(objects), root).withColumns(as_one_file)
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
@@ -62,13 +62,12 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_csv_objects(objects: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The ``object_key`` and text ``body`` of listed CSV files.
+    """The ``object_key`` and text ``body`` of listed CSV files. The list is read several times.
 
     A file above ``piece_bytes`` gives several rows. Each is a CSV text of its own that repeats the
     header, and every record is in exactly one of them.
     """
     root = qualified(objects.sparkSession, root)
-    objects = materialize(objects.select("object_key", "size"))
     files, total_bytes, largest = objects.agg(
         F.count("*"), F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))
     ).first()

@@ -161,11 +161,12 @@ class KeyedTable:
         return sorted(int(number) for number in numbers if number.isdecimal())
 
     def _describe(self, version: int | None = None) -> dict:
-        version = self.latest_version() if version is None else version
+        if version is None and (version := self.latest_version()) is None:
+            raise InvalidInput(f"{self.path} holds no table")
         if version in self._own_versions:
             return self._own_versions[version]
         if not storage.exists(self.spark, self._version_file(version)):
-            raise InvalidInput(f"{self.path} has no complete version {version or ''}".rstrip())
+            raise InvalidInput(f"{self.path} has no complete version {version}")
         return json.loads(storage.read_text(self.spark, self._version_file(version)))
 
     def _is_complete(self, folder: str) -> bool:
