@@ -41,6 +41,7 @@ TILE_WEIGHT = 2**18
 _MEMBER_WEIGHT = 256
 
 _FINGERPRINT = ["hash_1", "hash_2"]
+_LINK = pa.struct({"a": pa.int64(), "b": pa.int64(), "jaccard": pa.float64()})
 _SET_SCHEMA = """
     doc_id long, n_shingles long, hash_1 long, hash_2 long, may_link boolean, shingles array<long>,
     sketches array<struct<band: long, spare: long, blocks: array<long>>>
@@ -85,6 +86,18 @@ def similar_groups(
     return materialize_only(_group, ids_and_texts(docs), similarity, tile_weight)
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_weight: int = TILE_WEIGHT
+) -> DataFrame:
+    """Every link, as ``doc_id``, the greater ``other_id`` and their ``jaccard`` similarity.
+
+    Of documents with equal sets, the least is paired with each of the others and stands for them in
+    all further pairs. Odd rows are treated as in ``similar_groups``, which is much cheaper where
+    many different texts all link with one another.
+    """
+    return materialize_only(_pair, ids_and_texts(docs), similarity, tile_weight)
+
+
 def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the least id of each of the ``similar_groups``, and those without an id."""
     docs = one_row_per_id(docs)
@@ -93,7 +106,8 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
     return keyed.join(copies, "doc_id", "left_anti").select("row.*")
 
 
-def _group(docs: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
+def _compare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All sets, the classes of equal ones that may link, and these compared with their pivots."""
     docs = one_row_per_id(docs)
     keys = partial(_block_keys, similarity=similarity)
     shared = materialize(shared_occurrences(docs, keys, buckets_for(docs)))
@@ -104,17 +118,28 @@ def _group(docs: DataFrame, similarity: Similarity, tile_weight: int) -> DataFra
     linkable = sets.where("may_link")
     classes = materialize(linkable.groupBy(*_FINGERPRINT).agg(F.min("doc_id").alias("doc_id")))
     neighbours = materialize_only(_neighbourhoods, linkable.join(classes, "doc_id", "left_semi"))
-    compared = materialize(_compare_with_pivots(neighbours, linkable, similarity))
-    links = compared.where("linked").select("pivot", "doc_id")
-    links = links.union(_links_past_pivots(compared, similarity, tile_weight))
+    return sets, classes, materialize(_compare_with_pivots(neighbours, linkable, similarity))
 
+
+def _pair(docs: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
+    sets, classes, compared = _compare(docs, similarity)
+    members = sets.where("may_link").select(F.col("doc_id").alias("other_id"), *_FINGERPRINT)
+    copies = salted_join(members, classes, _FINGERPRINT, ["other_id"]).where("doc_id < other_id")
+    ends = F.least("a", "b").alias("doc_id"), F.greatest("a", "b").alias("other_id")
+    links = _links(compared, similarity, tile_weight, spanning=False).select(*ends, "jaccard")
+    return links.distinct().union(copies.select("doc_id", "other_id", F.lit(1.0)))
+
+
+def _group(docs: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
+    sets, classes, compared = _compare(docs, similarity)
+    links = _links(compared, similarity, tile_weight, spanning=True).drop("jaccard")
     components = connected_components(links).toDF("doc_id", "component")
     least = components.groupBy("component").agg(F.min("doc_id").alias("least"))
     components = salted_join(components, least, ["component"], ["doc_id"])
     classes = classes.join(components, "doc_id", "left").select(
         *_FINGERPRINT, F.coalesce("least", "doc_id").alias("component_id")
     )
-    members = linkable.select("doc_id", "n_shingles", *_FINGERPRINT)
+    members = sets.where("may_link").select("doc_id", "n_shingles", *_FINGERPRINT)
     return (
         salted_join(members, classes, _FINGERPRINT, ["doc_id"])
         .select("doc_id", "n_shingles", "component_id")
@@ -244,17 +269,26 @@ def _compare_with_pivots(
             "difference",
             (gap + _MEMBER_WEIGHT).alias("weight"),
             similarity.links(size + F.size("theirs"), gap).alias("linked"),
+            _jaccard(size + F.size("theirs"), gap).alias("jaccard"),
         )
     )
 
 
-def _links_past_pivots(compared: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
-    """Enough links to connect the sets that miss their pivot with all that they do link to.
+def _jaccard(both_sizes, difference):
+    return (both_sizes - difference) / (both_sizes + difference)
+
+
+def _links(
+    compared: DataFrame, similarity: Similarity, tile_weight: int, spanning: bool
+) -> DataFrame:
+    """The links within the neighbourhoods, or with ``spanning`` enough to connect the same sets.
 
-    Those that link to the pivot need no comparing with one another, so a crowd of near copies costs
-    one comparison each. The members of a neighbourhood are dealt into slices of bounded weight,
-    the unlinked first, and a task compares one slice of unlinked members with one other slice.
+    For that, sets that link to the pivot need no comparing with one another, so a crowd of near
+    copies costs one comparison each. The members of a neighbourhood are dealt into slices of
+    bounded weight, the unlinked first, and a task compares one such slice with one other slice.
     """
+    to_pivots = compared.where("linked").select("pivot", "doc_id", "jaccard")
+    compared = compared.withColumn("linked", F.col("linked") & F.lit(spanning))
 
     def slices(linked: bool) -> Column:
         weight = F.sum(F.when(F.col("linked") == linked, F.col("weight")).otherwise(0))
@@ -270,7 +304,7 @@ def _links_past_pivots(compared: DataFrame, similarity: Similarity, tile_weight:
     others = F.sequence(F.lit(0), F.when(F.col("linked"), far).otherwise(far + near) - 1)
 
     def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, similarity)
+        return _link_tile(tile, similarity, spanning)
 
     return (
         salted_join(compared, unsettled, ["pivot"], ["doc_id"], fact_counts="members")
@@ -278,12 +312,13 @@ def _links_past_pivots(compared: DataFrame, similarity: Similarity, tile_weight:
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
         .select("pivot", "low", "high", "slice", "doc_id", "size", "difference", "linked")
         .groupBy("pivot", "low", "high")
-        .applyInArrow(link, "a long, b long")
+        .applyInArrow(link, "a long, b long, jaccard double")
+        .union(to_pivots)
     )
 
 
-def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """A spanning forest of the links between a tile's two slices.
+def _link_tile(tile: pa.Table, similarity: Similarity, spanning: bool) -> pa.Table:
+    """The links between a tile's two slices, or a spanning forest of them.
 
     Two sets differ exactly as their differences from the pivot do, so only these are sketched, now
     with single bits as blocks, and only pairs within the Hamming bound are verified.
@@ -306,8 +341,11 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         while len(others):
             other, others = others[0], others[1:]
             gap = len(np.setxor1d(differences[one], differences[other], assume_unique=True))
-            if similarity.links(sizes[one] + sizes[other], gap):
-                links.append((doc_ids[one], doc_ids[other]))
+            both_sizes = sizes[one] + sizes[other]
+            if not similarity.links(both_sizes, gap):
+                continue
+            links.append((doc_ids[one], doc_ids[other], _jaccard(both_sizes, gap)))
+            if spanning:
                 groups[groups == groups[other]] = groups[one]
                 others = others[groups[others] != groups[one]]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+    return pa.Table.from_struct_array(pa.array(links, _LINK))

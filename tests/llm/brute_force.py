@@ -19,26 +19,38 @@ def base_counts(text: str | None) -> tuple[int, ...]:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def shingles_of(text: str | None, length: int) -> frozenset[bytes]:
+    words = (text or "").encode().lower().split()
+    starts = range(max(len(words) - length, 0) + 1) if words else []
+    return frozenset(b" ".join(words[at : at + length]) for at in starts)
+
+
+def jaccard_links(sets: dict, threshold: str) -> list[tuple[int, int, float]]:
+    holders, links = defaultdict(list), []
+    shared_part, whole = Fraction(threshold).as_integer_ratio()
+    for doc_id, own in sorted(sets.items()):
+        for other, shared in Counter(one for shingle in own for one in holders[shingle]).items():
+            union = len(own) + len(sets[other]) - shared
+            if shared * whole >= shared_part * union:
+                links.append((other, doc_id, shared / union))
+        for shingle in own:
+            holders[shingle].append(doc_id)
+    return links
+
+
 def jaccard_groups(texts: dict, length: int, threshold: str) -> dict[int, tuple[int, int]]:
     """By id: the number of shingles, and the least id that links lead to."""
-    sets, holders, leader = {}, defaultdict(list), {doc_id: doc_id for doc_id in texts}
-    shared_part, whole = Fraction(threshold).as_integer_ratio()
+    sets = {doc_id: shingles_of(text, length) for doc_id, text in texts.items()}
+    leader = {doc_id: doc_id for doc_id in texts}
 
     def find(doc_id: int) -> int:
         while leader[doc_id] != doc_id:
             doc_id = leader[doc_id]
         return doc_id
 
-    for doc_id, text in texts.items():
-        words = (text or "").encode().lower().split()
-        starts = range(max(len(words) - length, 0) + 1) if words else []
-        sets[doc_id] = own = {b" ".join(words[at : at + length]) for at in starts}
-        for other, shared in Counter(one for shingle in own for one in holders[shingle]).items():
-            if shared * whole >= shared_part * (len(own) + len(sets[other]) - shared):
-                low, high = sorted([find(doc_id), find(other)])
-                leader[high] = low
-        for shingle in own:
-            holders[shingle].append(doc_id)
+    for one, other, _ in jaccard_links(sets, threshold):
+        low, high = sorted([find(one), find(other)])
+        leader[high] = low
     return {doc_id: (len(own), find(doc_id)) for doc_id, own in sets.items()}
 
 

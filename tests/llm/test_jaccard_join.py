@@ -1,8 +1,8 @@
 import pytest
 
 from fieldlake.llm import queries
-from fieldlake.llm.jaccard_join import Similarity, similar_groups
-from tests.llm.brute_force import jaccard_groups
+from fieldlake.llm.jaccard_join import Similarity, similar_groups, similar_pairs
+from tests.llm.brute_force import jaccard_groups, jaccard_links, shingles_of
 from tests.llm.support import ODD_TEXTS, Writer, documents, stored
 from tests.support.compare import assert_rows
 
@@ -12,7 +12,7 @@ def expected_rows(texts: dict, words: int, threshold: str) -> list[tuple]:
 
 
 @pytest.mark.parametrize("words, threshold", [(4, "0.85"), (5, "0.8"), (1, "0.5"), (2, "1")])
-def test_groups_equal_those_from_comparing_all_pairs(spark, words, threshold):
+def test_groups_and_links_equal_those_from_comparing_all_pairs(spark, words, threshold):
     writer = Writer(words)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "Ä", "ä"]
     for length in (6, 15, 43, 62, 95, 140):
@@ -29,6 +29,14 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, words, threshold):
     found = similar_groups(documents(spark, texts), similarity, tile_weight=1_500)
     assert_rows(found, expected_rows(texts, words, threshold))
 
+    sets = {doc_id: shingles_of(text, words) for doc_id, text in texts.items()}
+    links = jaccard_links(sets, threshold)
+    copies = {other for _, other, jaccard in links if jaccard == 1}
+    assert_rows(
+        similar_pairs(documents(spark, texts), similarity, tile_weight=1_500),
+        [(a, b, j) for a, b, j in links if a not in copies and (j == 1 or b not in copies)],
+    )
+
 
 def test_sets_exactly_at_the_threshold_link_across_size_bands(spark):
     texts = []
