@@ -50,10 +50,10 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def buckets_for(docs: DataFrame) -> int:
-    """Enough buckets for each to get the keys of at most ``BUCKET_BYTES`` of text."""
+    """Equally many buckets per partition, each for the keys of at most ``BUCKET_BYTES`` of text."""
     size = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    configured = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, math.ceil(size / BUCKET_BYTES))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return partitions * (size // (partitions * BUCKET_BYTES) + 1)
 
 
 def bounded_sample(rows: DataFrame, size: int, key: str) -> DataFrame:

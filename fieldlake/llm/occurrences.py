@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fieldlake.llm.arrays import bounds_of, lists, mix, run_bounds
@@ -104,16 +104,18 @@ def _join(
             yield pa.record_batch(columns, ["doc_id", *names])
 
     schema = ", ".join(["doc_id long", *[f"{name} array<long>" for name in names]])
-    return (
-        rows.where(F.col("doc_id").isNotNull())
-        # A task that is run again must make the same blocks, in whatever order its rows arrive.
-        .sortWithinPartitions(*[name for name in ("doc_id", "position") if name in rows.columns])
-        .mapInArrow(match_within_task, _BLOCK_SCHEMA)
-        .groupBy("bucket")
-        .applyInArrow(match_across_tasks, _BLOCK_SCHEMA)
-        .groupBy("bucket")
-        .applyInArrow(list_per_document, schema)
-    )
+    # A task that is run again must make the same blocks, in whatever order its rows arrive.
+    place = [name for name in ("doc_id", "position") if name in rows.columns]
+    rows = rows.where(F.col("doc_id").isNotNull()).sortWithinPartitions(*place)
+    by_key = _by_bucket(rows.mapInArrow(match_within_task, _BLOCK_SCHEMA))
+    by_document = _by_bucket(by_key.applyInArrow(match_across_tasks, _BLOCK_SCHEMA))
+    return by_document.applyInArrow(list_per_document, schema)
+
+
+def _by_bucket(blocks: DataFrame) -> GroupedData:
+    """Buckets are dealt to partitions in turn; hashing so few would load these unevenly."""
+    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocks.repartitionById(partitions, "bucket").groupBy("bucket")
 
 
 def _split(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
