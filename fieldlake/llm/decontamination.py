@@ -7,6 +7,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from fieldlake.llm.latent import (
     Passages,
     TermSpace,
     inverse_frequencies,
-    latent_basis,
+    latent_bases,
 )
 from fieldlake.sources.workspace import materialize
 
@@ -50,7 +51,8 @@ class LeakRules:
     quoted for ``quoted_words`` words in a row.
 
     The benchmark is searched for in blocks of about ``block_words`` words, each with its own latent
-    space and its own two passes over the corpus. Larger blocks need a rank larger in proportion.
+    space. Larger blocks need a rank larger in proportion. The corpus is read twice for every
+    ``blocks_at_once`` blocks, and a task holds at most 40 MB for each of them at these settings.
     """
 
     rank: int = 128
@@ -60,6 +62,11 @@ class LeakRules:
     closing_words: int = 4
     quoted_words: int = 13
     block_words: int = 12_000
+    blocks_at_once: int = 8
+
+    def __post_init__(self):
+        if min(self.rank, self.closing_words, self.quoted_words, self.blocks_at_once) < 1:
+            raise ValueError(f"not usable rules: {self}")
 
 
 def find_benchmark_items(
@@ -77,18 +84,11 @@ def find_benchmark_items(
     """
     texts, schema = ids_and_texts(docs), from_arrow_schema(_MATCH)
     idf, found = inverse_frequencies(texts.select("text")), []
-    for block in _blocks(benchmark, rules.block_words):
-        queries = Passages(pa.array([item.text for item in block]))
-        if not len(queries):
-            continue
-        space = TermSpace(queries, idf)
-        basis = latent_basis(texts.select("text"), queries, space, rules.rank)
-        search = partial(
-            _search,
-            index=LatentIndex(queries, space, basis),
-            targets=_targets(block, queries, rules),
-            min_cosine=rules.min_cosine,
-        )
+    blocks = _query_blocks(benchmark, idf, rules)
+    while group := list(islice(blocks, rules.blocks_at_once)):
+        spaces, targets = zip(*group)
+        indexes = map(LatentIndex, spaces, latent_bases(texts.select("text"), spaces, rules.rank))
+        search = partial(_search, blocks=list(zip(indexes, targets)), min_cosine=rules.min_cosine)
         found.append(materialize(map_texts(texts, search, schema)))
     return reduce(DataFrame.union, found or [docs.sparkSession.createDataFrame([], schema)])
 
@@ -186,11 +186,14 @@ class _Item:
         return overlap, start, end
 
 
+_Targets = list[tuple[_Item, int]]
+
+
 def _runs(words: list[int], length: int) -> Iterator[tuple[int, ...]]:
     return zip(*(words[skipped:] for skipped in range(length)))
 
 
-def _targets(block: list[Row], queries: Passages, rules: LeakRules) -> list[tuple[_Item, int]]:
+def _targets(block: list[Row], queries: Passages, rules: LeakRules) -> _Targets:
     """For each query passage, its item and the number of the item's words before it."""
 
     def words_of(passages: Passages) -> list[list[int]]:
@@ -204,15 +207,27 @@ def _targets(block: list[Row], queries: Passages, rules: LeakRules) -> list[tupl
     return [(items[row], offset) for row, offset in zip(queries.row, queries.offset.tolist())]
 
 
+def _query_blocks(
+    benchmark: DataFrame, idf: np.ndarray, rules: LeakRules
+) -> Iterator[tuple[TermSpace, _Targets]]:
+    for block in _blocks(benchmark, rules.block_words):
+        queries = Passages(pa.array([item.text for item in block]))
+        if len(queries):
+            yield TermSpace(queries, idf), _targets(block, queries, rules)
+
+
 def _search(
-    batch: pa.RecordBatch, index: LatentIndex, targets: list[tuple[_Item, int]], min_cosine: float
+    batch: pa.RecordBatch, blocks: list[tuple[LatentIndex, _Targets]], min_cosine: float
 ) -> dict:
     passages = Passages(batch["text"], stride=PASSAGE_WORDS // 2)
     words, doc_ids, best = passages.words, batch["doc_id"].to_pylist(), {}
-    candidates = zip(*index.search(passages, min_cosine))
-    for passage, query, cosine in sorted(candidates, key=lambda candidate: -candidate[2]):
-        (item, words_before), row = targets[query], passages.row[passage]
-        margin = PASSAGE_WORDS + item.length // 2
+    candidates = [
+        (cosine, passage, *targets[query])
+        for index, targets in blocks
+        for passage, query, cosine in zip(*index.search(passages, min_cosine))
+    ]
+    for cosine, passage, item, words_before in sorted(candidates, key=lambda found: -found[0]):
+        row, margin = passages.row[passage], PASSAGE_WORDS + item.length // 2
         expected = words.bounds[row] + passages.offset[passage] - words_before
         first = max(expected - margin, words.bounds[row])
         last = min(expected + item.length + margin, words.bounds[row + 1])

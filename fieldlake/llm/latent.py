@@ -1,5 +1,6 @@
 """TF-IDF passages, and their latent space by a randomised SVD that Spark sums over the corpus."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -96,6 +97,7 @@ class TermSpace:
     """TF-IDF vectors of length 1, cut down to the terms of the queries.
 
     No other term adds to a cosine with a query, so the queries bound the size of every matrix.
+    ``queries`` holds their own vectors.
     """
 
     def __init__(self, queries: Passages, idf: np.ndarray):
@@ -103,6 +105,7 @@ class TermSpace:
         self._idf, self.size = idf, len(terms)
         self._columns = np.full(TERMS + 1, -1, np.int32)
         self._columns[terms] = np.arange(len(terms))
+        self.queries = self.vectors(queries)
 
     def vectors(self, passages: Passages) -> SparseMatrix:
         damped = 1 + np.log(np.arange(1, PASSAGE_WORDS + 1, dtype=np.float32))
@@ -115,29 +118,42 @@ class TermSpace:
         return SparseMatrix(rows, columns[kept], values, (len(passages), self.size))
 
 
-def latent_basis(
-    texts: DataFrame, queries: Passages, space: TermSpace, rank: int, seed: int = 0
-) -> np.ndarray:
-    """The leading right singular vectors of the matrix A of all passages of corpus and queries.
+def latent_bases(
+    texts: DataFrame, spaces: Sequence[TermSpace], rank: int, seed: int = 0
+) -> list[np.ndarray]:
+    """Per space, the leading right singular vectors of the matrix A of all passages and queries.
 
     The two sets of passages are scaled to weigh the same. Every task multiplies its rows of A with
     one random matrix R and back, and Spark sums these to AᵀAR. The SVD follows from that one pass
     by the Nyström method (Halko, Martinsson and Tropp, "Finding structure with randomness", 2011).
+    All spaces share the pass, so the texts are read and cut into passages once.
     """
-    random = np.random.default_rng(seed).normal(size=(space.size, rank + _OVERSAMPLING))
-    probes = np.ascontiguousarray(np.linalg.qr(random).Q, np.float32)
+    probes = [_probes(space.size, rank + _OVERSAMPLING, seed) for space in spaces]
+    ends = np.cumsum([own.size for own in probes])
 
-    def sketch_of(passages: Passages) -> np.ndarray:
-        matrix = space.vectors(passages)
-        return matrix.transposed() @ (matrix @ probes)
+    def sketches_of(passages: Passages) -> np.ndarray:
+        """The sketches end to end, and last the number of passages."""
+        matrices = (space.vectors(passages) for space in spaces)
+        sketches = [matrix.transposed() @ (matrix @ own) for matrix, own in zip(matrices, probes)]
+        return np.concatenate([*sketches, np.float32(len(passages))], axis=None)
 
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        passages = Passages(batch["text"])
-        total[:-1] += sketch_of(passages)
-        total[-1] += len(passages)
+        total += sketches_of(Passages(batch["text"]))
+
+    *totals, n_passages = np.split(sum_over_texts(texts, add, (ends[-1] + 1,)), ends)
+    return [
+        _basis(total.reshape(own.shape) / np.maximum(n_passages, 1), space.queries, own, rank)
+        for total, space, own in zip(totals, spaces, probes)
+    ]
+
+
+def _probes(size: int, count: int, seed: int) -> np.ndarray:
+    random = np.random.default_rng(seed).normal(size=(size, count))
+    return np.ascontiguousarray(np.linalg.qr(random).Q, np.float32)
+
 
-    total = sum_over_texts(texts, add, (space.size + 1, probes.shape[1]))
-    sketch = total[:-1] / np.maximum(total[-1], 1) + sketch_of(queries) / len(queries)
+def _basis(corpus: np.ndarray, queries: SparseMatrix, probes: np.ndarray, rank: int) -> np.ndarray:
+    sketch = corpus + queries.transposed() @ (queries @ probes) / queries.shape[0]
     values, axes = np.linalg.eigh(probes.T @ sketch)
     real = values > 1e-5 * values.max()
     factor = sketch @ (axes[:, real] / np.sqrt(values[real]))
@@ -147,9 +163,9 @@ def latent_basis(
 class LatentIndex:
     """Finds the passages that lie close to a query passage in the latent space."""
 
-    def __init__(self, queries: Passages, space: TermSpace, basis: np.ndarray):
+    def __init__(self, space: TermSpace, basis: np.ndarray):
         self._space, self._basis = space, basis
-        images = space.vectors(queries) @ basis
+        images = space.queries @ basis
         self._queries = (images / np.maximum((images * images).sum(axis=1)[:, None], 1e-6)).T
 
     def search(self, passages: Passages, min_cosine: float) -> tuple[np.ndarray, ...]:

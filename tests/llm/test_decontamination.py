@@ -27,6 +27,24 @@ def test_copies_and_paraphrases_are_found_at_any_offset_and_in_every_block(spark
         assert shared >= common_subsequence(items[number], planted[number])
 
 
+def test_blocks_that_share_their_passes_find_the_same_with_fewer_scans(spark, monkeypatch):
+    writer, scans, summed = Writer(), [], latent.sum_over_texts
+    items = [writer.text(30) for _ in range(15)] + ["far too few terms"]
+    docs = documents(spark, [f"{writer.text(40)} {item}" for item in items[:-1]] + items[-1:])
+    asked = benchmark(spark, [(number, item, None) for number, item in enumerate(items)])
+    monkeypatch.setattr(latent, "sum_over_texts", lambda *given: scans.append(1) or summed(*given))
+
+    def search(blocks_at_once: int) -> tuple[list, int]:
+        scans.clear()
+        rules = LeakRules(rank=8, block_words=150, blocks_at_once=blocks_at_once)
+        found = find_benchmark_items(docs, asked, rules).drop("cosine")
+        return sorted(found.collect()), len(scans)
+
+    (apart, many), (together, few) = search(1), search(3)
+    assert together == apart and [row[:2] for row in apart] == [(n, n) for n in range(16)]
+    assert (many, few) == (1 + 4, 1 + 2)
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     writer = Writer()
     question = writer.vocabulary[1_000:1_020]
@@ -70,7 +88,7 @@ def test_the_summed_sketch_gives_the_singular_vectors_of_all_passages(spark):
     space = latent.TermSpace(asked, latent.inverse_frequencies(docs))
     parts = [dense(space.vectors(part)) for part in (latent.Passages(pa.array(corpus)), asked)]
     exact = np.linalg.svd(np.vstack([part / np.sqrt(len(part)) for part in parts])).Vh[:4]
-    basis = latent.latent_basis(docs, asked, space, rank=4)
+    [basis] = latent.latent_bases(docs, [space], rank=4)
     assert np.allclose(np.abs(exact @ basis), np.eye(4), atol=1e-2)
 
 
@@ -82,8 +100,8 @@ def test_latent_search_recalls_what_comparing_all_passages_finds(spark, corpus_d
     )
     space = latent.TermSpace(asked, latent.inverse_frequencies(docs))
     exact = dense(space.vectors(passages)) @ dense(space.vectors(asked)).T
-    basis = latent.latent_basis(docs, asked, space, rank=len(asked) // 2)
-    found = set(zip(*latent.LatentIndex(asked, space, basis).search(passages, 0.3)[:2]))
+    [basis] = latent.latent_bases(docs, [space], rank=len(asked) // 2)
+    found = set(zip(*latent.LatentIndex(space, basis).search(passages, 0.3)[:2]))
     wanted = set(zip(*np.nonzero(exact >= 0.3)))
     assert len(found & wanted) >= 0.9 * len(wanted) > 0
 
