@@ -35,7 +35,10 @@ def count_submissions(form_files: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def rank_forms(counts: DataFrame) -> DataFrame:
-    """The sound files with recent submissions, placed within their site from busiest down."""
+    """The sound files with recent submissions, placed within their site from busiest down.
+
+    A site's files are placed in ranges, so even those with one and the same count are spread out.
+    """
     active = counts.where((F.col("verdict") == "ok") & (F.col("submissions_p7d") > 0)).select(
         "object_key", site_of_key(F.col("object_key")).alias("site"), form_id_of_file(), *COUNTS
     )
@@ -43,7 +46,6 @@ def rank_forms(counts: DataFrame) -> DataFrame:
         active.withColumn("busiest_first", -F.col("submissions_p7d")),
         ["site"],
         ["busiest_first", "object_key"],
-        block=F.col("busiest_first"),
         place=position(),
     )
     return placed.select(*active.columns, F.col("place").cast("int"))

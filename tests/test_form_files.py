@@ -145,6 +145,14 @@ def test_the_day_a_week_ago_counts_only_at_midnight(spark, run_time, recent):
     assert_rows(counts.select(*digest.COUNTS), [(5, 1, recent)])
 
 
+def test_files_with_tied_counts_are_placed_by_their_keys(spark):
+    keys = [f"s/clean-form/f{n:03}/f{n:03}.csv" for n in range(300)]
+    rows = [(key, "ok", 9, 0, 2 if key == keys[-1] else 1) for key in reversed(keys)]
+    counts = spark.createDataFrame(rows, ["object_key", "verdict", *digest.COUNTS])
+    placed = digest.rank_forms(counts).select("place", "object_key")
+    assert_rows(placed, list(enumerate([keys[-1], *keys[:-1]], 1)))
+
+
 def test_a_field_of_megabytes_is_read_whole(spark, tmp_path):
     notes = '""quoted"",\n' * 300_000
     body = f'n,todays_date\n"{notes}",2023-11-30'
