@@ -14,6 +14,7 @@ from fieldlake.sources.workspace import cached, temporary_tables
 # Spark would write timestamps to JSON with milliseconds only.
 JSON_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # Without a watermark state never expires, so it is kept on disk unless the session says otherwise.
@@ -68,15 +69,19 @@ def start_stream(
     After a stop the last batch may come again under the same number, and ``store`` must then leave
     things as they are. With an ``interval`` such as '1 minute' the stream runs until it is stopped;
     without one it ends when it has caught up.
+
+    Spark turns adaptive execution off in a stream that has state. The jobs of ``store`` have none,
+    so they get the caller's setting back, and with it the splitting of hot keys and large buckets.
     """
+    spark = updates.sparkSession
+    adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         # Spark saves its state only as the batch is computed. Doing that here, in full and once,
         # leaves ``store`` free to read the rows several times or not at all.
-        with cached(batch), temporary_tables():
+        with cached(batch), session_settings(batch.sparkSession, adaptive), temporary_tables():
             store(batch, batch_no)
 
-    spark = updates.sparkSession
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}

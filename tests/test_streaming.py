@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fieldlake.streaming import alerts, anomalies, consent, runs, submissions
-from fieldlake.streaming.runner import read_stream
+from fieldlake.streaming.runner import first_arrivals, read_stream, start_stream
 from tests.support.compare import assert_rows
 from tests.support.rows import answers, arrow_table, at, frame, status_event, submission
 
@@ -43,6 +43,23 @@ def deliver(spark, tmp_path, folder):
     return land_and_run
 
 
+def test_the_jobs_of_a_stateful_batch_are_planned_adaptively(spark, tmp_path, folder, capsys):
+    inbox, stored = tmp_path / "inbox", []
+    inbox.mkdir()
+    for number, keys in enumerate(["ab", "bc"]):
+        rows = [submission(number, key) for key in keys]
+        pq.write_table(arrow_table("submissions", rows), inbox / f"{number}.parquet")
+
+    def store(batch, batch_no: int) -> None:
+        batch.agg({"instance_key": "max"}).explain()
+        stored.extend(row.instance_key for row in batch.collect())
+
+    stream = read_stream(spark, str(inbox), "submissions", files_per_batch=1)
+    start_stream(first_arrivals(stream.select("instance_key")), folder, store).awaitTermination()
+    assert capsys.readouterr().out.count("AdaptiveSparkPlan") == 2
+    assert sorted(stored) == ["a", "b", "c"]
+
+
 def test_counts_take_in_rows_that_land_months_late(spark, deliver, folder):
     early = {"submitted_at": at("08-14 20:59:59")}
     next_day = submission(2, "b", submitted_at=at("11-20 21:00"))
