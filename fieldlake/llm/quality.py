@@ -57,22 +57,27 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     documents for a reference, the distances are null and the base rules decide. Repeated rows each
     get a row, other columns are ignored, and no rows give no rows.
     """
-    return _assess(docs, rules).drop("text_hash")
+    return _assess(docs, rules)
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that ``assess_quality`` keeps, unchanged."""
-    kept = _assess(docs, rules).where("kept").select(F.struct("doc_id", "text_hash").alias("key"))
-    key = F.struct(id_column(), F.xxhash64(text_column()).alias("text_hash"))
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return keyed.join(kept, "key", "left_semi").select("row.*")
+    """The rows that ``assess_quality`` keeps, unchanged.
+
+    Each row is stored beside its counts, so that no join has to bring the verdicts back to it.
+    """
+    return _assess(docs, rules, row=F.struct("*")).where("kept").select("row.*")
 
 
-def _assess(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    docs = docs.select(id_column(), text_column(), F.coalesce("lang", F.lit("und")).alias("lang"))
+def _assess(docs: DataFrame, rules: QualityRules, **carried: Column) -> DataFrame:
+    docs = docs.select(
+        id_column(),
+        text_column(),
+        F.coalesce("lang", F.lit("und")).alias("lang"),
+        *[column.alias(name) for name, column in carried.items()],
+    )
     docs = docs.withColumn("words", F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0))
     common = _common_words(docs, rules)
-    counts = materialize(_measure(docs, sorted(set().union(*common.values())), rules))
+    counts = materialize(_measure(docs, sorted(set().union(*common.values())), rules, *carried))
     nearest = F.array_min(
         F.transform(_references(counts, common, rules), lambda known: _compare(known, rules))
     )
@@ -84,7 +89,7 @@ def _assess(docs: DataFrame, rules: QualityRules) -> DataFrame:
         "nearest.nearest_lang",
         "nearest.char_distance",
         "nearest.word_distance",
-        "text_hash",
+        *carried,
     )
 
 
@@ -106,7 +111,9 @@ def _common_words(docs: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
     return {lang: words for lang, words in found}
 
 
-def _measure(docs: DataFrame, vocabulary: list[str], rules: QualityRules) -> DataFrame:
+def _measure(
+    docs: DataFrame, vocabulary: list[str], rules: QualityRules, *carried: str
+) -> DataFrame:
     """The counts of each text. An array that lambdas index is a column, and so is made once."""
     n_words, length = F.size("words"), F.length("text")
     rarer = [F.length(F.regexp_replace("rare", f"[^{known}]+", "")) for known in _RARER_CLASSES]
@@ -141,8 +148,8 @@ def _measure(docs: DataFrame, vocabulary: list[str], rules: QualityRules) -> Dat
         )
         .select(
             "doc_id",
-            F.xxhash64("text").alias("text_hash"),
             "lang",
+            *carried,
             *[count.cast("long").alias(name) for name, count in zip(BASE_COLUMNS, base)],
             length.alias("n_chars"),
             char_counts.alias("char_counts"),

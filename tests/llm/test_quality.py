@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fieldlake.llm import quality, queries
 from tests.llm.brute_force import base_counts
 from tests.llm.support import ODD_TEXTS, Writer, by_id, documents, stored
+from tests.support.compare import assert_rows
 
 
 def assess(spark, texts, languages=None):
@@ -62,6 +63,19 @@ def test_without_a_reference_the_base_rules_decide(spark):
     assert found[0].char_distance is found[1].char_distance is None
 
 
+def test_the_filter_returns_the_kept_rows_whole_and_shuffles_none(spark, capsys):
+    writer = Writer()
+    good = [(number % 3 or None, writer.text(200), "aa", str(number)) for number in range(12)]
+    bad = [(1, good[1][1].upper(), "aa", "loud"), (None, None, None, None), (2, "", "aa", "")]
+    rows = [*good, good[0], *bad]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, row string")
+    kept = quality.keep_good_documents(docs)
+    kept.explain()
+    assert not re.search("Join|Exchange", capsys.readouterr().out)
+    assert kept.columns == docs.columns
+    assert_rows(kept, [*good, good[0]])
+
+
 def test_verdicts_agree_with_the_labels_and_need_no_python(spark, corpus_dir, monkeypatch, capsys):
     monkeypatch.setattr(quality, "materialize", lambda rows: rows.explain() or rows.checkpoint())
     found = by_id(queries.document_quality(spark, corpus_dir))
