@@ -1,13 +1,14 @@
 """Finding benchmark items in a corpus, also where they are reworded.
 
-Latent semantic retrieval proposes passages, and each is then checked word by word.
+Latent semantic retrieval proposes and ranks passages, and each is then checked word by word. A low
+cosine proves nothing, so exact lookups add every other passage that could pass those checks.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fieldlake.llm.anchors import Anchor, QuoteIndex, RareWordIndex
 from fieldlake.llm.corpus import id_column, ids_and_texts, map_texts, text_column
 from fieldlake.llm.latent import (
     PASSAGE_WORDS,
@@ -43,12 +45,14 @@ _MATCH = pa.schema(
 class LeakRules:
     """When a passage counts as a benchmark item.
 
-    It must reach ``min_cosine`` with a passage of the item in a latent space of ``rank``
-    dimensions. Then a stretch of at most one and a half times the item's length must hold
-    ``min_overlap`` of the item's words in order, or ``min_overlap_with_answer`` if the item's
-    answer stands nearby word for word. An item without an answer is taken as a text to be
-    completed, whose answer is its last ``closing_words``. A part of an item counts too if it is
-    quoted for ``quoted_words`` words in a row.
+    A stretch of at most one and a half times the item's length must hold ``min_overlap`` of the
+    item's words in order, or ``min_overlap_with_answer`` if the item's answer stands nearby word
+    for word. An item without an answer is taken as a text to be completed, whose answer is its last
+    ``closing_words``. A part of an item counts too if it is quoted for ``quoted_words`` words in a
+    row.
+
+    Passages that reach ``min_cosine`` with a passage of the item in a latent space of ``rank``
+    dimensions are checked first. Neither setting changes which items are found in a text.
 
     The benchmark is searched for in blocks of about ``block_words`` words, each with its own latent
     space. Larger blocks need a rank larger in proportion. The corpus is read twice for every
@@ -148,6 +152,7 @@ def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[Row]]:
 class _Item:
     def __init__(self, item_id: int | None, words: list[int], answer: list[int], rules: LeakRules):
         self.item_id, self.length, self._rules = item_id, len(words), rules
+        self.reach, self.margin = math.ceil(1.5 * self.length), PASSAGE_WORDS + self.length // 2
         self._answer = tuple(answer or words[-rules.closing_words :])
         self._quotes = set(_runs(words, rules.quoted_words))
         self._places = {}
@@ -179,32 +184,62 @@ class _Item:
 
     def _best_stretch(self, words: list[int]) -> tuple[float, int, int]:
         """The greatest overlap of a stretch of limited length, and where that begins and ends."""
-        reach = math.ceil(1.5 * self.length)
         known = [at for at, word in enumerate(words) if word in self._places]
-        overlap, start = max((self.overlap(words[at : at + reach]), at) for at in known)
+        overlap, start = max((self.overlap(words[at : at + self.reach]), at) for at in known)
         end = next(at + 1 for at in known if self.overlap(words[start : at + 1]) == overlap)
         return overlap, start, end
 
 
-_Targets = list[tuple[_Item, int]]
-
-
 def _runs(words: list[int], length: int) -> Iterator[tuple[int, ...]]:
     return zip(*(words[skipped:] for skipped in range(length)))
 
 
-def _targets(block: list[Row], queries: Passages, rules: LeakRules) -> _Targets:
-    """For each query passage, its item and the number of the item's words before it."""
-
-    def words_of(passages: Passages) -> list[list[int]]:
-        return [words.tolist() for words in np.split(passages.hashes, passages.words.bounds[1:-1])]
-
-    answers = Passages(pa.array([row.answer for row in block], pa.string()))
-    items = [
-        _Item(row.item_id, words, answer, rules)
-        for row, words, answer in zip(block, words_of(queries), words_of(answers))
-    ]
-    return [(items[row], offset) for row, offset in zip(queries.row, queries.offset.tolist())]
+def _words_of(passages: Passages) -> list[list[int]]:
+    return [words.tolist() for words in np.split(passages.hashes, passages.words.bounds[1:-1])]
+
+
+class _Targets:
+    """The items of a block, and the exact lookups for them."""
+
+    def __init__(self, block: list[Row], queries: Passages, idf: np.ndarray, rules: LeakRules):
+        answers = Passages(pa.array([row.answer for row in block], pa.string()))
+        self._items = [
+            _Item(row.item_id, words, answer, rules)
+            for row, words, answer in zip(block, _words_of(queries), _words_of(answers))
+        ]
+        self._owners, self._offsets = queries.row.tolist(), queries.offset.tolist()
+        self._first_queries = np.searchsorted(queries.row, np.arange(len(block) + 1)).tolist()
+        self._least_overlap = min(rules.min_overlap, rules.min_overlap_with_answer)
+        # The product may come out just over a whole number of words that is enough.
+        needed = np.ceil(self._least_overlap * queries.words.counts - 1e-6).astype(np.int64)
+        reach = np.array([item.reach for item in self._items])
+        self._rare_words = RareWordIndex(queries, idf, np.maximum(needed, 1), reach)
+        self._quotes = QuoteIndex(queries, rules.quoted_words)
+
+    def __getitem__(self, query: int) -> tuple[_Item, int]:
+        """A query passage's item, and the number of the item's words before it."""
+        return self._items[self._owners[query]], self._offsets[query]
+
+    def candidates(self, passages: Passages) -> Iterator[tuple[slice, int]]:
+        """Passages and queries, among them all those whose surroundings hold the query's item."""
+        bounds = passages.words.bounds
+        starts = bounds[passages.row] + passages.offset
+        for number, row, start, end in chain(self._quotes.search(passages), self._alike(passages)):
+            item = self._items[number]
+            expected = np.array([start - item.length - item.margin, end + item.margin])
+            for query in range(*self._first_queries[number : number + 2]):
+                limits = (expected + self._offsets[query]).clip(bounds[row], bounds[row + 1])
+                yield slice(*starts.searchsorted(limits)), query
+
+    def _alike(self, passages: Passages) -> Iterator[Anchor]:
+        """The finds of rare words that have enough of the item around them, in its order."""
+        bounds = passages.words.bounds.tolist()
+        for number, row, start, end in self._rare_words.search(passages):
+            item = self._items[number]
+            first = max(start - item.reach, bounds[row])
+            last = min(end + item.reach, bounds[row + 1])
+            if item.overlap(passages.hashes[first:last].tolist()) >= self._least_overlap:
+                yield number, row, start, end
 
 
 def _query_blocks(
@@ -213,7 +248,7 @@ def _query_blocks(
     for block in _blocks(benchmark, rules.block_words):
         queries = Passages(pa.array([item.text for item in block]))
         if len(queries):
-            yield TermSpace(queries, idf), _targets(block, queries, rules)
+            yield TermSpace(queries, idf), _Targets(block, queries, idf, rules)
 
 
 def _search(
@@ -224,13 +259,19 @@ def _search(
     candidates = [
         (cosine, passage, *targets[query])
         for index, targets in blocks
-        for passage, query, cosine in zip(*index.search(passages, min_cosine))
+        for passage, query, cosine in zip(
+            *index.search(passages, min_cosine, also=targets.candidates(passages))
+        )
     ]
+    checked = set()
     for cosine, passage, item, words_before in sorted(candidates, key=lambda found: -found[0]):
-        row, margin = passages.row[passage], PASSAGE_WORDS + item.length // 2
+        row = passages.row[passage]
         expected = words.bounds[row] + passages.offset[passage] - words_before
-        first = max(expected - margin, words.bounds[row])
-        last = min(expected + item.length + margin, words.bounds[row + 1])
+        first = max(expected - item.margin, words.bounds[row])
+        last = min(expected + item.length + item.margin, words.bounds[row + 1])
+        if (item, first, last) in checked:
+            continue
+        checked.add((item, first, last))
         to_beat = best.get((row, item), {"overlap": 0})["overlap"]
         if match := item.match(passages.hashes[first:last].tolist(), to_beat):
             overlap, has_answer, start, end = match

@@ -1,6 +1,6 @@
 """TF-IDF passages, and their latent space by a randomised SVD that Spark sums over the corpus."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -168,12 +168,17 @@ class LatentIndex:
         images = space.queries @ basis
         self._queries = (images / np.maximum((images * images).sum(axis=1)[:, None], 1e-6)).T
 
-    def search(self, passages: Passages, min_cosine: float) -> tuple[np.ndarray, ...]:
-        """Every passage and query that reach the cosine, and that cosine.
+    def search(
+        self, passages: Passages, min_cosine: float, also: Iterable[tuple[slice, int]] = ()
+    ) -> tuple[np.ndarray, ...]:
+        """Every passage and query that reach the cosine or are named in ``also``, and their cosine.
 
         It is the cosine of a passage with the query's latent image, over that of the query itself
         with its image. A copy thus scores 1 at any rank, and at full rank it is the TF-IDF cosine.
         """
         cosines = (self._space.vectors(passages) @ self._basis) @ self._queries
-        found = np.flatnonzero(cosines >= min_cosine)
+        wanted = cosines >= min_cosine
+        for named in also:
+            wanted[named] = True
+        found = np.flatnonzero(wanted)
         return *np.divmod(found, cosines.shape[1]), cosines.ravel()[found]

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pyarrow as pa
 
@@ -68,6 +70,32 @@ def test_a_quoted_part_of_a_long_item_counts(spark):
     assert (found.doc_id, found.overlap) == (1, 13 / 60)
 
 
+def test_the_weakest_matches_are_found_whatever_their_cosine(spark, corpus_dir):
+    writer = Writer()
+    items = stored(corpus_dir, "benchmark", "text")
+    texts, planted = list(stored(corpus_dir, "documents", "text").values()), set()
+    for item_id, text in items.items():
+        words = re.findall(r"[^\W_]+", text)
+        longest_first = sorted(range(len(words) - 4), key=lambda at: -len(words[at]))
+        with_answer = longest_first[: len(words) // 2]
+        without_answer = [len(words) - 1, *longest_first][: 3 * len(words) // 10]
+        # Made up for the test: quotes and rewordings that only just count, in invented prose.
+        leaks = [words[at : at + 13] for at in range(0, len(words) - 12, 5)] + [
+            [writer.text(1) if at in changed else word for at, word in enumerate(words)]
+            for changed in (with_answer, without_answer)
+        ]
+        for leak in leaks:
+            planted.add((len(texts), item_id))
+            around = writer.random.sample(writer.vocabulary, 150)
+            texts.append(" ".join(around[: len(texts) % 151] + leak + around[len(texts) % 151 :]))
+    docs = documents(spark, texts)
+    asked = benchmark(spark, [(item_id, text, None) for item_id, text in items.items()])
+    found = find_benchmark_items(docs, asked)
+    assert planted - {row[:2] for row in found.collect()} == set()
+    of_all_pairs = find_benchmark_items(docs, asked, LeakRules(min_cosine=-np.inf))
+    assert sorted(found.drop("cosine").collect()) == sorted(of_all_pairs.drop("cosine").collect())
+
+
 def test_a_benchmark_without_words_flags_nothing(spark):
     for rows in ([], [(1, None, None)]):
         [row] = flag_contaminated(documents(spark, ["a text"]), benchmark(spark, rows)).collect()
