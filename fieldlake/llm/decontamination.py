@@ -266,18 +266,23 @@ def _search(
     checked = set()
     for cosine, passage, item, words_before in sorted(candidates, key=lambda found: -found[0]):
         row = passages.row[passage]
+        to_beat = best.get((row, item), {"overlap": 0})["overlap"]
+        if to_beat == 1:
+            continue
         expected = words.bounds[row] + passages.offset[passage] - words_before
         first = max(expected - item.margin, words.bounds[row])
         last = min(expected + item.length + item.margin, words.bounds[row + 1])
         if (item, first, last) in checked:
             continue
         checked.add((item, first, last))
-        to_beat = best.get((row, item), {"overlap": 0})["overlap"]
         if match := item.match(passages.hashes[first:last].tolist(), to_beat):
             overlap, has_answer, start, end = match
-            span = np.array([words.starts[first + start], words.ends[first + end - 1]])
-            span = words.texts.character_offsets(row, span)
+            span = words.starts[first + start], words.ends[first + end - 1]
             values = (doc_ids[row], item.item_id, overlap, has_answer, float(cosine), *span)
             best[row, item] = dict(zip(_MATCH.names, values))
     matches = pa.RecordBatch.from_pylist(list(best.values()), _MATCH)
-    return dict(zip(_MATCH.names, matches.columns))
+    # Turning bytes into code points reads the whole batch, so all matches share one call.
+    rows = np.array([row for row, _ in best], np.int64)
+    spans = np.stack([matches["start"].to_numpy(), matches["end"].to_numpy()])
+    starts, ends = words.texts.character_offsets(rows, spans)
+    return dict(zip(_MATCH.names, matches.columns), start=starts, end=ends)

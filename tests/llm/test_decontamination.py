@@ -96,6 +96,21 @@ def test_the_weakest_matches_are_found_whatever_their_cosine(spark, corpus_dir):
     assert sorted(found.drop("cosine").collect()) == sorted(of_all_pairs.drop("cosine").collect())
 
 
+def test_short_items_that_a_third_of_the_documents_hold_are_found_in_each(spark):
+    writer, texts = Writer(), []
+    items = [" ".join(writer.vocabulary[:15]), " ".join(writer.vocabulary[15:21])]
+    for number in range(600):
+        words = writer.random.sample(writer.vocabulary[21:], 60)
+        words.insert(number % 61, [*items, "neither"][number % 3])
+        texts.append("É " + " ".join(words))
+    asked = benchmark(spark, [(number, item, None) for number, item in enumerate(items)])
+    found = by_id(find_benchmark_items(documents(spark, texts), asked))
+    assert sorted(found) == [number for number in range(600) if number % 3 < 2]
+    for number, row in found.items():
+        assert (row.item_id, row.overlap) == (number % 3, 1.0)
+        assert texts[number][row.start : row.end] == items[number % 3]
+
+
 def test_a_benchmark_without_words_flags_nothing(spark):
     for rows in ([], [(1, None, None)]):
         [row] = flag_contaminated(documents(spark, ["a text"]), benchmark(spark, rows)).collect()
