@@ -1,5 +1,6 @@
 """The stored history of nightly snapshots: adding a night, reading nights, and auditing them."""
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -13,6 +14,12 @@ from fieldlake.plans.scheduled.attempts import RETRY_WAIT_SECONDS, run_with_retr
 from fieldlake.sources.catalog import SQL_NAMES, register_parquet
 from fieldlake.sources.tables import SCHEMAS
 
+# The audit keeps the distinct rows of a task in memory, at a few hundred bytes each.
+AUDIT_ROWS_PER_TASK = 500_000
+
+# The placeholder id can hold much of a night, so one id's rows are dealt into this many shares.
+_SHARES = 256
+
 
 def replace_nights(snapshots: DataFrame, history_path: str) -> None:
     """Store snapshots, replacing the nights that they cover and no others.
@@ -68,19 +75,37 @@ def night_counts(history: DataFrame) -> DataFrame:
     )
 
 
-def audit_nights(history: DataFrame) -> DataFrame:
-    """Per calendar day, what is wrong with its snapshot; a missed night has all counts 0."""
-    copies, has_extid = F.col("copies"), F.col("extid").isNotNull()
-    per_participant = (
-        history.groupBy(*history.columns)
+def _per_participant(history: DataFrame) -> DataFrame:
+    """Per night and extid, the number of ``rows``, ``distinct_rows`` and ``bad_date_rows``.
+
+    Nearly all rows differ, and they compress so well that one piece of a file holds many millions.
+    So they are dealt out before they are grouped, to as many tasks as their number calls for.
+    """
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(history.count() / AUDIT_ROWS_PER_TASK))
+    copies, share = F.col("copies"), ["run_date", "extid", "_share"]
+    counts = {
+        "rows": F.sum(copies),
+        "distinct_rows": F.count("*"),
+        "bad_date_rows": F.sum(F.when(has_unreadable_date(), copies)),
+    }
+    return (
+        history.withColumn("_share", F.pmod(F.xxhash64(*history.columns), F.lit(_SHARES)))
+        .repartition(tasks, *share)
+        .groupBy(*history.columns, "_share")
         .agg(F.count("*").alias("copies"))
-        .groupBy(night(), "extid")
-        .agg(
-            F.sum(copies).alias("rows"),
-            F.count("*").alias("distinct_rows"),
-            F.sum(F.when(has_unreadable_date(), copies)).alias("bad_date_rows"),
-        )
+        .groupBy(*share)
+        .agg(*[count.alias(name) for name, count in counts.items()])
+        .select(night(), "extid", *counts)
+        .repartition(tasks, "run_date", "extid")
+        .groupBy("run_date", "extid")
+        .agg(*[F.sum(name).alias(name) for name in counts])
     )
+
+
+def audit_nights(history: DataFrame) -> DataFrame:
+    """Per calendar day, what is wrong with its snapshot; a missed night has all counts 0."""
+    per_participant, has_extid = _per_participant(history), F.col("extid").isNotNull()
     counts = {
         "row_count": F.sum("rows"),
         "repeated_rows": F.sum(F.col("rows") - F.col("distinct_rows")),

@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -174,3 +175,19 @@ def test_snapshot_follows_the_forms_dated_and_landed_by_its_night(spark, tmp_pat
         metrics.icf_metrics(tonight).select("extid", "metric", "age"),
         [("newcomer", "Safety ICF Unverified", 10), ("newcomer", "Efficacy ICF Unverified", 10)],
     )
+
+
+def test_the_audit_deals_rows_out_by_their_number_before_it_groups_them(spark, monkeypatch, capsys):
+    monkeypatch.setattr(history, "AUDIT_ROWS_PER_TASK", 5)
+    tasks = spark.sparkContext.defaultParallelism + 3
+    rows = [
+        *[{"extid": f"p{n}"} for n in range(tasks)] * 2,
+        *[{"extid": "shared", "most_recent_visit": f"V{n}"} for n in range(tasks)] * 2,
+        *[{"safety_date": "2023-02-30"}] * tasks,
+    ]
+    audit = history.audit_nights(snapshots(spark, *rows))
+    audit.explain()
+    plan = capsys.readouterr().out
+    assert re.findall(r"hashpartitioning\(.*extid.*, (\d+)\)", plan) == [str(tasks)] * 2
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+    assert_rows(audit, [(date(2023, 11, 30), 5 * tasks, 3 * tasks - 1, tasks, 1, tasks)])
