@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,3 +14,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
     """
     picked = [F.max_by(name, order).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
+
+
+def latest_whole_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """``latest_per_key`` for wide or nested rows, whose ``order`` must not be null.
+
+    An aggregate would unpack and copy every nested value, whereas a rank passes rows on as they
+    are. Spark applies its limit in each task too, so no more rows go through the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(order)))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

@@ -23,6 +23,8 @@ from fieldlake.functions.dates import iso_date, moment
 from fieldlake.functions.text import MISSING_TEXTS, unless_missing, worker_id
 from fieldlake.operators.skew import join_small_table
 from fieldlake.plans.forms.corrections import (
+    PERSON_FIELDS,
+    SUBMISSION_FIELDS,
     entries_by_submission,
     has_entry,
     with_entries,
@@ -32,6 +34,7 @@ from fieldlake.plans.forms.extraction import publish_forms
 from fieldlake.plans.submissions.versions import split_into_records, versions_at
 from fieldlake.sources.sinks import replace_parquet
 from fieldlake.sources.tables import read_tables
+from fieldlake.sources.workspace import temporary_tables
 
 FIXES = (
     "by_hand",
@@ -133,50 +136,47 @@ def _clean_date(text: Column) -> Column:
     return iso_date(_year_first(text)).cast("string")
 
 
-def _cells(submission: Column) -> Column:
-    """All values of a submission in one list. Cleaning keeps each at its position."""
-
-    def cell(repeat_no: Column, field: Column, value: Column) -> Column:
-        return F.struct(repeat_no.alias("repeat_no"), field.alias("field"), value.alias("value"))
-
-    def record_cells(record: Column, repeat_no: Column, *fields: str) -> Column:
-        fixed = F.array(*[cell(repeat_no, F.lit(name), record[name]) for name in fields])
-        answered = F.transform(
-            record["answers"], lambda entry: cell(repeat_no, entry["question"], entry["answer"])
-        )
-        return F.concat(fixed, F.coalesce(answered, F.array()))
-
-    people = F.transform(
-        submission["individuals"], lambda person, index: record_cells(person, index + 1, "extid")
+def _correction(repeat_no: Column, field: Column, old: Column, new: Column) -> Column:
+    """The entry in the log for one value, or null if it has stayed as it was."""
+    codes = [code.upper() for code in NO_ANSWER_CODES]
+    fix = (
+        F.when(has_entry(repeat_no, field), "by_hand")
+        .when(new.isNull() & F.upper(F.trim(old)).isin(codes), "missing_code")
+        .when(new.isNull(), "unreadable_date")
+        .when(new == F.trim(old), "trimmed")
+        .when(new == _year_first(old), "date_format")
+        .when(F.lower(new) == F.lower(F.trim(old)), "letter_case")
+        .otherwise("decimal_comma")
     )
-    own = record_cells(submission, F.lit(0), "todays_date", "hhid", "wid")
-    return F.concat(own, F.coalesce(F.flatten(people), F.array()))
+    correction = F.struct(
+        repeat_no.alias("repeat_no"),
+        field.alias("field"),
+        fix.alias("fix"),
+        old.alias("raw_value"),
+        new.alias("clean_value"),
+    )
+    return F.when(~old.eqNullSafe(new), correction)
 
 
 def _corrections(raw: Column, clean: Column) -> Column:
-    codes = [code.upper() for code in NO_ANSWER_CODES]
-
-    def compare(before: Column, after: Column) -> Column:
-        old, new = before["value"], after["value"]
-        fix = (
-            F.when(has_entry(before["repeat_no"], before["field"]), "by_hand")
-            .when(new.isNull() & F.upper(F.trim(old)).isin(codes), "missing_code")
-            .when(new.isNull(), "unreadable_date")
-            .when(new == F.trim(old), "trimmed")
-            .when(new == _year_first(old), "date_format")
-            .when(F.lower(new) == F.lower(F.trim(old)), "letter_case")
-            .otherwise("decimal_comma")
+    """What differs between two states of a submission. Cleaning keeps each value at its place."""
+
+    def compare(old: Column, new: Column, repeat_no: Column, fields: tuple[str, ...]) -> Column:
+        fixed = [_correction(repeat_no, F.lit(name), old[name], new[name]) for name in fields]
+        answered = F.zip_with(
+            old["answers"],
+            new["answers"],
+            lambda was, now: _correction(repeat_no, was["question"], was["answer"], now["answer"]),
         )
-        correction = F.struct(
-            before["repeat_no"].alias("repeat_no"),
-            before["field"].alias("field"),
-            fix.alias("fix"),
-            old.alias("raw_value"),
-            new.alias("clean_value"),
-        )
-        return F.when(~old.eqNullSafe(new), correction)
+        return F.concat(F.array(*fixed), F.coalesce(answered, F.array()))
+
+    def compare_person(person: Column, index: Column) -> Column:
+        return compare(person, F.get(clean["individuals"], index), index + 1, PERSON_FIELDS)
 
-    return F.array_compact(F.zip_with(_cells(raw), _cells(clean), compare))
+    own = compare(raw, clean, F.lit(0), SUBMISSION_FIELDS)
+    people = F.flatten(F.transform(raw["individuals"], compare_person))
+    changes = F.array_compact(F.concat(own, F.coalesce(people, F.array())))
+    return F.when(raw != clean, changes).otherwise(F.array())
 
 
 def correction_log(clean: DataFrame) -> DataFrame:
@@ -196,8 +196,9 @@ def store_cleaned(
     current: DataFrame, rules: DataFrame, corrections: DataFrame, root: str
 ) -> tuple[DataFrame, DataFrame]:
     """Replace ``clean_submissions`` and the log ``corrections`` under a root, and return both."""
-    clean = clean_submissions(current, rules, corrections)
-    clean = replace_parquet(clean, f"{root}/clean_submissions")
+    with temporary_tables():
+        clean = clean_submissions(current, rules, corrections)
+        clean = replace_parquet(clean, f"{root}/clean_submissions")
     return clean, replace_parquet(correction_log(clean), f"{root}/corrections")
 
 

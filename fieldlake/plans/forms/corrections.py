@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions.answers import list_length
 from fieldlake.operators.skew import join_small_table
 from fieldlake.plans.submissions.versions import split_into_records
+from fieldlake.sources.workspace import materialize
 
 # What can be corrected besides the answers.
 SUBMISSION_FIELDS = ("todays_date", "hhid", "wid")
@@ -38,7 +39,7 @@ def entries_by_submission(corrections: DataFrame, current: DataFrame) -> DataFra
     )
     usable = join_small_table(
         placed.withColumn("is_repeat", repeat_no > 0),
-        columns.distinct(),
+        materialize(columns.distinct()),
         columns.columns,
         ["instance_key"],
     )
@@ -56,13 +57,17 @@ def has_entry(repeat_no: Column, question: Column) -> Column:
 def with_room_for_entries(submission: Column) -> Column:
     """A submission with a null answer added for each entered question that its record lacks."""
 
-    def extend(record: Column, repeat_no: Column, fields: tuple[str, ...]) -> Column:
-        own = F.filter(F.map_keys("entries"), lambda cell: cell["repeat_no"] == repeat_no)
-        answers = F.coalesce(record["answers"], F.array())
-        lacking = F.array_except(own["question"], F.concat(F.lit([*fields]), answers["question"]))
-        added = F.arrays_zip(lacking.alias("question"), F.array().alias("answer"))
-        extended = record.withField("answers", F.concat(answers, added))
-        return F.when(F.size(lacking) > 0, extended).otherwise(record)
+    def extend(record: Column, repeat_no: Column, fields: tuple[str, ...]) -> dict[str, Column]:
+        def is_lacking(cell: Column) -> Column:
+            question = cell["question"]
+            is_answered = F.array_contains(record["answers"]["question"], question).eqNullSafe(True)
+            return (cell["repeat_no"] == repeat_no) & ~question.isin(*fields) & ~is_answered
+
+        lacking = F.filter(F.map_keys("entries"), is_lacking)
+        added = F.arrays_zip(lacking["question"].alias("question"), F.array().alias("answer"))
+        extended = F.concat(F.coalesce(record["answers"], F.array()), added)
+        answers = F.when(F.size(lacking) > 0, extended).otherwise(record["answers"])
+        return {**{name: record[name] for name in fields}, "answers": answers}
 
     return _change_records(submission, extend)
 
@@ -70,7 +75,7 @@ def with_room_for_entries(submission: Column) -> Column:
 def with_entries(submission: Column) -> Column:
     """A submission with the row's ``entries`` in the place of its own values."""
 
-    def enter(record: Column, repeat_no: Column, fields: tuple[str, ...]) -> Column:
+    def enter(record: Column, repeat_no: Column, fields: tuple[str, ...]) -> dict[str, Column]:
         def value(question: Column, own: Column) -> Column:
             entered = F.col("entries")[_cell(repeat_no, question)]
             return F.when(has_entry(repeat_no, question), entered).otherwise(own)
@@ -79,10 +84,7 @@ def with_entries(submission: Column) -> Column:
             record["answers"],
             lambda given: given.withField("answer", value(given["question"], given["answer"])),
         )
-        changed = record.withField("answers", answers)
-        for name in fields:
-            changed = changed.withField(name, value(F.lit(name), record[name]))
-        return changed
+        return {**{name: value(F.lit(name), record[name]) for name in fields}, "answers": answers}
 
     return _change_records(submission, enter)
 
@@ -92,8 +94,19 @@ def _cell(repeat_no: Column, question: Column) -> Column:
 
 
 def _change_records(submission: Column, change) -> Column:
-    people = F.transform(
-        submission["individuals"], lambda person, index: change(person, index + 1, PERSON_FIELDS)
-    )
-    changed = change(submission, F.lit(0), SUBMISSION_FIELDS).withField("individuals", people)
+    """Rebuild a submission with ``entries`` from the values that ``change`` gives for a record.
+
+    Each record is built in one go, since ``withField`` computes its struct anew for every field.
+    """
+
+    def record(values: dict[str, Column]) -> Column:
+        return F.struct(*[value.alias(name) for name, value in values.items()])
+
+    def change_person(person: Column, index: Column) -> Column:
+        is_entered = F.array_contains(F.map_keys("entries")["repeat_no"], index + 1)
+        changed = record(change(person, index + 1, PERSON_FIELDS))
+        return F.when(person.isNotNull() & is_entered, changed).otherwise(person)
+
+    people = F.transform(submission["individuals"], change_person)
+    changed = record({**change(submission, F.lit(0), SUBMISSION_FIELDS), "individuals": people})
     return F.when(F.col("entries").isNull(), submission).otherwise(changed)

@@ -9,13 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fieldlake.functions.answers import REPEAT_SUFFIX, first_answer
-from fieldlake.plans.forms.layouts import collect_layouts, refuse_too_wide, staged_by_dataset
-from fieldlake.plans.submissions.versions import split_into_records
+from fieldlake.functions.answers import REPEAT_SUFFIX, first_answer, repeat_key
+from fieldlake.plans.forms.layouts import (
+    SHARD,
+    collect_layouts,
+    from_shard,
+    refuse_too_wide,
+    with_shard,
+)
+from fieldlake.plans.submissions.versions import CONTENT_COLUMNS
 from fieldlake.session import session_settings
 from fieldlake.sources import storage
 from fieldlake.sources.csv_files import read_written_csv, replace_csv
-from fieldlake.sources.sinks import run_concurrently
+from fieldlake.sources.sinks import replace_parquet, run_concurrently
+from fieldlake.sources.workspace import scratch_folder
 
 # The columns that come before the questions, and the record's column that fills each.
 PARENT_COLUMNS = {"key": "record_key", "todays_date": "todays_date", "hhid": "hhid", "wid": "wid"}
@@ -58,39 +65,61 @@ class Dataset:
         }
 
 
+def store_by_form(current: DataFrame, path: str) -> DataFrame:
+    """Replace what ``path`` holds by the submissions, a shard per form, and return them."""
+    return replace_parquet(with_shard(current, "form_id"), path, SHARD, rebalance=False)
+
+
 def publish_forms(current: DataFrame, root: str, area: str = CLEAN_AREA) -> list[Dataset]:
+    """``publish_stored_forms`` for submissions that are not yet stored by form."""
+    with scratch_folder(current.sparkSession, "datasets") as folder:
+        stored = store_by_form(current.select("instance_key", *CONTENT_COLUMNS), folder)
+        return publish_stored_forms(stored, root, area)
+
+
+def _records(submissions: DataFrame, is_repeat: bool) -> DataFrame:
+    """The records of the individuals, or else those of the submissions themselves."""
+    key = F.col("instance_key")
+    if not is_repeat:
+        return submissions.withColumn("record_key", key)
+    people = submissions.select(key, "form_id", F.posexplode("individuals").alias("index", "own"))
+    record_key = repeat_key(key, F.col("index") + 1).alias("record_key")
+    return people.select(key, "form_id", record_key, "own.extid", "own.answers")
+
+
+def publish_stored_forms(stored: DataFrame, root: str, area: str = CLEAN_AREA) -> list[Dataset]:
     """Replace each form's CSV data sets under ``<root>/<area>/<form>/`` and return them.
 
-    A data set that has lost its last record is emptied rather than left as it was.
+    The submissions are stored with a shard per form, so each write reads its own form only. A data
+    set that has lost its last record is emptied rather than left as it was.
     """
-    spark = current.sparkSession
-    part = F.when(F.col("repeat_no") > 0, "repeat").otherwise("parent")
-    records = split_into_records(current).withColumn(
-        "dataset", F.concat_ws(":", part, "parent_form_id")
-    )
+    spark = stored.sparkSession
 
     def dataset_of(label: str, questions: Sequence[str] = ()) -> Dataset:
         part_name, form_id = label.split(":", 1)
         return Dataset(form_id, part_name == "repeat", questions)
 
-    with staged_by_dataset(records) as (staged, rows_of):
-        layouts, too_wide = collect_layouts(staged, F.col("answers.question"))
-        forms = map(unquote, storage.list_names(spark, f"{root}/{area}"))
-        labels = {f"{name}:{form}" for form in forms for name in ("parent", "repeat")}
-        emptied = [
-            label
-            for label in sorted(labels - {*layouts, *too_wide})
-            if storage.is_complete(spark, dataset_of(label).path(root, area))
-        ]
-
-        def write(label: str) -> None:
-            dataset = dataset_of(label, layouts.get(label, ()))
-            columns = dataset.columns()
-            flat = rows_of(label).select(*columns.values()).toDF(*columns)
-            replace_csv(flat, dataset.path(root, area))
-
-        with session_settings(spark, _EXACT_NAMES):
-            run_concurrently(spark, write, [*layouts, *emptied])
+    def asked(part: str) -> DataFrame:
+        label = F.concat_ws(":", F.lit(part), "form_id").alias("dataset")
+        return _records(stored, part == "repeat").select(label, "answers.question")
+
+    layouts, too_wide = collect_layouts(asked("parent").union(asked("repeat")), F.col("question"))
+    forms = map(unquote, storage.list_names(spark, f"{root}/{area}"))
+    labels = {f"{name}:{form}" for form in forms for name in ("parent", "repeat")}
+    emptied = [
+        label
+        for label in sorted(labels - {*layouts, *too_wide})
+        if storage.is_complete(spark, dataset_of(label).path(root, area))
+    ]
+
+    def write(label: str) -> None:
+        dataset = dataset_of(label, layouts.get(label, ()))
+        columns = dataset.columns()
+        records = _records(from_shard(stored, "form_id", dataset.form_id), dataset.is_repeat)
+        replace_csv(records.select(*columns.values()).toDF(*columns), dataset.path(root, area))
+
+    with session_settings(spark, _EXACT_NAMES):
+        run_concurrently(spark, write, [*layouts, *emptied])
     refuse_too_wide([dataset_of(label).name for label in too_wide])
     return [dataset_of(label, questions) for label, questions in layouts.items()]
 

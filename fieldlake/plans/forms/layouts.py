@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,18 @@ from fieldlake.sources.workspace import scratch_folder
 # More columns than this in one data set means that values have ended up in a header.
 MAX_COLUMNS = 16_384
 
+SHARD = "shard"
+
+
+def with_shard(rows: DataFrame, column: str) -> DataFrame:
+    """Add the SHARD to store a row under: a hash, since the column's values come from the data."""
+    return rows.withColumn(SHARD, F.xxhash64(column))
+
+
+def from_shard(stored: DataFrame, column: str, value: str) -> DataFrame:
+    """The rows with a value in the column that they are sharded by. No other shard is opened."""
+    return stored.where((F.col(SHARD) == F.xxhash64(F.lit(value))) & (F.col(column) == value))
+
 
 @contextmanager
 def staged_by_dataset(rows: DataFrame) -> Iterator[tuple[DataFrame, Callable[[str], DataFrame]]]:
@@ -22,15 +35,8 @@ def staged_by_dataset(rows: DataFrame) -> Iterator[tuple[DataFrame, Callable[[st
     once instead of once each.
     """
     with scratch_folder(rows.sparkSession, "datasets") as folder:
-        # Folders are named by a hash, since the names come from the data.
-        sharded = rows.withColumn("shard", F.xxhash64("dataset"))
-        staged = replace_parquet(sharded, folder, "shard", rebalance=False)
-
-        def rows_of(dataset: str) -> DataFrame:
-            in_shard = F.col("shard") == F.xxhash64(F.lit(dataset))
-            return staged.where(in_shard & (F.col("dataset") == dataset))
-
-        yield staged, rows_of
+        staged = replace_parquet(with_shard(rows, "dataset"), folder, SHARD, rebalance=False)
+        yield staged, partial(from_shard, staged, "dataset")
 
 
 def collect_layouts(rows: DataFrame, names: Column) -> tuple[dict[str, list[str]], list[str]]:

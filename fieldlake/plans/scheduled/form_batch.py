@@ -8,6 +8,8 @@ Under the output root:
 - ``clean-form/``: the accepted ones as CSV.
 - ``anomalies_detection.csv``: what the rules find in those files.
 - ``runs/<time>`` and ``attempts``: each run's findings and summary, and how its attempts went.
+
+``extracted`` and ``validated`` have a shard per form, from which its CSV files are written.
 """
 
 from collections.abc import Callable
@@ -19,12 +21,18 @@ from pyspark.sql import functions as F
 from fieldlake.functions.answers import list_length
 from fieldlake.plans.anomalies.rules import check_records, publish_findings, read_anomalies_file
 from fieldlake.plans.forms import cleaning
-from fieldlake.plans.forms.extraction import RAW_AREA, Dataset, publish_forms, read_published
+from fieldlake.plans.forms.extraction import (
+    RAW_AREA,
+    Dataset,
+    publish_stored_forms,
+    read_published,
+    store_by_form,
+)
+from fieldlake.plans.forms.layouts import SHARD, with_shard
 from fieldlake.plans.scheduled.attempts import RETRY_WAIT_SECONDS, run_with_retries
 from fieldlake.plans.submissions.validation import publish_validated, read_accepted
 from fieldlake.plans.submissions.versions import versions_at
 from fieldlake.sources.sinks import replace_parquet
-from fieldlake.sources.workspace import staged
 
 
 class FormBatch:
@@ -60,34 +68,39 @@ class FormBatch:
 
     def extract(self) -> None:
         current = versions_at(self.load_table("submissions"), self.run_time)
-        publish_forms(replace_parquet(current, f"{self.root}/extracted"), self.root, RAW_AREA)
+        publish_stored_forms(store_by_form(current, f"{self.root}/extracted"), self.root, RAW_AREA)
 
     def clean(self) -> None:
         corrections = cleaning.entered_by(self.load_table("anomalies_correction"), self.run_time)
         rules = self.load_table("anomaly_rules")
-        cleaning.store_cleaned(self._stored("extracted"), rules, corrections, self.root)
+        reader = self.spark.read.schema(self.load_table("submissions").schema)
+        extracted = reader.parquet(f"{self.root}/extracted").drop(SHARD)
+        cleaning.store_cleaned(extracted, rules, corrections, self.root)
 
     def validate(self) -> None:
         cleaned, workers = self._stored("clean_submissions"), self.load_table("ext_workers")
-        publish_validated(cleaned, workers, f"{self.root}/validated")
+        publish_validated(with_shard(cleaned, "form_id"), workers, f"{self.root}/validated", SHARD)
 
     def publish(self) -> None:
-        self._published = publish_forms(self.accepted(), self.root)
+        self._published = publish_stored_forms(self._accepted_by_form(), self.root)
 
     def detect(self) -> None:
-        with staged(read_published(self.spark, self._published, self.root)) as records:
-            workers = records.where(~F.col("is_repeat")).select("instance_key", "wid")
-            assigned = records.drop("wid").join(workers, "instance_key")
-            rules = self.load_table("anomaly_rules")
-            findings = check_records(assigned, rules)
-            publish_findings(findings, rules, self.run_time, self.anomalies_file, self._run_folder)
-            counts = records.groupBy("instance_key").agg(F.count("*").alias("published_records"))
-            replace_parquet(counts, f"{self._run_folder}/published_records")
+        records = read_published(self.spark, self._published, self.root)
+        rules = self.load_table("anomaly_rules")
+        submissions = records.groupBy("instance_key").agg(
+            F.count("*").alias("published_records"), F.max("wid").alias("wid")
+        )
+        submissions = replace_parquet(submissions, f"{self._run_folder}/published_records")
+        # Few records fire a rule, so the worker is joined to the findings and not to the records.
+        workers = submissions.select("instance_key", F.col("wid").alias("anomalies_reports_to_wid"))
+        found = check_records(records, rules)
+        assigned = found.drop("anomalies_reports_to_wid").join(workers, "instance_key")
+        findings = assigned.select(*found.columns)
+        publish_findings(findings, rules, self.run_time, self.anomalies_file, self._run_folder)
 
     def accepted(self) -> DataFrame:
         """The cleaned submissions that are published, nested and with their ``corrections``."""
-        schema = self._stored("clean_submissions").schema
-        return read_accepted(self.spark, f"{self.root}/validated", schema)
+        return self._accepted_by_form().drop(SHARD)
 
     def anomalies(self) -> DataFrame:
         return read_anomalies_file(self.spark, self.anomalies_file)
@@ -98,12 +111,17 @@ class FormBatch:
         judged = self.spark.read.schema(schema).parquet(f"{self.root}/validated")
         changed = list_length(F.col("corrections")).cast("long").alias("changed_cells")
         anomalies = self.anomalies().groupBy("instance_key").agg(F.count("*").alias("anomalies"))
+        published = self._stored(f"runs/{self.stamp}/published_records").drop("wid")
         return (
             judged.select("instance_key", "form_id", "reasons", changed)
-            .join(self._stored(f"runs/{self.stamp}/published_records"), "instance_key", "left")
+            .join(published, "instance_key", "left")
             .join(anomalies, "instance_key", "left")
             .fillna(0)
         )
 
+    def _accepted_by_form(self) -> DataFrame:
+        schema = self._stored("clean_submissions").schema.add(SHARD, "long")
+        return read_accepted(self.spark, f"{self.root}/validated", schema)
+
     def _stored(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}")

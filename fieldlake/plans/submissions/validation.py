@@ -28,14 +28,17 @@ def check_submissions(current: DataFrame, workers: DataFrame) -> DataFrame:
     return rows.select(*current.columns, reasons.alias("reasons"))
 
 
-def publish_validated(current: DataFrame, workers: DataFrame, path: str) -> DataFrame:
+def publish_validated(
+    current: DataFrame, workers: DataFrame, path: str, *subfolders: str
+) -> DataFrame:
     """Write each submission, whole, to ``folder=accepted`` or ``folder=quarantine`` under ``path``.
 
-    It is one write, so no submission can end up in both or in neither. Returns the stored rows.
+    It is one write, so no submission can end up in both or in neither. The two are divided further
+    by any columns named as ``subfolders``. Returns the stored rows.
     """
     folder = F.when(F.col("reasons") == "", "accepted").otherwise("quarantine")
     judged = check_submissions(current, workers).withColumn("folder", folder)
-    stored = replace_parquet(judged, path, partition_by="folder", rebalance=False)
+    stored = replace_parquet(judged, path, partition_by=["folder", *subfolders], rebalance=False)
     return stored.withColumn("accepted", F.col("folder") == "accepted").drop("folder")
 
 

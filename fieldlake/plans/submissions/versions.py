@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions.answers import repeat_form, repeat_key
 from fieldlake.functions.dates import moment
 from fieldlake.functions.text import fingerprint
-from fieldlake.operators.latest import latest_per_key
+from fieldlake.operators.latest import latest_per_key, latest_whole_rows
 from fieldlake.operators.ordered import following, group_size, position, previous, scan_in_order
 from fieldlake.sources.workspace import materialize
 
@@ -22,7 +22,8 @@ def current_versions(submissions: DataFrame) -> DataFrame:
 
 def versions_at(submissions: DataFrame, time: datetime) -> DataFrame:
     """The versions that were current at a time, whatever has landed since."""
-    return current_versions(submissions.where(F.col("landed_at") <= moment(time)))
+    landed = submissions.where(F.col("landed_at") <= moment(time))
+    return latest_whole_rows(landed, ["instance_key"], "landing_id")
 
 
 def split_into_records(submissions: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ways to write a result so that running the job again does no harm."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -16,15 +16,19 @@ CONCURRENT_JOBS = 8
 
 
 def replace_parquet(
-    rows: DataFrame, path: str, partition_by: str | None = None, rebalance: bool = True
+    rows: DataFrame,
+    path: str,
+    partition_by: str | Sequence[str] | None = None,
+    rebalance: bool = True,
 ) -> DataFrame:
     """Replace what ``path`` holds by the rows as Snappy Parquet, and return them as stored.
 
     A partitioned write is rebalanced first: a large partition is written by many tasks, and a small
     one is not scattered over a file per task. With few partitions that shuffle is best turned off.
     """
-    arranged = rows.hint("rebalance", partition_by) if partition_by and rebalance else rows
-    writer = arranged.write.partitionBy(partition_by) if partition_by else arranged.write
+    levels = [partition_by] if isinstance(partition_by, str) else partition_by
+    arranged = rows.hint("rebalance", *levels) if partition_by and rebalance else rows
+    writer = arranged.write.partitionBy(*levels) if partition_by else arranged.write
     writer.options(compression="snappy", partitionOverwriteMode="static").parquet(path, "overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

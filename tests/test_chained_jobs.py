@@ -4,6 +4,7 @@ from datetime import date
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fieldlake.plans.anomalies.digest import publish_digest
 from fieldlake.plans.scheduled.attempts import read_attempts
@@ -87,6 +88,26 @@ def test_a_retried_batch_publishes_and_checks_only_accepted_clean_records(
     assert not any(name.startswith(("datasets-", "staged-", "current-")) for name in left)
 
 
+def test_publishing_and_detection_make_no_scratch_copies_of_the_records(
+    spark, load_table, tmp_path, monkeypatch
+):
+    copies, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, path, *arguments):
+        if "answers" in writer._df.columns:
+            copies.append(path)
+        write(writer, path, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    batch = FormBatch(spark, FIRST, load_table, str(tmp_path))
+    batch.run()
+    stored = ("extracted", "clean_submissions", "validated")
+    assert copies == [f"{tmp_path}/{name}" for name in stored]
+    assert batch.accepted().columns == [*load_table("submissions").columns, "corrections"]
+    found = batch.anomalies().select("record_key", "anomalies_reports_to_wid")
+    assert_rows(found, [("visit/individual[1]", "W1")])
+
+
 def test_findings_are_resolved_and_reopened_as_corrections_come(spark, load_table, tmp_path):
     for run_time in (FIRST, SECOND, THIRD, THIRD):
         follow_up = FollowUp(spark, run_time, load_table, str(tmp_path))

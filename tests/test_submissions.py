@@ -9,7 +9,7 @@ from fieldlake.plans.anomalies.rules import detect_and_publish
 from fieldlake.plans.forms import cleaning, layouts
 from fieldlake.plans.forms.extraction import publish_forms
 from fieldlake.plans.submissions import backup, loading, stores, validation
-from fieldlake.plans.submissions.versions import current_versions
+from fieldlake.plans.submissions.versions import current_versions, versions_at
 from fieldlake.sources.tables import read_table
 from tests.support.awkward import ODD_TEXTS
 from tests.support.compare import assert_rows
@@ -22,6 +22,15 @@ def landed(spark, awkward_dir):
     return read_table(spark, awkward_dir, "submissions")
 
 
+def test_versions_at_a_time_are_reduced_before_the_shuffle_without_unpacking(landed, capsys):
+    current = versions_at(landed, at("11-24 21:00"))
+    current.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan and "WindowGroupLimit" in plan.rpartition("Exchange")[2]
+    earlier = landed.where("landed_at <= TIMESTAMP_NTZ '2023-11-24 21:00:00'")
+    assert sorted(current.collect()) == sorted(current_versions(earlier).collect()) != []
+
+
 def test_published_csv_gives_any_reader_the_exact_text(spark, tmp_path):
     questions = ["Notes", "notes", 'a,"b"\nc', " "]
     rows = [
