@@ -81,16 +81,27 @@ def _observe(
     exposure: int = 1,
     is_share: bool = True,
 ) -> DataFrame:
-    """Each row as an observation of each outcome that is known for it, overall and per stratum."""
+    """Per cluster, the cases and exposure of each outcome where it is known, overall and by strata.
+
+    The outcomes are summed side by side, and only the sums become a row each.
+    """
     strata = ("arm", *strata)
     labels = [F.concat(F.lit(f"{name}="), F.coalesce(name, F.lit("unknown"))) for name in strata]
-    cases = [part for name, case in outcomes.items() for part in (F.lit(name), case.cast("int"))]
+    sums = [
+        F.struct(
+            F.lit(name).alias("outcome"),
+            F.sum(name).alias("cases"),
+            (F.count(name) * exposure).alias("exposure"),
+        )
+        for name in outcomes
+    ]
     return (
-        rows.select("cluster", *strata, F.explode(F.create_map(*cases)).alias("outcome", "cases"))
-        .where(F.col("cases").isNotNull())
+        rows.withColumns({name: case.cast("int") for name, case in outcomes.items()})
         .withColumn("stratum", F.explode(F.array(F.lit("all"), *labels)))
-        .select("outcome", "stratum", "cluster", "cases")
-        .withColumns({"exposure": F.lit(exposure), "is_share": F.lit(is_share)})
+        .groupBy("stratum", "cluster")
+        .agg(F.array(*sums).alias("sums"))
+        .select("stratum", "cluster", F.inline("sums"), F.lit(is_share).alias("is_share"))
+        .where(F.col("cases").isNotNull())
     )
 
 
@@ -124,9 +135,8 @@ def analyse_study(
     )
     arms = load_table("household_arms")
     month = F.substring(F.col("todays_date").cast("string"), 1, 7)
-
-    def answer(question: str) -> Column:
-        return first_answer(F.col("answers"), question)
+    questions = ("visit", "temperature_c", "test_result", "severity")
+    answers = [first_answer(F.col("answers"), name).alias(name) for name in questions]
 
     def one_of(value: Column, choices: tuple[str, ...]) -> Column:
         return F.when(value.isin(*choices), value)
@@ -134,14 +144,14 @@ def analyse_study(
     submitted = _allocated(
         clean.where(F.col("form_id").isin("safety", "efficacy", "adverse_event"))
         .withColumn("todays_date", iso_date(F.col("todays_date")))
-        .select("instance_key", "form_id", "hhid", "todays_date", "answers"),
+        .select("instance_key", "form_id", "hhid", "todays_date", *answers),
         arms,
         ["instance_key"],
     )
     forms = submitted.where(counts).withColumns(
-        {"month": month, "visit": one_of(answer("visit"), study.VISITS)}
+        {"month": month, "visit": one_of(F.col("visit"), study.VISITS)}
     )
-    age, person = F.col("age_years"), ["parent_key", "repeat_no"]
+    age, person = F.col("age_years"), ["sighting"]
     sexes = (
         load_table("metadata_safety")
         .where(F.col("extid") != study.PLACEHOLDER_EXTID)
@@ -150,7 +160,7 @@ def analyse_study(
     )
     seen = current_sightings(load_table, clean).where(counts)
     people = seen.select(
-        *person,
+        F.hash("parent_key", "repeat_no").alias("sighting"),
         "extid",
         "hhid",
         month.alias("month"),
@@ -161,15 +171,15 @@ def analyse_study(
     people = _allocated(people, arms, person)
     with_sex = salted_join(people, sexes, ["extid"], person, "left")
 
-    temperature = plain_decimal(answer("temperature_c"))
+    temperature = plain_decimal(F.col("temperature_c"))
     efficacy = {
-        "test_positivity": one_of(answer("test_result"), ("positive", "negative")) == "positive",
+        "test_positivity": one_of(F.col("test_result"), ("positive", "negative")) == "positive",
         "fever": F.when(temperature.between(*PLAUSIBLE_TEMPERATURES), temperature >= FEVER),
     }
     safety = {"retention": F.col("status") == "in", "refusal": F.col("status") == "refusal"}
     harms = {"adverse_events": F.lit(True)}
     for severity in SEVERITIES:
-        harms[f"adverse_events_{severity}"] = answer("severity").eqNullSafe(severity)
+        harms[f"adverse_events_{severity}"] = F.col("severity").eqNullSafe(severity)
 
     reported = forms.where(F.col("form_id") == "adverse_event")
     observations = [

@@ -15,11 +15,15 @@ from fieldlake.sources.workspace import materialize
 SAFETY_FORM = "safety"
 
 
-def repeat_rows(current: DataFrame) -> DataFrame:
-    """The individuals of all forms as a typed child table, linked by ``parent_key``."""
+def repeat_rows(current: DataFrame, *kept: str) -> DataFrame:
+    """The individuals of all forms as a typed child table, linked by ``parent_key``.
+
+    Each row also has those columns of its submission that are to be ``kept``.
+    """
     people = current.select(
         F.col("instance_key").alias("parent_key"),
         F.translate(repeat_form(F.col("form_id")), "-", "_").alias("table_name"),
+        *kept,
         F.posexplode("individuals").alias("index", "person"),
     )
     answers, repeat_no = F.col("person.answers"), F.col("index") + 1
@@ -33,6 +37,7 @@ def repeat_rows(current: DataFrame) -> DataFrame:
         F.when(age.rlike(r"\A\d{1,3}\z"), age.try_cast("int")).alias("age_years"),
         plain_decimal(first_answer(answers, "weight_kg")).alias("weight_kg"),
         first_answer(answers, "safety_status").alias("safety_status"),
+        *kept,
     )
 
 
@@ -40,7 +45,7 @@ def _safety_only(current: DataFrame) -> DataFrame:
     return current.where(F.col("form_id") == SAFETY_FORM)
 
 
-def _visit_rows(safety: DataFrame) -> DataFrame:
+def _visit_rows(safety: DataFrame, *kept: str) -> DataFrame:
     return safety.select(
         "instance_key",
         "landing_id",
@@ -48,6 +53,7 @@ def _visit_rows(safety: DataFrame) -> DataFrame:
         "wid",
         iso_date(F.col("todays_date")).alias("todays_date"),
         first_answer(F.col("answers"), "visit").alias("visit"),
+        *kept,
     )
 
 
@@ -127,4 +133,7 @@ def current_sightings(load_table: Callable[[str], DataFrame], current: DataFrame
     safety = _safety_only(current)
     details = ("repeat_no", "age_years", "safety_status")
     loaded = sightings(visits.join(safety, "instance_key", "left_anti"), individuals, *details)
-    return loaded.union(sightings(_visit_rows(safety), repeat_rows(safety), *details))
+    # A submission has one current version, which holds its people: nothing to join or deduplicate.
+    landed = _visit_rows(safety, "form_id", "individuals")
+    people = repeat_rows(landed, "hhid", "wid", "todays_date", "visit")
+    return loaded.union(people.select(*loaded.columns))
